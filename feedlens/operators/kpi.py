@@ -12,7 +12,9 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedlens.functions.shipping import ship_with_tasks
 from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, on_days, ratio, utc_day
 
 
@@ -45,7 +47,9 @@ def kpi_trend(feed: DataFrame, run_date=None, days: int = 7, approx: bool = Fals
                        approx=approx).orderBy("day")
 
 
-@F.pandas_udf("double")
+ship_with_tasks(__name__)
+
+@F.pandas_udf(T.DoubleType())
 def round_half_even_2(x: pd.Series) -> pd.Series:
     """Round to two places, ties to even, on the exact stored double (Python's round)."""
     return x.map(lambda v: None if v is None or pd.isna(v) else round(float(v), 2)).astype("float64")

@@ -11,12 +11,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from feedlens.operators import kpi, rollup
-from feedlens.plans import daily_report
-from feedlens.plans.calendar import LOG_SPAN, READOUT_DATE
+from pyspark.sql import functions as F
+
+from feedlens.operators import (
+    experiment, histogram, hypothesis, kpi, monitoring, planning, resampling, rollup,
+)
+from feedlens.plans import daily_report, readouts
+from feedlens.plans.calendar import (
+    CONTROL, EXPERIMENT_WEEK, LINEARIZATION_PAIRS, LOG_SPAN, PRE_PERIOD, READOUT_DATE, TEST,
+)
 from feedlens.session import job_dir
-from feedlens.sources.tables import read_feed, read_messages
+from feedlens.sources.tables import read_alert_rules, read_feed, read_messages
 
 
 def _yesterday() -> dt.date:
@@ -83,3 +88,228 @@ def approx_daily_dau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_trend(read_feed(spark, data_dir), READOUT_DATE, approx=True)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def _monitor_points(spark: SparkSession, data_dir: str, include_last_day: bool = False) -> DataFrame:
+    first, last = monitoring.monitor_window(READOUT_DATE, include_last_day=include_last_day)
+    return monitoring.metric_points(
+        monitoring.feed_bucket_metrics(read_feed(spark, data_dir), first, last),
+        monitoring.message_bucket_metrics(read_messages(spark, data_dir), first, last))
+
+
+def feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    first, last = monitoring.monitor_window(READOUT_DATE)
+    return monitoring.feed_bucket_metrics(read_feed(spark, data_dir), first, last)
+
+
+def message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    first, last = monitoring.monitor_window(READOUT_DATE)
+    return monitoring.message_bucket_metrics(read_messages(spark, data_dir), first, last)
+
+
+def feed_bucket_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    first, last = monitoring.monitor_window(READOUT_DATE)
+    return monitoring.feed_bucket_users(read_feed(spark, data_dir), first, last)
+
+
+def approx_bucket_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    first, last = monitoring.monitor_window(READOUT_DATE)
+    return monitoring.feed_bucket_users(read_feed(spark, data_dir), first, last, approx=True)
+
+
+def control_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.control_bands(_monitor_points(spark, data_dir),
+                                    read_alert_rules(spark, data_dir))
+
+
+def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (monitoring.monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
+                               read_alert_rules(spark, data_dir), READOUT_DATE)
+            .select("os", "metric", "bucket", "value", "status"))
+
+
+def metric_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily monitor's summary, written as a table for delivery and read back."""
+    summary = monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
+                                     read_alert_rules(spark, data_dir), READOUT_DATE)
+    where = job_dir(spark, "metric_monitor")
+    summary.write.mode("overwrite").parquet(where)
+    return spark.read.parquet(where)
+
+
+def metric_monitor_full_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
+                                  read_alert_rules(spark, data_dir), READOUT_DATE,
+                                  include_last_day=True)
+
+
+# ---------------------------------------------------------------- experiment analysis
+
+def _week_users(spark: SparkSession, data_dir: str, groups=None, period=EXPERIMENT_WEEK) -> DataFrame:
+    return experiment.user_experiment_metrics(read_feed(spark, data_dir), *period, groups=groups)
+
+
+def user_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _week_users(spark, data_dir)
+
+
+def mean_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.mean_user_ctr(_week_users(spark, data_dir))
+
+
+def pooled_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.pooled_ctr(_week_users(spark, data_dir))
+
+
+def experiment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.arm_summary(_week_users(spark, data_dir))
+
+
+def ctr_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = _week_users(spark, data_dir, [CONTROL, TEST])
+    return hypothesis.welch_ttest(users, "ctr", "exp_group", [(CONTROL, TEST)])
+
+
+def ctr_mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = _week_users(spark, data_dir, [CONTROL, TEST])
+    return hypothesis.mann_whitney_u(users, "ctr", "exp_group", [(CONTROL, TEST)])
+
+
+def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = _week_users(spark, data_dir, [CONTROL, TEST])
+    return experiment.smoothed_ctr(users, alpha=5.0).select(
+        "user_id", "exp_group", "likes", "views", "smoothed_ctr")
+
+
+def smoothed_ctr_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = experiment.smoothed_ctr(_week_users(spark, data_dir, [CONTROL, TEST]), alpha=5.0)
+    return hypothesis.mann_whitney_u(users, "smoothed_ctr", "exp_group", [(CONTROL, TEST)])
+
+
+def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = _week_users(spark, data_dir, [0, 1, 2, 3])
+    return experiment.linearized_likes(users, control=0).select(
+        "user_id", "exp_group", "likes", "views", "k", "lin_likes")
+
+
+def linearized_likes_welch(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = experiment.linearized_likes(_week_users(spark, data_dir, [0, 1, 2, 3]), control=0)
+    return hypothesis.welch_ttest(users, "lin_likes", "exp_group", LINEARIZATION_PAIRS)
+
+
+def aa_pre_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.aa_check(_week_users(spark, data_dir, [0, 1], period=PRE_PERIOD), 0, 1)
+
+
+def ab_ctr_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment readout, written as a table and read back."""
+    result = readouts.ab_readout(_week_users(spark, data_dir, [CONTROL, TEST]), CONTROL, TEST)
+    where = job_dir(spark, "ab_ctr_analysis")
+    result.write.mode("overwrite").parquet(where)
+    return spark.read.parquet(where)
+
+
+def linearization_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.linearization_study(_week_users(spark, data_dir, [0, 1, 2, 3]),
+                                        LINEARIZATION_PAIRS, control=0)
+
+
+def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resampling.poisson_bootstrap(_week_users(spark, data_dir, [CONTROL, TEST]),
+                                        [CONTROL, TEST], replicates=2000)
+
+
+def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resampling.bootstrap_difference(poisson_bootstrap(spark, data_dir), CONTROL, TEST)
+
+
+def bootstrap_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resampling.difference_interval(bootstrap_difference(spark, data_dir))
+
+
+def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histogram.metric_histogram(_week_users(spark, data_dir, [CONTROL, TEST]), "ctr",
+                                      [CONTROL, TEST], bins=50)
+
+
+def smoothed_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = experiment.smoothed_ctr(_week_users(spark, data_dir, [CONTROL, TEST]), alpha=5.0)
+    return histogram.metric_histogram(users, "smoothed_ctr", [CONTROL, TEST], bins=50)
+
+
+def all_arm_pairs_ctr_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.all_pairs_tests(_week_users(spark, data_dir), "ctr")
+
+
+def ctr_test_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.segment_tests(read_feed(spark, data_dir), *EXPERIMENT_WEEK, CONTROL, TEST)
+
+
+def arm_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.ctr_mixture(_week_users(spark, data_dir, [TEST]), components=2)
+
+
+# ---------------------------------------------------------------- experiment planning
+
+POWER_TRIALS = 20_000
+ARM_SIZE = 30_591
+SIM_SEED = 20240927
+
+
+def views_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.views_distribution(read_feed(spark, data_dir), *PRE_PERIOD)
+
+
+def views_distribution_two_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.views_distribution(read_feed(spark, data_dir), *LOG_SPAN)
+
+
+def ctr_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.ctr_distribution(read_feed(spark, data_dir), *PRE_PERIOD)
+
+
+def arm_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.audience(read_feed(spark, data_dir), *LOG_SPAN)
+
+
+def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.audience(read_feed(spark, data_dir), *LOG_SPAN, approx=True)
+
+
+def _scenario(spark: SparkSession, data_dir: str, n: int = ARM_SIZE) -> planning.Scenario:
+    feed = read_feed(spark, data_dir)
+    return planning.Scenario(
+        views=planning.collect_frequencies(planning.views_distribution(feed, *PRE_PERIOD), "views"),
+        ctr=planning.collect_frequencies(planning.ctr_distribution(feed, *PRE_PERIOD), "ctr"),
+        n=n, seed=SIM_SEED)
+
+
+def weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS)
+    return users.select("trial", "arm", "i", "views", "ctr")
+
+
+def apply_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS, arms=(CONTROL,))
+    return users.select("trial", "arm", "i", "views", "new_views")
+
+
+def project_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS)
+    return users.select("trial", "arm", "i", F.col("new_views").alias("views"), "ctr", "likes")
+
+
+def estimate_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.estimate_power(spark, _scenario(spark, data_dir), POWER_TRIALS)
+
+
+def estimate_power_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.estimate_power(spark, _scenario(spark, data_dir), POWER_TRIALS,
+                                   eligible_only=True)
+
+
+def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    sizes = [1_000, 2_000, 4_000, 8_000, 16_000, ARM_SIZE, 2 * ARM_SIZE, 4 * ARM_SIZE]
+    return planning.power_curve(spark, _scenario(spark, data_dir), trials=2_000, sizes=sizes)
