@@ -55,6 +55,16 @@ def message_sides(pairs: DataFrame):
     return sent, received
 
 
+def message_daily_from_pairs(pairs: DataFrame, keep_receivers: bool = False) -> DataFrame:
+    """Per (day, user) message measures from a (day, user_id, receiver_id, messages) table."""
+    sent, received = message_sides(pairs)
+    how = "full" if keep_receivers else "left"
+    joined = sent.join(received, ["day", "user_id"], how)
+    return joined.select(
+        "day", "user_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSAGE_MEASURES])
+
+
 def user_message_daily(messages: DataFrame, first_day, last_day,
                        keep_receivers: bool = False) -> DataFrame:
     """Per (day, user): messages sent, distinct receivers, messages received, distinct senders.
@@ -64,12 +74,7 @@ def user_message_daily(messages: DataFrame, first_day, last_day,
     Distinct counts come from the (day, sender, receiver) pair table, so every
     aggregate is a partial sum and a hot receiver never lands in one task.
     """
-    sent, received = message_sides(message_pairs(messages, first_day, last_day))
-    how = "full" if keep_receivers else "left"
-    joined = sent.join(received, ["day", "user_id"], how)
-    return joined.select(
-        "day", "user_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSAGE_MEASURES])
+    return message_daily_from_pairs(message_pairs(messages, first_day, last_day), keep_receivers)
 
 
 def user_activity_daily(feed_daily: DataFrame, message_daily: DataFrame) -> DataFrame:

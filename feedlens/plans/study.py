@@ -13,15 +13,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import utc_midnight
 from feedlens.operators import (
-    experiment, histogram, hypothesis, kpi, monitoring, planning, resampling, rollup,
+    experiment, histogram, hypothesis, kpi, monitoring, planning, quality, resampling, rollup,
 )
 from feedlens.plans import daily_report, readouts
 from feedlens.plans.calendar import (
     CONTROL, EXPERIMENT_WEEK, LINEARIZATION_PAIRS, LOG_SPAN, PRE_PERIOD, READOUT_DATE, TEST,
 )
 from feedlens.session import job_dir
-from feedlens.sources.tables import read_alert_rules, read_feed, read_messages
+from feedlens.sources import ingest
+from feedlens.sources.tables import (
+    FEED_SCHEMA, REPORT_SCHEMA, read_alert_rules, read_feed, read_messages, table_path,
+)
+from feedlens.streaming import jobs
+from feedlens.streaming.sources import read_partitioned
 
 
 def _yesterday() -> dt.date:
@@ -313,3 +319,116 @@ def estimate_power_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = [1_000, 2_000, 4_000, 8_000, 16_000, ARM_SIZE, 2 * ARM_SIZE, 4 * ARM_SIZE]
     return planning.power_curve(spark, _scenario(spark, data_dir), trials=2_000, sizes=sizes)
+
+
+# ---------------------------------------------------------------- traffic and data quality
+
+def daily_arm_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_arm_ctr(read_feed(spark, data_dir), *LOG_SPAN)
+
+
+def eligible_users_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.eligible_users(read_feed(spark, data_dir),
+                                  {"pre": PRE_PERIOD, "experiment": EXPERIMENT_WEEK}, min_views=30)
+
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (quality.duplicate_rows_by_day(read_feed(spark, data_dir), "feed_actions")
+            .unionByName(quality.duplicate_rows_by_day(read_messages(spark, data_dir),
+                                                       "message_actions")))
+
+
+def top_users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.top_users(read_feed(spark, data_dir), *LOG_SPAN, k=20)
+
+
+def message_counterparts_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.counterparts_check(read_messages(spark, data_dir), *LOG_SPAN)
+
+
+# ---------------------------------------------------------------- validated loads
+
+def _accepted_span() -> tuple[dt.datetime, dt.datetime]:
+    return utc_midnight(LOG_SPAN[0]), utc_midnight(LOG_SPAN[1] + dt.timedelta(days=1))
+
+
+def feed_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "feed_ingest")
+    return ingest.load_feed(spark, table_path(data_dir, "feed_actions"), f"{where}/valid",
+                            f"{where}/quarantine", *_accepted_span())
+
+
+def message_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "message_ingest")
+    return ingest.load_messages(spark, table_path(data_dir, "message_actions"), f"{where}/valid",
+                                f"{where}/quarantine", *_accepted_span())
+
+
+def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    start, end = _accepted_span()
+    feed = ingest.validate(read_feed(spark, data_dir), ingest.feed_reject_reason(start, end))
+    msgs = ingest.validate(read_messages(spark, data_dir), ingest.message_reject_reason(start, end))
+    return (ingest.reject_summary(feed, "feed_actions")
+            .unionByName(ingest.reject_summary(msgs, "message_actions")))
+
+
+# ---------------------------------------------------------------- continuous jobs
+# Each runs its streaming query until the source is drained (available-now
+# trigger), then returns the table the query maintains.
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "stream_feed_ingest")
+    jobs.run_to_end(jobs.ingest_feed(spark, table_path(data_dir, "feed_actions"),
+                                     f"{where}/valid", f"{where}/quarantine",
+                                     f"{where}/checkpoint", *_accepted_span()))
+    return ingest.read_validated(spark, f"{where}/valid", FEED_SCHEMA)
+
+
+def stream_feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "stream_feed_buckets")
+    jobs.run_to_end(jobs.feed_buckets(spark, table_path(data_dir, "feed_actions"),
+                                      f"{where}/buckets", f"{where}/checkpoint", *_accepted_span()))
+    return read_partitioned(spark, f"{where}/buckets", jobs.FEED_BUCKETS).drop("day")
+
+
+def stream_message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "stream_message_buckets")
+    jobs.run_to_end(jobs.message_buckets(spark, table_path(data_dir, "message_actions"),
+                                         f"{where}/buckets", f"{where}/checkpoint",
+                                         *_accepted_span()))
+    return read_partitioned(spark, f"{where}/buckets", jobs.MESSAGE_BUCKETS).drop("day")
+
+
+def stream_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "stream_alerts")
+    jobs.run_to_end(jobs.metric_alerts(spark, table_path(data_dir, "feed_actions"),
+                                       table_path(data_dir, "message_actions"),
+                                       read_alert_rules(spark, data_dir), f"{where}/alerts",
+                                       f"{where}/checkpoint", *_accepted_span()))
+    return read_partitioned(spark, f"{where}/alerts", jobs.ALERTS).drop("day")
+
+
+def _stream_activity(spark: SparkSession, data_dir: str) -> str:
+    where = job_dir(spark, "stream_activity")
+    jobs.run_to_end(jobs.daily_activity(spark, table_path(data_dir, "feed_actions"),
+                                        f"{where}/activity", f"{where}/kpis",
+                                        f"{where}/checkpoint", *_accepted_span()))
+    return where
+
+
+def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = _stream_activity(spark, data_dir)
+    return read_partitioned(spark, f"{where}/kpis", jobs.KPIS)
+
+
+def stream_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = _stream_activity(spark, data_dir)
+    return read_partitioned(spark, f"{where}/activity", jobs.ACTIVITY)
+
+
+def stream_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = job_dir(spark, "stream_dimension_report")
+    jobs.run_to_end(jobs.dimension_report(spark, table_path(data_dir, "feed_actions"),
+                                          table_path(data_dir, "message_actions"), where,
+                                          f"{where}/checkpoint", *_accepted_span()))
+    return read_partitioned(spark, f"{where}/report", REPORT_SCHEMA)
