@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,14 +60,28 @@ def audience(feed: DataFrame, first_day, last_day, arms: int = 2, approx: bool =
             .withColumn("per_arm", F.col("audience") / F.lit(float(arms))))
 
 
+# Frequency tables whose counts total at most this many units are drawn from
+# an expanded table (one entry per unit): a single random index per draw.
+MAX_EXPANDED = 4_000_000
+
+
 @dataclass(frozen=True)
 class Frequencies:
     """A frequency table as sorted values and integer cumulative counts."""
     values: np.ndarray
     cumulative: np.ndarray
 
-    def draw(self, rng: np.random.Generator, n: int) -> np.ndarray:
+    def expanded(self) -> np.ndarray | None:
+        total = int(self.cumulative[-1])
+        if total > MAX_EXPANDED:
+            return None
+        return np.repeat(self.values, np.diff(self.cumulative, prepend=0))
+
+    def draw(self, rng: np.random.Generator, n: int, table: np.ndarray | None = None) -> np.ndarray:
+        """n draws with replacement, each value with probability count / total."""
         picks = rng.integers(0, int(self.cumulative[-1]), size=n)
+        if table is not None:
+            return table[picks]
         return self.values[np.searchsorted(self.cumulative, picks, side="right")]
 
 
@@ -99,21 +113,33 @@ def _rng(seed: int, trial: int, arm: int, purpose: int) -> np.random.Generator:
     return np.random.default_rng([seed, trial, arm, purpose])
 
 
-def draw_block(s: Scenario, trial: int, arm: int, n: int | None = None) -> pd.DataFrame:
-    """One simulated arm of one trial: views, ctr, views after the uplift, likes."""
-    n = n or s.n
-    views = s.views.draw(_rng(s.seed, trial, arm, 0), n).astype(np.int64)
-    ctr = np.minimum(s.ctr.draw(_rng(s.seed, trial, arm, 1), n).astype(np.float64), s.ctr_cap)
-    new_views = views.copy()
-    if s.uplift_arm is not None and arm == s.uplift_arm:
-        r = _rng(s.seed, trial, arm, 2)
-        reached = r.random(n) < s.reach
-        extra = 1 + (r.random(n) < s.p_two)
-        new_views = views + (reached * extra * (views >= s.min_views)).astype(np.int64)
-    likes = _rng(s.seed, trial, arm, 3).binomial(new_views, ctr).astype(np.int64)
-    return pd.DataFrame({"trial": np.int32(trial), "arm": np.int32(arm),
-                         "i": np.arange(1, n + 1, dtype=np.int32), "views": views, "ctr": ctr,
-                         "new_views": new_views, "likes": likes})
+class Drawer:
+    """Draws simulated arms of a scenario; built once per task."""
+
+    def __init__(self, s: Scenario):
+        self.s = s
+        self.views_table = s.views.expanded()
+        self.ctr_table = s.ctr.expanded()
+
+    def arm(self, trial: int, arm: int, n: int | None = None) -> dict[str, np.ndarray]:
+        """One simulated arm of one trial: views, ctr, views after the uplift, likes.
+
+        Each quantity has its own stream seeded by (seed, trial, arm, purpose),
+        so a block's draws never depend on where or how often it runs.
+        """
+        s = self.s
+        n = n or s.n
+        views = s.views.draw(_rng(s.seed, trial, arm, 0), n, self.views_table).astype(np.int64)
+        ctr = np.minimum(s.ctr.draw(_rng(s.seed, trial, arm, 1), n, self.ctr_table)
+                         .astype(np.float64), s.ctr_cap)
+        new_views = views
+        if s.uplift_arm is not None and arm == s.uplift_arm:
+            r = _rng(s.seed, trial, arm, 2)
+            reached = r.random(n) < s.reach
+            extra = 1 + (r.random(n) < s.p_two)
+            new_views = views + (reached * extra * (views >= s.min_views)).astype(np.int64)
+        likes = _rng(s.seed, trial, arm, 3).binomial(new_views, ctr).astype(np.int64)
+        return {"views": views, "ctr": ctr, "new_views": new_views, "likes": likes}
 
 
 def _blocks(spark: SparkSession, trials: int, arms: Sequence[int], per_task: int = 200) -> DataFrame:
@@ -127,27 +153,37 @@ def _blocks(spark: SparkSession, trials: int, arms: Sequence[int], per_task: int
 
 
 SIMULATED_USERS = "trial int, arm int, i int, views long, ctr double, new_views long, likes long"
+SIMULATED_ARROW = pa.schema([("trial", pa.int32()), ("arm", pa.int32()), ("i", pa.int32()),
+                             ("views", pa.int64()), ("ctr", pa.float64()),
+                             ("new_views", pa.int64()), ("likes", pa.int64())])
+MOMENTS = "trial int, arm int, size int, n long, mean double, var double"
+MOMENTS_ARROW = pa.schema([("trial", pa.int32()), ("arm", pa.int32()), ("size", pa.int32()),
+                           ("n", pa.int64()), ("mean", pa.float64()), ("var", pa.float64())])
 
 
 def simulate_users(spark: SparkSession, s: Scenario, trials: int,
                    arms: Sequence[int] = (1, 2)) -> DataFrame:
-    """Every simulated user of every trial and arm, one row each."""
-    def gen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every simulated user of every trial and arm, one row each (Arrow batches, no pandas)."""
+    def gen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawer = Drawer(s)
+        index = np.arange(1, s.n + 1, dtype=np.int32)
         for batch in batches:
-            for trial, arm in zip(batch["trial"].tolist(), batch["arm"].tolist()):
-                yield draw_block(s, trial, arm)
-    return _blocks(spark, trials, arms).mapInPandas(gen, SIMULATED_USERS)
-
-
-MOMENTS = "trial int, arm int, size int, n long, mean double, var double"
+            cols = batch.to_pydict()
+            for trial, arm in zip(cols["trial"], cols["arm"]):
+                d = drawer.arm(trial, arm)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(s.n, trial, np.int32)), pa.array(np.full(s.n, arm, np.int32)),
+                     pa.array(index), pa.array(d["views"]), pa.array(d["ctr"]),
+                     pa.array(d["new_views"]), pa.array(d["likes"])], schema=SIMULATED_ARROW)
+    return _blocks(spark, trials, arms).mapInArrow(gen, SIMULATED_USERS)
 
 
-def _moments(x: np.ndarray) -> tuple[int, float, float]:
+def _moments(x: np.ndarray) -> tuple[int, float | None, float | None]:
     n = len(x)
     if n == 0:
-        return 0, float("nan"), float("nan")
+        return 0, None, None
     m = float(x.mean())
-    v = float(((x - m) ** 2).sum() / (n - 1)) if n > 1 else float("nan")
+    v = float(((x - m) ** 2).sum() / (n - 1)) if n > 1 else None
     return n, m, v
 
 
@@ -161,23 +197,22 @@ def simulate_moments(spark: SparkSession, s: Scenario, trials: int, arms: Sequen
     """
     sizes = sorted(set(sizes or [s.n]))
 
-    def gen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawer = Drawer(s)
         for batch in batches:
-            out = []
-            for trial, arm in zip(batch["trial"].tolist(), batch["arm"].tolist()):
-                block = draw_block(s, trial, arm, sizes[-1])
-                likes = block["likes"].to_numpy()
-                keep = block["new_views"].to_numpy() >= s.min_views
+            out = {k: [] for k in ("trial", "arm", "size", "n", "mean", "var")}
+            cols = batch.to_pydict()
+            for trial, arm in zip(cols["trial"], cols["arm"]):
+                d = drawer.arm(trial, arm, sizes[-1])
+                likes = d["likes"].astype(np.float64)
+                keep = d["new_views"] >= s.min_views
                 for size in sizes:
                     x = likes[:size][keep[:size]] if eligible_only else likes[:size]
-                    n, m, v = _moments(x.astype(np.float64))
-                    out.append((trial, arm, size, n, m, v))
-            yield pd.DataFrame(out, columns=["trial", "arm", "size", "n", "mean", "var"]).astype(
-                {"trial": "int32", "arm": "int32", "size": "int32", "n": "int64"})
-    moments = _blocks(spark, trials, arms).mapInPandas(gen, MOMENTS)
-    return moments.select("size", "trial", "arm", "n",
-                          F.when(~F.isnan("mean"), F.col("mean")).alias("mean"),
-                          F.when(~F.isnan("var"), F.col("var")).alias("var"))
+                    for k, val in zip(out, (trial, arm, size, *_moments(x))):
+                        out[k].append(val)
+            yield pa.RecordBatch.from_pydict(out, schema=MOMENTS_ARROW)
+    return _blocks(spark, trials, arms).mapInArrow(gen, MOMENTS).select(
+        "size", "trial", "arm", "n", "mean", "var")
 
 
 def power_from_moments(moments: DataFrame, arm_a: int, arm_b: int, alpha: float = 0.05) -> DataFrame:
