@@ -45,24 +45,28 @@ def message_pairs(messages: DataFrame, first_day, last_day) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def message_sides(pairs: DataFrame):
-    """Sent and received measures per (day, user) from the pair table."""
-    sent = (pairs.groupBy("day", "user_id")
-            .agg(F.sum("messages").alias("messages_sent"), F.count(F.lit(1)).alias("users_sent")))
-    received = (pairs.groupBy("day", F.col("receiver_id").alias("user_id"))
-                .agg(F.sum("messages").alias("messages_received"),
-                     F.count(F.lit(1)).alias("users_received")))
-    return sent, received
-
-
 def message_daily_from_pairs(pairs: DataFrame, keep_receivers: bool = False) -> DataFrame:
-    """Per (day, user) message measures from a (day, user_id, receiver_id, messages) table."""
-    sent, received = message_sides(pairs)
-    how = "full" if keep_receivers else "left"
-    joined = sent.join(received, ["day", "user_id"], how)
-    return joined.select(
-        "day", "user_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSAGE_MEASURES])
+    """Per (day, user) message measures from a (day, user_id, receiver_id, messages) table.
+
+    Each pair is routed to both its users, as a sent row for the sender and a
+    received row for the receiver, and one aggregate per (day, user) adds them
+    up: no join, and a pair's distinctness makes ``count`` a distinct count.
+    A self-message counts on both sides.  Without ``keep_receivers`` users who
+    sent nothing that day are dropped.
+    """
+    sides = F.array(
+        F.struct(F.col("user_id").alias("uid"), F.lit(True).alias("sent")),
+        F.struct(F.col("receiver_id").alias("uid"), F.lit(False).alias("sent")))
+    routed = pairs.select("day", "messages", F.inline(sides)).where(F.col("uid").isNotNull())
+    daily = (routed.groupBy("day", F.col("uid").alias("user_id"))
+             .agg(F.sum(F.when(F.col("sent"), F.col("messages")).otherwise(0)).alias("messages_sent"),
+                  F.count_if(F.col("sent")).alias("users_sent"),
+                  F.sum(F.when(~F.col("sent"), F.col("messages")).otherwise(0))
+                  .alias("messages_received"),
+                  F.count_if(~F.col("sent")).alias("users_received")))
+    if not keep_receivers:
+        daily = daily.where(F.col("users_sent") > 0)
+    return daily.select("day", "user_id", *[F.col(c).cast("long").alias(c) for c in MESSAGE_MEASURES])
 
 
 def user_message_daily(messages: DataFrame, first_day, last_day,

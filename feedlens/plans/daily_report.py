@@ -40,7 +40,8 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
 def completed_days(spark: SparkSession, progress_dir: str) -> set[dt.date]:
     """Days a backfill has already stored (one marker row per finished day)."""
     try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_dir).collect()
+        rows = (spark.read.option("recursiveFileLookup", "true").schema(PROGRESS_SCHEMA)
+                .parquet(progress_dir).collect())
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()
