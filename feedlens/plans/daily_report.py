@@ -49,32 +49,35 @@ def completed_days(spark: SparkSession, progress_dir: str) -> set[dt.date]:
     return {r[0] for r in rows}
 
 
-def mark_done(spark: SparkSession, progress_dir: str, day: dt.date) -> None:
-    (spark.createDataFrame([(day,)], PROGRESS_SCHEMA).coalesce(1)
-     .write.mode("overwrite").parquet(f"{progress_dir}/{day:%Y-%m-%d}"))
+def mark_done(spark: SparkSession, progress_dir: str, days: list[dt.date]) -> None:
+    """Record ``days`` as stored (one small marker file per chunk of days)."""
+    name = f"{days[0]:%Y-%m-%d}_{days[-1]:%Y-%m-%d}"
+    (spark.createDataFrame([(d,) for d in days], PROGRESS_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(f"{progress_dir}/{name}"))
 
 
 def backfill_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
-                    first_day, last_day, progress_dir: str,
-                    location: str | None = None) -> DataFrame:
+                    first_day, last_day, progress_dir: str, location: str | None = None,
+                    days_per_job: int = 7) -> DataFrame:
     """Rebuild the report for every day of a range, resumable after a stop.
 
-    The days not yet marked done are computed in one pass over the logs (each
-    day from its own rows), checkpointed, then stored one day at a time: each
-    day's partition is overwritten and only then marked done.  A restart skips
-    the marked days and resumes at the first missing one; no day is ever
-    stored twice.  Returns the whole table afterwards.
+    Days not yet marked done are processed in chunks of ``days_per_job``: one
+    pass over the logs computes the chunk's days (each from its own rows), one
+    dynamic-partition write replaces exactly those days, and only then are
+    they marked done.  A restart skips marked days and resumes at the first
+    missing one; since a day's write replaces its partition, redoing an
+    unmarked day never stores it twice.  Returns the whole table afterwards.
     """
     rt.create_report_table(spark, table, location)
     first, last = as_date(first_day), as_date(last_day)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in days if d not in completed_days(spark, progress_dir)]
-    if todo:
-        rows = rt.typed_report(report_for_days(feed, messages, todo[0], todo[-1])
-                               .where(F.col("event_date").isin(todo))).checkpoint(eager=True)
-        for d in todo:
-            rt.replace_day(spark, table, rows, d)
-            mark_done(spark, progress_dir, d)
+    done = completed_days(spark, progress_dir)
+    todo = [d for d in days if d not in done]
+    for start in range(0, len(todo), days_per_job):
+        chunk = todo[start:start + days_per_job]
+        rows = report_for_days(feed, messages, chunk[0], chunk[-1])
+        rt.replace_days(spark, table, rows, chunk)
+        mark_done(spark, progress_dir, chunk)
     return rt.read_report(spark, table)
 
 

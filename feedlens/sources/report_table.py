@@ -10,6 +10,7 @@ overwrite, which commits all touched days together.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,18 @@ def replace_day(spark: SparkSession, table: str, rows: DataFrame, day) -> None:
     spark.catalog.dropTempView(view)
 
 
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Iterable) -> None:
     """Overwrite the partitions of ``days`` with ``rows`` in one job.
 
@@ -80,7 +93,8 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Iterabl
     typed = typed_report(rows.where(F.col("event_date").isin(wanted))).checkpoint(eager=True)
     present = {r[0] for r in typed.select("event_date").distinct().collect()}
     if present:
-        typed.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        with dynamic_partition_overwrite(spark):
+            typed.write.insertInto(table, overwrite=True)
     for d in wanted:
         if d not in present:
             replace_day(spark, table, typed.limit(0), d)
