@@ -124,3 +124,8 @@ def report_for_days(feed: DataFrame, messages: DataFrame, first_day, last_day,
     """The dimension report of every day in a range, each day as the daily job computes it."""
     return dimension_report(activity_for_days(feed, messages, first_day, last_day),
                             unknown_label=unknown_label)
+
+
+def dimension_slice(activity: DataFrame, dimension: str, unknown_label: str | None = None) -> DataFrame:
+    """The report rows of one dimension ('gender', 'os' or 'age')."""
+    return dimension_report(activity, [dimension], unknown_label=unknown_label)

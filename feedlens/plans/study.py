@@ -23,6 +23,7 @@ from feedlens.plans.calendar import (
 )
 from feedlens.session import job_dir
 from feedlens.sources import ingest
+from feedlens.sources import sql as analyst_sql
 from feedlens.sources.tables import (
     FEED_SCHEMA, REPORT_SCHEMA, read_alert_rules, read_feed, read_messages, table_path,
 )
@@ -74,8 +75,34 @@ def dimension_report_with_unknown(spark: SparkSession, data_dir: str) -> DataFra
                                   day, day, unknown_label="unknown")
 
 
+def _slice(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
+    day = _yesterday()
+    activity = rollup.activity_for_days(read_feed(spark, data_dir), read_messages(spark, data_dir),
+                                        day, day)
+    return rollup.dimension_slice(activity, dimension)
+
+
+def slice_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slice(spark, data_dir, "gender")
+
+
+def slice_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slice(spark, data_dir, "os")
+
+
+def slice_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slice(spark, data_dir, "age")
+
+
 # ---------------------------------------------------------------- KPI report
 
+def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly KPI trend written as analyst SQL over the feed."""
+    return analyst_sql.run_sql(spark, analyst_sql.WEEKLY_KPIS_SQL, data_dir,
+                               start=utc_midnight(EXPERIMENT_WEEK[0]),
+                               end=utc_midnight(READOUT_DATE))
+
+
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.daily_kpis(read_feed(spark, data_dir), READOUT_DATE)
 
