@@ -28,6 +28,17 @@ from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlens.streaming.sources import read_partitioned, read_stream, upsert_partitions
 
 
+def _held(sink):
+    """Run ``sink`` on a persisted micro-batch, so its several reads share one evaluation."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
@@ -84,7 +95,7 @@ def feed_buckets(spark: SparkSession, source: str, target: str, checkpoint: str,
         upsert_partitions(spark, rows.select(*FEED_BUCKETS.fieldNames()), target,
                           ["bucket", "os"], "day")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)
 
 
@@ -103,7 +114,7 @@ def message_buckets(spark: SparkSession, source: str, target: str, checkpoint: s
         upsert_partitions(spark, rows.select(*MESSAGE_BUCKETS.fieldNames()), target,
                           ["bucket", "os"], "day")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)
 
 
@@ -149,7 +160,7 @@ def metric_alerts(spark: SparkSession, feed_source: str, message_source: str, ru
                               utc_day("bucket").alias("day"))
         upsert_partitions(spark, rows, target, ["os", "metric", "bucket"], "day")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)
 
 
@@ -193,7 +204,7 @@ def daily_activity(spark: SparkSession, source: str, activity_target: str, kpi_t
                 .withColumn("ctr", ratio("likes", "views")))
         upsert_partitions(spark, kpis.select(*KPIS.fieldNames()), kpi_target, ["day"], "day")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)
 
 
@@ -256,7 +267,7 @@ def dimension_report(spark: SparkSession, feed_source: str, message_source: str,
         upsert_partitions(spark, report, report_path,
                           ["event_date", "dimension", "dimension_value"], "event_date")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)
 
 
