@@ -150,3 +150,15 @@ def run_monitor(feed: DataFrame, messages: DataFrame, rules: DataFrame, run_date
                 include_last_day: bool = False) -> DataFrame:
     """The daily monitoring job: one summary row per rule."""
     return alert_summary(monitor(feed, messages, rules, run_date, include_last_day), rules)
+
+
+def fit_rules(points: DataFrame) -> DataFrame:
+    """Control limits learned from a baseline: mean and sample sd of each (os, metric).
+
+    ``points`` is the long (os, metric, bucket, value) table of a baseline
+    window; null values (CTR without views) and null OS are left out.  The
+    result has the layout of the rules table.
+    """
+    return (points.where(F.col("os").isNotNull() & F.col("value").isNotNull())
+            .groupBy("os", "metric")
+            .agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")))

@@ -163,6 +163,16 @@ def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("os", "metric", "bucket", "value", "status"))
 
 
+def alert_rules_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limits for the monitor fitted on the pre-period's 30-minute buckets."""
+    first = utc_midnight(PRE_PERIOD[0])
+    last = utc_midnight(PRE_PERIOD[1] + dt.timedelta(days=1)) - dt.timedelta(minutes=30)
+    points = monitoring.metric_points(
+        monitoring.feed_bucket_metrics(read_feed(spark, data_dir), first, last),
+        monitoring.message_bucket_metrics(read_messages(spark, data_dir), first, last))
+    return monitoring.fit_rules(points)
+
+
 def metric_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily monitor's summary, written as a table for delivery and read back."""
     summary = monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
