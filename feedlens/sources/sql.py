@@ -22,14 +22,14 @@ READERS = {
 
 # The weekly KPI query as an analyst would write it against the feed.
 WEEKLY_KPIS_SQL = """
-SELECT to_date(time) AS day,
+SELECT to_date(convert_timezone('UTC', time)) AS day,
        count(DISTINCT user_id) AS dau,
        count_if(action = 'view') AS views,
        count_if(action = 'like') AS likes,
        try_divide(count_if(action = 'like'), count_if(action = 'view')) AS ctr
 FROM {feed_actions}
 WHERE time >= :start AND time < :end
-GROUP BY to_date(time)
+GROUP BY 1
 ORDER BY day
 """
 
@@ -42,7 +42,8 @@ def run_sql(spark: SparkSession, text: str, data_dir: str, **params) -> DataFram
     """Run ``text`` with each ``{table}`` bound to that table of ``data_dir``.
 
     Named parameters (``:start``) are bound to ``params`` as typed literals.
-    Calendar days follow the session time zone, which the jobs set to UTC.
+    Write calendar days as ``to_date(convert_timezone('UTC', time))`` to get
+    UTC days whatever the session time zone.
     """
     tables = {name: READERS[name](spark, data_dir) for name in placeholders(text) if name in READERS}
     return spark.sql(text, args=params or None, **tables)
