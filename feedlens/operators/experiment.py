@@ -40,16 +40,25 @@ def pooled_ctr(users: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFram
             .withColumn("ctr", ratio("likes", "views")))
 
 
+def per_arm_value(stats: DataFrame, group: str, value: str) -> Column:
+    """A per-arm statistic as a scalar map subquery, looked up by each row's arm.
+
+    The map holds one entry per arm (a handful of rows, whatever the data
+    size), so rows are never shuffled by arm: an arm holding a third of all
+    users cannot end up in one task.
+    """
+    mapping = stats.agg(F.map_from_entries(F.collect_list(F.struct(group, value)))).scalar()
+    return F.element_at(mapping, F.col(group))
+
+
 def smoothed_ctr(users: DataFrame, alpha: float = 5.0, group: str = "exp_group") -> DataFrame:
     """(likes + alpha·g) / (views + alpha), g being the pooled CTR of the user's own arm.
 
     Defined for users with zero views too; alpha = 0 gives the raw CTR.
     """
-    g = pooled_ctr(users, [group]).select(group, F.col("ctr").alias("_g"))
-    return (users.join(g, group, "inner")
-            .withColumn("smoothed_ctr",
-                        (F.col("likes") + F.lit(alpha) * F.col("_g")) / (F.col("views") + F.lit(alpha)))
-            .drop("_g"))
+    g = per_arm_value(pooled_ctr(users, [group]), group, "ctr")
+    return users.withColumn(
+        "smoothed_ctr", (F.col("likes") + F.lit(alpha) * g) / (F.col("views") + F.lit(alpha)))
 
 
 def control_coefficient(users: DataFrame, control: int, group: str = "exp_group") -> Column:
