@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.shipping import ship_with_tasks
@@ -231,15 +232,40 @@ def estimate_power(spark: SparkSession, s: Scenario, trials: int, arms: tuple[in
             .select(F.col("trials").cast("long"), F.col("detected").cast("long"), "power"))
 
 
+def normal_arm_size(moments: DataFrame, arm_a: int, arm_b: int, alpha: float = 0.05,
+                    target: float = 80.0) -> Column:
+    """Arm size a two-sided z test needs for ``target`` percent power, from simulated moments.
+
+    n = (z_{1-alpha/2} + z_{target})^2 (var_a + var_b) / diff^2, with the mean
+    difference and variances averaged over the simulated trials of the largest
+    size.  A scalar subquery; null when the simulated arms do not differ.
+    """
+    z = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(target / 100.0)
+    top = moments.where(F.col("size") == moments.agg(F.max("size")).scalar())
+    side = top.groupBy().agg(
+        F.avg(F.when(F.col("arm") == arm_a, F.col("mean"))).alias("ma"),
+        F.avg(F.when(F.col("arm") == arm_b, F.col("mean"))).alias("mb"),
+        F.avg(F.when(F.col("arm") == arm_a, F.col("var"))).alias("va"),
+        F.avg(F.when(F.col("arm") == arm_b, F.col("var"))).alias("vb"))
+    need = F.ceil(F.lit(z * z) * (F.col("va") + F.col("vb"))
+                  / F.pow(F.col("ma") - F.col("mb"), 2))
+    return side.select(F.when(F.col("ma") != F.col("mb"), need).cast("long")).scalar()
+
+
 def power_curve(spark: SparkSession, s: Scenario, trials: int, sizes: Sequence[int],
                 arms: tuple[int, int] = (1, 2), alpha: float = 0.05, target: float = 80.0,
                 eligible_only: bool = False) -> DataFrame:
-    """Power per arm size, and the smallest size reaching ``target`` percent."""
-    curve = power_from_moments(simulate_moments(spark, s, trials, arms, sizes, eligible_only),
-                               arms[0], arms[1], alpha)
+    """Simulated power per arm size, the smallest simulated size reaching ``target``
+    percent, and the size the normal approximation asks for (which may lie far
+    beyond the simulated sizes when a few heavy users dominate the variance).
+    """
+    moments = simulate_moments(spark, s, trials, arms, sizes, eligible_only).checkpoint(eager=True)
+    curve = power_from_moments(moments, arms[0], arms[1], alpha)
     smallest = curve.where(F.col("power") >= target).agg(F.min("size")).scalar()
     return (curve.select(F.col("size").alias("arm_size"), F.col("trials").cast("long"),
                          F.col("detected").cast("long"), "power",
                          (F.col("power") >= target).alias("reaches_target"),
-                         F.coalesce(F.col("size") == smallest, F.lit(False)).alias("smallest"))
+                         F.coalesce(F.col("size") == smallest, F.lit(False)).alias("smallest"),
+                         normal_arm_size(moments, arms[0], arms[1], alpha, target)
+                         .alias("normal_approx_arm_size"))
             .orderBy("arm_size"))
