@@ -74,3 +74,21 @@ def eligible_users(feed: DataFrame, weeks: dict, min_views: int = 30) -> DataFra
             .agg(F.count(F.lit(1)).alias("users"),
                  F.count_if(F.col("views") >= min_views).alias("eligible"))
             .withColumn("share", F.col("eligible") / F.col("users")))
+
+
+def report_reconciliation(report: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Per day and dimension: the report's summed views and likes against the day's feed totals.
+
+    Gender and age label every feed row, so their gaps are zero; the OS
+    dimension drops rows without an OS, and its gap sizes them.
+    """
+    sums = (report.groupBy("event_date", "dimension")
+            .agg(F.sum("views").cast("long").alias("report_views"),
+                 F.sum("likes").cast("long").alias("report_likes")))
+    totals = kpis.select(F.col("day").alias("event_date"), F.col("views").alias("feed_views"),
+                         F.col("likes").alias("feed_likes"))
+    return (sums.join(totals, "event_date", "inner")
+            .select("event_date", "dimension", "report_views", "feed_views",
+                    (F.col("feed_views") - F.col("report_views")).alias("views_gap"),
+                    "report_likes", "feed_likes",
+                    (F.col("feed_likes") - F.col("report_likes")).alias("likes_gap")))

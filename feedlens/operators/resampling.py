@@ -21,36 +21,42 @@ DEFAULT_SEED = 20241004
 
 def poisson_bootstrap(users: DataFrame, arms: Sequence[int], replicates: int = 2000,
                       seed: int = DEFAULT_SEED, group: str = "exp_group",
-                      partitions: int | None = None) -> DataFrame:
-    """Per (arm, replicate): Σ w·likes / Σ w·views with w ~ Poisson(1) per user."""
+                      partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Per (segment, arm, replicate): Σ w·likes / Σ w·views with w ~ Poisson(1) per user.
+
+    A user's weight depends only on (seed, arm, user, replicate), so a user
+    weighs the same in every segment it belongs to.
+    """
+    by = list(by)
     spark = users.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism * 2
     u = seeded_uniform(seed, "bootstrap", group, "user_id", "replicate")
     expanded = (users.where(F.col(group).isin(list(arms)))
-                .select(group, "user_id", "likes", "views")
+                .select(*by, group, "user_id", "likes", "views")
                 .repartition(n)
                 .select("*", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("replicate"))
                 .withColumn("w", poisson_from_uniform(u)))
-    return (expanded.groupBy(F.col(group).cast("int").alias(group), "replicate")
+    return (expanded.groupBy(*by, F.col(group).cast("int").alias(group), "replicate")
             .agg(F.sum(F.col("w") * F.col("likes")).alias("wl"),
                  F.sum(F.col("w") * F.col("views")).alias("wv"))
-            .select(group, "replicate", F.try_divide(F.col("wl").cast("double"),
-                                                     F.col("wv").cast("double")).alias("ctr")))
+            .select(*by, group, "replicate", F.try_divide(F.col("wl").cast("double"),
+                                                          F.col("wv").cast("double")).alias("ctr")))
 
 
 def bootstrap_difference(replicated: DataFrame, arm_a: int, arm_b: int,
-                         group: str = "exp_group") -> DataFrame:
-    """ctr_b − ctr_a of the same replicate number."""
-    return (replicated.groupBy("replicate")
+                         group: str = "exp_group", by: Sequence[str] = ()) -> DataFrame:
+    """ctr_b − ctr_a of the same replicate number (and segment)."""
+    return (replicated.groupBy(*by, "replicate")
             .agg(F.max(F.when(F.col(group) == arm_a, F.col("ctr"))).alias("ctr_a"),
                  F.max(F.when(F.col(group) == arm_b, F.col("ctr"))).alias("ctr_b"))
             .withColumn("diff", F.col("ctr_b") - F.col("ctr_a")))
 
 
-def difference_interval(differences: DataFrame, level: float = 0.95) -> DataFrame:
+def difference_interval(differences: DataFrame, level: float = 0.95,
+                        by: Sequence[str] = ()) -> DataFrame:
     """Percentile interval, mean and share below zero of the replicate differences."""
     tail = (1.0 - level) / 2
-    return differences.agg(
+    return differences.groupBy(*by).agg(
         F.percentile("diff", F.lit(tail)).alias("low"),
         F.percentile("diff", F.lit(1.0 - tail)).alias("high"),
         F.avg("diff").alias("mean_diff"),

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import age_band, gender_label, on_days, ratio, LIKE, VIEW, count_action
+from feedlens.functions.columns import LIKE, VIEW, age_band, count_action, gender_label, on_days, ratio
 from feedlens.operators import experiment, hypothesis, resampling
 
 MAX_ARMS = 1000
@@ -111,12 +111,43 @@ def users_with_segments(feed: DataFrame, first_day, last_day, arms: Sequence[int
             .withColumn("ctr", ratio("likes", "views")))
 
 
-def segment_tests(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: int) -> DataFrame:
-    """Welch and Mann-Whitney tests of per-user CTR within each gender, OS and age segment."""
-    users = users_with_segments(feed, first_day, last_day, [arm_a, arm_b])
+def segment_users_long(feed: DataFrame, first_day, last_day, arms: Sequence[int]) -> DataFrame:
+    """Per-user metrics in long format: one row per user and segment dimension."""
+    users = users_with_segments(feed, first_day, last_day, arms)
     seg = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value"))
                     for d in ("gender", "os", "age")])
-    long = users.select("user_id", "exp_group", "ctr", F.inline(seg)).checkpoint(eager=True)
+    return users.select("user_id", "exp_group", "likes", "views", "ctr", F.inline(seg))
+
+
+def segment_bootstrap(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: int,
+                      replicates: int = 2000, seed: int = resampling.DEFAULT_SEED) -> DataFrame:
+    """Pooled CTR of both arms and the bootstrap interval of their difference, per segment.
+
+    Shows in which gender, OS or age segment the test arm's CTR moved, and
+    which way.  The percentile of 2,000 replicates per segment is exact.
+    """
+    by = ["dimension", "dimension_value"]
+    users = segment_users_long(feed, first_day, last_day, [arm_a, arm_b]).checkpoint(eager=True)
+    pooled = (users.groupBy(*by).agg(
+        F.count_if(F.col("exp_group") == arm_a).alias("users_a"),
+        F.count_if(F.col("exp_group") == arm_b).alias("users_b"),
+        ratio(F.sum(F.when(F.col("exp_group") == arm_a, F.col("likes"))),
+              F.sum(F.when(F.col("exp_group") == arm_a, F.col("views")))).alias("pooled_ctr_a"),
+        ratio(F.sum(F.when(F.col("exp_group") == arm_b, F.col("likes"))),
+              F.sum(F.when(F.col("exp_group") == arm_b, F.col("views")))).alias("pooled_ctr_b")))
+    diffs = resampling.bootstrap_difference(
+        resampling.poisson_bootstrap(users, [arm_a, arm_b], replicates, seed, by=by),
+        arm_a, arm_b, by=by)
+    interval = resampling.difference_interval(diffs, by=by)
+    return (pooled.join(interval, by, "left")
+            .select(*by, F.lit(arm_a).cast("int").alias("arm_a"), F.lit(arm_b).cast("int").alias("arm_b"),
+                    "users_a", "users_b", "pooled_ctr_a", "pooled_ctr_b", "mean_diff", "low", "high",
+                    "share_below_zero"))
+
+
+def segment_tests(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: int) -> DataFrame:
+    """Welch and Mann-Whitney tests of per-user CTR within each gender, OS and age segment."""
+    long = segment_users_long(feed, first_day, last_day, [arm_a, arm_b]).checkpoint(eager=True)
     return pairwise_tests(long, "ctr", [(arm_a, arm_b)], by=["dimension", "dimension_value"])
 
 

@@ -290,6 +290,10 @@ def ctr_test_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.segment_tests(read_feed(spark, data_dir), *EXPERIMENT_WEEK, CONTROL, TEST)
 
 
+def ctr_bootstrap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readouts.segment_bootstrap(read_feed(spark, data_dir), *EXPERIMENT_WEEK, CONTROL, TEST)
+
+
 def arm_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.ctr_mixture(_week_users(spark, data_dir, [TEST]), components=2)
 
@@ -379,6 +383,12 @@ def top_users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.top_users(read_feed(spark, data_dir), *LOG_SPAN, k=20)
 
 
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    report = rollup.report_for_days(feed, read_messages(spark, data_dir), *LOG_SPAN)
+    return quality.report_reconciliation(report, kpi.kpis_by_day(feed, *LOG_SPAN))
+
+
 def message_counterparts_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.counterparts_check(read_messages(spark, data_dir), *LOG_SPAN)
 

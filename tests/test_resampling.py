@@ -77,3 +77,14 @@ def test_difference_and_interval(spark, sf_dir):
     ci = resampling.difference_interval(diff).first()
     assert ci.low < ci.mean_diff < ci.high
     assert ci.share_below_zero == pytest.approx(sum(r.diff < 0 for r in rows) / 400)
+
+
+def test_segment_bootstrap_of_everyone_equals_the_plain_bootstrap(spark, sf_dir):
+    users = _users(spark, sf_dir)
+    plain = {(r.exp_group, r.replicate): r.ctr for r in
+             resampling.poisson_bootstrap(users, [1, 2], replicates=30).collect()}
+    tagged = users.withColumn("segment", F.lit("all"))
+    seg = {(r.exp_group, r.replicate): r.ctr for r in
+           resampling.poisson_bootstrap(tagged, [1, 2], replicates=30, by=["segment"]).collect()}
+    assert plain.keys() == seg.keys()
+    assert all(math.isclose(plain[k], seg[k], rel_tol=1e-12) for k in plain)
