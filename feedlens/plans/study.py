@@ -401,14 +401,13 @@ def _accepted_span() -> tuple[dt.datetime, dt.datetime]:
 
 def feed_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     where = job_dir(spark, "feed_ingest")
-    return ingest.load_feed(spark, table_path(data_dir, "feed_actions"), f"{where}/valid",
-                            f"{where}/quarantine", *_accepted_span())
+    return ingest.load_feed(spark, table_path(data_dir, "feed_actions"), where, *_accepted_span())
 
 
 def message_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     where = job_dir(spark, "message_ingest")
-    return ingest.load_messages(spark, table_path(data_dir, "message_actions"), f"{where}/valid",
-                                f"{where}/quarantine", *_accepted_span())
+    return ingest.load_messages(spark, table_path(data_dir, "message_actions"), where,
+                                *_accepted_span())
 
 
 def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,9 +425,8 @@ def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     where = job_dir(spark, "stream_feed_ingest")
     jobs.run_to_end(jobs.ingest_feed(spark, table_path(data_dir, "feed_actions"),
-                                     f"{where}/valid", f"{where}/quarantine",
-                                     f"{where}/checkpoint", *_accepted_span()))
-    return ingest.read_validated(spark, f"{where}/valid", FEED_SCHEMA)
+                                     f"{where}/table", f"{where}/checkpoint", *_accepted_span()))
+    return ingest.read_validated(spark, f"{where}/table", FEED_SCHEMA)
 
 
 def stream_feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

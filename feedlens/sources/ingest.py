@@ -5,6 +5,11 @@ null id or time), 'bad_action' (feed only: action not exactly 'view' or
 'like'), 'out_of_span' (time outside the accepted span, end exclusive).
 Valid rows pass unchanged plus ``day``, their UTC date; repeated rows are kept,
 since they cannot be told apart from real repeats.
+
+A load reads its input once and writes one table partitioned by
+``status`` ('valid' or 'quarantine') and ``day``: the valid rows are the
+``status=valid`` partitions, the quarantine the others, each row carrying its
+``reject_reason``.
 """
 
 from __future__ import annotations
@@ -38,48 +43,63 @@ def message_reject_reason(start: dt.datetime, end: dt.datetime) -> Column:
             .when(~_span(start, end), F.lit(OUT_OF_SPAN)))
 
 
+VALID, QUARANTINE = "valid", "quarantine"
+
+
 def validate(df: DataFrame, reason: Column) -> DataFrame:
-    """Add ``reject_reason`` (null for valid rows) and ``day``."""
-    return df.withColumn("reject_reason", reason).withColumn("day", utc_day("time"))
+    """Add ``reject_reason`` (null for valid rows), ``status`` and ``day``."""
+    return (df.withColumn("reject_reason", reason)
+            .withColumn("status", F.when(F.col("reject_reason").isNull(), F.lit(VALID))
+                        .otherwise(F.lit(QUARANTINE)))
+            .withColumn("day", utc_day("time")))
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "status")
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reject_reason").isNotNull())
+    return checked.where(F.col("reject_reason").isNotNull()).drop("status")
+
 
+def stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("reject_reason", T.StringType()),
+                         T.StructField("status", T.StringType()), T.StructField("day", T.DateType())])
 
-def load_validated(spark: SparkSession, source_path: str, schema, reason: Column,
-                   target: str, quarantine: str) -> DataFrame:
-    """Read ``source_path`` with ``schema``, write valid rows by day and rejects with a reason.
 
-    Both outputs are overwritten, so a rerun replaces its output and never
-    doubles it.  Returns the stored valid rows.
+def load_validated(spark: SparkSession, source_path: str, schema: T.StructType, reason: Column,
+                   target: str) -> DataFrame:
+    """Read ``source_path`` with ``schema`` and store it validated under ``target``.
+
+    One scan and one write; the output is overwritten, so a rerun replaces it
+    and never doubles it.  Returns the stored valid rows.
     """
     checked = validate(spark.read.schema(schema).parquet(source_path), reason)
-    valid_rows(checked).write.mode("overwrite").partitionBy("day").parquet(target)
-    rejected_rows(checked).write.mode("overwrite").parquet(quarantine)
+    checked.write.mode("overwrite").partitionBy("status", "day").parquet(target)
     return read_validated(spark, target, schema)
 
 
-def read_validated(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The stored valid rows, typed, with ``day`` last."""
-    typed = T.StructType([*schema.fields, T.StructField("day", T.DateType())])
-    return spark.read.schema(typed).parquet(target)
+def read_validated(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The stored valid rows, typed, with ``day`` last (only valid partitions are read)."""
+    return (spark.read.schema(stored_schema(schema)).parquet(target)
+            .where(F.col("status") == VALID).select(*schema.fieldNames(), "day"))
+
+
+def read_quarantine(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The stored rejected rows with their reason and day."""
+    return (spark.read.schema(stored_schema(schema)).parquet(target)
+            .where(F.col("status") == QUARANTINE).drop("status"))
 
 
-def load_feed(spark: SparkSession, source_path: str, target: str, quarantine: str,
+def load_feed(spark: SparkSession, source_path: str, target: str,
               start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return load_validated(spark, source_path, FEED_SCHEMA, feed_reject_reason(start, end),
-                          target, quarantine)
+    return load_validated(spark, source_path, FEED_SCHEMA, feed_reject_reason(start, end), target)
 
 
-def load_messages(spark: SparkSession, source_path: str, target: str, quarantine: str,
+def load_messages(spark: SparkSession, source_path: str, target: str,
                   start: dt.datetime, end: dt.datetime) -> DataFrame:
     return load_validated(spark, source_path, MESSAGE_SCHEMA, message_reject_reason(start, end),
-                          target, quarantine)
+                          target)
 
 
 def reject_summary(checked: DataFrame, source_table: str) -> DataFrame:

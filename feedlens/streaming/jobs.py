@@ -48,22 +48,21 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
 
 # ---------------------------------------------------------------- validated load
 
-def ingest_feed(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
+def ingest_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
                 start: dt.datetime, end: dt.datetime, available_now: bool = True,
                 interval: str = "1 minute", files_per_trigger: int | None = None
-                ) -> list[StreamingQuery]:
-    """Validate arriving feed rows; append valid ones by day, quarantine the rest.
+                ) -> StreamingQuery:
+    """Validate arriving feed rows into one table partitioned by (status, day).
 
-    Both sinks are file sinks, which commit each micro-batch exactly once
-    through their metadata log: a restart neither loses nor repeats rows.
+    The file sink commits each micro-batch exactly once through its metadata
+    log: a restart neither loses nor repeats rows.  Valid rows are the
+    ``status=valid`` partitions, the quarantine the others (with a reason).
     """
     checked = ingest.validate(read_stream(spark, source, FEED_SCHEMA, files_per_trigger),
                               ingest.feed_reject_reason(start, end))
-    valid = (ingest.valid_rows(checked).writeStream.format("parquet").partitionBy("day")
-             .option("path", target))
-    rejected = ingest.rejected_rows(checked).writeStream.format("parquet").option("path", quarantine)
-    return [_start(valid, f"{checkpoint}/valid", available_now, interval),
-            _start(rejected, f"{checkpoint}/quarantine", available_now, interval)]
+    writer = (checked.writeStream.format("parquet").partitionBy("status", "day")
+              .option("path", target))
+    return _start(writer, checkpoint, available_now, interval)
 
 
 # ---------------------------------------------------------------- bucket metrics

@@ -59,16 +59,17 @@ def stage(folder: Path, paths, upto):
 
 def test_ingest_resumes_without_loss_or_repeats(spark, sf_dir, arrivals, tmp_path):
     _, files = arrivals
-    ck, valid, bad = (str(tmp_path / x) for x in ("ck", "valid", "bad"))
+    ck, table = str(tmp_path / "ck"), str(tmp_path / "table")
     for upto in (2, PARTS):
         src = stage(tmp_path, files["feed"], upto)
-        jobs.run_to_end(jobs.ingest_feed(spark, src, valid, bad, ck, START, END,
-                                         files_per_trigger=1))
-    got = ingest.read_validated(spark, valid, FEED_SCHEMA)
+        jobs.run_to_end(jobs.ingest_feed(spark, src, table, ck, START, END, files_per_trigger=1))
+    got = ingest.read_validated(spark, table, FEED_SCHEMA)
     checked = ingest.validate(read_feed(spark, sf_dir), ingest.feed_reject_reason(START, END))
     want = ingest.valid_rows(checked)
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
-    assert spark.read.parquet(bad).count() == ingest.rejected_rows(checked).count()
+    bad = ingest.read_quarantine(spark, table, FEED_SCHEMA)
+    want_bad = ingest.rejected_rows(checked)
+    assert_same_rows(bad.columns, bad.collect(), want_bad.columns, want_bad.collect())
 
 
 def test_bucket_metrics_resume_exactly(spark, sf_dir, arrivals, tmp_path):
