@@ -9,12 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedlens.functions.shipping import ship_with_tasks
 from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, on_days, ratio, utc_day
 
 
@@ -47,12 +44,14 @@ def kpi_trend(feed: DataFrame, run_date=None, days: int = 7, approx: bool = Fals
                        approx=approx).orderBy("day")
 
 
-ship_with_tasks(__name__)
+def round_half_even(c, places: int = 2):
+    """Round a double to ``places`` decimals, ties to even: rint(x·10^p) / 10^p.
 
-@F.pandas_udf(T.DoubleType())
-def round_half_even_2(x: pd.Series) -> pd.Series:
-    """Round to two places, ties to even, on the exact stored double (Python's round)."""
-    return x.map(lambda v: None if v is None or pd.isna(v) else round(float(v), 2)).astype("float64")
+    The scaling happens on the stored double, as array libraries round, and
+    ``rint`` breaks exact ties towards the even neighbour.
+    """
+    scale = float(10 ** places)
+    return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
 def kpi_digest(kpis: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def kpi_digest(kpis: DataFrame) -> DataFrame:
     CTR is printed in its shortest decimal form (0.2, not 0.20) and as 'null'
     when there were no views.
     """
-    rounded = kpis.withColumn("ctr_2", round_half_even_2("ctr"))
+    rounded = kpis.withColumn("ctr_2", round_half_even(F.col("ctr")))
     text = F.concat_ws(
         "\n",
         F.format_string("Report for %s:", F.date_format("day", "yyyy-MM-dd")),
