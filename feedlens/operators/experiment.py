@@ -58,7 +58,8 @@ def smoothed_ctr(users: DataFrame, alpha: float = 5.0, group: str = "exp_group")
     """
     g = per_arm_value(pooled_ctr(users, [group]), group, "ctr")
     return users.withColumn(
-        "smoothed_ctr", (F.col("likes") + F.lit(alpha) * g) / (F.col("views") + F.lit(alpha)))
+        "smoothed_ctr", F.try_divide(F.col("likes") + F.lit(alpha) * g,
+                                     (F.col("views") + F.lit(alpha)).cast("double")))
 
 
 def control_coefficient(users: DataFrame, control: int, group: str = "exp_group") -> Column:

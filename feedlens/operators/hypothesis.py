@@ -130,7 +130,8 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, pairs: Sequence[tuple[
     na = F.coalesce(F.col("n_a"), F.lit(0.0))
     nb = F.coalesce(F.col("n_b"), F.lit(0.0))
     big_n = na + nb
-    sigma = F.sqrt(na * nb / 12 * ((big_n + 1) - F.col("ties") / (big_n * (big_n - 1))))
+    tie_term = F.coalesce(F.try_divide(F.col("ties"), big_n * (big_n - 1)), F.lit(0.0))
+    sigma = F.sqrt(na * nb / 12 * ((big_n + 1) - tie_term))
     ok = (na > 0) & (nb > 0) & (sigma > 0)
     z = F.when(ok, (F.abs(F.col("u") - na * nb / 2) - 0.5) / sigma)
     return j.select(*by, "arm_a", "arm_b", na.cast("long").alias("n_a"),

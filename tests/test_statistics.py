@@ -103,3 +103,19 @@ def test_mean_and_pooled_ctr(spark):
     assert means[1] == pytest.approx(0.19)
     pooled = {r.exp_group: r.ctr for r in experiment.pooled_ctr(users).collect()}
     assert pooled == {1: pytest.approx(31 / 150), 2: pytest.approx(58 / 150)}
+
+
+def test_single_value_segment_gives_null_not_an_error(spark):
+    rows = [(1, 1, 0.5, "tiny"), (2, 1, 0.1, "big"), (3, 2, 0.2, "big"), (4, 2, 0.3, "big")]
+    df = spark.createDataFrame(rows, "user_id long, exp_group int, ctr double, seg string")
+    got = {r.seg: r for r in hypothesis.mann_whitney_u(df, "ctr", "exp_group", [(1, 2)],
+                                                       by=["seg"]).collect()}
+    assert got["tiny"].n_a == 1 and got["tiny"].n_b == 0 and got["tiny"].p is None
+    assert got["big"].u == 0.0
+
+
+def test_smoothing_with_zero_alpha_and_no_views(spark):
+    users = spark.createDataFrame([(1, 1, 0, 0, None), (2, 1, 1, 2, 0.5)],
+                                  "user_id long, exp_group int, likes long, views long, ctr double")
+    got = {r.user_id: r.smoothed_ctr for r in experiment.smoothed_ctr(users, 0.0).collect()}
+    assert got == {1: None, 2: 0.5}
