@@ -38,5 +38,8 @@ def student_t_two_sided_p(t: Column, df: Column) -> Column:
 
 
 def normal_two_sided_p(z: Column) -> Column:
-    """min(1, 2·(1 − Φ(z))) for a z that may be negative after continuity correction."""
-    return F.least(F.lit(1.0), erfc(z / F.lit(2.0 ** 0.5)))
+    """min(1, 2·(1 − Φ(z))) for a z that may be negative after continuity correction.
+
+    Null for a null z (``least`` alone would skip the null and return 1).
+    """
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / F.lit(2.0 ** 0.5))))
