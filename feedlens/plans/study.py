@@ -47,29 +47,35 @@ def daily_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_feed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and likes per day, user and (gender label, age band, OS) over the two weeks of logs."""
     return rollup.user_feed_daily(read_feed(spark, data_dir), *LOG_SPAN)
 
 
 def user_message_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and day: messages sent and received, distinct receivers and senders."""
     return rollup.user_message_daily(read_messages(spark, data_dir), *LOG_SPAN)
 
 
 def user_message_daily_with_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As user_message_daily, also keeping users who only received that day."""
     return rollup.user_message_daily(read_messages(spark, data_dir), *LOG_SPAN,
                                      keep_receivers=True)
 
 
 def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed and message measures of each user and day side by side, as the report slices them."""
     return rollup.activity_for_days(read_feed(spark, data_dir), read_messages(spark, data_dir),
                                     *LOG_SPAN)
 
 
 def dimension_report_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension report of every day of the logs, each day from its own rows."""
     return rollup.report_for_days(read_feed(spark, data_dir), read_messages(spark, data_dir),
                                   *LOG_SPAN)
 
 
 def dimension_report_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's report keeping feedless senders and null OS under 'unknown'."""
     day = _yesterday()
     return rollup.report_for_days(read_feed(spark, data_dir), read_messages(spark, data_dir),
                                   day, day, unknown_label="unknown")
@@ -83,14 +89,17 @@ def _slice(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
 
 
 def slice_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's report rows of the gender dimension."""
     return _slice(spark, data_dir, "gender")
 
 
 def slice_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's report rows of the OS dimension."""
     return _slice(spark, data_dir, "os")
 
 
 def slice_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's report rows of the age-band dimension."""
     return _slice(spark, data_dir, "age")
 
 
@@ -104,22 +113,27 @@ def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's DAU, views, likes and CTR (exact distinct users)."""
     return kpi.daily_kpis(read_feed(spark, data_dir), READOUT_DATE)
 
 
 def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DAU, views, likes and CTR of the seven days ending yesterday: the weekly chart's data."""
     return kpi.kpi_trend(read_feed(spark, data_dir), READOUT_DATE)
 
 
 def kpi_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's KPI message: five lines with the date, DAU, views, likes and CTR."""
     return kpi.kpi_digest(kpi.daily_kpis(read_feed(spark, data_dir), READOUT_DATE))
 
 
 def approx_daily_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's KPIs with DAU estimated by a HyperLogLog++ sketch."""
     return kpi.daily_kpis(read_feed(spark, data_dir), READOUT_DATE, approx=True)
 
 
 def approx_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-day KPI trend with sketch-estimated DAU."""
     return kpi.kpi_trend(read_feed(spark, data_dir), READOUT_DATE, approx=True)
 
 
@@ -133,31 +147,37 @@ def _monitor_points(spark: SparkSession, data_dir: str, include_last_day: bool =
 
 
 def feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, likes, views and CTR per 30-minute bucket and OS over the monitor's window."""
     first, last = monitoring.monitor_window(READOUT_DATE)
     return monitoring.feed_bucket_metrics(read_feed(spark, data_dir), first, last)
 
 
 def message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per 30-minute bucket and OS over the monitor's window."""
     first, last = monitoring.monitor_window(READOUT_DATE)
     return monitoring.message_bucket_metrics(read_messages(spark, data_dir), first, last)
 
 
 def feed_bucket_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct people per bucket and OS (the monitor counts events)."""
     first, last = monitoring.monitor_window(READOUT_DATE)
     return monitoring.feed_bucket_users(read_feed(spark, data_dir), first, last)
 
 
 def approx_bucket_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and sketch-estimated distinct people per bucket and OS."""
     first, last = monitoring.monitor_window(READOUT_DATE)
     return monitoring.feed_bucket_users(read_feed(spark, data_dir), first, last, approx=True)
 
 
 def control_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monitored point with its alarm and warning limits: the alert charts' data."""
     return monitoring.control_bands(_monitor_points(spark, data_dir),
                                     read_alert_rules(spark, data_dir))
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monitored point labelled 'outlier' or 'ok' against its rule's limits."""
     return (monitoring.monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
                                read_alert_rules(spark, data_dir), READOUT_DATE)
             .select("os", "metric", "bucket", "value", "status"))
@@ -183,6 +203,7 @@ def metric_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_monitor_full_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's per-rule summary over all 336 buckets of the week."""
     return monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
                                   read_alert_rules(spark, data_dir), READOUT_DATE,
                                   include_last_day=True)
@@ -195,54 +216,65 @@ def _week_users(spark: SparkSession, data_dir: str, groups=None, period=EXPERIME
 
 
 def user_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, views and CTR per user and arm over the experiment week."""
     return _week_users(spark, data_dir)
 
 
 def mean_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean of per-user CTR in each arm."""
     return experiment.mean_user_ctr(_week_users(spark, data_dir))
 
 
 def pooled_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total likes over total views in each arm."""
     return experiment.pooled_ctr(_week_users(spark, data_dir))
 
 
 def experiment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per arm: users, users without views, views, likes, pooled and mean CTR."""
     return experiment.arm_summary(_week_users(spark, data_dir))
 
 
 def ctr_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of per-user CTR, control arm against test arm."""
     users = _week_users(spark, data_dir, [CONTROL, TEST])
     return hypothesis.welch_ttest(users, "ctr", "exp_group", [(CONTROL, TEST)])
 
 
 def ctr_mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney test of per-user CTR, control arm against test arm."""
     users = _week_users(spark, data_dir, [CONTROL, TEST])
     return hypothesis.mann_whitney_u(users, "ctr", "exp_group", [(CONTROL, TEST)])
 
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user CTR smoothed toward the arm's pooled CTR (alpha 5)."""
     users = _week_users(spark, data_dir, [CONTROL, TEST])
     return experiment.smoothed_ctr(users, alpha=5.0).select(
         "user_id", "exp_group", "likes", "views", "smoothed_ctr")
 
 
 def smoothed_ctr_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney test of smoothed per-user CTR between the two arms."""
     users = experiment.smoothed_ctr(_week_users(spark, data_dir, [CONTROL, TEST]), alpha=5.0)
     return hypothesis.mann_whitney_u(users, "smoothed_ctr", "exp_group", [(CONTROL, TEST)])
 
 
 def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user likes minus k·views, k being arm 0's mean user CTR."""
     users = _week_users(spark, data_dir, [0, 1, 2, 3])
     return experiment.linearized_likes(users, control=0).select(
         "user_id", "exp_group", "likes", "views", "k", "lin_likes")
 
 
 def linearized_likes_welch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch tests of linearized likes for arms 0 vs 3 and 1 vs 2."""
     users = experiment.linearized_likes(_week_users(spark, data_dir, [0, 1, 2, 3]), control=0)
     return hypothesis.welch_ttest(users, "lin_likes", "exp_group", LINEARIZATION_PAIRS)
 
 
 def aa_pre_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A/A check: mean user CTR and a Welch test of arms 0 and 1 before the experiment."""
     return readouts.aa_check(_week_users(spark, data_dir, [0, 1], period=PRE_PERIOD), 0, 1)
 
 
@@ -255,46 +287,56 @@ def ab_ctr_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linearization_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch tests on CTR and on linearized likes for both arm pairs, with k."""
     return readouts.linearization_study(_week_users(spark, data_dir, [0, 1, 2, 3]),
                                         LINEARIZATION_PAIRS, control=0)
 
 
 def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled CTR of 2,000 Poisson-bootstrap replicates per arm."""
     return resampling.poisson_bootstrap(_week_users(spark, data_dir, [CONTROL, TEST]),
                                         [CONTROL, TEST], replicates=2000)
 
 
 def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test minus control pooled CTR, replicate by replicate."""
     return resampling.bootstrap_difference(poisson_bootstrap(spark, data_dir), CONTROL, TEST)
 
 
 def bootstrap_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95 % percentile interval, mean and share below zero of that difference."""
     return resampling.difference_interval(bootstrap_difference(spark, data_dir))
 
 
 def metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user CTR of both arms on 50 shared equal-width bins."""
     return histogram.metric_histogram(_week_users(spark, data_dir, [CONTROL, TEST]), "ctr",
                                       [CONTROL, TEST], bins=50)
 
 
 def smoothed_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed per-user CTR of both arms on 50 shared equal-width bins."""
     users = experiment.smoothed_ctr(_week_users(spark, data_dir, [CONTROL, TEST]), alpha=5.0)
     return histogram.metric_histogram(users, "smoothed_ctr", [CONTROL, TEST], bins=50)
 
 
 def all_arm_pairs_ctr_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch and Mann-Whitney tests of per-user CTR for every pair of arms."""
     return readouts.all_pairs_tests(_week_users(spark, data_dir), "ctr")
 
 
 def ctr_test_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tests of per-user CTR within each gender, OS and age segment."""
     return readouts.segment_tests(read_feed(spark, data_dir), *EXPERIMENT_WEEK, CONTROL, TEST)
 
 
 def ctr_bootstrap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled CTR of both arms and the bootstrap interval of their difference per segment."""
     return readouts.segment_bootstrap(read_feed(spark, data_dir), *EXPERIMENT_WEEK, CONTROL, TEST)
 
 
 def arm_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A two-component Gaussian mixture of the test arm's per-user CTR."""
     return readouts.ctr_mixture(_week_users(spark, data_dir, [TEST]), components=2)
 
 
@@ -306,22 +348,27 @@ SIM_SEED = 20240927
 
 
 def views_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per weekly views value in the pre-period, with their share."""
     return planning.views_distribution(read_feed(spark, data_dir), *PRE_PERIOD)
 
 
 def views_distribution_two_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per views value over both weeks, with their share."""
     return planning.views_distribution(read_feed(spark, data_dir), *LOG_SPAN)
 
 
 def ctr_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-days per daily CTR value in the pre-period, with their share."""
     return planning.ctr_distribution(read_feed(spark, data_dir), *PRE_PERIOD)
 
 
 def arm_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users of the two weeks and half of them."""
     return planning.audience(read_feed(spark, data_dir), *LOG_SPAN)
 
 
 def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct users of the two weeks and half of them."""
     return planning.audience(read_feed(spark, data_dir), *LOG_SPAN, approx=True)
 
 
@@ -334,30 +381,36 @@ def _scenario(spark: SparkSession, data_dir: str, n: int = ARM_SIZE) -> planning
 
 
 def weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulated users drawn from the views and CTR distributions, per trial and arm."""
     users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS)
     return users.select("trial", "arm", "i", "views", "ctr")
 
 
 def apply_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arm 1's simulated users after the planned uplift of one or two views."""
     users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS, arms=(CONTROL,))
     return users.select("trial", "arm", "i", "views", "new_views")
 
 
 def project_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulated users with likes drawn as Binomial(views, ctr)."""
     users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS)
     return users.select("trial", "arm", "i", F.col("new_views").alias("views"), "ctr", "likes")
 
 
 def estimate_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of 20,000 simulated experiments whose Welch test on likes detects the uplift."""
     return planning.estimate_power(spark, _scenario(spark, data_dir), POWER_TRIALS)
 
 
 def estimate_power_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same power when only users with at least 30 views are tested."""
     return planning.estimate_power(spark, _scenario(spark, data_dir), POWER_TRIALS,
                                    eligible_only=True)
 
 
 def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulated power per arm size and the size needed for 80 % power."""
     sizes = [1_000, 2_000, 4_000, 8_000, 16_000, ARM_SIZE, 2 * ARM_SIZE, 4 * ARM_SIZE]
     return planning.power_curve(spark, _scenario(spark, data_dir), trials=2_000, sizes=sizes)
 
@@ -365,31 +418,37 @@ def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- traffic and data quality
 
 def daily_arm_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users, views, likes and pooled CTR per day and arm."""
     return quality.daily_arm_ctr(read_feed(spark, data_dir), *LOG_SPAN)
 
 
 def eligible_users_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per arm and week with at least 30 views, and their share."""
     return quality.eligible_users(read_feed(spark, data_dir),
                                   {"pre": PRE_PERIOD, "experiment": EXPERIMENT_WEEK}, min_views=30)
 
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats per log and day."""
     return (quality.duplicate_rows_by_day(read_feed(spark, data_dir), "feed_actions")
             .unionByName(quality.duplicate_rows_by_day(read_messages(spark, data_dir),
                                                        "message_actions")))
 
 
 def top_users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users with the most feed rows of the two weeks and their share."""
     return quality.top_users(read_feed(spark, data_dir), *LOG_SPAN, k=20)
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's summed views and likes per day and dimension against the feed totals."""
     feed = read_feed(spark, data_dir)
     report = rollup.report_for_days(feed, read_messages(spark, data_dir), *LOG_SPAN)
     return quality.report_reconciliation(report, kpi.kpis_by_day(feed, *LOG_SPAN))
 
 
 def message_counterparts_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed per-sender distinct receivers against true distinct counterparts per day."""
     return quality.counterparts_check(read_messages(spark, data_dir), *LOG_SPAN)
 
 
@@ -400,17 +459,20 @@ def _accepted_span() -> tuple[dt.datetime, dt.datetime]:
 
 
 def feed_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of the feed: the stored valid rows with their day."""
     where = job_dir(spark, "feed_ingest")
     return ingest.load_feed(spark, table_path(data_dir, "feed_actions"), where, *_accepted_span())
 
 
 def message_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated load of the messages: the stored valid rows with their day."""
     where = job_dir(spark, "message_ingest")
     return ingest.load_messages(spark, table_path(data_dir, "message_actions"), where,
                                 *_accepted_span())
 
 
 def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each log loses to validation, by reason."""
     start, end = _accepted_span()
     feed = ingest.validate(read_feed(spark, data_dir), ingest.feed_reject_reason(start, end))
     msgs = ingest.validate(read_messages(spark, data_dir), ingest.message_reject_reason(start, end))
@@ -423,6 +485,7 @@ def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # trigger), then returns the table the query maintains.
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuous validated feed load, run until the source is drained."""
     where = job_dir(spark, "stream_feed_ingest")
     jobs.run_to_end(jobs.ingest_feed(spark, table_path(data_dir, "feed_actions"),
                                      f"{where}/table", f"{where}/checkpoint", *_accepted_span()))
@@ -430,6 +493,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed bucket metrics kept current from the arriving feed."""
     where = job_dir(spark, "stream_feed_buckets")
     jobs.run_to_end(jobs.feed_buckets(spark, table_path(data_dir, "feed_actions"),
                                       f"{where}/buckets", f"{where}/checkpoint", *_accepted_span()))
@@ -437,6 +501,7 @@ def stream_feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message bucket counts kept current from the arriving messages."""
     where = job_dir(spark, "stream_message_buckets")
     jobs.run_to_end(jobs.message_buckets(spark, table_path(data_dir, "message_actions"),
                                          f"{where}/buckets", f"{where}/checkpoint",
@@ -445,6 +510,7 @@ def stream_message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bucket's rule checks, revised as late rows arrive."""
     where = job_dir(spark, "stream_alerts")
     jobs.run_to_end(jobs.metric_alerts(spark, table_path(data_dir, "feed_actions"),
                                        table_path(data_dir, "message_actions"),
@@ -462,16 +528,19 @@ def _stream_activity(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs with exact DAU kept current from the arriving feed."""
     where = _stream_activity(spark, data_dir)
     return read_partitioned(spark, f"{where}/kpis", jobs.KPIS)
 
 
 def stream_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user daily views and likes kept current from the arriving feed."""
     where = _stream_activity(spark, data_dir)
     return read_partitioned(spark, f"{where}/activity", jobs.ACTIVITY)
 
 
 def stream_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily dimension report kept current from both arriving logs."""
     where = job_dir(spark, "stream_dimension_report")
     jobs.run_to_end(jobs.dimension_report(spark, table_path(data_dir, "feed_actions"),
                                           table_path(data_dir, "message_actions"), where,
