@@ -22,10 +22,12 @@ VIEW, LIKE = "view", "like"
 
 
 def col(c: str | Column) -> Column:
+    """A column by name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date, a datetime or an ISO string."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -39,6 +41,7 @@ def utc_midnight(day: dt.date | str) -> dt.datetime:
 
 
 def utc_instant(value: dt.datetime | str) -> dt.datetime:
+    """An aware instant; naive values and strings are read as UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:

@@ -14,4 +14,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
+    """Pickle the functions and classes of ``module_name`` by value."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

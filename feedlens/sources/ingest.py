@@ -32,12 +32,14 @@ def _span(start: dt.datetime, end: dt.datetime) -> Column:
 
 
 def feed_reject_reason(start: dt.datetime, end: dt.datetime) -> Column:
+    """First failing reason of a feed row, or null for a valid row."""
     return (F.when(F.col("user_id").isNull() | F.col("time").isNull(), F.lit(MISSING_KEY))
             .when(~F.coalesce(F.col("action").isin(VIEW, LIKE), F.lit(False)), F.lit(BAD_ACTION))
             .when(~_span(start, end), F.lit(OUT_OF_SPAN)))
 
 
 def message_reject_reason(start: dt.datetime, end: dt.datetime) -> Column:
+    """First failing reason of a message row, or null for a valid row."""
     return (F.when(F.col("user_id").isNull() | F.col("receiver_id").isNull()
                    | F.col("time").isNull(), F.lit(MISSING_KEY))
             .when(~_span(start, end), F.lit(OUT_OF_SPAN)))
@@ -55,14 +57,17 @@ def validate(df: DataFrame, reason: Column) -> DataFrame:
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
+    """The valid rows of a validated frame, as loaded (input columns plus day)."""
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "status")
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rejected rows with their reason and day."""
     return checked.where(F.col("reject_reason").isNotNull()).drop("status")
 
 
 def stored_schema(schema: T.StructType) -> T.StructType:
+    """Schema of a stored validated table: input columns, reason, status, day."""
     return T.StructType([*schema.fields, T.StructField("reject_reason", T.StringType()),
                          T.StructField("status", T.StringType()), T.StructField("day", T.DateType())])
 
@@ -93,11 +98,13 @@ def read_quarantine(spark: SparkSession, target: str, schema: T.StructType) -> D
 
 def load_feed(spark: SparkSession, source_path: str, target: str,
               start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Validated load of a feed log accepting times in [start, end)."""
     return load_validated(spark, source_path, FEED_SCHEMA, feed_reject_reason(start, end), target)
 
 
 def load_messages(spark: SparkSession, source_path: str, target: str,
                   start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Validated load of a message log accepting times in [start, end)."""
     return load_validated(spark, source_path, MESSAGE_SCHEMA, message_reject_reason(start, end),
                           target)
 

@@ -39,6 +39,7 @@ DATA_COLUMNS = [c for c in REPORT_COLUMNS if c != "event_date"]
 
 
 def quote_name(name: str) -> str:
+    """Backquote each part of a (possibly qualified) table name."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -106,6 +107,7 @@ def append_rows(rows: DataFrame, table: str) -> None:
 
 
 def read_report(spark: SparkSession, table: str) -> DataFrame:
+    """The whole report table in its nine-column order."""
     return spark.table(table).select(*REPORT_COLUMNS)
 
 

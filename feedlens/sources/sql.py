@@ -35,6 +35,7 @@ ORDER BY day
 
 
 def placeholders(text: str) -> set[str]:
+    """Names written as ``{name}`` in a SQL text."""
     return set(re.findall(r"\{(\w+)\}", text))
 
 

@@ -65,6 +65,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of ``data_dir`` read with an explicit schema."""
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 

@@ -16,6 +16,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system the cluster uses."""
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
 
