@@ -12,7 +12,7 @@ two rows per trial before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -98,7 +98,12 @@ def collect_frequencies(dist: DataFrame, value: str, weight: str = "users",
 
 @dataclass(frozen=True)
 class Scenario:
-    """What a simulated experiment draws and changes."""
+    """What a simulated experiment draws and changes.
+
+    In the uplift arm, users with at least ``min_views`` views are reached with
+    probability ``reach`` and then gain ``gain_high`` views with probability
+    ``p_two``, else ``gain_low``.
+    """
     views: Frequencies
     ctr: Frequencies
     n: int
@@ -108,6 +113,8 @@ class Scenario:
     reach: float = 0.9
     p_two: float = 0.5
     ctr_cap: float = 1.0
+    gain_low: int = 1
+    gain_high: int = 2
 
 
 def _rng(seed: int, trial: int, arm: int, purpose: int) -> np.random.Generator:
@@ -137,7 +144,7 @@ class Drawer:
         if s.uplift_arm is not None and arm == s.uplift_arm:
             r = _rng(s.seed, trial, arm, 2)
             reached = r.random(n) < s.reach
-            extra = 1 + (r.random(n) < s.p_two)
+            extra = np.where(r.random(n) < s.p_two, s.gain_high, s.gain_low)
             new_views = views + (reached * extra * (views >= s.min_views)).astype(np.int64)
         likes = _rng(s.seed, trial, arm, 3).binomial(new_views, ctr).astype(np.int64)
         return {"views": views, "ctr": ctr, "new_views": new_views, "likes": likes}
@@ -232,6 +239,23 @@ def estimate_power(spark: SparkSession, s: Scenario, trials: int, arms: tuple[in
             .select(F.col("trials").cast("long"), F.col("detected").cast("long"), "power"))
 
 
+def power_by_uplift(spark: SparkSession, s: Scenario, trials: int,
+                    gains: Sequence[tuple[int, int]], arms: tuple[int, int] = (1, 2),
+                    alpha: float = 0.05) -> DataFrame:
+    """Power of the Welch test on likes for several uplift sizes at the scenario's arm size.
+
+    Every scenario uses the same seed, so the trials share their random draws
+    (common random numbers) and differences between uplifts are not noise.
+    """
+    out = None
+    for low, high in gains:
+        part = (estimate_power(spark, replace(s, gain_low=low, gain_high=high), trials, arms, alpha)
+                .select(F.lit(low).alias("gain_low"), F.lit(high).alias("gain_high"),
+                        F.lit(s.n).alias("arm_size"), "trials", "detected", "power"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def normal_arm_size(moments: DataFrame, arm_a: int, arm_b: int, alpha: float = 0.05,
                     target: float = 80.0) -> Column:
     """Arm size a two-sided z test needs for ``target`` percent power, from simulated moments.

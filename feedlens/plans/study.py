@@ -417,6 +417,12 @@ def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- traffic and data quality
 
+def power_by_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulated power at the planned arm size for uplifts of 1-2 up to 20-40 extra views."""
+    gains = [(1, 2), (2, 4), (5, 10), (10, 20), (20, 40)]
+    return planning.power_by_uplift(spark, _scenario(spark, data_dir), trials=2_000, gains=gains)
+
+
 def daily_arm_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, views, likes and pooled CTR per day and arm."""
     return quality.daily_arm_ctr(read_feed(spark, data_dir), *LOG_SPAN)
