@@ -117,6 +117,30 @@ class Scenario:
     gain_high: int = 2
 
 
+def user_day_counts(feed: DataFrame, first_day, last_day) -> DataFrame:
+    """Views and likes per (day, user) of a period: the grain both distributions start from."""
+    return (feed.where(on_days("time", first_day, last_day))
+            .groupBy(utc_day("time").alias("day"), "user_id")
+            .agg(F.count_if(F.col("action") == "like").alias("likes"),
+                 count_action(VIEW).alias("views")))
+
+
+def scenario_from_feed(feed: DataFrame, first_day, last_day, n: int, seed: int,
+                       **uplift) -> Scenario:
+    """A simulation scenario whose views and CTR follow the period's own traffic.
+
+    One scan: the (day, user) counts are checkpointed and both frequency
+    tables (weekly views per user, daily CTR per user-day) come from them.
+    """
+    per_day = user_day_counts(feed, first_day, last_day).checkpoint(eager=True)
+    views = (per_day.groupBy("user_id").agg(F.sum("views").alias("views"))
+             .groupBy("views").agg(F.count(F.lit(1)).alias("users")))
+    ctr = (per_day.where(F.col("views") > 0).select(ratio("likes", "views").alias("ctr"))
+           .groupBy("ctr").agg(F.count(F.lit(1)).alias("users")))
+    return Scenario(views=collect_frequencies(views, "views"), ctr=collect_frequencies(ctr, "ctr"),
+                    n=n, seed=seed, **uplift)
+
+
 def _rng(seed: int, trial: int, arm: int, purpose: int) -> np.random.Generator:
     return np.random.default_rng([seed, trial, arm, purpose])
 
@@ -127,7 +151,8 @@ class Drawer:
     def __init__(self, s: Scenario):
         self.s = s
         self.views_table = s.views.expanded()
-        self.ctr_table = s.ctr.expanded()
+        table = s.ctr.expanded()
+        self.ctr_table = None if table is None else np.minimum(table.astype(np.float64), s.ctr_cap)
 
     def arm(self, trial: int, arm: int, n: int | None = None) -> dict[str, np.ndarray]:
         """One simulated arm of one trial: views, ctr, views after the uplift, likes.
@@ -137,16 +162,24 @@ class Drawer:
         """
         s = self.s
         n = n or s.n
-        views = s.views.draw(_rng(s.seed, trial, arm, 0), n, self.views_table).astype(np.int64)
-        ctr = np.minimum(s.ctr.draw(_rng(s.seed, trial, arm, 1), n, self.ctr_table)
-                         .astype(np.float64), s.ctr_cap)
+        views = s.views.draw(_rng(s.seed, trial, arm, 0), n, self.views_table)
+        views = views.astype(np.int64, copy=False)
+        ctr = s.ctr.draw(_rng(s.seed, trial, arm, 1), n, self.ctr_table).astype(np.float64, copy=False)
+        if self.ctr_table is None:
+            ctr = np.minimum(ctr, s.ctr_cap)
         new_views = views
         if s.uplift_arm is not None and arm == s.uplift_arm:
+            # only eligible users draw: reached with probability reach, then a gain
+            eligible = np.flatnonzero(views >= s.min_views)
             r = _rng(s.seed, trial, arm, 2)
-            reached = r.random(n) < s.reach
-            extra = np.where(r.random(n) < s.p_two, s.gain_high, s.gain_low)
-            new_views = views + (reached * extra * (views >= s.min_views)).astype(np.int64)
-        likes = _rng(s.seed, trial, arm, 3).binomial(new_views, ctr).astype(np.int64)
+            reached = r.random(len(eligible)) < s.reach
+            gain = np.where(r.random(len(eligible)) < s.p_two, s.gain_high, s.gain_low)
+            new_views = views.copy()
+            new_views[eligible] += reached * gain
+        # Binomial(v, 0) is 0 and Binomial(v, 1) is v: only 0 < ctr < 1 needs a draw
+        likes = np.where(ctr >= 1.0, new_views, 0).astype(np.int64)
+        mixed = np.flatnonzero((ctr > 0.0) & (ctr < 1.0))
+        likes[mixed] = _rng(s.seed, trial, arm, 3).binomial(new_views[mixed], ctr[mixed])
         return {"views": views, "ctr": ctr, "new_views": new_views, "likes": likes}
 
 

@@ -373,11 +373,7 @@ def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scenario(spark: SparkSession, data_dir: str, n: int = ARM_SIZE) -> planning.Scenario:
-    feed = read_feed(spark, data_dir)
-    return planning.Scenario(
-        views=planning.collect_frequencies(planning.views_distribution(feed, *PRE_PERIOD), "views"),
-        ctr=planning.collect_frequencies(planning.ctr_distribution(feed, *PRE_PERIOD), "ctr"),
-        n=n, seed=SIM_SEED)
+    return planning.scenario_from_feed(read_feed(spark, data_dir), *PRE_PERIOD, n=n, seed=SIM_SEED)
 
 
 def weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:

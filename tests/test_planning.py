@@ -105,3 +105,11 @@ def test_power_curve_marks_smallest_size(spark, scenario):
     assert len(marked) == (1 if reaching else 0)
     if reaching:
         assert marked[0].arm_size == min(r.arm_size for r in reaching)
+
+
+def test_scenario_tables_equal_the_distributions(spark, sf_dir, scenario):
+    built = planning.scenario_from_feed(read_feed(spark, sf_dir), *PRE_PERIOD, n=10, seed=1)
+    assert np.array_equal(built.views.values, scenario.views.values)
+    assert np.array_equal(built.views.cumulative, scenario.views.cumulative)
+    assert np.array_equal(built.ctr.values, scenario.ctr.values)
+    assert np.array_equal(built.ctr.cumulative, scenario.ctr.cumulative)
