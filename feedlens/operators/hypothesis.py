@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import finite
 from feedlens.functions.stats import normal_two_sided_p, student_t_two_sided_p
+from feedlens.session import checkpointed
 
 
 def _pair_sides(pairs: Sequence[tuple[int, int]], arm: Column) -> Column:
@@ -83,9 +84,8 @@ def cumulative_below(df: DataFrame, by: Sequence[str], order: str, cols: Sequenc
     by = list(by)
     spark = df.sparkSession
     n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_blocks, *by, order)
-              .withColumn("_block", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(df.repartitionByRange(n_blocks, *by, order)
+                          .withColumn("_block", F.spark_partition_id()))
     totals = ranged.groupBy(*by, "_block").agg(*[F.sum(c).alias(c) for c in cols])
     before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_block", *[

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.shipping import ship_with_tasks
 from feedlens.functions.columns import VIEW, count_action, on_days, ratio, utc_day
+from feedlens.functions.shipping import ship_with_tasks
 from feedlens.operators.hypothesis import welch_from_moments
+from feedlens.session import checkpointed
 
 ship_with_tasks(__name__)
 
@@ -132,7 +133,7 @@ def scenario_from_feed(feed: DataFrame, first_day, last_day, n: int, seed: int,
     One scan: the (day, user) counts are checkpointed and both frequency
     tables (weekly views per user, daily CTR per user-day) come from them.
     """
-    per_day = user_day_counts(feed, first_day, last_day).checkpoint(eager=True)
+    per_day = checkpointed(user_day_counts(feed, first_day, last_day))
     views = (per_day.groupBy("user_id").agg(F.sum("views").alias("views"))
              .groupBy("views").agg(F.count(F.lit(1)).alias("users")))
     ctr = (per_day.where(F.col("views") > 0).select(ratio("likes", "views").alias("ctr"))
@@ -316,7 +317,7 @@ def power_curve(spark: SparkSession, s: Scenario, trials: int, sizes: Sequence[i
     percent, and the size the normal approximation asks for (which may lie far
     beyond the simulated sizes when a few heavy users dominate the variance).
     """
-    moments = simulate_moments(spark, s, trials, arms, sizes, eligible_only).checkpoint(eager=True)
+    moments = checkpointed(simulate_moments(spark, s, trials, arms, sizes, eligible_only))
     curve = power_from_moments(moments, arms[0], arms[1], alpha)
     smallest = curve.where(F.col("power") >= target).agg(F.min("size")).scalar()
     return (curve.select(F.col("size").alias("arm_size"), F.col("trials").cast("long"),

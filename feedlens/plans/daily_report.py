@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.session import checkpointed
 from feedlens.functions.columns import as_date
 from feedlens.operators.rollup import report_for_days
 from feedlens.sources import report_table as rt
@@ -87,6 +88,6 @@ def deduplicate_report(spark: SparkSession, table: str) -> DataFrame:
     The distinct rows are checkpointed before the overwrite, so the rewrite
     never reads the files it replaces.  Rows that differ in any column stay.
     """
-    distinct = rt.read_report(spark, table).distinct().checkpoint(eager=True)
+    distinct = checkpointed(rt.read_report(spark, table).distinct())
     rt.typed_report(distinct).write.insertInto(table, overwrite=True)
     return rt.read_report(spark, table)

@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.session import checkpointed
 from feedlens.functions.columns import LIKE, VIEW, age_band, count_action, gender_label, on_days, ratio
 from feedlens.operators import experiment, hypothesis, resampling
 
@@ -32,7 +33,7 @@ def ab_readout(users: DataFrame, arm_a: int, arm_b: int, alpha: float = 5.0,
     One row per test with its statistic (t, u, or the mean bootstrap difference
     b − a) and p (for the bootstrap: the share of replicates with b − a <= 0).
     """
-    users = users.where(F.col("exp_group").isin(arm_a, arm_b)).checkpoint(eager=True)
+    users = checkpointed(users.where(F.col("exp_group").isin(arm_a, arm_b)))
     pair = [(arm_a, arm_b)]
     welch = (hypothesis.welch_ttest(users, "ctr", "exp_group", pair)
              .select(F.lit("welch_ctr").alias("test"), "arm_a", "arm_b",
@@ -57,8 +58,8 @@ def linearization_study(users: DataFrame, pairs: Sequence[tuple[int, int]],
                         control: int = 0) -> DataFrame:
     """Welch tests on CTR and on linearized likes for each pair, with the control's k."""
     arms = sorted({a for p in pairs for a in p} | {control})
-    users = experiment.linearized_likes(
-        users.where(F.col("exp_group").isin(arms)), control=control).checkpoint(eager=True)
+    users = checkpointed(experiment.linearized_likes(
+        users.where(F.col("exp_group").isin(arms)), control=control))
     k = users.agg(F.max("k")).scalar()
     parts = []
     for metric, value in (("ctr", "ctr"), ("lin_likes", "lin_likes")):
@@ -89,7 +90,7 @@ def pairwise_tests(users: DataFrame, value: str, pairs: Sequence[tuple[int, int]
 
 def all_pairs_tests(users: DataFrame, value: str = "ctr") -> DataFrame:
     """Both tests for every pair of arms present, arm_a < arm_b."""
-    users = users.checkpoint(eager=True)
+    users = checkpointed(users)
     pairs = list(combinations(present_arms(users), 2))
     return pairwise_tests(users, value, pairs).select(
         "arm_a", "arm_b", "n_a", "n_b", "t", "df", "p_welch", "u", "z", "p_mw")
@@ -127,7 +128,7 @@ def segment_bootstrap(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: i
     which way.  The percentile of 2,000 replicates per segment is exact.
     """
     by = ["dimension", "dimension_value"]
-    users = segment_users_long(feed, first_day, last_day, [arm_a, arm_b]).checkpoint(eager=True)
+    users = checkpointed(segment_users_long(feed, first_day, last_day, [arm_a, arm_b]))
     pooled = (users.groupBy(*by).agg(
         F.count_if(F.col("exp_group") == arm_a).alias("users_a"),
         F.count_if(F.col("exp_group") == arm_b).alias("users_b"),
@@ -147,7 +148,7 @@ def segment_bootstrap(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: i
 
 def segment_tests(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: int) -> DataFrame:
     """Welch and Mann-Whitney tests of per-user CTR within each gender, OS and age segment."""
-    long = segment_users_long(feed, first_day, last_day, [arm_a, arm_b]).checkpoint(eager=True)
+    long = checkpointed(segment_users_long(feed, first_day, last_day, [arm_a, arm_b]))
     return pairwise_tests(long, "ctr", [(arm_a, arm_b)], by=["dimension", "dimension_value"])
 
 
@@ -162,8 +163,8 @@ def ctr_mixture(users: DataFrame, components: int = 2, seed: int = 7,
     from pyspark.ml.feature import VectorAssembler
 
     spark = users.sparkSession
-    data = VectorAssembler(inputCols=["ctr"], outputCol="features").transform(
-        users.where(F.col("ctr").isNotNull()).select("user_id", "ctr")).checkpoint(eager=True)
+    data = checkpointed(VectorAssembler(inputCols=["ctr"], outputCol="features").transform(
+        users.where(F.col("ctr").isNotNull()).select("user_id", "ctr")))
     model = GaussianMixture(k=components, seed=seed, maxIter=max_iter, tol=1e-8).fit(data)
     params = [(i, float(w), float(g.mean[0]), float(g.cov.toArray()[0][0]) ** 0.5)
               for i, (w, g) in enumerate(zip(model.weights, model.gaussians))]

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,3 +70,13 @@ def to_local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Used where a result is read more than once or where a job rewrites the
+    files it reads; recomputing from the checkpoint survives lost executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,13 +10,14 @@ overwrite, which commits all touched days together.
 from __future__ import annotations
 
 import datetime as dt
-from contextlib import contextmanager
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_date
+from feedlens.session import checkpointed
 from feedlens.sources.tables import REPORT_COLUMNS
 
 REPORT_DDL = """
@@ -91,7 +92,7 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Iterabl
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
         return
-    typed = typed_report(rows.where(F.col("event_date").isin(wanted))).checkpoint(eager=True)
+    typed = checkpointed(typed_report(rows.where(F.col("event_date").isin(wanted))))
     present = {r[0] for r in typed.select("event_date").distinct().collect()}
     if present:
         with dynamic_partition_overwrite(spark):

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.session import checkpointed
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,7 +58,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, target: str, keys
         merged = existing.join(updates, cond, "left_anti").unionByName(updates)
     else:
         merged = updates
-    (merged.checkpoint(eager=True).write.mode("overwrite")
+    (checkpointed(merged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
     return parts
 
