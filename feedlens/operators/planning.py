@@ -126,14 +126,17 @@ def user_day_counts(feed: DataFrame, first_day, last_day) -> DataFrame:
                  count_action(VIEW).alias("views")))
 
 
-def scenario_from_feed(feed: DataFrame, first_day, last_day, n: int, seed: int,
+def scenario_from_feed(feed: DataFrame, first_day, last_day, n: int | None, seed: int,
                        **uplift) -> Scenario:
     """A simulation scenario whose views and CTR follow the period's own traffic.
 
     One scan: the (day, user) counts are checkpointed and both frequency
     tables (weekly views per user, daily CTR per user-day) come from them.
+    Without ``n`` each arm gets half of the period's audience.
     """
     per_day = checkpointed(user_day_counts(feed, first_day, last_day))
+    if n is None:
+        n = per_day.select("user_id").distinct().count() // 2
     views = (per_day.groupBy("user_id").agg(F.sum("views").alias("views"))
              .groupBy("views").agg(F.count(F.lit(1)).alias("users")))
     ctr = (per_day.where(F.col("views") > 0).select(ratio("likes", "views").alias("ctr"))
