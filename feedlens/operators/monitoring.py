@@ -162,3 +162,22 @@ def fit_rules(points: DataFrame) -> DataFrame:
     return (points.where(F.col("os").isNotNull() & F.col("value").isNotNull())
             .groupBy("os", "metric")
             .agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")))
+
+
+def alert_messages(summary: DataFrame) -> DataFrame:
+    """One message per rule: OS, metric, latest value, outlier count and outlier times (UTC).
+
+    The text the monitor sends, for example
+    ``Current report (iOS):\nCTR: 0.21, outliers: 1, outlier times: [2024-10-01 13:30:00]``.
+    """
+    utc = F.lit("UTC")
+    times = F.array_join(F.transform(
+        F.col("outlier_times"),
+        lambda t: F.date_format(F.convert_timezone(None, utc, t), "yyyy-MM-dd HH:mm:ss")), ", ")
+    text = F.concat(
+        F.lit("Current report ("), F.coalesce(F.col("os"), F.lit("null")), F.lit("):\n"),
+        F.col("metric"), F.lit(": "), F.coalesce(F.col("latest_value").cast("string"), F.lit("null")),
+        F.lit(", outliers: "), F.col("outliers").cast("string"),
+        F.lit(", outlier times: ["), times, F.lit("]"))
+    return summary.select("os", "metric", "latest_bucket", "latest_value", "outliers",
+                          text.alias("text"))

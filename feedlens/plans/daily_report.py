@@ -26,12 +26,21 @@ def report_day(run_date=None) -> dt.date:
 
 def run_daily_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
                      run_date=None, location: str | None = None,
-                     unknown_label: str | None = None) -> DataFrame:
-    """Create the report table if absent, replace yesterday's rows, return them."""
+                     unknown_label: str | None = None, mode: str = "replace") -> DataFrame:
+    """Create the report table if absent, store yesterday's rows, return them.
+
+    ``mode='replace'`` (the default) overwrites the day's partition, so reruns
+    leave one copy; ``mode='append'`` adds the rows as a plain load would.
+    """
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
     day = report_day(run_date)
     rt.create_report_table(spark, table, location)
     rows = report_for_days(feed, messages, day, day, unknown_label=unknown_label)
-    rt.replace_day(spark, table, rows, day)
+    if mode == "append":
+        rt.append_rows(rows, table)
+    else:
+        rt.replace_day(spark, table, rows, day)
     return rt.read_report(spark, table).where(F.col("event_date") == F.lit(day))
 
 

@@ -202,6 +202,13 @@ def metric_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(where)
 
 
+def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's message per rule: latest value, outlier count and outlier times."""
+    summary = monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
+                                     read_alert_rules(spark, data_dir), READOUT_DATE)
+    return monitoring.alert_messages(summary)
+
+
 def metric_monitor_full_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's per-rule summary over all 336 buckets of the week."""
     return monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),

@@ -61,3 +61,17 @@ def test_summary_has_a_row_per_rule(spark):
     assert ctr.outlier_times == [dt.datetime(2024, 1, 28, 9, 0)]
     empty = got[("Android", "views")]
     assert empty.latest_bucket is None and empty.outliers == 0 and empty.outlier_times == []
+
+
+def test_alert_messages(spark):
+    feed = feed_rows(spark, [(1, "like", at("2024-01-29", "00:10:00"), 0, 20, "iOS", 1),
+                             (1, "view", at("2024-01-28", "09:00:00"), 0, 20, "iOS", 1)])
+    msgs = message_rows(spark, [(1, 2, at("2024-01-28", "09:00:00"), "iOS")])
+    rules = spark.createDataFrame([("iOS", "CTR", 0.2, 0.01), ("Android", "views", 5.0, 1.0)],
+                                  "os string, metric string, mean double, sd double")
+    summary = monitoring.run_monitor(feed, msgs, rules, "2024-01-30")
+    texts = {(r.os, r.metric): r.text for r in monitoring.alert_messages(summary).collect()}
+    assert texts[("iOS", "CTR")] == ("Current report (iOS):\nCTR: null, outliers: 1, "
+                                     "outlier times: [2024-01-28 09:00:00]")
+    assert texts[("Android", "views")] == ("Current report (Android):\nviews: null, outliers: 0, "
+                                           "outlier times: []")

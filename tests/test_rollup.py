@@ -79,3 +79,13 @@ def test_daily_job_replaces_its_day(spark, tmp_path):
                                           location=str(tmp_path / "t"))
     assert first.count() == again.count() == 8
     assert as_dict(spark.table(table)) == EXPECTED
+
+
+def test_append_mode_adds_a_copy(spark, tmp_path):
+    feed, msgs = rollup_fixture(spark)
+    table = "report_fixture_append"
+    where = str(tmp_path / "t")
+    daily_report.run_daily_report(spark, feed, msgs, table, run_date="2024-01-30", location=where)
+    daily_report.run_daily_report(spark, feed, msgs, table, run_date="2024-01-30", location=where,
+                                  mode="append")
+    assert spark.table(table).count() == 16
