@@ -25,7 +25,9 @@ from feedlens.functions.columns import (
 from feedlens.operators import monitoring, rollup
 from feedlens.sources import ingest
 from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedlens.streaming.sources import read_partitioned, read_stream, upsert_partitions
+from feedlens.streaming.sources import (
+    read_partitioned, read_stream, replace_partitions, upsert_partitions,
+)
 
 
 def _held(sink):
@@ -201,7 +203,7 @@ def daily_activity(spark: SparkSession, source: str, activity_target: str, kpi_t
                      F.sum("views").cast("long").alias("views"),
                      F.sum("likes").cast("long").alias("likes"))
                 .withColumn("ctr", ratio("likes", "views")))
-        upsert_partitions(spark, kpis.select(*KPIS.fieldNames()), kpi_target, ["day"], "day")
+        replace_partitions(kpis.select(*KPIS.fieldNames()), kpi_target, "day")
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)
@@ -263,8 +265,7 @@ def dimension_report(spark: SparkSession, feed_source: str, message_source: str,
         pairs = read_partitioned(spark, pairs_path, PAIRS).where(F.col("day").isin(days))
         report = rollup.dimension_report(rollup.user_activity_daily(
             feed_daily, rollup.message_daily_from_pairs(pairs)))
-        upsert_partitions(spark, report, report_path,
-                          ["event_date", "dimension", "dimension_value"], "event_date")
+        replace_partitions(report, report_path, "event_date")
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
                   available_now, interval)

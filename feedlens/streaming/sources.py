@@ -63,6 +63,16 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, target: str, keys
     return parts
 
 
+def replace_partitions(rows: DataFrame, target: str, partition: str) -> None:
+    """Overwrite the partitions present in ``rows`` with them (complete recomputed days).
+
+    The rows are checkpointed first, since they are usually computed from the
+    table being written.
+    """
+    (checkpointed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(target))
+
+
 def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """A table written by ``upsert_partitions`` (empty if nothing was written yet)."""
     if not path_exists(spark, target):
