@@ -149,6 +149,13 @@ def _rng(seed: int, trial: int, arm: int, purpose: int) -> np.random.Generator:
     return np.random.default_rng([seed, trial, arm, purpose])
 
 
+QUANTITIES = ("views", "ctr", "new_views", "likes")
+ARROW_TYPES = {"trial": pa.int32(), "arm": pa.int32(), "i": pa.int32(), "views": pa.int64(),
+               "ctr": pa.float64(), "new_views": pa.int64(), "likes": pa.int64()}
+SPARK_TYPES = {"trial": "int", "arm": "int", "i": "int", "views": "long", "ctr": "double",
+               "new_views": "long", "likes": "long"}
+
+
 class Drawer:
     """Draws simulated arms of a scenario; built once per task."""
 
@@ -158,33 +165,43 @@ class Drawer:
         table = s.ctr.expanded()
         self.ctr_table = None if table is None else np.minimum(table.astype(np.float64), s.ctr_cap)
 
-    def arm(self, trial: int, arm: int, n: int | None = None) -> dict[str, np.ndarray]:
+    def arm(self, trial: int, arm: int, n: int | None = None,
+            want: Sequence[str] = QUANTITIES) -> dict[str, np.ndarray]:
         """One simulated arm of one trial: views, ctr, views after the uplift, likes.
 
         Each quantity has its own stream seeded by (seed, trial, arm, purpose),
-        so a block's draws never depend on where or how often it runs.
+        so a block's draws never depend on where or how often it runs, and
+        leaving a quantity out (``want``) does not change the others.
         """
         s = self.s
         n = n or s.n
+        want = set(want)
+        out: dict[str, np.ndarray] = {}
         views = s.views.draw(_rng(s.seed, trial, arm, 0), n, self.views_table)
-        views = views.astype(np.int64, copy=False)
-        ctr = s.ctr.draw(_rng(s.seed, trial, arm, 1), n, self.ctr_table).astype(np.float64, copy=False)
-        if self.ctr_table is None:
-            ctr = np.minimum(ctr, s.ctr_cap)
-        new_views = views
-        if s.uplift_arm is not None and arm == s.uplift_arm:
-            # only eligible users draw: reached with probability reach, then a gain
-            eligible = np.flatnonzero(views >= s.min_views)
-            r = _rng(s.seed, trial, arm, 2)
-            reached = r.random(len(eligible)) < s.reach
-            gain = np.where(r.random(len(eligible)) < s.p_two, s.gain_high, s.gain_low)
-            new_views = views.copy()
-            new_views[eligible] += reached * gain
-        # Binomial(v, 0) is 0 and Binomial(v, 1) is v: only 0 < ctr < 1 needs a draw
-        likes = np.where(ctr >= 1.0, new_views, 0).astype(np.int64)
-        mixed = np.flatnonzero((ctr > 0.0) & (ctr < 1.0))
-        likes[mixed] = _rng(s.seed, trial, arm, 3).binomial(new_views[mixed], ctr[mixed])
-        return {"views": views, "ctr": ctr, "new_views": new_views, "likes": likes}
+        out["views"] = views = views.astype(np.int64, copy=False)
+        if want & {"ctr", "likes"}:
+            ctr = s.ctr.draw(_rng(s.seed, trial, arm, 1), n, self.ctr_table)
+            ctr = ctr.astype(np.float64, copy=False)
+            out["ctr"] = ctr if self.ctr_table is not None else np.minimum(ctr, s.ctr_cap)
+        if want & {"new_views", "likes"}:
+            new_views = views
+            if s.uplift_arm is not None and arm == s.uplift_arm:
+                # only eligible users draw: reached with probability reach, then a gain
+                eligible = np.flatnonzero(views >= s.min_views)
+                r = _rng(s.seed, trial, arm, 2)
+                reached = r.random(len(eligible)) < s.reach
+                gain = np.where(r.random(len(eligible)) < s.p_two, s.gain_high, s.gain_low)
+                new_views = views.copy()
+                new_views[eligible] += reached * gain
+            out["new_views"] = new_views
+        if "likes" in want:
+            ctr, new_views = out["ctr"], out["new_views"]
+            # Binomial(v, 0) is 0 and Binomial(v, 1) is v: only 0 < ctr < 1 needs a draw
+            likes = np.where(ctr >= 1.0, new_views, 0).astype(np.int64)
+            mixed = np.flatnonzero((ctr > 0.0) & (ctr < 1.0))
+            likes[mixed] = _rng(s.seed, trial, arm, 3).binomial(new_views[mixed], ctr[mixed])
+            out["likes"] = likes
+        return out
 
 
 def _blocks(spark: SparkSession, trials: int, arms: Sequence[int], per_task: int = 200) -> DataFrame:
@@ -197,30 +214,34 @@ def _blocks(spark: SparkSession, trials: int, arms: Sequence[int], per_task: int
             .toDF("trial", "arm"))
 
 
-SIMULATED_USERS = "trial int, arm int, i int, views long, ctr double, new_views long, likes long"
-SIMULATED_ARROW = pa.schema([("trial", pa.int32()), ("arm", pa.int32()), ("i", pa.int32()),
-                             ("views", pa.int64()), ("ctr", pa.float64()),
-                             ("new_views", pa.int64()), ("likes", pa.int64())])
 MOMENTS = "trial int, arm int, size int, n long, mean double, var double"
 MOMENTS_ARROW = pa.schema([("trial", pa.int32()), ("arm", pa.int32()), ("size", pa.int32()),
                            ("n", pa.int64()), ("mean", pa.float64()), ("var", pa.float64())])
 
 
-def simulate_users(spark: SparkSession, s: Scenario, trials: int,
-                   arms: Sequence[int] = (1, 2)) -> DataFrame:
-    """Every simulated user of every trial and arm, one row each (Arrow batches, no pandas)."""
+def simulate_users(spark: SparkSession, s: Scenario, trials: int, arms: Sequence[int] = (1, 2),
+                   columns: Sequence[str] = QUANTITIES) -> DataFrame:
+    """Every simulated user of every trial and arm, one row each (Arrow batches, no pandas).
+
+    Rows are (trial, arm, i) plus ``columns``; quantities not asked for are
+    not drawn.
+    """
+    columns = [c for c in QUANTITIES if c in set(columns)]
+    names = ["trial", "arm", "i", *columns]
+    schema = pa.schema([(c, ARROW_TYPES[c]) for c in names])
+
     def gen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawer = Drawer(s)
-        index = np.arange(1, s.n + 1, dtype=np.int32)
+        index = pa.array(np.arange(1, s.n + 1, dtype=np.int32))
         for batch in batches:
             cols = batch.to_pydict()
             for trial, arm in zip(cols["trial"], cols["arm"]):
-                d = drawer.arm(trial, arm)
+                d = drawer.arm(trial, arm, want=columns)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(s.n, trial, np.int32)), pa.array(np.full(s.n, arm, np.int32)),
-                     pa.array(index), pa.array(d["views"]), pa.array(d["ctr"]),
-                     pa.array(d["new_views"]), pa.array(d["likes"])], schema=SIMULATED_ARROW)
-    return _blocks(spark, trials, arms).mapInArrow(gen, SIMULATED_USERS)
+                     index, *[pa.array(d[c]) for c in columns]], schema=schema)
+    ddl = ", ".join(f"{c} {SPARK_TYPES[c]}" for c in names)
+    return _blocks(spark, trials, arms).mapInArrow(gen, ddl)
 
 
 def _moments(x: np.ndarray) -> tuple[int, float | None, float | None]:

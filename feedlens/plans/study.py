@@ -385,14 +385,14 @@ def _scenario(spark: SparkSession, data_dir: str, n: int = ARM_SIZE) -> planning
 
 def weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simulated users drawn from the views and CTR distributions, per trial and arm."""
-    users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS)
-    return users.select("trial", "arm", "i", "views", "ctr")
+    return planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS,
+                                   columns=["views", "ctr"])
 
 
 def apply_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm 1's simulated users after the planned uplift of one or two views."""
-    users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS, arms=(CONTROL,))
-    return users.select("trial", "arm", "i", "views", "new_views")
+    return planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS, arms=(CONTROL,),
+                                   columns=["views", "new_views"])
 
 
 def project_likes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,12 @@ def test_scenario_tables_equal_the_distributions(spark, sf_dir, scenario):
     assert np.array_equal(built.views.cumulative, scenario.views.cumulative)
     assert np.array_equal(built.ctr.values, scenario.ctr.values)
     assert np.array_equal(built.ctr.cumulative, scenario.ctr.cumulative)
+
+
+def test_leaving_quantities_out_keeps_the_others(spark, scenario):
+    full = {(r.trial, r.arm, r.i): r for r in planning.simulate_users(spark, scenario, 2).collect()}
+    part = planning.simulate_users(spark, scenario, 2, columns=["views", "ctr"])
+    assert part.columns == ["trial", "arm", "i", "views", "ctr"]
+    for r in part.collect():
+        f = full[(r.trial, r.arm, r.i)]
+        assert (r.views, r.ctr) == (f.views, f.ctr)
