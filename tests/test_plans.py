@@ -3,6 +3,8 @@ they use, and no Python or unpartitioned window runs over the data."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -10,13 +12,12 @@ import pytest
 from feedlens.plans import study
 
 
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted(df) -> str:
-    return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    """The text ``explain("formatted")`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 CORE = ["kpi_trend", "daily_kpis", "dimension_report_range", "user_activity_daily",
