@@ -178,3 +178,13 @@ def ctr_mixture(users: DataFrame, components: int = 2, seed: int = 7,
             .select("component", "weight", "mean", "sd",
                     F.coalesce("users", F.lit(0)).cast("long").alias("users"))
             .orderBy("component"))
+
+
+def arm_mixtures(users: DataFrame, arms: Sequence[int], components: int = 2) -> DataFrame:
+    """``ctr_mixture`` of each arm in turn (one fit per arm), stacked with the arm."""
+    out = None
+    for arm in arms:
+        fit = ctr_mixture(users.where(F.col("exp_group") == arm), components).select(
+            F.lit(int(arm)).alias("exp_group"), "*")
+        out = fit if out is None else out.unionByName(fit)
+    return out

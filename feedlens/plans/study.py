@@ -343,8 +343,10 @@ def ctr_bootstrap_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arm_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A two-component Gaussian mixture of the test arm's per-user CTR."""
-    return readouts.ctr_mixture(_week_users(spark, data_dir, [TEST]), components=2)
+    """Two-component Gaussian mixtures of per-user CTR: the test arm, and the control arm
+    as the reference (two components alone do not prove two reactions)."""
+    users = _week_users(spark, data_dir, [CONTROL, TEST])
+    return readouts.arm_mixtures(users, [TEST, CONTROL], components=2)
 
 
 # ---------------------------------------------------------------- experiment planning
