@@ -153,7 +153,7 @@ def segment_tests(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: int)
 
 
 def ctr_mixture(users: DataFrame, components: int = 2, seed: int = 7,
-                max_iter: int = 200) -> DataFrame:
+                max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """Gaussian mixture of per-user CTR (MLlib's distributed EM), one row per component.
 
     Components are ordered by mean; ``users`` counts users whose most likely
@@ -165,7 +165,7 @@ def ctr_mixture(users: DataFrame, components: int = 2, seed: int = 7,
     spark = users.sparkSession
     data = checkpointed(VectorAssembler(inputCols=["ctr"], outputCol="features").transform(
         users.where(F.col("ctr").isNotNull()).select("user_id", "ctr")))
-    model = GaussianMixture(k=components, seed=seed, maxIter=max_iter, tol=1e-8).fit(data)
+    model = GaussianMixture(k=components, seed=seed, maxIter=max_iter, tol=tol).fit(data)
     params = [(i, float(w), float(g.mean[0]), float(g.cov.toArray()[0][0]) ** 0.5)
               for i, (w, g) in enumerate(zip(model.weights, model.gaussians))]
     order = {i: rank + 1 for rank, (i, *_rest) in enumerate(sorted(params, key=lambda r: r[2]))}
