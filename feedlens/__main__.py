@@ -12,6 +12,11 @@ calls it once a day and may pass ``--run-date`` to rerun a past day.
     python -m feedlens monitor --data-dir /data/app --output /reports/alerts
     python -m feedlens load-feed --source /landing/feed --target /warehouse/feed \\
         --first-day 2024-09-20 --last-day 2024-10-03
+    python -m feedlens ab-readout --data-dir /data/app --first-day 2024-09-27 \\
+        --last-day 2024-10-03 --control 1 --test 2 --output /reports/readout
+    python -m feedlens stream report --feed /landing/feed --messages /landing/messages \\
+        --output /warehouse/stream_report --checkpoint /checkpoints/stream_report \\
+        --first-day 2024-09-20 --last-day 2024-10-03
 """
 
 from __future__ import annotations
@@ -21,7 +26,9 @@ import datetime as dt
 
 from feedlens.functions.columns import as_date, utc_midnight
 from feedlens.operators import kpi, monitoring
-from feedlens.plans import daily_report
+from feedlens.operators import experiment
+from feedlens.plans import daily_report, readouts
+from feedlens.streaming import jobs as streams
 from feedlens.session import build_session
 from feedlens.sources import ingest
 from feedlens.sources.tables import read_alert_rules, read_feed, read_messages
@@ -69,6 +76,26 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--first-day", required=True)
     load.add_argument("--last-day", required=True)
 
+    ab = jobs.add_parser("ab-readout", help="Welch, Mann-Whitney and bootstrap readout of two arms")
+    ab.add_argument("--data-dir", required=True)
+    ab.add_argument("--first-day", required=True)
+    ab.add_argument("--last-day", required=True)
+    ab.add_argument("--control", type=int, required=True)
+    ab.add_argument("--test", type=int, required=True)
+    ab.add_argument("--output", required=True)
+
+    st = jobs.add_parser("stream", help="run a continuous job")
+    st.add_argument("kind", choices=["load", "buckets", "alerts", "kpis", "report"])
+    st.add_argument("--feed", required=True, help="folder where feed files arrive")
+    st.add_argument("--messages", help="folder where message files arrive")
+    st.add_argument("--rules", help="folder holding alert_rules.parquet")
+    st.add_argument("--output", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--first-day", required=True)
+    st.add_argument("--last-day", required=True)
+    st.add_argument("--interval", default="1 minute")
+    st.add_argument("--available-now", action="store_true", help="drain what has arrived, then stop")
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "daily-report":
@@ -95,10 +122,43 @@ def main(argv: list[str] | None = None) -> None:
                                          read_alert_rules(spark, args.data_dir), run,
                                          include_last_day=args.full_week)
         summary.write.mode("overwrite").parquet(f"{args.output}/run_date={run}")
+    elif args.job == "ab-readout":
+        users = experiment.user_experiment_metrics(read_feed(spark, args.data_dir), args.first_day,
+                                                   args.last_day, [args.control, args.test])
+        readouts.ab_readout(users, args.control, args.test).write.mode("overwrite").parquet(
+            args.output)
+    elif args.job == "stream":
+        _stream(spark, args)
     elif args.job == "load-feed":
         end = utc_midnight(as_date(args.last_day) + dt.timedelta(days=1))
         ingest.load_feed(spark, args.source, args.target, utc_midnight(args.first_day), end)
 
 
+def _stream(spark, args) -> None:
+    start = utc_midnight(args.first_day)
+    end = utc_midnight(as_date(args.last_day) + dt.timedelta(days=1))
+    timing = {"available_now": args.available_now, "interval": args.interval}
+    out, ck = args.output, args.checkpoint
+    if args.kind == "load":
+        query = streams.ingest_feed(spark, args.feed, out, ck, start, end, **timing)
+    elif args.kind == "buckets":
+        query = [streams.feed_buckets(spark, args.feed, f"{out}/feed", f"{ck}/feed", start, end,
+                                      **timing)]
+        if args.messages:
+            query.append(streams.message_buckets(spark, args.messages, f"{out}/messages",
+                                                 f"{ck}/messages", start, end, **timing))
+    elif args.kind == "alerts":
+        query = streams.metric_alerts(spark, args.feed, args.messages,
+                                      read_alert_rules(spark, args.rules), out, ck, start, end,
+                                      **timing)
+    elif args.kind == "kpis":
+        query = streams.daily_activity(spark, args.feed, f"{out}/activity", f"{out}/kpis", ck,
+                                       start, end, **timing)
+    else:
+        query = streams.dimension_report(spark, args.feed, args.messages, out, ck, start, end,
+                                         **timing)
+    streams.run_to_end(query)
+
+
 if __name__ == "__main__":
     main()

@@ -27,3 +27,15 @@ def test_daily_report_is_idempotent(spark, sf_dir, tmp_path):
     main(args)
     assert sorted(tuple(r) for r in spark.table("cli_report").collect()) == first
     assert {r[-1].isoformat() for r in first} == {"2024-10-03"}
+
+
+def test_ab_readout_and_stream_kpis(spark, sf_dir, tmp_path):
+    main(["ab-readout", "--data-dir", sf_dir, "--first-day", "2024-09-27", "--last-day",
+          "2024-10-03", "--control", "1", "--test", "2", "--output", str(tmp_path / "readout")])
+    tests = {r["test"] for r in pq.read_table(str(tmp_path / "readout")).to_pylist()}
+    assert tests == {"welch_ctr", "mann_whitney_ctr", "mann_whitney_smoothed_ctr",
+                     "bootstrap_pooled_ctr"}
+    main(["stream", "kpis", "--feed", f"{sf_dir}/feed_actions.parquet",
+          "--output", str(tmp_path / "s"), "--checkpoint", str(tmp_path / "ck"),
+          "--first-day", "2024-09-20", "--last-day", "2024-10-03", "--available-now"])
+    assert pq.read_table(str(tmp_path / "s" / "kpis")).num_rows == 14
