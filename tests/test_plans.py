@@ -58,3 +58,35 @@ def test_message_log_is_scanned_once_per_report(spark, sf_dir):
     scans = re.findall(r"Scan parquet .*?message_actions", text)
     assert len(re.findall(r"ReadSchema: struct<user_id:bigint,receiver_id:bigint,time:timestamp>",
                           text)) == 1, scans
+
+
+def shuffled_inputs(text: str) -> list[str]:
+    """For each hash or range exchange, the first aggregate or scan found beneath it."""
+    tree = text.split("\n\n")[0].splitlines()
+    found = []
+    for i, line in enumerate(tree):
+        if "Exchange" not in line or "BroadcastExchange" in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in tree[i + 1:]:
+            if len(below) - len(below.lstrip(" :+-")) <= depth:
+                break
+            if "HashAggregate" in below or "Scan" in below:
+                found.append("aggregate" if "HashAggregate" in below else "scan")
+                break
+    return found
+
+
+@pytest.mark.parametrize("name", ["dimension_report_range", "user_activity_daily", "kpi_trend",
+                                  "user_experiment_metrics", "metric_monitor_full_week",
+                                  "daily_arm_ctr", "duplicate_row_audit", "top_users_by_activity"])
+def test_rows_are_aggregated_before_every_shuffle(spark, sf_dir, name):
+    inputs = shuffled_inputs(formatted(getattr(study, name)(spark, sf_dir)))
+    assert inputs and all(kind == "aggregate" for kind in inputs), inputs
+
+
+def test_the_check_sees_a_raw_row_shuffle(spark, sf_dir):
+    from feedlens.sources.tables import read_feed
+
+    raw = read_feed(spark, sf_dir).repartition(8, "user_id").groupBy("user_id").count()
+    assert "scan" in shuffled_inputs(formatted(raw))
