@@ -93,6 +93,8 @@ def collect_frequencies(dist: DataFrame, value: str, weight: str = "users",
     rows = dist.select(value, weight).where(F.col(value).isNotNull()).limit(limit + 1).toPandas()
     if len(rows) > limit:
         raise ValueError(f"frequency table of {value} has more than {limit} distinct values")
+    if rows[weight].sum() <= 0:
+        raise ValueError(f"no {value} values to draw from in the period")
     rows = rows.sort_values(value)
     return Frequencies(rows[value].to_numpy(), np.cumsum(rows[weight].to_numpy(dtype=np.int64)))
 

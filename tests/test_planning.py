@@ -122,3 +122,9 @@ def test_leaving_quantities_out_keeps_the_others(spark, scenario):
     for r in part.collect():
         f = full[(r.trial, r.arm, r.i)]
         assert (r.views, r.ctr) == (f.views, f.ctr)
+
+
+def test_an_empty_period_is_reported(spark, sf_dir):
+    with pytest.raises(ValueError, match="no views values"):
+        planning.scenario_from_feed(read_feed(spark, sf_dir), "2030-01-01", "2030-01-07",
+                                    n=10, seed=1)
