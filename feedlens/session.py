@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,15 +62,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/feedlens/{name}/{uuid.uuid4().hex}"
 
 
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised in the shared checkpoint folder, its lineage cut.
 

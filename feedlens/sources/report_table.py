@@ -9,7 +9,6 @@ overwrite, which commits all touched days together.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 from contextlib import contextmanager
 
@@ -110,11 +109,3 @@ def append_rows(rows: DataFrame, table: str) -> None:
 def read_report(spark: SparkSession, table: str) -> DataFrame:
     """The whole report table in its nine-column order."""
     return spark.table(table).select(*REPORT_COLUMNS)
-
-
-def days_in_table(spark: SparkSession, table: str, first_day, last_day) -> set[dt.date]:
-    """Days of a range that currently have rows (one small row per day)."""
-    lo, hi = as_date(first_day), as_date(last_day)
-    rows = (spark.table(table).where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
-            .select("event_date").distinct().collect())
-    return {r[0] for r in rows}
