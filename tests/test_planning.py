@@ -128,3 +128,11 @@ def test_an_empty_period_is_reported(spark, sf_dir):
     with pytest.raises(ValueError, match="no views values"):
         planning.scenario_from_feed(read_feed(spark, sf_dir), "2030-01-01", "2030-01-07",
                                     n=10, seed=1)
+
+
+def test_power_grows_with_the_uplift(spark, scenario):
+    from dataclasses import replace
+    wide = replace(scenario, min_views=0, reach=1.0, n=3000)
+    rows = planning.power_by_uplift(spark, wide, trials=150, gains=[(1, 2), (10, 20), (40, 80)])
+    power = {r.gain_low: r.power for r in rows.collect()}
+    assert power[1] <= power[10] <= power[40] and power[40] > power[1]
