@@ -38,7 +38,7 @@ def _yesterday() -> dt.date:
 # ---------------------------------------------------------------- daily rollup
 
 def daily_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yesterday's report, stored in a fresh report table and read back."""
+    """Yesterday's views, likes and message totals by gender, OS and age band, stored in the report table."""
     where = job_dir(spark, "daily_dimension_report")
     table = "dimension_report_" + where.rsplit("/", 1)[-1][:12]
     return daily_report.run_daily_report(
