@@ -38,7 +38,8 @@ def _yesterday() -> dt.date:
 # ---------------------------------------------------------------- daily rollup
 
 def daily_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yesterday's views, likes and message totals by gender, OS and age band, stored in the report table."""
+    """Yesterday's views, likes and message totals by gender, OS and age band,
+    stored in the report table."""
     where = job_dir(spark, "daily_dimension_report")
     table = "dimension_report_" + where.rsplit("/", 1)[-1][:12]
     return daily_report.run_daily_report(
@@ -139,7 +140,8 @@ def approx_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monitoring
 
-def _monitor_points(spark: SparkSession, data_dir: str, include_last_day: bool = False) -> DataFrame:
+def _monitor_points(spark: SparkSession, data_dir: str,
+                    include_last_day: bool = False) -> DataFrame:
     first, last = monitoring.monitor_window(READOUT_DATE, include_last_day=include_last_day)
     return monitoring.metric_points(
         monitoring.feed_bucket_metrics(read_feed(spark, data_dir), first, last),
@@ -218,7 +220,8 @@ def metric_monitor_full_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- experiment analysis
 
-def _week_users(spark: SparkSession, data_dir: str, groups=None, period=EXPERIMENT_WEEK) -> DataFrame:
+def _week_users(spark: SparkSession, data_dir: str, groups=None,
+                period=EXPERIMENT_WEEK) -> DataFrame:
     return experiment.user_experiment_metrics(read_feed(spark, data_dir), *period, groups=groups)
 
 
