@@ -70,11 +70,12 @@ def main(argv: list[str] | None = None) -> None:
     mon.add_argument("--run-date")
     mon.add_argument("--full-week", action="store_true")
 
-    load = jobs.add_parser("load-feed", help="validated load of the feed log")
-    load.add_argument("--source", required=True)
-    load.add_argument("--target", required=True)
-    load.add_argument("--first-day", required=True)
-    load.add_argument("--last-day", required=True)
+    for log in ("feed", "messages"):
+        load = jobs.add_parser(f"load-{log}", help=f"validated load of the {log} log")
+        load.add_argument("--source", required=True)
+        load.add_argument("--target", required=True)
+        load.add_argument("--first-day", required=True)
+        load.add_argument("--last-day", required=True)
 
     ab = jobs.add_parser("ab-readout", help="Welch, Mann-Whitney and bootstrap readout of two arms")
     ab.add_argument("--data-dir", required=True)
@@ -129,9 +130,10 @@ def main(argv: list[str] | None = None) -> None:
             args.output)
     elif args.job == "stream":
         _stream(spark, args)
-    elif args.job == "load-feed":
+    elif args.job in ("load-feed", "load-messages"):
         end = utc_midnight(as_date(args.last_day) + dt.timedelta(days=1))
-        ingest.load_feed(spark, args.source, args.target, utc_midnight(args.first_day), end)
+        load = ingest.load_feed if args.job == "load-feed" else ingest.load_messages
+        load(spark, args.source, args.target, utc_midnight(args.first_day), end)
 
 
 def _stream(spark, args) -> None:

@@ -39,3 +39,15 @@ def test_ab_readout_and_stream_kpis(spark, sf_dir, tmp_path):
           "--output", str(tmp_path / "s"), "--checkpoint", str(tmp_path / "ck"),
           "--first-day", "2024-09-20", "--last-day", "2024-10-03", "--available-now"])
     assert pq.read_table(str(tmp_path / "s" / "kpis")).num_rows == 14
+
+
+def test_load_messages(spark, sf_dir, tmp_path):
+    from feedlens.sources import ingest
+    from feedlens.sources.tables import MESSAGE_SCHEMA
+
+    main(["load-messages", "--source", f"{sf_dir}/message_actions.parquet",
+          "--target", str(tmp_path / "m"), "--first-day", "2024-09-20", "--last-day", "2024-10-03"])
+    valid = ingest.read_validated(spark, str(tmp_path / "m"), MESSAGE_SCHEMA)
+    bad = ingest.read_quarantine(spark, str(tmp_path / "m"), MESSAGE_SCHEMA)
+    total = spark.read.parquet(f"{sf_dir}/message_actions.parquet").count()
+    assert valid.count() + bad.count() == total and bad.count() > 0
