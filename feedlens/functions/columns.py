@@ -73,6 +73,19 @@ def on_days(ts: str | Column, first_day, last_day) -> Column:
     return time_between(ts, utc_midnight(first_day), end)
 
 
+def during(df, first_day, last_day, ts: str = "time"):
+    """Rows of ``df`` whose timestamp falls on a UTC day from ``first_day`` to ``last_day``.
+
+    The range is written on the raw timestamp, which Parquet can push down;
+    when ``df`` also carries a ``day`` column (as the day-partitioned tables of
+    the validated loads do), the same range on ``day`` prunes whole partitions.
+    """
+    cond = on_days(ts, first_day, last_day)
+    if "day" in df.columns:
+        cond = cond & F.col("day").between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))
+    return df.where(cond)
+
+
 def gender_label(gender: str | Column = "gender") -> Column:
     """0 is female; anything else, null included, is male."""
     return F.when(col(gender) == 0, F.lit(FEMALE)).otherwise(F.lit(MALE))

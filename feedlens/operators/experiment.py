@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LIKE, VIEW, count_action, on_days, ratio
+from feedlens.functions.columns import LIKE, VIEW, count_action, during, ratio
 
 
 def user_experiment_metrics(feed: DataFrame, first_day, last_day,
                             groups: Sequence[int] | None = None) -> DataFrame:
     """Likes, views and CTR per (user, arm) over a period; CTR is null without views."""
-    rows = feed.where(on_days("time", first_day, last_day))
+    rows = during(feed, first_day, last_day)
     if groups is not None:
         rows = rows.where(F.col("exp_group").isin(list(groups)))
     return (rows.groupBy("user_id", "exp_group")

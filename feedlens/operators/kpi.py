@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, on_days, ratio, utc_day
-
+from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, during, ratio, utc_day
 
 
 def kpis_by_day(feed: DataFrame, first_day, last_day, approx: bool = False,
@@ -24,7 +23,7 @@ def kpis_by_day(feed: DataFrame, first_day, last_day, approx: bool = False,
     standard deviation ``rsd`` instead of an exact distinct count.
     """
     dau = (F.approx_count_distinct("user_id", rsd) if approx else F.count_distinct("user_id"))
-    return (feed.where(on_days("time", first_day, last_day))
+    return (during(feed, first_day, last_day)
             .groupBy(utc_day("time").alias("day"))
             .agg(dau.cast("long").alias("dau"), count_action(VIEW).alias("views"),
                  count_action(LIKE).alias("likes"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import VIEW, count_action, on_days, ratio, utc_day
+from feedlens.functions.columns import VIEW, count_action, during, ratio, utc_day
 from feedlens.functions.shipping import ship_with_tasks
 from feedlens.operators.hypothesis import welch_from_moments
 from feedlens.session import checkpointed
@@ -33,7 +33,7 @@ MAX_DISTRIBUTION_ROWS = 2_000_000
 
 def views_distribution(feed: DataFrame, first_day, last_day) -> DataFrame:
     """Users per value of views in the period (exact 'view' rows per user), with share p."""
-    per_user = (feed.where(on_days("time", first_day, last_day))
+    per_user = (during(feed, first_day, last_day)
                 .groupBy("user_id").agg(count_action(VIEW).alias("views")))
     dist = per_user.groupBy("views").agg(F.count(F.lit(1)).alias("users"))
     total = dist.agg(F.sum("users")).scalar()
@@ -42,7 +42,7 @@ def views_distribution(feed: DataFrame, first_day, last_day) -> DataFrame:
 
 def ctr_distribution(feed: DataFrame, first_day, last_day) -> DataFrame:
     """User-days per value of daily CTR (zero-view user-days left out), with share p."""
-    per_day = (feed.where(on_days("time", first_day, last_day))
+    per_day = (during(feed, first_day, last_day)
                .groupBy(utc_day("time").alias("day"), "user_id")
                .agg(F.count_if(F.col("action") == "like").alias("likes"),
                     count_action(VIEW).alias("views"))
@@ -57,7 +57,7 @@ def audience(feed: DataFrame, first_day, last_day, arms: int = 2, approx: bool =
              rsd: float = 0.01) -> DataFrame:
     """Distinct users of the period and that audience split into ``arms`` equal arms."""
     users = F.approx_count_distinct("user_id", rsd) if approx else F.count_distinct("user_id")
-    return (feed.where(on_days("time", first_day, last_day))
+    return (during(feed, first_day, last_day)
             .agg(users.cast("long").alias("audience"))
             .withColumn("per_arm", F.col("audience") / F.lit(float(arms))))
 
@@ -122,7 +122,7 @@ class Scenario:
 
 def user_day_counts(feed: DataFrame, first_day, last_day) -> DataFrame:
     """Views and likes per (day, user) of a period: the grain both distributions start from."""
-    return (feed.where(on_days("time", first_day, last_day))
+    return (during(feed, first_day, last_day)
             .groupBy(utc_day("time").alias("day"), "user_id")
             .agg(F.count_if(F.col("action") == "like").alias("likes"),
                  count_action(VIEW).alias("views")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LIKE, VIEW, count_action, on_days, ratio, utc_day
+from feedlens.functions.columns import LIKE, VIEW, count_action, during, on_days, ratio, utc_day
 
 
 def duplicate_rows_by_day(df: DataFrame, source_table: str) -> DataFrame:
@@ -30,7 +30,7 @@ def duplicate_rows_by_day(df: DataFrame, source_table: str) -> DataFrame:
 
 def top_users(feed: DataFrame, first_day, last_day, k: int = 20) -> DataFrame:
     """The k users with the most feed rows (ties to the smaller id), with their share."""
-    rows = feed.where(on_days("time", first_day, last_day))
+    rows = during(feed, first_day, last_day)
     per_user = (rows.groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("events"), count_action(VIEW).alias("views"),
                      count_action(LIKE).alias("likes")))
@@ -43,7 +43,7 @@ def top_users(feed: DataFrame, first_day, last_day, k: int = 20) -> DataFrame:
 
 def counterparts_check(messages: DataFrame, first_day, last_day) -> DataFrame:
     """Per day: messages, summed per-sender distinct receivers, true distinct receivers and senders."""
-    pairs = (messages.where(on_days("time", first_day, last_day))
+    pairs = (during(messages, first_day, last_day)
              .groupBy(utc_day("time").alias("day"), "user_id", "receiver_id")
              .agg(F.count(F.lit(1)).alias("messages")))
     return (pairs.groupBy("day")
@@ -55,7 +55,7 @@ def counterparts_check(messages: DataFrame, first_day, last_day) -> DataFrame:
 
 def daily_arm_ctr(feed: DataFrame, first_day, last_day) -> DataFrame:
     """Per day and arm: distinct users, views, likes and pooled CTR."""
-    return (feed.where(on_days("time", first_day, last_day))
+    return (during(feed, first_day, last_day)
             .groupBy(utc_day("time").alias("day"), "exp_group")
             .agg(F.count_distinct("user_id").alias("users"), count_action(VIEW).alias("views"),
                  count_action(LIKE).alias("likes"))

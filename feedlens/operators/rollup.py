@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    LIKE, VIEW, age_band, count_action, gender_label, on_days, utc_day,
+    LIKE, VIEW, age_band, count_action, during, gender_label, utc_day,
 )
 
 MEASURES = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
@@ -29,7 +29,7 @@ def user_feed_daily(feed: DataFrame, first_day, last_day) -> DataFrame:
     A user seen on two devices in a day gets one row per OS.  Rows whose action
     is neither 'view' nor 'like' still create the group, with zero counts.
     """
-    return (feed.where(on_days("time", first_day, last_day))
+    return (during(feed, first_day, last_day)
             .select(utc_day("time").alias("day"), "user_id",
                     gender_label("gender").alias("gender"), age_band("age").alias("age"),
                     "os", "action")
@@ -39,7 +39,7 @@ def user_feed_daily(feed: DataFrame, first_day, last_day) -> DataFrame:
 
 def message_pairs(messages: DataFrame, first_day, last_day) -> DataFrame:
     """Messages per (day, sender, receiver): the reduction both message sides share."""
-    return (messages.where(on_days("time", first_day, last_day))
+    return (during(messages, first_day, last_day)
             .select(utc_day("time").alias("day"), "user_id", "receiver_id")
             .groupBy("day", "user_id", "receiver_id")
             .agg(F.count(F.lit(1)).alias("messages")))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.session import checkpointed
-from feedlens.functions.columns import LIKE, VIEW, age_band, count_action, gender_label, on_days, ratio
+from feedlens.functions.columns import (
+    LIKE, VIEW, age_band, count_action, during, gender_label, ratio,
+)
 from feedlens.operators import experiment, hypothesis, resampling
 
 MAX_ARMS = 1000
@@ -102,7 +104,7 @@ def users_with_segments(feed: DataFrame, first_day, last_day, arms: Sequence[int
     A user seen on both OS values in the period is in OS segment 'both'; a user
     whose OS is never recorded is 'unknown'.
     """
-    rows = feed.where(on_days("time", first_day, last_day) & F.col("exp_group").isin(list(arms)))
+    rows = during(feed, first_day, last_day).where(F.col("exp_group").isin(list(arms)))
     os_count = F.count_distinct("os")
     return (rows.groupBy("user_id", "exp_group")
             .agg(count_action(LIKE).alias("likes"), count_action(VIEW).alias("views"),

@@ -90,3 +90,25 @@ def test_the_check_sees_a_raw_row_shuffle(spark, sf_dir):
 
     raw = read_feed(spark, sf_dir).repartition(8, "user_id").groupBy("user_id").count()
     assert "scan" in shuffled_inputs(formatted(raw))
+
+
+def test_day_partitioned_tables_are_pruned(spark, sf_dir, tmp_path):
+    import datetime as dt
+
+    from feedlens.operators import kpi
+    from feedlens.sources import ingest
+    from feedlens.sources.tables import FEED_SCHEMA, read_feed
+
+    start = dt.datetime(2024, 9, 20, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2024, 10, 4, tzinfo=dt.timezone.utc)
+    stored = ingest.load_feed(spark, f"{sf_dir}/feed_actions.parquet", str(tmp_path / "feed"),
+                              start, end)
+    trend = kpi.kpi_trend(stored, "2024-10-04")
+    text = formatted(trend)
+    assert re.search(r"PartitionFilters: \[.*day.*\]", text)
+    raw = {r.day: r for r in kpi.kpi_trend(read_feed(spark, sf_dir), "2024-10-04").collect()}
+    # the load drops rows with other actions, so only DAU may be lower
+    for r in trend.collect():
+        assert (r.views, r.likes) == (raw[r.day].views, raw[r.day].likes)
+        assert r.dau <= raw[r.day].dau
+    assert ingest.read_validated(spark, str(tmp_path / "feed"), FEED_SCHEMA).columns[-1] == "day"
