@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    LIKE, VIEW, as_date, bucket_start, count_action, ratio, time_between, utc_midnight,
+    LIKE, VIEW, as_date, bucket_start, count_action, ratio, time_between, utc_instant,
+    utc_midnight,
 )
 
 BUCKET_SECONDS = 1800
@@ -44,8 +45,12 @@ def monitor_window(run_date=None, days: int = 7, include_last_day: bool = False,
 
 def _bucketed(df: DataFrame, first_bucket, last_bucket, every: int) -> DataFrame:
     end = last_bucket + dt.timedelta(seconds=every)
-    return (df.where(time_between("time", first_bucket, end))
-            .withColumn("bucket", bucket_start("time", every)))
+    rows = df.where(time_between("time", first_bucket, end))
+    if "day" in df.columns:
+        last_day = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()
+        first_day = utc_instant(first_bucket).astimezone(dt.timezone.utc).date()
+        rows = rows.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return rows.withColumn("bucket", bucket_start("time", every))
 
 
 def feed_bucket_metrics(feed: DataFrame, first_bucket, last_bucket,

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LIKE, VIEW, count_action, during, on_days, ratio, utc_day
+from feedlens.functions.columns import (
+    LIKE, VIEW, as_date, count_action, during, on_days, ratio, utc_day,
+)
 
 
 def duplicate_rows_by_day(df: DataFrame, source_table: str) -> DataFrame:
@@ -68,7 +70,9 @@ def eligible_users(feed: DataFrame, weeks: dict, min_views: int = 30) -> DataFra
     for name, (first, last) in weeks.items():
         cond = on_days("time", first, last)
         week = F.when(cond, F.lit(name)) if week is None else week.when(cond, F.lit(name))
-    per_user = (feed.withColumn("week", week).where(F.col("week").isNotNull())
+    first = min(as_date(f) for f, _ in weeks.values())
+    last = max(as_date(t) for _, t in weeks.values())
+    per_user = (during(feed, first, last).withColumn("week", week).where(F.col("week").isNotNull())
                 .groupBy("week", "exp_group", "user_id").agg(count_action(VIEW).alias("views")))
     return (per_user.groupBy("week", "exp_group")
             .agg(F.count(F.lit(1)).alias("users"),

@@ -112,3 +112,23 @@ def test_day_partitioned_tables_are_pruned(spark, sf_dir, tmp_path):
         assert (r.views, r.likes) == (raw[r.day].views, raw[r.day].likes)
         assert r.dau <= raw[r.day].dau
     assert ingest.read_validated(spark, str(tmp_path / "feed"), FEED_SCHEMA).columns[-1] == "day"
+
+
+def test_monitor_window_prunes_stored_days(spark, sf_dir, tmp_path):
+    import datetime as dt
+
+    from feedlens.operators import monitoring
+    from feedlens.sources import ingest
+    from feedlens.sources.tables import read_feed
+
+    start = dt.datetime(2024, 9, 20, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2024, 10, 4, tzinfo=dt.timezone.utc)
+    stored = ingest.load_feed(spark, f"{sf_dir}/feed_actions.parquet", str(tmp_path / "feed"),
+                              start, end)
+    first, last = monitoring.monitor_window("2024-10-04")
+    got = monitoring.feed_bucket_metrics(stored, first, last)
+    assert re.search(r"PartitionFilters: \[.*day.*\]", formatted(got))
+    raw = {(r.bucket, r.os): r.views for r in
+           monitoring.feed_bucket_metrics(read_feed(spark, sf_dir), first, last).collect()}
+    mine = {(r.bucket, r.os): r.views for r in got.collect()}
+    assert mine and mine == {k: v for k, v in raw.items() if k in mine}
