@@ -195,6 +195,12 @@ def alert_rules_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.fit_rules(points)
 
 
+def monitor_with_fitted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily monitor's per-rule summary against limits fitted on the pre-period."""
+    return monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
+                                  alert_rules_fitted(spark, data_dir), READOUT_DATE)
+
+
 def metric_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily monitor's summary, written as a table for delivery and read back."""
     summary = monitoring.run_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir),
