@@ -24,7 +24,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from feedlens.functions.columns import as_date, utc_midnight
+from feedlens.functions.columns import as_date, today, utc_midnight
 from feedlens.operators import kpi, monitoring
 from feedlens.operators import experiment
 from feedlens.plans import daily_report, readouts
@@ -35,7 +35,7 @@ from feedlens.sources.tables import read_alert_rules, read_feed, read_messages
 
 
 def _run_date(value: str | None) -> dt.date:
-    return as_date(value) if value else dt.date.today()
+    return as_date(value) if value else today()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -86,10 +86,9 @@ def main(argv: list[str] | None = None) -> None:
     ab.add_argument("--output", required=True)
 
     st = jobs.add_parser("stream", help="run a continuous job")
-    st.add_argument("kind", choices=["load", "buckets", "alerts", "kpis", "report"])
+    st.add_argument("kind", choices=["load", "buckets", "kpis", "report"])
     st.add_argument("--feed", required=True, help="folder where feed files arrive")
     st.add_argument("--messages", help="folder where message files arrive")
-    st.add_argument("--rules", help="folder holding alert_rules.parquet")
     st.add_argument("--output", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--first-day", required=True)
@@ -149,16 +148,10 @@ def _stream(spark, args) -> None:
         if args.messages:
             query.append(streams.message_buckets(spark, args.messages, f"{out}/messages",
                                                  f"{ck}/messages", start, end, **timing))
-    elif args.kind == "alerts":
-        query = streams.metric_alerts(spark, args.feed, args.messages,
-                                      read_alert_rules(spark, args.rules), out, ck, start, end,
-                                      **timing)
     elif args.kind == "kpis":
-        query = streams.daily_activity(spark, args.feed, f"{out}/activity", f"{out}/kpis", ck,
-                                       start, end, **timing)
+        query = streams.daily_activity(spark, args.feed, out, ck, start, end, **timing)
     else:
-        query = streams.dimension_report(spark, args.feed, args.messages, out, ck, start, end,
-                                         **timing)
+        query = streams.report_counts(spark, args.feed, args.messages, out, ck, start, end, **timing)
     streams.run_to_end(query)
 
 

@@ -35,6 +35,11 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def today() -> dt.date:
+    """The current UTC date, which the jobs' days are counted in."""
+    return dt.datetime.now(UTC).date()
+
+
 def utc_midnight(day: dt.date | str) -> dt.datetime:
     """Start of a calendar day as an aware UTC instant."""
     return dt.datetime.combine(as_date(day), dt.time.min, tzinfo=UTC)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import LIKE, VIEW, count_action, during, ratio
+from feedlens.session import checkpointed
 
 
 def user_experiment_metrics(feed: DataFrame, first_day, last_day,
@@ -64,13 +65,14 @@ def smoothed_ctr(users: DataFrame, alpha: float = 5.0, group: str = "exp_group")
 
 def control_coefficient(users: DataFrame, control: int, group: str = "exp_group") -> Column:
     """k, the control arm's unweighted mean user CTR, as a scalar subquery."""
-    return (users.where((F.col(group) == control) & F.col("ctr").isNotNull())
-            .agg(F.avg("ctr").alias("k")).scalar())
+    return users.agg(F.avg(F.when(F.col(group) == control, F.col("ctr"))).alias("k")).scalar()
 
 
 def linearized_likes(users: DataFrame, control: int = 0, coefficient: float | None = None,
                      group: str = "exp_group") -> DataFrame:
     """likes − k·views per user, with k the control arm's mean user CTR (or a given value)."""
+    if coefficient is None:
+        users = checkpointed(users)  # read twice: for k and for the users themselves
     k = (control_coefficient(users, control, group) if coefficient is None
          else F.lit(float(coefficient)))
     return (users.withColumn("k", k)

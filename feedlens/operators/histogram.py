@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import finite
+from feedlens.session import checkpointed
 
 
 def metric_histogram(df: DataFrame, value: str, arms: Sequence[int], bins: int = 50,
@@ -16,10 +17,10 @@ def metric_histogram(df: DataFrame, value: str, arms: Sequence[int], bins: int =
 
     Bin i holds lo + (i−1)·w <= x < lo + i·w; the maximum goes to the last bin
     and, when min equals max, everything is in bin 1.  Empty bins are listed.
-    The range is one aggregate row used as a scalar subquery.
+    The values are stored once and give both the range and the counts.
     """
-    vals = df.where(finite(value) & F.col(group).isin(list(arms))).select(
-        F.col(group).cast("int").alias(group), F.col(value).cast("double").alias("x"))
+    vals = checkpointed(df.where(finite(value) & F.col(group).isin(list(arms))).select(
+        F.col(group).cast("int").alias(group), F.col(value).cast("double").alias("x")))
     bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, during, ratio, utc_day
+from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, during, ratio, today, utc_day
 
 
 def kpis_by_day(feed: DataFrame, first_day, last_day, approx: bool = False,
@@ -32,13 +32,13 @@ def kpis_by_day(feed: DataFrame, first_day, last_day, approx: bool = False,
 
 def daily_kpis(feed: DataFrame, run_date=None, approx: bool = False) -> DataFrame:
     """Yesterday's KPIs relative to ``run_date`` (default: today)."""
-    day = as_date(run_date or dt.date.today()) - dt.timedelta(days=1)
+    day = as_date(run_date or today()) - dt.timedelta(days=1)
     return kpis_by_day(feed, day, day, approx=approx)
 
 
 def kpi_trend(feed: DataFrame, run_date=None, days: int = 7, approx: bool = False) -> DataFrame:
     """KPIs of the ``days`` days ending yesterday, ordered by day: the weekly chart's data."""
-    run = as_date(run_date or dt.date.today())
+    run = as_date(run_date or today())
     return kpis_by_day(feed, run - dt.timedelta(days=days), run - dt.timedelta(days=1),
                        approx=approx).orderBy("day")
 

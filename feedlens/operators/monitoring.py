@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    LIKE, VIEW, as_date, bucket_start, count_action, ratio, time_between, utc_instant,
+    LIKE, VIEW, as_date, bucket_start, count_action, ratio, time_between, today, utc_instant,
     utc_midnight,
 )
 
@@ -35,7 +35,7 @@ def monitor_window(run_date=None, days: int = 7, include_last_day: bool = False,
     first bucket (the buckets whose start is at most yesterday 00:00);
     ``include_last_day=True`` covers all buckets of the seven days.
     """
-    run = as_date(run_date or dt.date.today())
+    run = as_date(run_date or today())
     first = utc_midnight(run - dt.timedelta(days=days))
     last = utc_midnight(run - dt.timedelta(days=1))
     if include_last_day:
@@ -157,14 +157,15 @@ def run_monitor(feed: DataFrame, messages: DataFrame, rules: DataFrame, run_date
     return alert_summary(monitor(feed, messages, rules, run_date, include_last_day), rules)
 
 
-def fit_rules(points: DataFrame) -> DataFrame:
+def fit_rules(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Control limits learned from a baseline: mean and sample sd of each (os, metric).
 
     ``points`` is the long (os, metric, bucket, value) table of a baseline
-    window; null values (CTR without views) and null OS are left out.  The
-    result has the layout of the rules table.
+    window; null values (CTR without views) are left out.  Limits are fitted for
+    the OS and metric pairs of ``rules``, whose layout the result has.
     """
-    return (points.where(F.col("os").isNotNull() & F.col("value").isNotNull())
+    return (points.where(F.col("value").isNotNull())
+            .join(rules.select("os", "metric").distinct(), ["os", "metric"])
             .groupBy("os", "metric")
             .agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")))
 

@@ -1,34 +1,19 @@
 """Experiment planning from the app's own traffic.
 
-The empirical distributions of weekly views per user and daily CTR per user-day
-are computed with two aggregates each.  Simulated experiments draw users from
-them: Spark spreads (trial, arm) blocks over the cluster and each block is
-drawn by a small NumPy routine seeded by (seed, trial, arm, purpose), so a
-block's draws are the same wherever and however often it runs.  Power needs
-only (n, mean, variance) per block, so 1.2 billion simulated users reduce to
-two rows per trial before the shuffle.
+How many users an experiment needs follows from the means and variances of
+views and CTR, which are two aggregates of the feed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 from statistics import NormalDist
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import VIEW, count_action, during, ratio, utc_day
-from feedlens.functions.shipping import ship_with_tasks
-from feedlens.operators.hypothesis import welch_from_moments
-from feedlens.session import checkpointed
-
-ship_with_tasks(__name__)
-
-# A frequency table larger than this is not shipped to the tasks.
-MAX_DISTRIBUTION_ROWS = 2_000_000
+from feedlens.functions.stats import erfc
 
 
 def views_distribution(feed: DataFrame, first_day, last_day) -> DataFrame:
@@ -62,294 +47,64 @@ def audience(feed: DataFrame, first_day, last_day, arms: int = 2, approx: bool =
             .withColumn("per_arm", F.col("audience") / F.lit(float(arms))))
 
 
-# Frequency tables whose counts total at most this many units are drawn from
-# an expanded table (one entry per unit): a single random index per draw.
-MAX_EXPANDED = 4_000_000
-
-
-@dataclass(frozen=True)
-class Frequencies:
-    """A frequency table as sorted values and integer cumulative counts."""
-    values: np.ndarray
-    cumulative: np.ndarray
-
-    def expanded(self) -> np.ndarray | None:
-        total = int(self.cumulative[-1])
-        if total > MAX_EXPANDED:
-            return None
-        return np.repeat(self.values, np.diff(self.cumulative, prepend=0))
-
-    def draw(self, rng: np.random.Generator, n: int, table: np.ndarray | None = None) -> np.ndarray:
-        """n draws with replacement, each value with probability count / total."""
-        picks = rng.integers(0, int(self.cumulative[-1]), size=n)
-        if table is not None:
-            return table[picks]
-        return self.values[np.searchsorted(self.cumulative, picks, side="right")]
-
-
-def collect_frequencies(dist: DataFrame, value: str, weight: str = "users",
-                        limit: int = MAX_DISTRIBUTION_ROWS) -> Frequencies:
-    """Bring a frequency table to the driver after checking it has at most ``limit`` rows."""
-    rows = dist.select(value, weight).where(F.col(value).isNotNull()).limit(limit + 1).toPandas()
-    if len(rows) > limit:
-        raise ValueError(f"frequency table of {value} has more than {limit} distinct values")
-    if rows[weight].sum() <= 0:
-        raise ValueError(f"no {value} values to draw from in the period")
-    rows = rows.sort_values(value)
-    return Frequencies(rows[value].to_numpy(), np.cumsum(rows[weight].to_numpy(dtype=np.int64)))
-
-
-@dataclass(frozen=True)
-class Scenario:
-    """What a simulated experiment draws and changes.
-
-    In the uplift arm, users with at least ``min_views`` views are reached with
-    probability ``reach`` and then gain ``gain_high`` views with probability
-    ``p_two``, else ``gain_low``.
-    """
-    views: Frequencies
-    ctr: Frequencies
-    n: int
-    seed: int
-    uplift_arm: int | None = 1
-    min_views: int = 30
-    reach: float = 0.9
-    p_two: float = 0.5
-    ctr_cap: float = 1.0
-    gain_low: int = 1
-    gain_high: int = 2
-
-
-def user_day_counts(feed: DataFrame, first_day, last_day) -> DataFrame:
-    """Views and likes per (day, user) of a period: the grain both distributions start from."""
-    return (during(feed, first_day, last_day)
-            .groupBy(utc_day("time").alias("day"), "user_id")
-            .agg(F.count_if(F.col("action") == "like").alias("likes"),
-                 count_action(VIEW).alias("views")))
-
-
-def scenario_from_feed(feed: DataFrame, first_day, last_day, n: int | None, seed: int,
-                       **uplift) -> Scenario:
-    """A simulation scenario whose views and CTR follow the period's own traffic.
-
-    One scan: the (day, user) counts are checkpointed and both frequency
-    tables (weekly views per user, daily CTR per user-day) come from them.
-    Without ``n`` each arm gets half of the period's audience.
-    """
-    per_day = checkpointed(user_day_counts(feed, first_day, last_day))
-    if n is None:
-        n = per_day.select("user_id").distinct().count() // 2
-    views = (per_day.groupBy("user_id").agg(F.sum("views").alias("views"))
-             .groupBy("views").agg(F.count(F.lit(1)).alias("users")))
-    ctr = (per_day.where(F.col("views") > 0).select(ratio("likes", "views").alias("ctr"))
-           .groupBy("ctr").agg(F.count(F.lit(1)).alias("users")))
-    return Scenario(views=collect_frequencies(views, "views"), ctr=collect_frequencies(ctr, "ctr"),
-                    n=n, seed=seed, **uplift)
-
-
-def _rng(seed: int, trial: int, arm: int, purpose: int) -> np.random.Generator:
-    return np.random.default_rng([seed, trial, arm, purpose])
-
-
-QUANTITIES = ("views", "ctr", "new_views", "likes")
-ARROW_TYPES = {"trial": pa.int32(), "arm": pa.int32(), "i": pa.int32(), "views": pa.int64(),
-               "ctr": pa.float64(), "new_views": pa.int64(), "likes": pa.int64()}
-SPARK_TYPES = {"trial": "int", "arm": "int", "i": "int", "views": "long", "ctr": "double",
-               "new_views": "long", "likes": "long"}
-
-
-class Drawer:
-    """Draws simulated arms of a scenario; built once per task."""
-
-    def __init__(self, s: Scenario):
-        self.s = s
-        self.views_table = s.views.expanded()
-        table = s.ctr.expanded()
-        self.ctr_table = None if table is None else np.minimum(table.astype(np.float64), s.ctr_cap)
-
-    def arm(self, trial: int, arm: int, n: int | None = None,
-            want: Sequence[str] = QUANTITIES) -> dict[str, np.ndarray]:
-        """One simulated arm of one trial: views, ctr, views after the uplift, likes.
-
-        Each quantity has its own stream seeded by (seed, trial, arm, purpose),
-        so a block's draws never depend on where or how often it runs, and
-        leaving a quantity out (``want``) does not change the others.
-        """
-        s = self.s
-        n = n or s.n
-        want = set(want)
-        out: dict[str, np.ndarray] = {}
-        views = s.views.draw(_rng(s.seed, trial, arm, 0), n, self.views_table)
-        out["views"] = views = views.astype(np.int64, copy=False)
-        if want & {"ctr", "likes"}:
-            ctr = s.ctr.draw(_rng(s.seed, trial, arm, 1), n, self.ctr_table)
-            ctr = ctr.astype(np.float64, copy=False)
-            out["ctr"] = ctr if self.ctr_table is not None else np.minimum(ctr, s.ctr_cap)
-        if want & {"new_views", "likes"}:
-            new_views = views
-            if s.uplift_arm is not None and arm == s.uplift_arm:
-                # only eligible users draw: reached with probability reach, then a gain
-                eligible = np.flatnonzero(views >= s.min_views)
-                r = _rng(s.seed, trial, arm, 2)
-                reached = r.random(len(eligible)) < s.reach
-                gain = np.where(r.random(len(eligible)) < s.p_two, s.gain_high, s.gain_low)
-                new_views = views.copy()
-                new_views[eligible] += reached * gain
-            out["new_views"] = new_views
-        if "likes" in want:
-            ctr, new_views = out["ctr"], out["new_views"]
-            # Binomial(v, 0) is 0 and Binomial(v, 1) is v: only 0 < ctr < 1 needs a draw
-            likes = np.where(ctr >= 1.0, new_views, 0).astype(np.int64)
-            mixed = np.flatnonzero((ctr > 0.0) & (ctr < 1.0))
-            likes[mixed] = _rng(s.seed, trial, arm, 3).binomial(new_views[mixed], ctr[mixed])
-            out["likes"] = likes
-        return out
+def traffic_moments(feed: DataFrame, first_day, last_day, min_views: int = 30) -> DataFrame:
+    """One row: moments of weekly views per user and of daily CTR per user-day.
 
-
-def _blocks(spark: SparkSession, trials: int, arms: Sequence[int], per_task: int = 200) -> DataFrame:
-    k = len(arms)
-    total = trials * k
-    parts = max(spark.sparkContext.defaultParallelism * 2, -(-total // per_task))
-    arm_of = F.element_at(F.array(*[F.lit(int(a)) for a in arms]), (F.col("id") % k + 1).cast("int"))
-    return (spark.range(0, total, numPartitions=parts)
-            .select((F.col("id") / k).cast("int") + 1, arm_of)
-            .toDF("trial", "arm"))
-
-
-MOMENTS = "trial int, arm int, size int, n long, mean double, var double"
-MOMENTS_ARROW = pa.schema([("trial", pa.int32()), ("arm", pa.int32()), ("size", pa.int32()),
-                           ("n", pa.int64()), ("mean", pa.float64()), ("var", pa.float64())])
-
-
-def simulate_users(spark: SparkSession, s: Scenario, trials: int, arms: Sequence[int] = (1, 2),
-                   columns: Sequence[str] = QUANTITIES) -> DataFrame:
-    """Every simulated user of every trial and arm, one row each (Arrow batches, no pandas).
-
-    Rows are (trial, arm, i) plus ``columns``; quantities not asked for are
-    not drawn.
-    """
-    columns = [c for c in QUANTITIES if c in set(columns)]
-    names = ["trial", "arm", "i", *columns]
-    schema = pa.schema([(c, ARROW_TYPES[c]) for c in names])
-
-    def gen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawer = Drawer(s)
-        index = pa.array(np.arange(1, s.n + 1, dtype=np.int32))
-        for batch in batches:
-            cols = batch.to_pydict()
-            for trial, arm in zip(cols["trial"], cols["arm"]):
-                d = drawer.arm(trial, arm, want=columns)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(s.n, trial, np.int32)), pa.array(np.full(s.n, arm, np.int32)),
-                     index, *[pa.array(d[c]) for c in columns]], schema=schema)
-    ddl = ", ".join(f"{c} {SPARK_TYPES[c]}" for c in names)
-    return _blocks(spark, trials, arms).mapInArrow(gen, ddl)
-
-
-def _moments(x: np.ndarray) -> tuple[int, float | None, float | None]:
-    n = len(x)
-    if n == 0:
-        return 0, None, None
-    m = float(x.mean())
-    v = float(((x - m) ** 2).sum() / (n - 1)) if n > 1 else None
-    return n, m, v
-
-
-def simulate_moments(spark: SparkSession, s: Scenario, trials: int, arms: Sequence[int] = (1, 2),
-                     sizes: Sequence[int] | None = None, eligible_only: bool = False) -> DataFrame:
-    """(n, mean, variance) of simulated likes per trial, arm and arm size.
-
-    ``sizes`` evaluates nested prefixes of one draw of the largest size, so a
-    whole power curve costs one simulation.  With ``eligible_only`` the moments
-    cover only users whose views (after the uplift) reach ``min_views``.
-    """
-    sizes = sorted(set(sizes or [s.n]))
-
-    def gen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawer = Drawer(s)
-        for batch in batches:
-            out = {k: [] for k in ("trial", "arm", "size", "n", "mean", "var")}
-            cols = batch.to_pydict()
-            for trial, arm in zip(cols["trial"], cols["arm"]):
-                d = drawer.arm(trial, arm, sizes[-1])
-                likes = d["likes"].astype(np.float64)
-                keep = d["new_views"] >= s.min_views
-                for size in sizes:
-                    x = likes[:size][keep[:size]] if eligible_only else likes[:size]
-                    for k, val in zip(out, (trial, arm, size, *_moments(x))):
-                        out[k].append(val)
-            yield pa.RecordBatch.from_pydict(out, schema=MOMENTS_ARROW)
-    return _blocks(spark, trials, arms).mapInArrow(gen, MOMENTS).select(
-        "size", "trial", "arm", "n", "mean", "var")
-
-
-def power_from_moments(moments: DataFrame, arm_a: int, arm_b: int, alpha: float = 0.05) -> DataFrame:
-    """Share of trials (in percent) whose two-sided Welch p is below ``alpha``, per arm size."""
-    tests = welch_from_moments(moments, [(arm_a, arm_b)], by=["size", "trial"])
-    return (tests.groupBy("size")
-            .agg(F.count(F.lit(1)).alias("trials"), F.count_if(F.col("p") < alpha).alias("detected"))
-            .withColumn("power", F.lit(100.0) * F.col("detected") / F.col("trials")))
-
-
-def estimate_power(spark: SparkSession, s: Scenario, trials: int, arms: tuple[int, int] = (1, 2),
-                   alpha: float = 0.05, eligible_only: bool = False) -> DataFrame:
-    """Chance (in percent) that a Welch test on likes detects the simulated uplift."""
-    moments = simulate_moments(spark, s, trials, arms, eligible_only=eligible_only)
-    return (power_from_moments(moments, arms[0], arms[1], alpha)
-            .select(F.col("trials").cast("long"), F.col("detected").cast("long"), "power"))
-
-
-def power_by_uplift(spark: SparkSession, s: Scenario, trials: int,
-                    gains: Sequence[tuple[int, int]], arms: tuple[int, int] = (1, 2),
-                    alpha: float = 0.05) -> DataFrame:
-    """Power of the Welch test on likes for several uplift sizes at the scenario's arm size.
-
-    Every scenario uses the same seed, so the trials share their random draws
-    (common random numbers) and differences between uplifts are not noise.
+    ``eligible`` is the share of users with at least ``min_views`` views,
+    ``eligible_views`` the mean of views over all users with the others as 0,
+    and ``largest_share`` the part of the summed squared views that comes from
+    the most active account: near 1, that account alone decides the variance.
     """
-    out = None
-    for low, high in gains:
-        part = (estimate_power(spark, replace(s, gain_low=low, gain_high=high), trials, arms, alpha)
-                .select(F.lit(low).alias("gain_low"), F.lit(high).alias("gain_high"),
-                        F.lit(s.n).alias("arm_size"), "trials", "detected", "power"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def normal_arm_size(moments: DataFrame, arm_a: int, arm_b: int, alpha: float = 0.05,
-                    target: float = 80.0) -> Column:
-    """Arm size a two-sided z test needs for ``target`` percent power, from simulated moments.
-
-    n = (z_{1-alpha/2} + z_{target})^2 (var_a + var_b) / diff^2, with the mean
-    difference and variances averaged over the simulated trials of the largest
-    size.  A scalar subquery; null when the simulated arms do not differ.
-    """
-    z = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(target / 100.0)
-    top = moments.where(F.col("size") == moments.agg(F.max("size")).scalar())
-    side = top.groupBy().agg(
-        F.avg(F.when(F.col("arm") == arm_a, F.col("mean"))).alias("ma"),
-        F.avg(F.when(F.col("arm") == arm_b, F.col("mean"))).alias("mb"),
-        F.avg(F.when(F.col("arm") == arm_a, F.col("var"))).alias("va"),
-        F.avg(F.when(F.col("arm") == arm_b, F.col("var"))).alias("vb"))
-    need = F.ceil(F.lit(z * z) * (F.col("va") + F.col("vb"))
-                  / F.pow(F.col("ma") - F.col("mb"), 2))
-    return side.select(F.when(F.col("ma") != F.col("mb"), need).cast("long")).scalar()
-
-
-def power_curve(spark: SparkSession, s: Scenario, trials: int, sizes: Sequence[int],
-                arms: tuple[int, int] = (1, 2), alpha: float = 0.05, target: float = 80.0,
-                eligible_only: bool = False) -> DataFrame:
-    """Simulated power per arm size, the smallest simulated size reaching ``target``
-    percent, and the size the normal approximation asks for (which may lie far
-    beyond the simulated sizes when a few heavy users dominate the variance).
+    rows = during(feed, first_day, last_day)
+    views = F.col("views").cast("double")
+    per_user = rows.groupBy("user_id").agg(count_action(VIEW).alias("views")).agg(
+        F.avg(views).alias("views"), F.avg(views * views).alias("views2"),
+        F.avg((views >= min_views).cast("double")).alias("eligible"),
+        F.avg(F.when(views >= min_views, views).otherwise(0.0)).alias("eligible_views"),
+        F.try_divide(F.max(views * views), F.sum(views * views)).alias("largest_share"))
+    per_day = (rows.groupBy(utc_day("time").alias("day"), "user_id")
+               .agg(F.count_if(F.col("action") == "like").alias("likes"), count_action(VIEW).alias("day_views"))
+               .select(ratio("likes", "day_views").alias("ctr"))
+               .agg(F.avg("ctr").alias("ctr"), F.avg(F.col("ctr") * F.col("ctr")).alias("ctr2")))
+    return per_user.withColumn("one", F.lit(1)).join(per_day.withColumn("one", F.lit(1)), "one").drop("one")
+
+
+def power_plan(moments: DataFrame, gains: Sequence[tuple[int, int]], arm_size: int, chance: float = 0.9,
+               alpha: float = 0.05, target: float = 0.8) -> DataFrame:
+    """Power and needed arm size of a test on likes per user, one row per uplift.
+
+    Each eligible user gains the lower or the higher number of views, half of
+    ``chance`` each, and likes are binomial in views and CTR.  That gives the
+    mean and variance of likes in both arms, and the normal approximation of
+    the two-sided test gives the rest:
+
+    * ``power`` in percent with ``arm_size`` users in each arm;
+    * ``needed_arm_size``, the smallest arm with at least ``target`` power
+      (null if the uplift changes nothing).
     """
-    moments = checkpointed(simulate_moments(spark, s, trials, arms, sizes, eligible_only))
-    curve = power_from_moments(moments, arms[0], arms[1], alpha)
-    smallest = curve.where(F.col("power") >= target).agg(F.min("size")).scalar()
-    return (curve.select(F.col("size").alias("arm_size"), F.col("trials").cast("long"),
-                         F.col("detected").cast("long"), "power",
-                         (F.col("power") >= target).alias("reaches_target"),
-                         F.coalesce(F.col("size") == smallest, F.lit(False)).alias("smallest"),
-                         normal_arm_size(moments, arms[0], arms[1], alpha, target)
-                         .alias("normal_approx_arm_size"))
-            .orderBy("arm_size"))
+    z, z_target = NormalDist().inv_cdf(1 - alpha / 2), NormalDist().inv_cdf(target)
+
+    def variance(mean_views: Column, squared_views: Column) -> Column:
+        return (mean_views * (F.col("ctr") - F.col("ctr2")) + squared_views * F.col("ctr2")
+                - F.pow(mean_views * F.col("ctr"), 2))
+
+    def above(x: Column) -> Column:
+        return erfc(x / F.lit(2 ** 0.5)) / 2
+
+    rows = moments.withColumn("gain", F.explode(F.array(*[
+        F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")) for low, high in gains])))
+    gain = (F.col("gain.low") + F.col("gain.high")) * (chance / 2)
+    gain2 = (F.pow("gain.low", F.lit(2)) + F.pow("gain.high", F.lit(2))) * (chance / 2)
+    rows = rows.select(
+        "*", (F.col("eligible") * gain * F.col("ctr")).alias("diff"),
+        (variance(F.col("views"), F.col("views2")) + variance(
+            F.col("views") + F.col("eligible") * gain,
+            F.col("views2") + 2 * F.col("eligible_views") * gain + F.col("eligible") * gain2)).alias("spread"))
+    shift = F.col("diff") / F.sqrt(F.col("spread") / F.lit(arm_size))
+    needed = F.ceil(F.lit((z + z_target) ** 2) * F.try_divide(F.col("spread"), F.pow("diff", F.lit(2))))
+    return rows.select(
+        F.col("gain.low").alias("gain_low"), F.col("gain.high").alias("gain_high"),
+        F.lit(arm_size).cast("long").alias("arm_size"),
+        (100 * (above(F.lit(z) - shift) + above(F.lit(z) + shift))).alias("power"),
+        needed.cast("long").alias("needed_arm_size"), F.col("diff").alias("likes_gained"),
+        F.col("largest_share").alias("largest_account_share"))

@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import (
     LIKE, VIEW, as_date, count_action, during, on_days, ratio, utc_day,
 )
+from feedlens.session import checkpointed
 
 
 def duplicate_rows_by_day(df: DataFrame, source_table: str) -> DataFrame:
     """Rows, distinct whole rows and exact repeats per UTC day (nulls equal nulls).
 
-    Copies are collapsed by a whole-row aggregate whose map-side combine folds
-    each task's copies before the shuffle, so a hot group of copies stays cheap.
+    Rows are told apart by a 128-bit fingerprint, so only that and the day are
+    shuffled, and each task's copies are folded before.
     """
-    cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return (copies.groupBy(utc_day("time").alias("day"))
+    # Hashing skips nulls, so each column also says whether it is null.
+    parts = [c for name in df.columns for c in (F.col(name), F.col(name).isNull())]
+    copies = (df.groupBy(utc_day("time").alias("day"), F.xxhash64(*parts).alias("_a"),
+                         F.xxhash64(F.lit(1), *parts).alias("_b"))
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    return (copies.groupBy("day")
             .agg(F.sum("_copies").cast("long").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(source_table).alias("source_table"), "day", "rows", "distinct_rows",
@@ -33,10 +37,10 @@ def duplicate_rows_by_day(df: DataFrame, source_table: str) -> DataFrame:
 def top_users(feed: DataFrame, first_day, last_day, k: int = 20) -> DataFrame:
     """The k users with the most feed rows (ties to the smaller id), with their share."""
     rows = during(feed, first_day, last_day)
-    per_user = (rows.groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("events"), count_action(VIEW).alias("views"),
-                     count_action(LIKE).alias("likes")))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    per_user = checkpointed(rows.groupBy("user_id")
+                            .agg(F.count(F.lit(1)).alias("events"), count_action(VIEW).alias("views"),
+                                 count_action(LIKE).alias("likes")))
+    total = per_user.agg(F.sum("events")).scalar()
     top = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("user_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "user_id", "events", "views", "likes",

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.session import checkpointed
-from feedlens.functions.columns import as_date
+from feedlens.functions.columns import as_date, today
 from feedlens.operators.rollup import report_for_days
 from feedlens.sources import report_table as rt
 
 
 def report_day(run_date=None) -> dt.date:
     """The day a run reports on: the day before the run date (default today)."""
-    return as_date(run_date or dt.date.today()) - dt.timedelta(days=1)
+    return as_date(run_date or today()) - dt.timedelta(days=1)
 
 
 def run_daily_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, table: str,
@@ -94,9 +94,11 @@ def backfill_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, t
 def deduplicate_report(spark: SparkSession, table: str) -> DataFrame:
     """Collapse exact repeated rows of the report table and store the result in its place.
 
-    The distinct rows are checkpointed before the overwrite, so the rewrite
-    never reads the files it replaces.  Rows that differ in any column stay.
+    The distinct rows are checkpointed, written beside the table, and take the
+    place of each day's rows only when all of them are written; a job that fails
+    before leaves the table as it was.  Rows that differ in any column stay.
     """
     distinct = checkpointed(rt.read_report(spark, table).distinct())
-    rt.typed_report(distinct).write.insertInto(table, overwrite=True)
+    with rt.dynamic_partition_overwrite(spark):
+        rt.typed_report(distinct).write.insertInto(table, overwrite=True)
     return rt.read_report(spark, table)

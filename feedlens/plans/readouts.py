@@ -6,10 +6,11 @@ so the feed is scanned once per readout however many tests it holds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.session import checkpointed
@@ -18,8 +19,6 @@ from feedlens.functions.columns import (
 )
 from feedlens.operators import experiment, hypothesis, resampling
 
-MAX_ARMS = 1000
-
 
 def aa_check(users: DataFrame, arm_a: int, arm_b: int) -> DataFrame:
     """Mean user CTR of both arms together and a Welch test between them."""
@@ -72,10 +71,8 @@ def linearization_study(users: DataFrame, pairs: Sequence[tuple[int, int]],
 
 
 def present_arms(users: DataFrame, group: str = "exp_group") -> list[int]:
-    """The arms present in a per-user table (a bounded, tiny list)."""
-    rows = users.select(group).where(F.col(group).isNotNull()).distinct().limit(MAX_ARMS + 1).collect()
-    if len(rows) > MAX_ARMS:
-        raise ValueError(f"more than {MAX_ARMS} arms")
+    """The arms present in a per-user table."""
+    rows = users.select(group).where(F.col(group).isNotNull()).distinct().collect()
     return sorted(int(r[0]) for r in rows)
 
 
@@ -102,9 +99,10 @@ def users_with_segments(feed: DataFrame, first_day, last_day, arms: Sequence[int
     """Per-user metrics with segment labels: gender label, age band and device OS.
 
     A user seen on both OS values in the period is in OS segment 'both'; a user
-    whose OS is never recorded is 'unknown'.
+    whose OS is never recorded is 'unknown'.  The spelling ``android`` counts as ``Android``.
     """
     rows = during(feed, first_day, last_day).where(F.col("exp_group").isin(list(arms)))
+    rows = rows.withColumn("os", F.when(F.lower("os") == "android", "Android").otherwise(F.col("os")))
     os_count = F.count_distinct("os")
     return (rows.groupBy("user_id", "exp_group")
             .agg(count_action(LIKE).alias("likes"), count_action(VIEW).alias("views"),
@@ -154,32 +152,54 @@ def segment_tests(feed: DataFrame, first_day, last_day, arm_a: int, arm_b: int)
     return pairwise_tests(long, "ctr", [(arm_a, arm_b)], by=["dimension", "dimension_value"])
 
 
-def ctr_mixture(users: DataFrame, components: int = 2, seed: int = 7,
-                max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
-    """Gaussian mixture of per-user CTR (MLlib's distributed EM), one row per component.
+def ctr_mixture(users: DataFrame, components: int = 2, max_iter: int = 200, tol: float = 1e-6) -> DataFrame:
+    """Users as a mixture of groups with one like rate each, one row per group.
 
-    Components are ordered by mean; ``users`` counts users whose most likely
-    component it is.
+    A user's likes are binomial in their views, so someone with few views says
+    little about the rates.  Users are counted by (views, likes) once, and each
+    step of the fit is one aggregate over those counts.  ``mean`` is a group's
+    like rate, ``sd`` the spread of its users' CTR around it, ``weight`` its
+    share of the users, and ``users`` how many most likely belong to it.  Likes
+    above the views count as views; users without views are left out.
     """
-    from pyspark.ml.clustering import GaussianMixture
-    from pyspark.ml.feature import VectorAssembler
-
-    spark = users.sparkSession
-    data = checkpointed(VectorAssembler(inputCols=["ctr"], outputCol="features").transform(
-        users.where(F.col("ctr").isNotNull()).select("user_id", "ctr")))
-    model = GaussianMixture(k=components, seed=seed, maxIter=max_iter, tol=tol).fit(data)
-    params = [(i, float(w), float(g.mean[0]), float(g.cov.toArray()[0][0]) ** 0.5)
-              for i, (w, g) in enumerate(zip(model.weights, model.gaussians))]
-    order = {i: rank + 1 for rank, (i, *_rest) in enumerate(sorted(params, key=lambda r: r[2]))}
-    comps = spark.createDataFrame(
-        [(order[i], i, w, m, sd) for i, w, m, sd in params],
-        "component int, model_index int, weight double, mean double, sd double")
-    assigned = (model.transform(data).groupBy(F.col("prediction").alias("model_index"))
-                .agg(F.count(F.lit(1)).alias("users")))
-    return (comps.join(assigned, "model_index", "left")
-            .select("component", "weight", "mean", "sd",
-                    F.coalesce("users", F.lit(0)).cast("long").alias("users"))
-            .orderBy("component"))
+    counts = checkpointed(
+        users.where(F.col("views") > 0).groupBy("views", F.least("likes", "views").alias("likes"))
+        .agg(F.count(F.lit(1)).cast("double").alias("n")))
+    rate = F.col("likes") / F.col("views")
+    start = counts.agg(F.percentile_approx(rate, [(i + 0.5) / components for i in range(components)], F.lit(10_000))).first()[0]
+    if not start:
+        return counts.sparkSession.createDataFrame(
+            [], "component int, weight double, mean double, sd double, users long")
+    rates = [min(max(r + 0.01 * i, 1e-4), 1 - 1e-4) for i, r in enumerate(start)]
+    weights = [1 / components] * components
+
+    def membership() -> list[Column]:
+        """Probability of each group, given a user's views and likes."""
+        logs = [F.lit(math.log(w)) + F.col("likes") * math.log(p) + (F.col("views") - F.col("likes")) * math.log(1 - p)
+                for w, p in zip(weights, rates)]
+        top = F.greatest(*logs) if components > 1 else logs[0]
+        shares = [F.exp(x - top) for x in logs]
+        return [x / sum(shares[1:], shares[0]) for x in shares]
+
+    for _ in range(max_iter):
+        own = membership()
+        sums = counts.agg(F.sum("n"), *[F.sum(F.col("n") * m * F.col(c)) for m in own for c in ("likes", "views")],
+                          *[F.sum(F.col("n") * m) for m in own]).first()
+        total, likes, views, size = sums[0], sums[1:-components:2], sums[2:-components:2], sums[-components:]
+        before = rates
+        rates = [min(max(a / b, 1e-6), 1 - 1e-6) if b else p for a, b, p in zip(likes, views, rates)]
+        weights = [max(x / total, 1e-9) for x in size]
+        if max(abs(a - b) for a, b in zip(before, rates)) < tol:
+            break
+    order = sorted(range(components), key=lambda i: rates[i])
+    own = membership()
+    likeliest = F.array_position(F.array(*own), F.array_max(F.array(*own)))
+    rows = [F.struct(
+        F.lit(rank + 1).alias("component"), F.lit(weights[i]).alias("weight"), F.lit(rates[i]).alias("mean"),
+        F.sqrt(F.sum(F.col("n") * own[i] * F.pow(rate - rates[i], F.lit(2))) / F.sum(F.col("n") * own[i])).alias("sd"),
+        F.sum(F.when(likeliest == i + 1, F.col("n")).otherwise(0)).cast("long").alias("users"))
+        for rank, i in enumerate(order)]
+    return counts.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def arm_mixtures(users: DataFrame, arms: Sequence[int], components: int = 2) -> DataFrame:

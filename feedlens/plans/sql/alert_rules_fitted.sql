@@ -21,4 +21,4 @@ GROUP BY 1, 2
     UNION ALL SELECT os, 'messages', CAST(messages AS DOUBLE) FROM mb
 )
 SELECT os, metric, AVG(value) AS mean, stddev_samp(value) AS sd
-FROM points WHERE os IS NOT NULL AND value IS NOT NULL GROUP BY os, metric
+FROM points WHERE (os, metric) IN (SELECT (os, metric) FROM alert_rules) AND value IS NOT NULL GROUP BY os, metric

@@ -21,7 +21,7 @@ GROUP BY 1, 2
     UNION ALL SELECT os, 'messages', CAST(messages AS DOUBLE) FROM pmb
 ), fitted AS (
     SELECT os, metric, AVG(value) AS mean, stddev_samp(value) AS sd
-    FROM ppoints WHERE os IS NOT NULL AND value IS NOT NULL GROUP BY os, metric
+    FROM ppoints WHERE (os, metric) IN (SELECT (os, metric) FROM alert_rules) AND value IS NOT NULL GROUP BY os, metric
 ), fb AS (
 SELECT (to_timestamp(floor(epoch(time) / 1800) * 1800) AT TIME ZONE 'UTC') AS bucket, os, COUNT(*) AS active_users,
        CAST(count_if(action = 'like') AS BIGINT) AS likes,

@@ -28,7 +28,6 @@ from feedlens.sources.tables import (
     FEED_SCHEMA, REPORT_SCHEMA, read_alert_rules, read_feed, read_messages, table_path,
 )
 from feedlens.streaming import jobs
-from feedlens.streaming.sources import read_partitioned
 
 
 def _yesterday() -> dt.date:
@@ -192,7 +191,7 @@ def alert_rules_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     points = monitoring.metric_points(
         monitoring.feed_bucket_metrics(read_feed(spark, data_dir), first, last),
         monitoring.message_bucket_metrics(read_messages(spark, data_dir), first, last))
-    return monitoring.fit_rules(points)
+    return monitoring.fit_rules(points, read_alert_rules(spark, data_dir))
 
 
 def monitor_with_fitted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,9 +359,7 @@ def arm_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- experiment planning
 
-POWER_TRIALS = 20_000
 ARM_SIZE = 30_591
-SIM_SEED = 20240927
 
 
 def views_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,53 +387,22 @@ def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.audience(read_feed(spark, data_dir), *LOG_SPAN, approx=True)
 
 
-def _scenario(spark: SparkSession, data_dir: str, n: int = ARM_SIZE) -> planning.Scenario:
-    return planning.scenario_from_feed(read_feed(spark, data_dir), *PRE_PERIOD, n=n, seed=SIM_SEED)
-
-
-def weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated users drawn from the views and CTR distributions, per trial and arm."""
-    return planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS,
-                                   columns=["views", "ctr"])
-
-
-def apply_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arm 1's simulated users after the planned uplift of one or two views."""
-    return planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS, arms=(CONTROL,),
-                                   columns=["views", "new_views"])
-
-
-def project_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated users with likes drawn as Binomial(views, ctr)."""
-    users = planning.simulate_users(spark, _scenario(spark, data_dir), POWER_TRIALS)
-    return users.select("trial", "arm", "i", F.col("new_views").alias("views"), "ctr", "likes")
-
-
-def estimate_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of 20,000 simulated experiments whose Welch test on likes detects the uplift."""
-    return planning.estimate_power(spark, _scenario(spark, data_dir), POWER_TRIALS)
-
-
-def estimate_power_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same power when only users with at least 30 views are tested."""
-    return planning.estimate_power(spark, _scenario(spark, data_dir), POWER_TRIALS,
-                                   eligible_only=True)
+def _power_plan(spark: SparkSession, data_dir: str, gains: list[tuple[int, int]]) -> DataFrame:
+    return planning.power_plan(planning.traffic_moments(read_feed(spark, data_dir), *PRE_PERIOD), gains, ARM_SIZE)
 
 
 def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated power per arm size and the size needed for 80 % power."""
-    sizes = [1_000, 2_000, 4_000, 8_000, 16_000, ARM_SIZE, 2 * ARM_SIZE, 4 * ARM_SIZE]
-    return planning.power_curve(spark, _scenario(spark, data_dir), trials=2_000, sizes=sizes)
+    """Smallest arm that detects one or two extra views per eligible user with 80 % power."""
+    return _power_plan(spark, data_dir, [(1, 2)])
 
 
-# ---------------------------------------------------------------- traffic and data quality
-
 def power_by_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simulated power at the planned arm size for uplifts of 1-2 up to 20-40 extra views."""
-    gains = [(1, 2), (2, 4), (5, 10), (10, 20), (20, 40)]
-    return planning.power_by_uplift(spark, _scenario(spark, data_dir), trials=2_000, gains=gains)
+    """Power at the planned arm size, and the arm size needed, for uplifts of 1-2 up to 20-40 extra views."""
+    return _power_plan(spark, data_dir, [(1, 2), (2, 4), (5, 10), (10, 20), (20, 40)])
 
 
+# ---------------------------------------------------------------- traffic and data quality
+
 def daily_arm_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users, views, likes and pooled CTR per day and arm."""
     return quality.daily_arm_ctr(read_feed(spark, data_dir), *LOG_SPAN)
@@ -517,52 +483,49 @@ def stream_feed_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     where = job_dir(spark, "stream_feed_buckets")
     jobs.run_to_end(jobs.feed_buckets(spark, table_path(data_dir, "feed_actions"),
                                       f"{where}/buckets", f"{where}/checkpoint", *_accepted_span()))
-    return read_partitioned(spark, f"{where}/buckets", jobs.FEED_BUCKETS).drop("day")
+    return jobs.read_feed_buckets(spark, f"{where}/buckets")
 
 
 def stream_message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message bucket counts kept current from the arriving messages."""
     where = job_dir(spark, "stream_message_buckets")
     jobs.run_to_end(jobs.message_buckets(spark, table_path(data_dir, "message_actions"),
-                                         f"{where}/buckets", f"{where}/checkpoint",
-                                         *_accepted_span()))
-    return read_partitioned(spark, f"{where}/buckets", jobs.MESSAGE_BUCKETS).drop("day")
+                                         f"{where}/buckets", f"{where}/checkpoint", *_accepted_span()))
+    return jobs.read_message_buckets(spark, f"{where}/buckets")
 
 
 def stream_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket's rule checks, revised as late rows arrive."""
     where = job_dir(spark, "stream_alerts")
-    jobs.run_to_end(jobs.metric_alerts(spark, table_path(data_dir, "feed_actions"),
-                                       table_path(data_dir, "message_actions"),
-                                       read_alert_rules(spark, data_dir), f"{where}/alerts",
-                                       f"{where}/checkpoint", *_accepted_span()))
-    return read_partitioned(spark, f"{where}/alerts", jobs.ALERTS).drop("day")
+    jobs.run_to_end([
+        jobs.feed_buckets(spark, table_path(data_dir, "feed_actions"), f"{where}/feed",
+                          f"{where}/feed_checkpoint", *_accepted_span()),
+        jobs.message_buckets(spark, table_path(data_dir, "message_actions"), f"{where}/messages",
+                             f"{where}/message_checkpoint", *_accepted_span())])
+    return jobs.read_alerts(spark, f"{where}/feed", f"{where}/messages", read_alert_rules(spark, data_dir))
 
 
 def _stream_activity(spark: SparkSession, data_dir: str) -> str:
     where = job_dir(spark, "stream_activity")
-    jobs.run_to_end(jobs.daily_activity(spark, table_path(data_dir, "feed_actions"),
-                                        f"{where}/activity", f"{where}/kpis",
+    jobs.run_to_end(jobs.daily_activity(spark, table_path(data_dir, "feed_actions"), f"{where}/activity",
                                         f"{where}/checkpoint", *_accepted_span()))
-    return where
+    return f"{where}/activity"
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPIs with exact DAU kept current from the arriving feed."""
-    where = _stream_activity(spark, data_dir)
-    return read_partitioned(spark, f"{where}/kpis", jobs.KPIS)
+    return jobs.read_kpis(spark, _stream_activity(spark, data_dir))
 
 
 def stream_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user daily views and likes kept current from the arriving feed."""
-    where = _stream_activity(spark, data_dir)
-    return read_partitioned(spark, f"{where}/activity", jobs.ACTIVITY)
+    return jobs.read_activity(spark, _stream_activity(spark, data_dir))
 
 
 def stream_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily dimension report kept current from both arriving logs."""
     where = job_dir(spark, "stream_dimension_report")
-    jobs.run_to_end(jobs.dimension_report(spark, table_path(data_dir, "feed_actions"),
-                                          table_path(data_dir, "message_actions"), where,
-                                          f"{where}/checkpoint", *_accepted_span()))
-    return read_partitioned(spark, f"{where}/report", REPORT_SCHEMA)
+    jobs.run_to_end(jobs.report_counts(spark, table_path(data_dir, "feed_actions"),
+                                       table_path(data_dir, "message_actions"), f"{where}/counts",
+                                       f"{where}/checkpoint", *_accepted_span()))
+    return jobs.read_report(spark, f"{where}/counts")

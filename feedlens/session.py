@@ -43,8 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set, as in a local test session, a private folder is
-    created and registered as the checkpoint dir.
+    When neither is set, a local session gets a private folder of this machine;
+    on a cluster, whose executors could not read that, it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="feedlens-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

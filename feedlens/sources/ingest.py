@@ -8,7 +8,7 @@ since they cannot be told apart from real repeats.
 
 A load reads its input once and writes one table partitioned by
 ``status`` ('valid' or 'quarantine') and ``day``: the valid rows are the
-``status=valid`` partitions, the quarantine the others, each row carrying its
+``status=valid`` partitions, the quarantine all others, each row carrying its
 ``reject_reason``.
 """
 
@@ -73,14 +73,22 @@ def stored_schema(schema: T.StructType) -> T.StructType:
 
 
 def load_validated(spark: SparkSession, source_path: str, schema: T.StructType, reason: Column,
-                   target: str) -> DataFrame:
+                   target: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Read ``source_path`` with ``schema`` and store it validated under ``target``.
 
-    One scan and one write; the output is overwritten, so a rerun replaces it
-    and never doubles it.  Returns the stored valid rows.
+    Replaces the stored days from ``start`` to ``end`` that the source has rows of, and leaves the others, so
+    loads of different days add up and a rerun doubles nothing.  Each range of
+    days has a quarantine of its own.  Rows are dealt by day before the write,
+    which keeps the number of files small and splits large days.  Returns the
+    stored valid rows.
     """
+    first, last = utc_instant(start).date(), (utc_instant(end) - dt.timedelta(microseconds=1)).date()
     checked = validate(spark.read.schema(schema).parquet(source_path), reason)
-    checked.write.mode("overwrite").partitionBy("status", "day").parquet(target)
+    own = F.lit(f"{QUARANTINE} {first} {last}")
+    dealt = checked.withColumn("status", F.when(F.col("status") == VALID, F.lit(VALID)).otherwise(own)).hint(
+        "rebalance", "status", "day")
+    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("status", "day").parquet(target))
     return read_validated(spark, target, schema)
 
 
@@ -93,20 +101,21 @@ def read_validated(spark: SparkSession, target: str, schema: T.StructType) -> Da
 def read_quarantine(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The stored rejected rows with their reason and day."""
     return (spark.read.schema(stored_schema(schema)).parquet(target)
-            .where(F.col("status") == QUARANTINE).drop("status"))
+            .where(F.col("status") != VALID).drop("status"))
 
 
 def load_feed(spark: SparkSession, source_path: str, target: str,
               start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Validated load of a feed log accepting times in [start, end)."""
-    return load_validated(spark, source_path, FEED_SCHEMA, feed_reject_reason(start, end), target)
+    return load_validated(spark, source_path, FEED_SCHEMA, feed_reject_reason(start, end), target,
+                          start, end)
 
 
 def load_messages(spark: SparkSession, source_path: str, target: str,
                   start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Validated load of a message log accepting times in [start, end)."""
     return load_validated(spark, source_path, MESSAGE_SCHEMA, message_reject_reason(start, end),
-                          target)
+                          target, start, end)
 
 
 def reject_summary(checked: DataFrame, source_table: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """Continuous jobs: loads, bucket metrics, alerts, KPIs and the dimension report.
 
-Pattern shared by the aggregating jobs: a streaming aggregate in update mode
-emits, per micro-batch, the new absolute values of the keys that changed; a
-``foreachBatch`` sink replaces those keys in a day-partitioned Parquet table
-and recomputes whatever is derived from them for the touched days only.  No
-watermark drops data: every row counts however late it arrives, and the state
-store (RocksDB) holds one row per key.  Progress lives in the checkpoint
-folder, and replaying a batch after a restart writes the same values again,
-so results stay exact across stops.
+Every aggregating job stores each micro-batch's own counts in a folder of that
+batch's number, and a reader adds them up.  A batch that is replayed after a
+stop writes its own folder again and touches no other, so a stop at any moment
+loses and repeats nothing.  No row is dropped however late it arrives, and the
+jobs keep no state between batches.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.columns import (
@@ -25,20 +21,7 @@ from feedlens.functions.columns import (
 from feedlens.operators import monitoring, rollup
 from feedlens.sources import ingest
 from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedlens.streaming.sources import (
-    read_partitioned, read_stream, replace_partitions, upsert_partitions,
-)
-
-
-def _held(sink):
-    """Run ``sink`` on a persisted micro-batch, so its several reads share one evaluation."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run
+from feedlens.streaming.sources import read_batches, read_stream, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
@@ -67,208 +50,127 @@ def ingest_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
     return _start(writer, checkpoint, available_now, interval)
 
 
-# ---------------------------------------------------------------- bucket metrics
+# ---------------------------------------------------------------- counts of each batch
+
+def _counted(rows: DataFrame, keys: list, counts: list, target: str, checkpoint: str, available_now: bool,
+             interval: str) -> StreamingQuery:
+    """Store every micro-batch's own counts by ``keys``, among them ``day``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*keys).agg(*counts), target, batch_id)
+
+    return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now, interval)
+
 
-FEED_BUCKETS = T.StructType([
-    T.StructField("bucket", T.TimestampType()), T.StructField("os", T.StringType()),
-    T.StructField("active_users", T.LongType()), T.StructField("likes", T.LongType()),
-    T.StructField("views", T.LongType()), T.StructField("ctr", T.DoubleType()),
-    T.StructField("day", T.DateType())])
-MESSAGE_BUCKETS = T.StructType([
-    T.StructField("bucket", T.TimestampType()), T.StructField("os", T.StringType()),
-    T.StructField("messages", T.LongType()), T.StructField("day", T.DateType())])
+FEED_BUCKETS = "bucket timestamp, os string, active_users long, likes long, views long, day date"
+MESSAGE_BUCKETS = "bucket timestamp, os string, messages long, day date"
 
 
 def feed_buckets(spark: SparkSession, source: str, target: str, checkpoint: str,
                  start: dt.datetime, end: dt.datetime, every: int = monitoring.BUCKET_SECONDS,
                  available_now: bool = True, interval: str = "1 minute",
                  files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep feed metrics per (bucket, os) current; late rows update their own bucket."""
-    agg = (read_stream(spark, source, FEED_SCHEMA, files_per_trigger)
-           .where(time_between("time", start, end))
-           .groupBy(bucket_start("time", every).alias("bucket"), "os")
-           .agg(F.count(F.lit(1)).alias("active_users"), count_action(LIKE).alias("likes"),
-                count_action(VIEW).alias("views")))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.withColumn("ctr", ratio("likes", "views"))
-                .withColumn("day", utc_day("bucket")))
-        upsert_partitions(spark, rows.select(*FEED_BUCKETS.fieldNames()), target,
-                          ["bucket", "os"], "day")
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
-                  available_now, interval)
+    """Count feed events per (bucket, os) as they arrive; late rows count in their own bucket."""
+    rows = read_stream(spark, source, FEED_SCHEMA, files_per_trigger).where(time_between("time", start, end))
+    return _counted(rows, [bucket_start("time", every).alias("bucket"), "os", utc_day("time").alias("day")],
+                    [F.count(F.lit(1)).alias("active_users"), count_action(LIKE).alias("likes"),
+                     count_action(VIEW).alias("views")], target, checkpoint, available_now, interval)
 
 
 def message_buckets(spark: SparkSession, source: str, target: str, checkpoint: str,
                     start: dt.datetime, end: dt.datetime, every: int = monitoring.BUCKET_SECONDS,
                     available_now: bool = True, interval: str = "1 minute",
                     files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep messages per (bucket, os) current; late rows update their own bucket."""
-    agg = (read_stream(spark, source, MESSAGE_SCHEMA, files_per_trigger)
-           .where(time_between("time", start, end))
-           .groupBy(bucket_start("time", every).alias("bucket"), "os")
-           .agg(F.count(F.lit(1)).alias("messages")))
+    """Count messages per (bucket, os) as they arrive; late rows count in their own bucket."""
+    rows = read_stream(spark, source, MESSAGE_SCHEMA, files_per_trigger).where(time_between("time", start, end))
+    return _counted(rows, [bucket_start("time", every).alias("bucket"), "os", utc_day("time").alias("day")],
+                    [F.count(F.lit(1)).alias("messages")], target, checkpoint, available_now, interval)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", utc_day("bucket"))
-        upsert_partitions(spark, rows.select(*MESSAGE_BUCKETS.fieldNames()), target,
-                          ["bucket", "os"], "day")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
-                  available_now, interval)
+def read_feed_buckets(spark: SparkSession, target: str) -> DataFrame:
+    """Feed metrics per (bucket, os) of everything counted so far."""
+    return (read_batches(spark, target, ["bucket", "os"], ["active_users", "likes", "views"], FEED_BUCKETS)
+            .withColumn("ctr", ratio("likes", "views")))
 
 
-# ---------------------------------------------------------------- alerts
+def read_message_buckets(spark: SparkSession, target: str) -> DataFrame:
+    """Messages per (bucket, os) of everything counted so far."""
+    return read_batches(spark, target, ["bucket", "os"], ["messages"], MESSAGE_BUCKETS)
 
-ALERTS = T.StructType([
-    T.StructField("os", T.StringType()), T.StructField("metric", T.StringType()),
-    T.StructField("bucket", T.TimestampType()), T.StructField("value", T.DoubleType()),
-    T.StructField("status", T.StringType()), T.StructField("day", T.DateType())])
 
+def read_alerts(spark: SparkSession, feed_target: str, message_target: str, rules: DataFrame) -> DataFrame:
+    """Each bucket's rule checks from the counts of ``feed_buckets`` and ``message_buckets``."""
+    points = monitoring.metric_points(read_feed_buckets(spark, feed_target),
+                                      read_message_buckets(spark, message_target))
+    rules = rules.select("os", "metric", "mean", "sd").distinct()
+    return monitoring.flag_outliers(monitoring.control_bands(points, rules)).select(
+        "os", "metric", "bucket", "value", "status")
 
-def metric_alerts(spark: SparkSession, feed_source: str, message_source: str, rules: DataFrame,
-                  target: str, checkpoint: str, start: dt.datetime, end: dt.datetime,
-                  every: int = monitoring.BUCKET_SECONDS, available_now: bool = True,
-                  interval: str = "1 minute", files_per_trigger: int | None = None
-                  ) -> StreamingQuery:
-    """Flag each bucket's rule checks as data arrives; revise them when late rows come in.
 
-    Both logs feed one aggregate per (bucket, os) holding the feed counts and
-    the message count, so every emitted row has all metrics of its bucket and
-    its checks can be recomputed from the row alone.  Rules are a static table.
-    """
-    feed = (read_stream(spark, feed_source, FEED_SCHEMA, files_per_trigger)
-            .select("time", "os", "action", F.lit(True).alias("is_feed")))
-    msgs = (read_stream(spark, message_source, MESSAGE_SCHEMA, files_per_trigger)
-            .select("time", "os", F.lit(None).cast("string").alias("action"),
-                    F.lit(False).alias("is_feed")))
-    agg = (feed.unionByName(msgs).where(time_between("time", start, end))
-           .groupBy(bucket_start("time", every).alias("bucket"), "os")
-           .agg(F.count_if(F.col("is_feed")).alias("active_users"),
-                F.count_if(F.col("is_feed") & (F.col("action") == LIKE)).alias("likes"),
-                F.count_if(F.col("is_feed") & (F.col("action") == VIEW)).alias("views"),
-                F.count_if(~F.col("is_feed")).alias("messages")))
-    rule_rows = rules.select("os", "metric", "mean", "sd").distinct()
+# ---------------------------------------------------------------- daily activity and KPIs
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("ctr", ratio("likes", "views"))
-        feed_points = monitoring.metric_points(
-            b.where(F.col("active_users") > 0),
-            b.where(F.col("messages") > 0).select("bucket", "os", "messages"))
-        flagged = monitoring.flag_outliers(monitoring.control_bands(feed_points, rule_rows))
-        rows = flagged.select("os", "metric", "bucket", "value", "status",
-                              utc_day("bucket").alias("day"))
-        upsert_partitions(spark, rows, target, ["os", "metric", "bucket"], "day")
+ACTIVITY = "day date, user_id long, exp_group int, views long, likes long"
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
-                  available_now, interval)
 
+def daily_activity(spark: SparkSession, source: str, target: str, checkpoint: str,
+                   start: dt.datetime, end: dt.datetime, available_now: bool = True, interval: str = "1 minute",
+                   files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count each user's daily views and likes as they arrive."""
+    rows = read_stream(spark, source, FEED_SCHEMA, files_per_trigger).where(time_between("time", start, end))
+    return _counted(rows, [utc_day("time").alias("day"), "user_id", "exp_group"],
+                    [count_action(VIEW).alias("views"), count_action(LIKE).alias("likes")],
+                    target, checkpoint, available_now, interval)
 
-# ---------------------------------------------------------------- daily activity and KPIs
 
-ACTIVITY = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("user_id", T.LongType()),
-    T.StructField("exp_group", T.IntegerType()), T.StructField("views", T.LongType()),
-    T.StructField("likes", T.LongType())])
-KPIS = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("dau", T.LongType()),
-    T.StructField("views", T.LongType()), T.StructField("likes", T.LongType()),
-    T.StructField("ctr", T.DoubleType())])
+def read_activity(spark: SparkSession, target: str) -> DataFrame:
+    """Views and likes per day, user and arm."""
+    return read_batches(spark, target, ["day", "user_id", "exp_group"], ["views", "likes"], ACTIVITY)
 
 
-def daily_activity(spark: SparkSession, source: str, activity_target: str, kpi_target: str,
-                   checkpoint: str, start: dt.datetime, end: dt.datetime,
-                   available_now: bool = True, interval: str = "1 minute",
-                   files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain per-user daily feed counts and, from them, each day's exact KPIs.
+def read_kpis(spark: SparkSession, target: str) -> DataFrame:
+    """Daily KPIs from the counts of ``daily_activity``, users counted once a day."""
+    return (read_activity(spark, target).groupBy("day")
+            .agg(F.count_distinct("user_id").alias("dau"), F.sum("views").cast("long").alias("views"),
+                 F.sum("likes").cast("long").alias("likes"))
+            .withColumn("ctr", ratio("likes", "views")))
 
-    The aggregate is keyed by (day, user, arm); the KPI rows of the days a batch
-    touched are recomputed from the stored per-user table, so DAU is an exact
-    distinct count even across restarts.
-    """
-    agg = (read_stream(spark, source, FEED_SCHEMA, files_per_trigger)
-           .where(time_between("time", start, end))
-           .groupBy(utc_day("time").alias("day"), "user_id", "exp_group")
-           .agg(count_action(VIEW).alias("views"), count_action(LIKE).alias("likes")))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        days = upsert_partitions(spark, batch.select(*ACTIVITY.fieldNames()), activity_target,
-                                 ["day", "user_id", "exp_group"], "day")
-        if not days:
-            return
-        kpis = (read_partitioned(spark, activity_target, ACTIVITY).where(F.col("day").isin(days))
-                .groupBy("day")
-                .agg(F.count_distinct("user_id").alias("dau"),
-                     F.sum("views").cast("long").alias("views"),
-                     F.sum("likes").cast("long").alias("likes"))
-                .withColumn("ctr", ratio("likes", "views")))
-        replace_partitions(kpis.select(*KPIS.fieldNames()), kpi_target, "day")
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
-                  available_now, interval)
+# ---------------------------------------------------------------- dimension report
 
+REPORT_KEYS = ["day", "kind", "user_id", "receiver_id", "gender", "age", "os"]
+REPORT_COUNTS = ("day date, kind string, user_id long, receiver_id long, gender string, age string, os string,"
+                 " views long, likes long, messages long")
 
-# ---------------------------------------------------------------- dimension report
 
-FEED_USER_DAY = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("user_id", T.LongType()),
-    T.StructField("gender", T.StringType()), T.StructField("age", T.StringType()),
-    T.StructField("os", T.StringType()), T.StructField("views", T.LongType()),
-    T.StructField("likes", T.LongType())])
-PAIRS = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("user_id", T.LongType()),
-    T.StructField("receiver_id", T.LongType()), T.StructField("messages", T.LongType())])
-
-
-def dimension_report(spark: SparkSession, feed_source: str, message_source: str, folder: str,
-                     checkpoint: str, start: dt.datetime, end: dt.datetime,
-                     available_now: bool = True, interval: str = "1 minute",
-                     files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain the daily dimension report from both logs, rewriting each day that changes.
-
-    One aggregate over both logs keeps the two user-grain reductions the report
-    is built from: feed counts per (day, user, labels, os) and message counts
-    per (day, sender, receiver).  Each batch upserts them under ``folder`` and
-    recomputes the report of the touched days from the stored reductions.
+def report_counts(spark: SparkSession, feed_source: str, message_source: str, target: str, checkpoint: str,
+                  start: dt.datetime, end: dt.datetime, available_now: bool = True, interval: str = "1 minute",
+                  files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the two reductions that the daily report is made of, from both arriving logs.
+
+    These are feed counts per (day, user, labels, os) and message counts per
+    (day, sender, receiver).
     """
+    none = F.lit(None)
     feed = (read_stream(spark, feed_source, FEED_SCHEMA, files_per_trigger)
             .where(time_between("time", start, end))
             .select(utc_day("time").alias("day"), F.lit("feed").alias("kind"), "user_id",
-                    F.lit(None).cast("long").alias("receiver_id"),
-                    gender_label("gender").alias("gender"), age_band("age").alias("age"), "os",
-                    "action"))
-    msgs = (read_stream(spark, message_source, MESSAGE_SCHEMA, files_per_trigger)
-            .where(time_between("time", start, end))
-            .select(utc_day("time").alias("day"), F.lit("message").alias("kind"), "user_id",
-                    "receiver_id", F.lit(None).cast("string").alias("gender"),
-                    F.lit(None).cast("string").alias("age"), F.lit(None).cast("string").alias("os"),
-                    F.lit(None).cast("string").alias("action")))
-    agg = (feed.unionByName(msgs)
-           .groupBy("day", "kind", "user_id", "receiver_id", "gender", "age", "os")
-           .agg(count_action(VIEW).alias("views"), count_action(LIKE).alias("likes"),
-                F.count(F.lit(1)).alias("messages")))
-    feed_path, pairs_path, report_path = (f"{folder}/feed_user_day", f"{folder}/message_pairs",
-                                          f"{folder}/report")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = set(upsert_partitions(
-            spark, batch.where(F.col("kind") == "feed").select(*FEED_USER_DAY.fieldNames()),
-            feed_path, ["day", "user_id", "gender", "age", "os"], "day"))
-        touched |= set(upsert_partitions(
-            spark, batch.where(F.col("kind") == "message").select(*PAIRS.fieldNames()),
-            pairs_path, ["day", "user_id", "receiver_id"], "day"))
-        if not touched:
-            return
-        days = sorted(touched)
-        feed_daily = read_partitioned(spark, feed_path, FEED_USER_DAY).where(F.col("day").isin(days))
-        pairs = read_partitioned(spark, pairs_path, PAIRS).where(F.col("day").isin(days))
-        report = rollup.dimension_report(rollup.user_activity_daily(
-            feed_daily, rollup.message_daily_from_pairs(pairs)))
-        replace_partitions(report, report_path, "event_date")
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_held(sink)), checkpoint,
-                  available_now, interval)
+                    none.cast("long").alias("receiver_id"), gender_label("gender").alias("gender"),
+                    age_band("age").alias("age"), "os", "action"))
+    messages = (read_stream(spark, message_source, MESSAGE_SCHEMA, files_per_trigger)
+                .where(time_between("time", start, end))
+                .select(utc_day("time").alias("day"), F.lit("message").alias("kind"), "user_id", "receiver_id",
+                        *[none.cast("string").alias(c) for c in ("gender", "age", "os", "action")]))
+    return _counted(feed.unionByName(messages), REPORT_KEYS,
+                    [count_action(VIEW).alias("views"), count_action(LIKE).alias("likes"),
+                     F.count(F.lit(1)).alias("messages")], target, checkpoint, available_now, interval)
+
+
+def read_report(spark: SparkSession, target: str) -> DataFrame:
+    """The daily dimension report from the counts of ``report_counts``."""
+    counts = read_batches(spark, target, REPORT_KEYS, ["views", "likes", "messages"], REPORT_COUNTS)
+    feed = counts.where(F.col("kind") == "feed").select("day", "user_id", "gender", "age", "os", "views", "likes")
+    pairs = counts.where(F.col("kind") == "message").select("day", "user_id", "receiver_id", "messages")
+    return rollup.dimension_report(rollup.user_activity_daily(feed, rollup.message_daily_from_pairs(pairs)))
 
 
 def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:

@@ -1,4 +1,4 @@
-"""Streaming sources and the idempotent upsert every continuous job shares."""
+"""Streaming sources, and the per-batch tables that every aggregating job keeps."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.session import checkpointed
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -38,43 +36,28 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[str],
-                      partition: str) -> list:
-    """Replace the rows of ``keys`` present in ``updates`` in a partitioned Parquet table.
+def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Store a micro-batch's own counts in the folder of its number, by day.
 
-    ``updates`` carries absolute values (the new state of each changed key), so
-    applying it twice gives the same table: a replayed micro-batch is harmless.
-    Only the partitions it touches are read and rewritten; the merge is
-    checkpointed first so the rewrite never reads the files it replaces.
-    Returns the touched partition values.
+    A batch that is replayed after a stop replaces its own folder and no other.
     """
-    parts = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not parts:
-        return parts
+    rows.write.mode("overwrite").partitionBy("day").parquet(f"{target}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, target: str, keys: Sequence[str], counts: Sequence[str],
+                 schema: str) -> DataFrame:
+    """The counts of all batches added up by ``keys`` (empty if nothing was written yet)."""
     if path_exists(spark, target):
-        existing = (spark.read.schema(updates.schema).parquet(target)
-                    .where(F.col(partition).isin(parts)).select(*updates.columns))
-        cond = [existing[k].eqNullSafe(updates[k]) for k in keys]
-        merged = existing.join(updates, cond, "left_anti").unionByName(updates)
+        stored = spark.read.schema(schema).option("basePath", target).parquet(target)
     else:
-        merged = updates
-    (checkpointed(merged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target))
-    return parts
+        stored = spark.createDataFrame([], schema)
+    return stored.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
-def replace_partitions(rows: DataFrame, target: str, partition: str) -> None:
-    """Overwrite the partitions present in ``rows`` with them (complete recomputed days).
+def merge_batches(totals: DataFrame, new_target: str) -> None:
+    """Write added-up counts as the first batch of a new folder.
 
-    The rows are checkpointed first, since they are usually computed from the
-    table being written.
+    Run it while the job is stopped, then start the job again with the new
+    folder and its old checkpoint: until then the old folder stays whole.
     """
-    (checkpointed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(target))
-
-
-def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """A table written by ``upsert_partitions`` (empty if nothing was written yet)."""
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    write_batch(totals, new_target, -1)

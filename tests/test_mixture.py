@@ -1,4 +1,4 @@
-"""The CTR mixture recovers a sample built from two known clusters (made up for the test)."""
+"""The mixture recovers two like rates among users with few views (made up for the test)."""
 
 from __future__ import annotations
 
@@ -7,22 +7,25 @@ import numpy as np
 from feedlens.plans import readouts
 
 
-def test_two_clusters_are_recovered(spark):
+def sample(spark, arm: int, n: int = 4000):
     rng = np.random.default_rng(4)
-    low = rng.normal(0.10, 0.02, 700)
-    high = rng.normal(0.60, 0.05, 300)
-    rows = [(i, 2, float(v)) for i, v in enumerate(np.concatenate([low, high]))]
-    users = spark.createDataFrame(rows, "user_id long, exp_group int, ctr double")
-    fit = readouts.ctr_mixture(users, components=2).collect()
-    assert [r.component for r in fit] == [1, 2]
-    small, big = fit
-    assert abs(small.mean - 0.10) < 0.01 and abs(big.mean - 0.60) < 0.02
-    assert abs(small.weight - 0.7) < 0.03 and abs(small.sd - 0.02) < 0.01
-    assert small.users + big.users == 1000 and abs(small.users - 700) < 15
-
-
-def test_both_arms_are_fitted(spark):
-    rows = [(i, 1 + i % 2, 0.1 + 0.5 * ((i // 2) % 2) + 0.001 * (i % 7)) for i in range(400)]
-    users = spark.createDataFrame(rows, "user_id long, exp_group int, ctr double")
-    fit = readouts.arm_mixtures(users, [2, 1]).collect()
-    assert sorted({r.exp_group for r in fit}) == [1, 2] and len(fit) == 4
+    views = rng.integers(1, 21, n)
+    rate = np.where(rng.random(n) < 0.7, 0.1, 0.6)
+    likes = rng.binomial(views, rate)
+    return spark.createDataFrame([(i, arm, int(v), int(k)) for i, (v, k) in enumerate(zip(views, likes))],
+                                 "user_id long, exp_group int, views long, likes long")
+
+
+def test_two_rates_are_recovered(spark):
+    small, big = readouts.ctr_mixture(sample(spark, 2)).collect()
+    assert (small.component, big.component) == (1, 2)
+    assert abs(small.mean - 0.1) < 0.015 and abs(big.mean - 0.6) < 0.02
+    assert abs(small.weight - 0.7) < 0.03 and small.users + big.users == 4000
+
+
+def test_both_arms_are_fitted_and_users_without_views_left_out(spark):
+    idle = spark.createDataFrame([(9999, 1, 0, 3)], "user_id long, exp_group int, views long, likes long")
+    fit = readouts.arm_mixtures(sample(spark, 1, 300).union(sample(spark, 2, 300)).union(idle), [2, 1]).collect()
+    assert [(r.exp_group, r.component) for r in fit] == [(2, 1), (2, 2), (1, 1), (1, 2)]
+    assert sum(r.users for r in fit) == 600
+    assert readouts.ctr_mixture(idle).count() == 0

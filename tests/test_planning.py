@@ -1,138 +1,56 @@
-"""Empirical distributions and the seeded experiment simulator."""
+"""Arm size and power from the moments of the traffic."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from feedlens.operators import planning
 from feedlens.plans.calendar import PRE_PERIOD
 from feedlens.sources.tables import read_feed
 
 
-@pytest.fixture(scope="module")
-def scenario(spark, sf_dir):
+def test_distributions_sum_to_one(spark, sf_dir):
     feed = read_feed(spark, sf_dir)
-    return planning.Scenario(
-        views=planning.collect_frequencies(planning.views_distribution(feed, *PRE_PERIOD), "views"),
-        ctr=planning.collect_frequencies(planning.ctr_distribution(feed, *PRE_PERIOD), "ctr"),
-        n=2000, seed=11, min_views=10)
+    for dist in (planning.views_distribution(feed, *PRE_PERIOD), planning.ctr_distribution(feed, *PRE_PERIOD)):
+        assert math.isclose(sum(r.p for r in dist.collect()), 1.0, rel_tol=1e-9)
 
 
-def test_shares_sum_to_one(spark, sf_dir):
-    feed = read_feed(spark, sf_dir)
-    for dist in (planning.views_distribution(feed, *PRE_PERIOD),
-                 planning.ctr_distribution(feed, *PRE_PERIOD)):
-        assert dist.agg(F.sum("p")).first()[0] == pytest.approx(1.0)
-
-
-def test_resample_frequencies_follow_the_table(spark, scenario):
-    rows = planning.simulate_users(spark, scenario, trials=20)
-    n = rows.count()
-    assert n == 20 * 2 * 2000
-    counts = {r.views: r.c for r in rows.groupBy("views").agg(F.count(F.lit(1)).alias("c")).collect()}
-    total = int(scenario.views.cumulative[-1])
-    probs = np.diff(scenario.views.cumulative, prepend=0) / total
-    assert set(counts) <= set(scenario.views.values.tolist())
-    for value, p in zip(scenario.views.values.tolist(), probs):
-        se = math.sqrt(n * p * (1 - p))
-        assert abs(counts.get(value, 0) - n * p) <= 4 * se + 1e-9
-    assert rows.agg(F.max("ctr")).first()[0] <= 1.0
-
-
-def test_uplift_and_likes(spark, scenario):
-    rows = planning.simulate_users(spark, scenario, trials=30)
-    arm1 = rows.where(F.col("arm") == 1)
-    gains = {r.g: r.c for r in arm1.where(F.col("views") >= scenario.min_views)
-             .groupBy((F.col("new_views") - F.col("views")).alias("g"))
-             .agg(F.count(F.lit(1)).alias("c")).collect()}
-    n = sum(gains.values())
-    assert set(gains) <= {0, 1, 2}
-    for g, p in ((0, 0.1), (1, 0.45), (2, 0.45)):
-        assert abs(gains.get(g, 0) - n * p) <= 4 * math.sqrt(n * p * (1 - p))
-    assert arm1.where((F.col("views") < scenario.min_views)
-                      & (F.col("new_views") != F.col("views"))).count() == 0
-    assert rows.where(F.col("arm") == 2).where(F.col("new_views") != F.col("views")).count() == 0
-    assert rows.where((F.col("likes") < 0) | (F.col("likes") > F.col("new_views"))).count() == 0
-    s = rows.agg(F.sum("likes").alias("l"), F.sum(F.col("new_views") * F.col("ctr")).alias("e"),
-                 F.sum(F.col("new_views") * F.col("ctr") * (1 - F.col("ctr"))).alias("v")).first()
-    assert abs(s.l - s.e) <= 4 * math.sqrt(s.v)
-
-
-def test_simulation_is_reproducible(spark, scenario):
-    a = planning.simulate_users(spark, scenario, trials=3).orderBy("trial", "arm", "i").collect()
-    b = planning.simulate_users(spark, scenario, trials=3).orderBy("trial", "arm", "i").collect()
-    assert a == b
-
-
-def test_moments_match_the_rows(spark, scenario):
-    rows = planning.simulate_users(spark, scenario, trials=4)
-    want = {(r.trial, r.arm): r for r in rows.groupBy("trial", "arm").agg(
-        F.count("likes").alias("n"), F.avg("likes").alias("mean"), F.var_samp("likes").alias("var")
-    ).collect()}
-    got = planning.simulate_moments(spark, scenario, trials=4).collect()
-    assert len(got) == 8
-    for r in got:
-        w = want[(r.trial, r.arm)]
-        assert r.n == w.n and r.mean == pytest.approx(w.mean) and r["var"] == pytest.approx(w["var"])
+def test_moments_of_a_small_feed(spark):
+    """Two users made up for the test: 40 views with 10 likes, and 2 views with none."""
+    at = dt.datetime(2024, 9, 20, 12)
+    rows = [(1, "view", at)] * 40 + [(1, "like", at)] * 10 + [(2, "view", at)] * 2
+    m = planning.traffic_moments(spark.createDataFrame(rows, "user_id long, action string, time timestamp"),
+                                 "2024-09-20", "2024-09-20").first()
+    assert (m.views, m.views2, m.eligible, m.eligible_views) == (21, 802, 0.5, 20)
+    assert math.isclose(m.largest_share, 1600 / 1604) and (m.ctr, m.ctr2) == (0.125, 0.03125)
 
 
-def test_power_without_uplift_is_near_alpha(spark, scenario):
-    from dataclasses import replace
-    none = replace(scenario, uplift_arm=None)
-    p = planning.estimate_power(spark, none, trials=600).first()
-    assert p.trials == 600 and abs(p.power - 5.0) < 3 * math.sqrt(5 * 95 / 600) + 0.5
+def test_plan_agrees_with_drawn_experiments(spark):
+    """Users made up for the test: half have 40 views and half 10, all with a CTR of 0.2."""
+    moments = spark.createDataFrame([(25.0, 850.0, 0.5, 20.0, 0.1, 0.2, 0.04)],
+                                    "views double, views2 double, eligible double, eligible_views double,"
+                                    " largest_share double, ctr double, ctr2 double")
+    plan = planning.power_plan(moments, [(10, 20)], arm_size=150).first()
+    rng = np.random.default_rng(1)
 
+    def power(n: int, trials: int = 3000) -> float:
+        views = rng.choice([10, 40], (2, trials, n))
+        gain = rng.choice([0, 10, 20], (trials, n), p=[0.1, 0.45, 0.45])
+        views[1] += np.where(views[1] >= 30, gain, 0)
+        likes = rng.binomial(views, 0.2)
+        t = (likes[1].mean(1) - likes[0].mean(1)) / np.sqrt((likes[0].var(1) + likes[1].var(1)) / n)
+        return 100 * (abs(t) > 1.96).mean()
 
-def test_power_rises_with_effect(spark, scenario):
-    from dataclasses import replace
-    strong = replace(scenario, min_views=0, reach=1.0, p_two=1.0, n=4000)
-    weak = planning.estimate_power(spark, scenario, trials=200).first().power
-    big = planning.estimate_power(spark, strong, trials=200).first().power
-    assert big > weak
+    assert abs(plan.power - power(150)) < 3.5
+    assert abs(power(plan.needed_arm_size) - 80) < 3.5
 
 
-def test_power_curve_marks_smallest_size(spark, scenario):
-    from dataclasses import replace
-    strong = replace(scenario, min_views=0, reach=1.0, p_two=1.0)
-    curve = planning.power_curve(spark, strong, trials=100, sizes=[200, 800, 3200, 12800]).collect()
-    assert [r.arm_size for r in curve] == [200, 800, 3200, 12800]
-    marked = [r for r in curve if r.smallest]
-    reaching = [r for r in curve if r.reaches_target]
-    assert len(marked) == (1 if reaching else 0)
-    if reaching:
-        assert marked[0].arm_size == min(r.arm_size for r in reaching)
-
-
-def test_scenario_tables_equal_the_distributions(spark, sf_dir, scenario):
-    built = planning.scenario_from_feed(read_feed(spark, sf_dir), *PRE_PERIOD, n=10, seed=1)
-    assert np.array_equal(built.views.values, scenario.views.values)
-    assert np.array_equal(built.views.cumulative, scenario.views.cumulative)
-    assert np.array_equal(built.ctr.values, scenario.ctr.values)
-    assert np.array_equal(built.ctr.cumulative, scenario.ctr.cumulative)
-
-
-def test_leaving_quantities_out_keeps_the_others(spark, scenario):
-    full = {(r.trial, r.arm, r.i): r for r in planning.simulate_users(spark, scenario, 2).collect()}
-    part = planning.simulate_users(spark, scenario, 2, columns=["views", "ctr"])
-    assert part.columns == ["trial", "arm", "i", "views", "ctr"]
-    for r in part.collect():
-        f = full[(r.trial, r.arm, r.i)]
-        assert (r.views, r.ctr) == (f.views, f.ctr)
-
-
-def test_an_empty_period_is_reported(spark, sf_dir):
-    with pytest.raises(ValueError, match="no views values"):
-        planning.scenario_from_feed(read_feed(spark, sf_dir), "2030-01-01", "2030-01-07",
-                                    n=10, seed=1)
-
-
-def test_power_grows_with_the_uplift(spark, scenario):
-    from dataclasses import replace
-    wide = replace(scenario, min_views=0, reach=1.0, n=3000)
-    rows = planning.power_by_uplift(spark, wide, trials=150, gains=[(1, 2), (10, 20), (40, 80)])
-    power = {r.gain_low: r.power for r in rows.collect()}
-    assert power[1] <= power[10] <= power[40] and power[40] > power[1]
+def test_no_uplift_needs_no_arm_and_empty_feed_gives_nulls(spark, sf_dir):
+    feed = read_feed(spark, sf_dir)
+    none = planning.power_plan(planning.traffic_moments(feed, *PRE_PERIOD), [(0, 0)], 1000).first()
+    assert none.needed_arm_size is None and abs(none.power - 5) < 1e-6
+    empty = planning.power_plan(planning.traffic_moments(feed, "2030-01-01", "2030-01-07"), [(1, 2)], 1000).first()
+    assert empty.power is None and empty.needed_arm_size is None

@@ -18,9 +18,9 @@ from feedlens.functions.columns import utc_midnight
 from feedlens.operators import kpi, monitoring, rollup
 from feedlens.plans.calendar import LOG_SPAN
 from feedlens.sources import ingest
-from feedlens.sources.tables import FEED_SCHEMA, REPORT_SCHEMA, read_feed, read_messages
+from feedlens.sources.tables import FEED_SCHEMA, read_feed, read_messages
 from feedlens.streaming import jobs
-from feedlens.streaming.sources import read_partitioned
+from feedlens.streaming.sources import merge_batches
 from tests.compare import assert_same_rows
 
 START = utc_midnight(LOG_SPAN[0])
@@ -72,56 +72,78 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf_dir, arrivals, tmp_pat
     assert_same_rows(bad.columns, bad.collect(), want_bad.columns, want_bad.collect())
 
 
-def test_bucket_metrics_resume_exactly(spark, sf_dir, arrivals, tmp_path):
+def interrupted(table: str) -> None:
+    """What a stop during the write of the last batch leaves: its folder is gone."""
+    last = max(Path(table).glob("batch=*"), key=lambda p: int(p.name.partition("=")[2]))
+    shutil.rmtree(last)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Make the next run replay the last batch, as after a stop before its commit."""
+    commits = [p for p in (Path(checkpoint) / "commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def run_with_a_stop(start, table: str, checkpoint: str, stage_files) -> None:
+    """Run over some files, lose the last batch's folder and commit, and go on with all files."""
+    stage_files(2)
+    jobs.run_to_end(start())
+    interrupted(table)
+    forget_last_commit(checkpoint)
+    stage_files(PARTS)
+    jobs.run_to_end(start())
+
+
+def test_feed_buckets_and_alerts_survive_a_stop(spark, sf_dir, arrivals, tmp_path):
     _, files = arrivals
-    ck, target = str(tmp_path / "ck"), str(tmp_path / "buckets")
-    for upto in (1, 3, PARTS):
-        src = stage(tmp_path, files["feed"], upto)
-        jobs.run_to_end(jobs.feed_buckets(spark, src, target, ck, START, END, files_per_trigger=1))
-    got = read_partitioned(spark, target, jobs.FEED_BUCKETS).drop("day")
+    rules = spark.read.parquet(f"{sf_dir}/alert_rules.parquet")
+    targets = {}
+    for name, job in (("feed", jobs.feed_buckets), ("messages", jobs.message_buckets)):
+        target, ck, folder = (str(tmp_path / name / x) for x in ("table", "ck", "in"))
+        source = stage(Path(folder), files[name], 1)
+        run_with_a_stop(lambda: job(spark, source, target, ck, START, END, files_per_trigger=1), target, ck,
+                        lambda n: stage(Path(folder), files[name], n))
+        targets[name] = target
     last = END - dt.timedelta(minutes=30)
-    want = monitoring.feed_bucket_metrics(read_feed(spark, sf_dir), START, last)
+    feed = monitoring.feed_bucket_metrics(read_feed(spark, sf_dir), START, last)
+    messages = monitoring.message_bucket_metrics(read_messages(spark, sf_dir), START, last)
+    got = jobs.read_feed_buckets(spark, targets["feed"])
+    assert_same_rows(got.columns, got.collect(), feed.columns, feed.collect())
+    got = jobs.read_message_buckets(spark, targets["messages"])
+    assert_same_rows(got.columns, got.collect(), messages.columns, messages.collect())
+    got = jobs.read_alerts(spark, targets["feed"], targets["messages"], rules)
+    want = monitoring.flag_outliers(monitoring.control_bands(monitoring.metric_points(feed, messages), rules)).select(
+        *got.columns)
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
 
 
-def test_daily_kpis_stay_exact_across_stops(spark, sf_dir, arrivals, tmp_path):
+def test_activity_and_kpis_survive_a_stop_and_a_merge(spark, sf_dir, arrivals, tmp_path):
     _, files = arrivals
-    ck, act, kpis = (str(tmp_path / x) for x in ("ck", "activity", "kpis"))
-    for upto in (2, PARTS):
-        src = stage(tmp_path, files["feed"], upto)
-        jobs.run_to_end(jobs.daily_activity(spark, src, act, kpis, ck, START, END,
-                                            files_per_trigger=1))
-    got = read_partitioned(spark, kpis, jobs.KPIS)
+    target, ck = str(tmp_path / "activity"), str(tmp_path / "ck")
+    source = stage(tmp_path, files["feed"], 1)
+    run_with_a_stop(lambda: jobs.daily_activity(spark, source, target, ck, START, END, files_per_trigger=1), target,
+                    ck, lambda n: stage(tmp_path, files["feed"], n))
     want = kpi.kpis_by_day(read_feed(spark, sf_dir), *LOG_SPAN)
-    assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
+    merged = str(tmp_path / "merged")
+    merge_batches(jobs.read_activity(spark, target), merged)
+    for table in (target, merged):
+        got = jobs.read_kpis(spark, table)
+        assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
+    assert jobs.read_activity(spark, target).count() == jobs.read_activity(spark, merged).count()
 
 
-def test_dimension_report_stream_equals_batch(spark, sf_dir, arrivals, tmp_path):
+def test_dimension_report_survives_a_stop(spark, sf_dir, arrivals, tmp_path):
     _, files = arrivals
-    folder, ck = str(tmp_path / "report"), str(tmp_path / "ck")
-    for upto in (2, PARTS):
-        feed_src = stage(tmp_path / "f", files["feed"], upto)
-        msg_src = stage(tmp_path / "m", files["messages"], upto)
-        jobs.run_to_end(jobs.dimension_report(spark, feed_src, msg_src, folder, ck, START, END,
-                                              files_per_trigger=1))
-    got = read_partitioned(spark, f"{folder}/report", REPORT_SCHEMA)
-    want = rollup.report_for_days(read_feed(spark, sf_dir), read_messages(spark, sf_dir), *LOG_SPAN)
-    assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
+    target, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
 
+    def stage_both(n: int) -> tuple[str, str]:
+        return stage(tmp_path / "f", files["feed"], n), stage(tmp_path / "m", files["messages"], n)
 
-def test_alerts_revise_late_buckets(spark, sf_dir, arrivals, tmp_path):
-    _, files = arrivals
-    rules = spark.read.parquet(f"{sf_dir}/alert_rules.parquet")
-    ck, target = str(tmp_path / "ck"), str(tmp_path / "alerts")
-    for upto in (1, PARTS):
-        feed_src = stage(tmp_path / "f", files["feed"], upto)
-        msg_src = stage(tmp_path / "m", files["messages"], upto)
-        jobs.run_to_end(jobs.metric_alerts(spark, feed_src, msg_src, rules, target, ck, START, END,
-                                           files_per_trigger=1))
-    got = read_partitioned(spark, target, jobs.ALERTS).drop("day")
-    last = END - dt.timedelta(minutes=30)
-    want = monitoring.flag_outliers(monitoring.control_bands(monitoring.metric_points(
-        monitoring.feed_bucket_metrics(read_feed(spark, sf_dir), START, last),
-        monitoring.message_bucket_metrics(read_messages(spark, sf_dir), START, last)), rules)
-    ).select("os", "metric", "bucket", "value", "status")
+    feed, messages = stage_both(1)
+    run_with_a_stop(lambda: jobs.report_counts(spark, feed, messages, target, ck, START, END, files_per_trigger=1),
+                    target, ck, stage_both)
+    got = jobs.read_report(spark, target)
+    want = rollup.report_for_days(read_feed(spark, sf_dir), read_messages(spark, sf_dir), *LOG_SPAN)
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
