@@ -17,7 +17,7 @@ from feedlens.llm.text import stored, text_or_empty, words
 
 THRESHOLD = 0.8
 #: Words are counted in so many places; only the order of rarity depends on it.
-PLACES = 16_384
+PLACES = 65_536
 HASH_BITS = 48
 
 
@@ -77,13 +77,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     index = distinct.select("id", "line", "n", "parity", F.posexplode("rare").alias("at", "word"))
     later = index.select("word", *[F.col(c).alias(f"b_{c}") for c in ("id", "line", "n", "parity", "at")])
-    needed = (F.col("n") + F.col("b_n")) * (threshold / (1 + threshold)) - 1e-9
-    room = F.least(F.col("n") - F.col("at"), F.col("b_n") - F.col("b_at"))
+    n, b_n = F.col("n"), F.col("b_n")
+    # Cheapest and most selective first.
     pairs = index.join(later, "word").where(
-        (F.struct("id", "line") < F.struct(F.col("b_id").alias("id"), F.col("b_line").alias("line")))
-        & (F.col("n") >= F.col("b_n") * threshold - 1e-9) & (F.col("b_n") >= F.col("n") * threshold - 1e-9)
-        & (room >= needed)
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("b_parity"))) <= F.col("n") + F.col("b_n") - 2 * needed)).select("id", "line", "b_id", "b_line").distinct()
+        (F.bit_count(F.col("parity").bitwiseXOR(F.col("b_parity")))
+         <= (n + b_n) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+        & (n >= b_n * threshold - 1e-9) & (b_n >= n * threshold - 1e-9)
+        & (F.least(n - F.col("at"), b_n - F.col("b_at")) >= (n + b_n) * (threshold / (1 + threshold)) - 1e-9)
+        & ((F.col("id") < F.col("b_id")) | ((F.col("id") == F.col("b_id")) & (F.col("line") < F.col("b_line"))))
+    ).select("id", "line", "b_id", "b_line").distinct()
     pairs = stored(pairs, "candidates")
 
     asked = pairs.select("id", "line").union(pairs.select("b_id", "b_line")).distinct()
