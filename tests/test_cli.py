@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from feedlens.__main__ import main
+from feedlens.streaming.jobs import read_kpis
 
 
 def test_kpi_report_and_monitor(spark, sf_dir, tmp_path):
@@ -38,7 +39,7 @@ def test_ab_readout_and_stream_kpis(spark, sf_dir, tmp_path):
     main(["stream", "kpis", "--feed", f"{sf_dir}/feed_actions.parquet",
           "--output", str(tmp_path / "s"), "--checkpoint", str(tmp_path / "ck"),
           "--first-day", "2024-09-20", "--last-day", "2024-10-03", "--available-now"])
-    assert pq.read_table(str(tmp_path / "s" / "kpis")).num_rows == 14
+    assert read_kpis(spark, str(tmp_path / "s")).count() == 14
 
 
 def test_load_messages(spark, sf_dir, tmp_path):
@@ -51,3 +52,17 @@ def test_load_messages(spark, sf_dir, tmp_path):
     bad = ingest.read_quarantine(spark, str(tmp_path / "m"), MESSAGE_SCHEMA)
     total = spark.read.parquet(f"{sf_dir}/message_actions.parquet").count()
     assert valid.count() + bad.count() == total and bad.count() > 0
+
+
+def test_loads_of_different_days_add_up(spark, sf_dir, tmp_path):
+    from feedlens.sources import ingest
+    from feedlens.sources.tables import MESSAGE_SCHEMA
+
+    counts = []
+    for day in ("2024-09-20", "2024-09-21", "2024-09-21"):
+        main(["load-messages", "--source", f"{sf_dir}/message_actions.parquet", "--target", str(tmp_path / "m"),
+              "--first-day", day, "--last-day", day])
+        rows = ingest.read_validated(spark, str(tmp_path / "m"), MESSAGE_SCHEMA).groupBy("day").count().collect()
+        counts.append({r.day.isoformat(): r["count"] for r in rows})
+    assert list(counts[0]) == ["2024-09-20"] and sorted(counts[1]) == ["2024-09-20", "2024-09-21"]
+    assert counts[1] == counts[2] and counts[1]["2024-09-20"] == counts[0]["2024-09-20"]

@@ -79,12 +79,17 @@ def shuffled_inputs(text: str) -> list[str]:
 
 @pytest.mark.parametrize("name", ["dimension_report_range", "user_activity_daily", "kpi_trend",
                                   "user_experiment_metrics", "metric_monitor_full_week",
-                                  "daily_arm_ctr", "duplicate_row_audit", "top_users_by_activity"])
+                                  "daily_arm_ctr", "duplicate_row_audit"])
 def test_rows_are_aggregated_before_every_shuffle(spark, sf_dir, name):
     inputs = shuffled_inputs(formatted(getattr(study, name)(spark, sf_dir)))
     assert inputs and all(kind == "aggregate" for kind in inputs), inputs
 
 
+@pytest.mark.parametrize("name", ["top_users_by_activity", "linearized_likes", "metric_histogram"])
+def test_totals_come_from_the_stored_users_and_not_from_a_second_scan(spark, sf_dir, name):
+    assert "Scan parquet" not in formatted(getattr(study, name)(spark, sf_dir))
+
+
 def test_the_check_sees_a_raw_row_shuffle(spark, sf_dir):
     from feedlens.sources.tables import read_feed
 

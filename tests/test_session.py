@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from feedlens import session
 
 
@@ -27,3 +29,18 @@ def test_checkpointed_cuts_the_lineage(spark):
     with contextlib.redirect_stdout(out):
         cut.explain(True)
     assert "Range (" not in out.getvalue() and "ExistingRDD" in out.getvalue()
+
+
+def test_a_cluster_needs_a_shared_folder():
+    class Context:
+        master = "spark://host:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_dir(Session())
