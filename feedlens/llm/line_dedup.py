@@ -62,12 +62,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     rare = rarity(docs)
-    sets = with_lines(docs).select("id", "line", line_set(F.col("said"), rare).alias("words"))
+    # Blank lines go before their words are looked for: a condition on the words would compute them twice.
+    sets = with_lines(docs).where(F.col("said").rlike(r"[^ \t-\r]")).select("id", "line", line_set(F.col("said"), rare).alias("words"))
     # Of n words, the first n - ceil(threshold * n) + 1; sets too small to match any but equal ones need none.
     n = F.size("words")
     first_words = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
     smallest = next(k for k in range(1, 1000) if int(k / threshold + 1e-9) > k)
-    lines = stored(sets.where(n > 0).select(
+    lines = stored(sets.select(
         "id", "line", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"), n.alias("n"), parity(F.col("words")).alias("parity"),
         F.when(n >= smallest, F.transform(F.slice("words", 1, first_words), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))).alias("rare")),
         "lines")
@@ -75,17 +76,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.min(F.struct("id", "line", "n", "parity", "rare")).alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select("key", "key2", "copies", "first.*"), "distinct_lines")
 
+    # Both sides are the same rows under two names, so that they are shuffled once.
     index = distinct.select("id", "line", "n", "parity", F.posexplode("rare").alias("at", "word"))
-    later = index.select("word", *[F.col(c).alias(f"b_{c}") for c in ("id", "line", "n", "parity", "at")])
-    n, b_n = F.col("n"), F.col("b_n")
+    a, b = ({c: F.col(f"{side}.{c}") for c in index.columns} for side in "ab")
+    total = a["n"] + b["n"]
     # Cheapest and most selective first.
-    pairs = index.join(later, "word").where(
-        (F.bit_count(F.col("parity").bitwiseXOR(F.col("b_parity")))
-         <= (n + b_n) * ((1 - threshold) / (1 + threshold)) + 1e-9)
-        & (n >= b_n * threshold - 1e-9) & (b_n >= n * threshold - 1e-9)
-        & (F.least(n - F.col("at"), b_n - F.col("b_at")) >= (n + b_n) * (threshold / (1 + threshold)) - 1e-9)
-        & ((F.col("id") < F.col("b_id")) | ((F.col("id") == F.col("b_id")) & (F.col("line") < F.col("b_line"))))
-    ).select("id", "line", "b_id", "b_line").distinct()
+    pairs = index.alias("a").join(index.alias("b"), a["word"] == b["word"]).where(
+        (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= total * ((1 - threshold) / (1 + threshold)) + 1e-9)
+        & (a["n"] >= b["n"] * threshold - 1e-9) & (b["n"] >= a["n"] * threshold - 1e-9)
+        & (F.least(a["n"] - a["at"], b["n"] - b["at"]) >= total * (threshold / (1 + threshold)) - 1e-9)
+        & ((a["id"] < b["id"]) | ((a["id"] == b["id"]) & (a["line"] < b["line"])))
+    ).select(a["id"], a["line"], b["id"].alias("b_id"), b["line"].alias("b_line")).distinct()
     pairs = stored(pairs, "candidates")
 
     asked = pairs.select("id", "line").union(pairs.select("b_id", "b_line")).distinct()
