@@ -4,52 +4,177 @@ A line is its set of words.  The words of each line are put in order of rarity;
 two lines as alike as asked must then share one of their first few words, so
 only those are joined.  The sizes of the sets, the places of the shared word and
 a 64-bit sketch of each set rule out most pairs, and the rest are verified on
-the whole sets.  The first of
-two matching lines stays, and the later one is removed.
+the whole sets.  The first of two matching lines stays, and the later one is
+removed.
+
+The word sets are built in NumPy, for many lines at once: hashing and sorting
+every word of the corpus costs Spark's array functions about ten times as much.
+Spark does the grouping and the joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.text import stored, text_or_empty, words
+from feedlens.functions.shipping import ship_with_tasks
+from feedlens.llm.text import stored, text_or_empty
+
+ship_with_tasks(__name__)
 
 THRESHOLD = 0.8
 #: Words are counted in so many places; only the order of rarity depends on it.
-PLACES = 65_536
-HASH_BITS = 48
-
-
-def _place(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(1), word), F.lit(PLACES)).cast("int")
-
-
-def rarity(docs: DataFrame) -> Column:
+PLACE_BITS = 18
+#: A word in a set: 6 bits of rarity above 42 bits of hash.
+HASH_BITS = 42
+#: Bytes of text and number of lines that a task handles at once; a longer line is handled whole.
+CHUNK_BYTES, CHUNK_LINES = 1 << 19, 1 << 16
+#: An odd factor, and what undoes it modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+UNDO = pow(FACTOR, -1, 1 << 64)
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def _mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
+    """Every bit of the result depends on every bit of ``x``."""
+    x = (x ^ np.uint64(salt)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(29))
+
+
+BYTE_VALUES = np.where(BLANK, np.uint64(0), _mixed(np.arange(1, 257, dtype=np.uint64)))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, and for each line its first byte, its end, the place of its text and its number there."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    ends = np.flatnonzero(data[offsets[0]:offsets[-1]] == 10) + offsets[0]
+    before = np.searchsorted(ends, offsets)
+    count = np.diff(before) + 1
+    text = np.repeat(np.arange(len(texts)), count)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    return (data, np.sort(np.concatenate([offsets[:-1], ends + 1])), np.sort(np.concatenate([ends, offsets[1:]])),
+            text, number)
+
+
+def _words(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(from, to, line, hash): chunks of lines, with the line and the hash of each of their words."""
+    up, down = _powers(FACTOR, CHUNK_BYTES), _powers(UNDO, CHUNK_BYTES)
+    i = 0
+    while i < len(first):
+        j = max(i + 1, min(i + CHUNK_LINES, int(np.searchsorted(end, first[i] + CHUNK_BYTES, "right"))))
+        part = data[first[i]:end[j - 1]]
+        if len(part) > len(up):
+            up, down = _powers(FACTOR, len(part)), _powers(UNDO, len(part))
+        blank = BLANK[part]
+        begins = ~blank
+        begins[1:] &= blank[:-1]
+        starts = first[i:j] - first[i]
+        inside = starts[starts < len(part)]
+        begins[inside] = ~blank[inside]  # texts follow each other without a blank
+        at = np.flatnonzero(begins)
+        if len(at):
+            sums = np.add.reduceat(BYTE_VALUES[part] * up[:len(part)], at)
+            yield i, j, np.searchsorted(starts, at, "right") - 1, _mixed(sums * down[at])
+        i = j
+
+
+def count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many words of a task's texts fall in each place."""
+    counts = np.zeros(1 << PLACE_BITS, np.int64)
+    for batch in batches:
+        data, first, end, _, _ = _lines(batch.column(0))
+        for _, _, _, hashes in _words(data, first, end):
+            counts += np.bincount((hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["place", "words"])
+
+
+def rarity(docs: DataFrame) -> np.ndarray:
     """For each place, the logarithm of how often its words occur in all of ``docs``."""
-    counts = dict(docs.select(F.explode(words("text")).alias("word")).groupBy(_place(F.col("word")).alias("place")).agg(
-        F.ceil(F.log2(F.count("*") + 1)).alias("log")).collect())
-    return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(PLACES))), ",").cast("array<bigint>")
-
-
-def line_set(line: Column, rare: Column) -> Column:
-    """Hashes of a line's different words, the rarest first."""
-    return F.sort_array(F.array_distinct(F.transform(words(line), lambda w: F.shiftleft(
-        F.get(rare, _place(w)), HASH_BITS) + F.shiftrightunsigned(F.xxhash64(w), 64 - HASH_BITS))))
-
-
-def parity(words_of_line: Column) -> Column:
-    """For each of 64 groups of words, whether the set has an odd number of them.
-
-    Two sets differ in at least as many words as their parities do in bits.
+    counts = (docs.select("text").mapInArrow(count_places, "place int, words long")
+              .groupBy("place").agg(F.ceil(F.log2(F.sum("words") + 1)).cast("int").alias("log")).toPandas())
+    rare = np.zeros(1 << PLACE_BITS, np.uint8)
+    rare[counts["place"]] = counts["log"]
+    return rare
+
+
+def _sets(data: np.ndarray, first: np.ndarray, end: np.ndarray,
+          rare: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(lines, sizes, words): the lines that have words, and their different words, the rarest first."""
+    for i, _, line, hashes in _words(data, first, end):
+        words = (line.astype(np.uint64) << np.uint64(48)) | (
+            rare[(hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(HASH_BITS)) | (
+            hashes & np.uint64((1 << HASH_BITS) - 1))
+        words.sort()
+        words = words[np.concatenate([[True], words[1:] != words[:-1]])]
+        sizes = np.bincount((words >> np.uint64(48)).astype(np.int64))
+        lines = np.flatnonzero(sizes)
+        yield i + lines, sizes[lines], words & np.uint64((1 << 48) - 1)
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
+
+
+def describe_lines(rare: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that turns (id, text) into a row per line with words.
+
+    ``key`` and ``key2`` tell sets apart.  ``parity`` says for each of 64 groups
+    of words whether the set has an odd number of them: two sets differ in at
+    least as many words as their parities do in bits.  ``rare`` has the words to
+    join on: of n words the first n - ceil(threshold * n) + 1, and none for sets
+    too small to match any but equal ones.
     """
-    return F.aggregate(words_of_line, F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-
+    smallest = next(k for k in range(1, 1000) if int(k / threshold + 1e-9) > k)
 
-def with_lines(docs: DataFrame) -> DataFrame:
-    """(id, line, said): a row per line of (id, text), lines counted from 0."""
-    return docs.select("id", F.posexplode(F.split(text_or_empty("text"), "\n")).alias("line", "said"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, first, end, text, number = _lines(batch.column(1))
+            for lines, n, words in _sets(data, first, end, rare):
+                starts = np.cumsum(n) - n
+                keys = [np.add.reduceat(_mixed(words, salt), starts).view(np.int64) for salt in (1, 2)]
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64)
+                joined = np.where(n >= smallest, n - np.ceil(n * threshold - 1e-9).astype(np.int64) + 1, 0)
+                at = np.arange(len(words)) - np.repeat(starts, n)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), *map(pa.array, keys),
+                    pa.array(n.astype(np.int32)), pa.array(parity),
+                    _lists(joined, (words[at < np.repeat(joined, n)] & np.uint64(0x7FFFFFFF)).astype(np.int32))],
+                    ["id", "line", "key", "key2", "n", "parity", "rare"])
+    return run
+
+
+def asked_sets(rare: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that turns (id, text, asked) into the whole word sets of the lines numbered in ``asked``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, first, end, text, number = _lines(batch.column(1))
+            asked = batch.column(2)
+            wanted = np.zeros(len(text), bool)
+            count = np.bincount(text, minlength=len(batch))
+            of = np.repeat(np.arange(len(batch)), asked.value_lengths().to_numpy())
+            line = asked.flatten().to_numpy()
+            there = line < count[of]  # where an id has several texts, not all have the line
+            wanted[((np.cumsum(count) - count)[of] + line)[there]] = True
+            first, end, text, number = first[wanted], end[wanted], text[wanted], number[wanted]
+            for lines, n, words in _sets(data, first, end, rare):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), _lists(n, words.view(np.int64))],
+                    ["id", "line", "words"])
+    return run
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -60,18 +185,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``threshold`` or more.  Lines are in order of document id and place.  Lines
     without words are layout and stay, as do all lines of documents without an id.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    docs = docs.select(F.col(id_col).alias("id"), F.lower(text_or_empty(text_col)).alias("text")).where("id IS NOT NULL")
+    id_type = docs.schema["id"].dataType.simpleString()
     rare = rarity(docs)
-    # Blank lines go before their words are looked for: a condition on the words would compute them twice.
-    sets = with_lines(docs).where(F.col("said").rlike(r"[^ \t-\r]")).select("id", "line", line_set(F.col("said"), rare).alias("words"))
-    # Of n words, the first n - ceil(threshold * n) + 1; sets too small to match any but equal ones need none.
-    n = F.size("words")
-    first_words = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
-    smallest = next(k for k in range(1, 1000) if int(k / threshold + 1e-9) > k)
-    lines = stored(sets.select(
-        "id", "line", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"), n.alias("n"), parity(F.col("words")).alias("parity"),
-        F.when(n >= smallest, F.transform(F.slice("words", 1, first_words), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))).alias("rare")),
-        "lines")
+    lines = stored(docs.mapInArrow(
+        describe_lines(rare, threshold),
+        f"id {id_type}, line int, key long, key2 long, n int, parity long, rare array<int>"), "lines")
     distinct = lines.groupBy("key", "key2").agg(
         F.min(F.struct("id", "line", "n", "parity", "rare")).alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select("key", "key2", "copies", "first.*"), "distinct_lines")
@@ -89,10 +208,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ).select(a["id"], a["line"], b["id"].alias("b_id"), b["line"].alias("b_line")).distinct()
     pairs = stored(pairs, "candidates")
 
-    asked = pairs.select("id", "line").union(pairs.select("b_id", "b_line")).distinct()
-    texts = docs.join(asked.select("id").distinct(), "id", "left_semi")
-    whole = stored(with_lines(texts).join(asked, ["id", "line"], "left_semi").select(
-        "id", "line", line_set(F.col("said"), rare).alias("words")), "line_sets")
+    # Stored, so that Spark knows its size and moves the texts only if it is large.
+    asked = stored(pairs.select("id", "line").union(pairs.select("b_id", "b_line")).groupBy("id").agg(
+        F.collect_set("line").alias("asked")), "asked")
+    whole = stored(docs.join(asked, "id").select("id", "text", "asked").mapInArrow(
+        asked_sets(rare), f"id {id_type}, line int, words array<long>"), "line_sets")
     b = whole.toDF("b_id", "b_line", "b_words")
     common = F.size(F.array_intersect("words", "b_words"))
     match = (pairs.join(whole, ["id", "line"]).join(b, ["b_id", "b_line"])
