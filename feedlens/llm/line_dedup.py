@@ -3,7 +3,7 @@
 A line is its set of words.  The words of each line are put in order of rarity;
 two lines as alike as asked must then share one of their first few words, so
 only those are joined.  The sizes of the sets, the places of the shared word and
-a 64-bit sketch of each set rule out most pairs, and the rest are verified on
+sketches of 64 and 256 bits rule out most pairs, and the rest are verified on
 the whole sets.  The first of two matching lines stays, and the later one is
 removed.
 
@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 
 THRESHOLD = 0.8
 #: Words are counted in so many places; only the order of rarity depends on it.
-PLACE_BITS = 18
+PLACE_BITS = 16
 #: A word in a set: 6 bits of rarity above 42 bits of hash.
 HASH_BITS = 42
 #: Bytes of text and number of lines that a task handles at once; a longer line is handled whole.
@@ -132,9 +132,9 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
 def describe_lines(rare: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task that turns (id, text) into a row per line with words.
 
-    ``key`` and ``key2`` tell sets apart.  ``parity`` says for each of 64 groups
+    ``key`` and ``key2`` tell sets apart.  ``sketch`` says for each of 256 groups
     of words whether the set has an odd number of them: two sets differ in at
-    least as many words as their parities do in bits.  ``rare`` has the words to
+    least as many words as their sketches do in bits.  ``rare`` has the words to
     join on: of n words the first n - ceil(threshold * n) + 1, and none for sets
     too small to match any but equal ones.
     """
@@ -146,14 +146,16 @@ def describe_lines(rare: np.ndarray, threshold: float) -> Callable[[Iterator[pa.
             for lines, n, words in _sets(data, first, end, rare):
                 starts = np.cumsum(n) - n
                 keys = [np.add.reduceat(_mixed(words, salt), starts).view(np.int64) for salt in (1, 2)]
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64)
+                bit, part = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(3)
+                sketch = np.stack([np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts)
+                                   for k in range(4)], axis=1).view(np.int64)
                 joined = np.where(n >= smallest, n - np.ceil(n * threshold - 1e-9).astype(np.int64) + 1, 0)
                 at = np.arange(len(words)) - np.repeat(starts, n)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), *map(pa.array, keys),
-                    pa.array(n.astype(np.int32)), pa.array(parity),
+                    pa.array(n.astype(np.int32)), _lists(np.full(len(n), 4), sketch.ravel()),
                     _lists(joined, (words[at < np.repeat(joined, n)] & np.uint64(0x7FFFFFFF)).astype(np.int32))],
-                    ["id", "line", "key", "key2", "n", "parity", "rare"])
+                    ["id", "line", "key", "key2", "n", "sketch", "rare"])
     return run
 
 
@@ -169,8 +171,9 @@ def asked_sets(rare: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             line = asked.flatten().to_numpy()
             there = line < count[of]  # where an id has several texts, not all have the line
             wanted[((np.cumsum(count) - count)[of] + line)[there]] = True
-            first, end, text, number = first[wanted], end[wanted], text[wanted], number[wanted]
             for lines, n, words in _sets(data, first, end, rare):
+                keep = wanted[lines]
+                lines, n, words = lines[keep], n[keep], words[np.repeat(keep, n)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), _lists(n, words.view(np.int64))],
                     ["id", "line", "words"])
@@ -190,23 +193,32 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rare = rarity(docs)
     lines = stored(docs.mapInArrow(
         describe_lines(rare, threshold),
-        f"id {id_type}, line int, key long, key2 long, n int, parity long, rare array<int>"), "lines")
+        f"id {id_type}, line int, key long, key2 long, n int, sketch array<long>, rare array<int>"), "lines")
     distinct = lines.groupBy("key", "key2").agg(
-        F.min(F.struct("id", "line", "n", "parity", "rare")).alias("first"), F.count("*").alias("copies"))
+        F.min(F.struct("id", "line", "n", "sketch", "rare")).alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select("key", "key2", "copies", "first.*"), "distinct_lines")
 
     # Both sides are the same rows under two names, so that they are shuffled once.
-    index = distinct.select("id", "line", "n", "parity", F.posexplode("rare").alias("at", "word"))
+    parity = F.get("sketch", F.lit(0))
+    for k in range(1, 4):
+        parity = parity.bitwiseXOR(F.get("sketch", F.lit(k)))
+    index = distinct.select("id", "line", "n", parity.alias("parity"), F.posexplode("rare").alias("at", "word"))
     a, b = ({c: F.col(f"{side}.{c}") for c in index.columns} for side in "ab")
     total = a["n"] + b["n"]
+    most_bits = total * ((1 - threshold) / (1 + threshold)) + 1e-9
     # Cheapest and most selective first.
     pairs = index.alias("a").join(index.alias("b"), a["word"] == b["word"]).where(
-        (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= total * ((1 - threshold) / (1 + threshold)) + 1e-9)
+        (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= most_bits)
         & (a["n"] >= b["n"] * threshold - 1e-9) & (b["n"] >= a["n"] * threshold - 1e-9)
         & (F.least(a["n"] - a["at"], b["n"] - b["at"]) >= total * (threshold / (1 + threshold)) - 1e-9)
         & ((a["id"] < b["id"]) | ((a["id"] == b["id"]) & (a["line"] < b["line"])))
     ).select(a["id"], a["line"], b["id"].alias("b_id"), b["line"].alias("b_line")).distinct()
-    pairs = stored(pairs, "candidates")
+    sketches = distinct.select("id", "line", "n", "sketch")
+    bits = [F.bit_count(F.get("a.sketch", F.lit(k)).bitwiseXOR(F.get("b.sketch", F.lit(k)))) for k in range(4)]
+    pairs = stored(
+        pairs.alias("p").join(sketches.alias("a"), (F.col("p.id") == a["id"]) & (F.col("p.line") == a["line"]))
+        .join(sketches.alias("b"), (F.col("b_id") == b["id"]) & (F.col("b_line") == b["line"]))
+        .where(sum(bits[1:], bits[0]) <= most_bits).select("p.*"), "candidates")
 
     # Stored, so that Spark knows its size and moves the texts only if it is large.
     asked = stored(pairs.select("id", "line").union(pairs.select("b_id", "b_line")).groupBy("id").agg(

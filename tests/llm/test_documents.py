@@ -86,7 +86,8 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
 
 def test_repeated_lines_equal_brute_force(spark, texts):
     lines = [t for t in texts.values() if t and len(t) < 5000]
-    docs = {i: "\n".join([lines[(7 * i + k) % len(lines)] for k in range(5)] + ["", "so it is"]) for i in range(20)}
+    docs = {i: "\n".join([line for k in range(5) for line in (
+        lines[(7 * i + k) % len(lines)], " ".join(made_up_words(1000 + 5 * i + k, 30)))] + ["", "so it is"]) for i in range(20)}
     docs |= {30: None, 31: ""}
     df = spark.createDataFrame([(i, t, 7, "x") for i, t in docs.items()], DOCS)
     got = {(r.doc_id, r.line): (r.of_id, r.of_line) for r in line_dedup.repeated_lines(df).collect()}
