@@ -43,3 +43,9 @@ def normal_two_sided_p(z: Column) -> Column:
     Null for a null z (``least`` alone would skip the null and return 1).
     """
     return F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / F.lit(2.0 ** 0.5))))
+
+
+def chi_square_p(x: Column, df: Column) -> Column:
+    """P(X >= x) for a chi-square variable with ``df`` degrees of freedom; null if ``df`` is 0."""
+    return F.when(x.isNotNull() & (df > 0), _reflect(
+        "org.apache.commons.math3.special.Gamma", "regularizedGammaQ", df / F.lit(2.0), F.greatest(x, F.lit(0.0)) / 2))

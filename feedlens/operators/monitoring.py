@@ -17,6 +17,7 @@ from feedlens.functions.columns import (
     LIKE, VIEW, as_date, bucket_start, count_action, ratio, time_between, today, utc_instant,
     utc_midnight,
 )
+from feedlens.session import checkpointed
 
 BUCKET_SECONDS = 1800
 ALARM_SD = 3.0
@@ -187,3 +188,32 @@ def alert_messages(summary: DataFrame) -> DataFrame:
         F.lit(", outlier times: ["), times, F.lit("]"))
     return summary.select("os", "metric", "latest_bucket", "latest_value", "outliers",
                           text.alias("text"))
+
+
+def seasonal_monitor(feed: DataFrame, messages: DataFrame, run_date=None, days: int = 7,
+                     alarm: float = ALARM_SD) -> DataFrame:
+    """Half-hours of the last week that stand out from the same time on the days before.
+
+    Each bucket is compared with the same time on the ``days`` days before it
+    and the buckets beside those.  A bucket without rows counts as 0, so a total
+    outage is 'low'.
+    """
+    first = monitor_window(run_date, days=2 * days)[0]
+    last = monitor_window(run_date, include_last_day=True)[1]
+    step, day = dt.timedelta(seconds=BUCKET_SECONDS), dt.timedelta(days=1)
+    points = metric_points(feed_bucket_metrics(feed, first, last), message_bucket_metrics(messages, first, last))
+    every_bucket = feed.sparkSession.range(1).select(
+        F.explode(F.array(F.lit("Android"), F.lit("iOS"))).alias("os"),
+        F.sequence(F.lit(first), F.lit(last), F.lit(step)).alias("buckets")).select(
+        "os", F.explode(F.array(*[F.lit(m) for m in ("views", "likes", "messages")])).alias("metric"), "buckets").select(
+        "os", "metric", F.explode("buckets").alias("bucket"))
+    series = checkpointed(every_bucket.join(points, ["os", "metric", "bucket"], "left").select(
+        "os", "metric", "bucket", F.coalesce("value", F.lit(0)).cast("long").alias("value")))
+    shifts = F.array(*[F.lit(k * day + j * step) for k in range(1, days + 1) for j in (-1, 0, 1)])
+    usual = (series.select("os", "metric", "value", "bucket", F.explode(shifts).alias("shift"))
+             .groupBy("os", "metric", (F.col("bucket") + F.col("shift")).alias("bucket"))
+             .agg(F.avg("value").alias("expected"), F.stddev_samp("value").alias("sd")))
+    status = (F.when(F.col("value") < F.col("expected") - alarm * F.col("sd"), "low")
+              .when(F.col("value") > F.col("expected") + alarm * F.col("sd"), "high").otherwise(OK))
+    return (series.where(F.col("bucket") >= F.lit(first + days * day)).join(usual, ["os", "metric", "bucket"], "left")
+            .withColumn("status", status))

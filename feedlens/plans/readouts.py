@@ -10,14 +10,15 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.session import checkpointed
 from feedlens.functions.columns import (
-    LIKE, VIEW, age_band, count_action, during, gender_label, ratio,
+    LIKE, VIEW, age_band, count_action, during, gender_label, on_days, ratio,
 )
-from feedlens.operators import experiment, hypothesis, resampling
+from feedlens.functions.stats import chi_square_p
+from feedlens.operators import experiment, histogram, hypothesis, resampling
 
 
 def aa_check(users: DataFrame, arm_a: int, arm_b: int) -> DataFrame:
@@ -210,3 +211,78 @@ def arm_mixtures(users: DataFrame, arms: Sequence[int], components: int = 2) ->
             F.lit(int(arm)).alias("exp_group"), "*")
         out = fit if out is None else out.unionByName(fit)
     return out
+
+
+def cuped_tests(feed: DataFrame, before: tuple, period: tuple, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Welch tests on CTR after removing what each user's own earlier CTR explains.
+
+    ``before`` and ``period`` adjoin.  ``theta`` is the slope of CTR on earlier
+    CTR over both arms of a pair, and ``variance_left`` the part of the variance
+    that remains.  Users without an earlier CTR keep their value.
+    """
+    def ctr(days: tuple) -> Column:
+        rows = on_days("time", *days)
+        return ratio(F.count_if(rows & (F.col("action") == LIKE)), F.count_if(rows & (F.col("action") == VIEW)))
+
+    users = checkpointed(during(feed, before[0], period[1]).where(F.col("exp_group").isin([a for p in pairs for a in p]))
+                         .groupBy("user_id", "exp_group").agg(ctr(before).alias("x"), ctr(period).alias("y"))
+                         .where("y IS NOT NULL"))
+    out = None
+    for pair in pairs:
+        arms = users.where(F.col("exp_group").isin(list(pair)))
+        fit = arms.where("x IS NOT NULL").agg(F.struct(
+            F.count("x").alias("n"), F.avg("x").alias("mean"),
+            F.coalesce(F.try_divide(F.covar_samp("x", "y"), F.var_samp("x")), F.lit(0.0)).alias("theta"))).scalar()
+        adjusted = arms.withColumn("fit", fit).withColumn("adjusted", F.coalesce(
+            F.col("y") - F.col("fit.theta") * (F.col("x") - F.col("fit.mean")), F.col("y")))
+        a, b = (F.col("exp_group") == arm for arm in pair)
+        left = adjusted.agg(F.try_divide(
+            F.var_samp(F.when(a, F.col("adjusted"))) + F.var_samp(F.when(b, F.col("adjusted"))),
+            F.var_samp(F.when(a, F.col("y"))) + F.var_samp(F.when(b, F.col("y"))))).scalar()
+        test = hypothesis.welch_ttest(adjusted, "adjusted", "exp_group", [pair]).select(
+            "arm_a", "arm_b", "n_a", "n_b", fit["n"].alias("with_x"), fit["theta"].alias("theta"),
+            "mean_a", "mean_b", "t", "df", "p", left.alias("variance_left"))
+        out = test if out is None else out.unionByName(test)
+    return out
+
+
+def health_check(feed: DataFrame, first_day, last_day) -> DataFrame:
+    """Whether the arms are equally large and alike, by chi-square tests, and how many users switched arms.
+
+    A user with several values of a trait counts once in each.
+    """
+    traits = {"gender": gender_label("gender"), "age": age_band("age"), "os": F.col("os"), "source": F.col("source")}
+    users = checkpointed(during(feed, first_day, last_day).groupBy("user_id", "exp_group").agg(
+        *[F.collect_set(F.struct(value.alias("value"))).alias(name) for name, value in traits.items()]))
+    one = F.array(F.struct(F.lit("all").alias("value")))
+    cells = users.select("exp_group", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), values.alias("has"))
+        for name, values in [("arm_size", one), *[(t, F.col(t)) for t in traits]]]))).select(
+        "check_name", "exp_group", F.explode("has").alias("has")).groupBy("check_name", "exp_group", "has").count()
+    arm, row = Window.partitionBy("check_name", "exp_group"), Window.partitionBy("check_name", "has")
+    of_arm = F.when(F.col("check_name") == "arm_size", 1.0).otherwise(F.sum("count").over(arm).cast("double"))
+    n, arms = F.sum("count"), F.count_distinct(F.struct("exp_group"))
+    part = F.sum(F.col("count") * F.col("count") / (F.col("of_arm") * F.col("of_row")))
+    # The sum of (count - expected)^2 / expected over all cells, empty ones included.
+    tests = (cells.withColumn("of_arm", of_arm).withColumn("of_row", F.sum("count").over(row)).groupBy("check_name").agg(
+        n.alias("users"), F.when(F.col("check_name") == "arm_size", part * arms - n).otherwise(n * (part - 1)).alias("statistic"),
+        ((arms - 1) * F.when(F.col("check_name") == "arm_size", 1).otherwise(F.count_distinct("has") - 1)).cast("int").alias("df")))
+    switched = users.groupBy("user_id").count().agg(
+        F.lit("switched").alias("check_name"), F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("count") > 1).cast("double").alias("statistic"), F.lit(None).cast("int").alias("df"))
+    names = feed.sparkSession.range(1).select(F.explode(F.array(*[
+        F.lit(c) for c in ("arm_size", *traits, "switched")])).alias("check_name"))
+    return names.join(tests.unionByName(switched), "check_name", "left").select(
+        "check_name", F.coalesce("users", F.lit(0)).alias("users"), F.coalesce("statistic", F.lit(0.0)).alias("statistic"),
+        "df", chi_square_p(F.col("statistic"), F.col("df")).alias("p"))
+
+
+def bootstrap_histogram(users: DataFrame, arm_a: int, arm_b: int, replicates: int = 2000, bins: int = 50) -> DataFrame:
+    """Histograms of the bootstrap's pooled CTR per arm, on shared bins, and of the difference between the arms."""
+    drawn = checkpointed(resampling.poisson_bootstrap(users, [arm_a, arm_b], replicates))
+    difference = resampling.bootstrap_difference(drawn, arm_a, arm_b).withColumn("exp_group", F.lit(0))
+    parts = [(histogram.metric_histogram(drawn, "ctr", [arm_a, arm_b], bins), F.concat(F.lit("arm_"), F.col("exp_group"))),
+             (histogram.metric_histogram(difference, "diff", [0], bins), F.lit("difference"))]
+    arms, diff = (h.select(name.alias("series"), "bin", "bin_start", "bin_end", F.col("users").alias("replicates"))
+                  for h, name in parts)
+    return arms.unionByName(diff)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_midnight
 from feedlens.operators import (
-    experiment, histogram, hypothesis, kpi, monitoring, planning, quality, resampling, rollup,
+    engagement, experiment, histogram, hypothesis, kpi, monitoring, planning, quality, resampling, rollup,
 )
 from feedlens.plans import daily_report, readouts
 from feedlens.plans.calendar import (
@@ -357,6 +357,48 @@ def arm_ctr_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.arm_mixtures(users, [TEST, CONTROL], components=2)
 
 
+def cuped_ctr_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests on CTR for both arm pairs after removing what the pre-period explains."""
+    return readouts.cuped_tests(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK, LINEARIZATION_PAIRS)
+
+
+def experiment_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and traits of the arms compared, and users who switched arms."""
+    return readouts.health_check(read_feed(spark, data_dir), *EXPERIMENT_WEEK)
+
+
+def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the bootstrap per arm and of the difference, on 50 bins."""
+    return readouts.bootstrap_histogram(_week_users(spark, data_dir, [CONTROL, TEST]), CONTROL, TEST)
+
+
+def user_reaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per arm who like more, and less, than in their own pre-period."""
+    return engagement.reaction_split(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK)
+
+
+# ---------------------------------------------------------------- use of the app
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each source who return on the days after their first."""
+    return engagement.retention_cohorts(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
+
+
+def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions over feed and messenger."""
+    return engagement.session_report(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
+
+
+def views_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per user in the experiment week beside the pre-period's."""
+    return engagement.views_shift(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK)
+
+
+def seasonal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-hours of the last week against the same time on the days before."""
+    return monitoring.seasonal_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir), READOUT_DATE)
+
+
 # ---------------------------------------------------------------- experiment planning
 
 ARM_SIZE = 30_591
