@@ -122,3 +122,11 @@ def test_leaks_tolerate_replaced_words(spark):
     assert got == {(1, 0): 50, (2, 1): 5, (4, 2): -20, (5, 3): 300, (6, 4): 0, (7, 5): 0}
     assert decontamination.leaks(spark.createDataFrame([], DOCS), benchmark).count() == 0
     assert decontamination.leaks(spark.createDataFrame(rows, DOCS), benchmark.limit(0)).count() == 0
+
+
+def test_repeated_lines_of_empty_null_and_repeated_rows(spark):
+    schema = "doc_id long, text string, line string"
+    odd = [(1, "a b c\n\na B c", "x"), (1, "q", "y"), (2, "\n", "z"), (3, "a b c", "z"), (4, None, "x"), (None, "a b c", "x")]
+    assert line_dedup.repeated_lines(spark.createDataFrame([], schema)).count() == 0
+    got = line_dedup.repeated_lines(spark.createDataFrame(odd, schema)).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1, 0), (3, 0, 1, 0)]
