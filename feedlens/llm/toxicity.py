@@ -2,7 +2,7 @@
 
 The features are densities of insulting words, how often these stand near a
 second-person pronoun, capitals, punctuation, and words with digits or signs
-inside, as people write to get past filters.  The list of insulting word stems
+inside, as people write to get past filters.  The list of insulting words
 is learned from the labelled texts, so it covers every language they do.  The
 trees' scores are calibrated by isotonic regression on rows they did not see.
 """
@@ -21,9 +21,9 @@ from feedlens.llm.text import plain_words, stored, text_or_empty, word_count
 
 #: Labelled rows that the model is fitted on at most.
 MAX_TRAINING_ROWS = 20_000
-#: Letters of a word stem, and stems in the learned list.
-STEM_LETTERS, LEXICON_SIZE = 4, 64
-#: A stem is listed if so many toxic texts have it, and toxic texts so many times as often as others.
+#: Words in the learned list, with room for those of several languages.
+LEXICON_SIZE = 1_000
+#: A word is listed if so many toxic texts have it, and toxic texts so many times as often as others.
 LEAST_TEXTS, LEAST_RATIO = 3, 8.0
 PRONOUNS = ("you", "your", "yours", "u", "du", "dich", "dir", "dein", "ihr", "euch", "tu", "te", "toi", "ton", "vous",
             "votre", "tú", "ti", "tus", "usted", "vosotros")
@@ -31,30 +31,29 @@ FEATURES = ("lexicon_density", "lexicon_hits", "near_pronoun", "capitals", "punc
 
 
 def learn_lexicon(rows: DataFrame) -> list[str]:
-    """Stems that mark toxic texts in rows of (text, label), the strongest first."""
+    """Words that mark toxic texts in rows of (text, label), the strongest first."""
     totals = rows.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).first()
-    stems = rows.select("label", F.explode(F.array_distinct(F.transform(
-        plain_words("text"), lambda w: F.left(w, F.lit(STEM_LETTERS))))).alias("stem"))
-    counts = stems.groupBy("stem").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+    words = rows.select("label", F.explode(F.array_distinct(plain_words("text"))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
     ratio = ((F.col("toxic") + 0.5) / (totals.toxic + 1)) / ((F.col("clean") + 0.5) / (totals.clean + 1))
     strongest = (counts.where((F.col("toxic") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
-                 .orderBy((F.col("toxic") * F.log(ratio)).desc(), "stem").limit(LEXICON_SIZE))
-    return [r.stem for r in strongest.collect()]
+                 .orderBy((F.col("toxic") * F.log(ratio)).desc(), "word").limit(LEXICON_SIZE))
+    return [r.word for r in strongest.collect()]
 
 
 def with_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
     """``docs`` with the columns FEATURES in place of ``text``; an empty text has zeros."""
     kept = [c for c in docs.columns if c != "text"]
     text = text_or_empty("text")
-    insults = F.size(F.filter(plain_words(text), lambda w: F.left(w, F.lit(STEM_LETTERS)).isin(lexicon)))
-    counted = docs.select(*kept, text.alias("text"), insults.alias("insults"),
+    # One sign a word: x for an insult, p for a pronoun.
+    signs = F.array_join(F.transform(plain_words(text), lambda w: F.when(w.isin(lexicon), "x").when(
+        w.isin(*PRONOUNS), "p").otherwise("-")), "")
+    counted = docs.select(*kept, text.alias("text"), signs.alias("signs"),
                           F.greatest(word_count(text), F.lit(1)).alias("words"))
-    # Stems hold letters and digits only, so they need no quoting.
-    near = (f"(?<!\\p{{L}})(?:{'|'.join(PRONOUNS)})(?!\\p{{L}})(?:\\s+\\S+){{0,3}}?\\s+"
-            f"(?:{'|'.join(lexicon) or '(?!)'})")
+    counted = counted.withColumn("insults", F.regexp_count("signs", F.lit("x")))
     letters = F.greatest(F.length("text"), F.lit(1))
     columns = [F.col("insults") / F.col("words"), F.col("insults"),
-               F.when(F.col("insults") > 0, F.regexp_count(F.lower("text"), F.lit(near))).otherwise(0) / F.col("words"),
+               F.regexp_count("signs", F.lit("p.{0,3}?x")) / F.col("words"),
                F.regexp_count("text", F.lit(r"\p{Lu}")) / letters,
                F.regexp_count("text", F.lit(r"[!?*#$%&]")) / letters,
                F.regexp_count("text", F.lit(r"[0-9@$*!]\p{L}")) / F.col("words"), F.log(F.col("words").cast("double"))]

@@ -24,6 +24,15 @@ def test_held_out_rows_are_told_apart(spark, sf_dir, query, label, least):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxic_texts_are_told_apart_in_every_language(spark, sf_dir):
+    folder = sf_dir.replace("sf0.01", "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    rows = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").join(langs, "doc_id").collect()
+    for lang in ("de", "en", "es", "fr"):
+        assert auc([(r.score, r.toxic) for r in rows if r.lang == lang]) > 0.95, lang
+
+
 @pytest.mark.parametrize("score", [toxicity.toxicity, quality.quality])
 def test_odd_rows_are_scored(spark, score):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "some words " * 20_000, 0), (3, "twice", 0), (None, "x", 0)],
