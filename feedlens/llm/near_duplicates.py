@@ -33,8 +33,8 @@ THRESHOLD = 0.8
 RECALL = 0.998
 #: Words a signature task handles at once, small enough for a CPU's cache.
 CHUNK_WORDS = 1 << 16
-#: N-grams in one part of a bucket.
-PART_NGRAMS = 250_000
+#: N-grams and documents in one part of a bucket; a comparison holds a square of the documents of two parts.
+PART_NGRAMS, PART_ROWS = 250_000, 1_500
 
 
 def choose_bands(threshold: float, recall: float, rows: int = 5) -> tuple[int, int]:
@@ -188,6 +188,18 @@ def candidate_buckets(reps: DataFrame, bands: int) -> DataFrame:
     return members.join(needed, ["band", "value"])
 
 
+def dealt_in_parts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` of buckets, once for each pair of parts (``low_part``, ``high_part``) that they are compared in."""
+    sized = members.join(sets.select("id", F.size("grams").alias("n")), "id")
+    parts = sized.groupBy("band", "value").agg(F.greatest(
+        F.ceil(F.sum("n") / F.lit(PART_NGRAMS)), F.ceil(F.count("*") / F.lit(PART_ROWS))).alias("parts"))
+    return (members.join(parts, ["band", "value"])
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
+            .drop("parts", "other"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM,
                     threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row per document: (id, class_id, links, copies).
@@ -213,14 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     sets = stored(ngram_sets(texts, ngram), "ngrams")
 
-    sized = members.join(sets.select("id", F.size("grams").alias("n")), "id")
-    parts = sized.groupBy("band", "value").agg(F.ceil(F.sum("n") / F.lit(PART_NGRAMS)).alias("parts"))
-    dealt = (members.join(parts, ["band", "value"])
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-             .drop("parts", "other"))
-    found = stored(dealt.join(sets, "id").groupBy("band", "value", "low_part", "high_part").applyInArrow(
+    found = stored(dealt_in_parts(members, sets).join(sets, "id").groupBy("band", "value", "low_part", "high_part").applyInArrow(
         _verified(threshold), "id long, root long, links long"), "links")
 
     linked = (connected_components(found.select("id", "root")).toDF("rep", "class_id")

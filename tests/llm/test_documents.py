@@ -69,14 +69,25 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert got[0].copies == 2 and got[202].copies == 2
 
 
-def test_a_bucket_in_many_parts_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PART_NGRAMS", 500)
+@pytest.mark.parametrize("bound, most", [("PART_NGRAMS", 500), ("PART_ROWS", 10)])
+def test_a_bucket_in_many_parts_loses_no_link(spark, monkeypatch, bound, most):
+    monkeypatch.setattr(near_duplicates, bound, most)
     base = made_up_words(1, 100)
     docs = spark.createDataFrame([(i, " ".join(edited(base, i, 1)), 0, "") for i in range(60)], DOCS)
     rows = near_duplicates.near_duplicates(docs, recall=1 - 1e-9).collect()
     assert {r.class_id for r in rows} == {0} and {r.links for r in rows} == {59}
 
 
+def test_many_short_texts_are_compared_in_small_parts(spark):
+    members = spark.range(12_000).selectExpr("id", "0 AS band", "7L AS value", "array(7L) AS bands")
+    sets = spark.range(12_000).selectExpr("id", "sequence(id, id + 9) AS grams")
+    dealt = near_duplicates.dealt_in_parts(members, sets)
+    pairs = dealt.groupBy("low_part", "high_part").count().collect()
+    parts = {p for r in pairs for p in (r.low_part, r.high_part)}
+    assert len(pairs) == len(parts) * (len(parts) + 1) / 2
+    assert max(r["count"] for r in pairs) < 2.2 * near_duplicates.PART_ROWS
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     rows = [(1, "a b c d e f", 0, "")] * 3 + [(None, "a b c d e f", 0, ""), (None, "only here", 0, "")]
