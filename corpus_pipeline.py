@@ -4,6 +4,10 @@ Toxic documents go, one document of each group of near duplicates stays, and
 documents that hold benchmark passages go.  The rest is mixed to the weights of
 its sources and placed in shards.  Each stage is written as Parquet in the
 shared folder before the next reads it.
+
+The stages know documents by id.  The first one gives an id made from the text to
+documents without one and to different texts that share one; of rows that then
+have the same id, and so the same text, the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import decontamination, mixing, near_duplicates, queries, sharding, toxicity
-from feedlens.llm.text import stored
+from feedlens.llm.text import stored, text_or_empty
 
 #: Documents with this chance of being toxic go.
 TOXIC = 0.5
@@ -26,14 +30,33 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a new ``doc_id`` where it is null or stands for different texts.
+
+    New ids are above 2**62, so that a group of near duplicates keeps a document with an id of its own.
+    """
+    mark = F.xxhash64(text_or_empty("text"))
+    made = mark.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    shared = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min(mark).alias("low"), F.max(mark).alias("high")).where("low != high").select(
+        "doc_id", F.lit(True).alias("shared")), "shared_ids")
+    if shared.isEmpty():
+        return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    return docs.join(shared, "doc_id", "left").withColumn(
+        "doc_id", F.when(F.col("shared") | F.col("doc_id").isNull(), made).otherwise(F.col("doc_id"))).select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are probably not toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    docs = with_own_ids(docs)
     return _without(docs, toxicity.toxicity(docs, labels).where(F.col("score") >= TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id"])
     return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id != class_id"))
 
 
