@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from feedlens.llm import decontamination, mixing, near_duplicates, queries, sharding, toxicity
 from feedlens.llm.text import stored, text_or_empty
 
-#: Documents with this chance of being toxic go.
-TOXIC = 0.5
 #: Share of all words that the mix keeps; each document is in it once at most.
 MIX_SHARE = 0.9
 
@@ -50,7 +48,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that are probably not toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     docs = with_own_ids(docs)
-    return _without(docs, toxicity.toxicity(docs, labels).where(F.col("score") >= TOXIC))
+    return _without(docs, toxicity.toxicity(docs, labels).where(F.col("score") >= queries.TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from feedlens.llm import decontamination, line_dedup, mixing, near_duplicates, q
 #: Weights of the sources in the training mix, in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
 SHARDS = 8
+#: Documents with this chance of being toxic count as toxic.
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,7 +53,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each document is toxic; a quarter of the labels is held out."""
     held_out = _fold(4) == 2
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    return _scored(toxicity.toxicity(_table(spark, data_dir, "documents"), labels), held_out, 0.3)
+    return _scored(toxicity.toxicity(_table(spark, data_dir, "documents"), labels), held_out, TOXIC)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

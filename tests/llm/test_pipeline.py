@@ -17,3 +17,10 @@ def test_repeated_rows_and_rows_without_an_id_are_told_apart(spark, tmp_path):
     got = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted(r.text for r in got) == texts and len({r.doc_id for r in got}) == 4
     assert [r.doc_id for r in got if r.text == texts[0]] == [1] and all(r.doc_id for r in got)
+
+
+def test_documents_predicted_toxic_go(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "toxicity", lambda docs, _: docs.selectExpr("doc_id", "doc_id / 10 AS score"))
+    docs = spark.createDataFrame([(i, f"text {i}", "x") for i in range(10)], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == {0, 1, 2}
