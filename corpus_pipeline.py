@@ -2,8 +2,8 @@
 
 Toxic documents go, one document of each group of near duplicates stays, and
 documents that hold benchmark passages go.  The rest is mixed to the weights of
-its sources and placed in shards.  Each stage is written as Parquet in the
-shared folder before the next reads it.
+its sources, some documents more than once, and placed in shards.  Each stage is
+written as Parquet in the shared folder before the next reads it.
 
 The stages know documents by id.  The first one gives an id made from the text to
 documents without one and to different texts that share one; of rows that then
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from feedlens.llm import decontamination, mixing, near_duplicates, queries, sharding, toxicity
 from feedlens.llm.text import stored, text_or_empty
 
-#: Share of all words that the mix keeps; each document is in it once at most.
-MIX_SHARE = 0.9
-
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
@@ -64,9 +61,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the mix of sources takes."""
-    mix = mixing.mixed(docs, queries.SOURCE_WEIGHTS, ratio=MIX_SHARE, max_repeats=1)
-    return _without(docs, mix.where("times = 0"))
+    """Every document as many times as the mix of sources takes it."""
+    mix = mixing.mixed(docs, queries.SOURCE_WEIGHTS, queries.MIX_RATIO, queries.MIX_REPEATS)
+    copies = docs.join(mix.where("times > 0").select("doc_id", "times"), "doc_id")
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

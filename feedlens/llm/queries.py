@@ -9,6 +9,8 @@ from feedlens.llm import decontamination, line_dedup, mixing, near_duplicates, q
 
 #: Weights of the sources in the training mix, in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
+#: Words of the mix as a share of all words, and how often it holds a document at most.
+MIX_RATIO, MIX_REPEATS = 1.5, 2
 SHARDS = 8
 #: Documents with this chance of being toxic count as toxic.
 TOXIC = 0.3
@@ -37,7 +39,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the training mix takes of every document, none more than twice."""
-    return mixing.mixed(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, ratio=1.5, max_repeats=2)
+    return mixing.mixed(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_RATIO, MIX_REPEATS)
 
 
 def _fold(folds: int) -> Column:

@@ -24,3 +24,11 @@ def test_documents_predicted_toxic_go(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(toxicity, "toxicity", lambda docs, _: docs.selectExpr("doc_id", "doc_id / 10 AS score"))
     docs = spark.createDataFrame([(i, f"text {i}", "x") for i in range(10)], DOCS)
     assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == {0, 1, 2}
+
+
+def test_the_mix_holds_documents_as_often_as_it_says(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "abc"[i % 3]) for i in range(300)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    times = {r.doc_id: r.times for r in queries.source_mix(spark, str(tmp_path)).collect() if r.times}
+    got = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).groupBy("doc_id").count().collect()
+    assert dict(map(tuple, got)) == times and max(times.values()) == 2
