@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import decontamination, line_dedup, mixing, near_duplicates, quality, sharding, toxicity
+from feedlens.llm import (
+    clustering, decontamination, line_dedup, mixing, near_duplicates, quality, sharding, top_k, toxicity,
+)
 
 #: Weights of the sources in the training mix, in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -68,3 +70,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of any document."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components after ten rounds with eight centroids."""
+    return clustering.clustered(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth id."""
+    return top_k.top_k(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
