@@ -17,3 +17,5 @@ READOUT_DATE = dt.date(2024, 10, 4)
 # Arms compared in the readouts: control 1 against test 2; control 0 against test 3.
 CONTROL, TEST = 1, 2
 LINEARIZATION_PAIRS = ((0, 3), (1, 2))
+# The last day of which the collector delivered events after the logs end.
+DELIVERED_UNTIL = dt.date(2024, 10, 5)

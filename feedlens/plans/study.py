@@ -19,13 +19,13 @@ from feedlens.operators import (
 )
 from feedlens.plans import daily_report, readouts
 from feedlens.plans.calendar import (
-    CONTROL, EXPERIMENT_WEEK, LINEARIZATION_PAIRS, LOG_SPAN, PRE_PERIOD, READOUT_DATE, TEST,
+    CONTROL, DELIVERED_UNTIL, EXPERIMENT_WEEK, LINEARIZATION_PAIRS, LOG_SPAN, PRE_PERIOD, READOUT_DATE, TEST,
 )
 from feedlens.session import job_dir
-from feedlens.sources import ingest
+from feedlens.sources import deliveries, ingest
 from feedlens.sources import sql as analyst_sql
 from feedlens.sources.tables import (
-    FEED_SCHEMA, REPORT_SCHEMA, read_alert_rules, read_feed, read_messages, table_path,
+    FEED_SCHEMA, read_alert_rules, read_deliveries, read_feed, read_messages, table_path,
 )
 from feedlens.streaming import jobs
 
@@ -508,6 +508,14 @@ def ingest_rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(ingest.reject_summary(msgs, "message_actions")))
 
 
+def deliveries_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the collector delivered for two further days, each stored once."""
+    where = job_dir(spark, "deliveries")
+    deliveries.load_deliveries(spark, read_deliveries(spark, data_dir), where, utc_midnight(LOG_SPAN[0]),
+                               utc_midnight(DELIVERED_UNTIL + dt.timedelta(days=1)))
+    return deliveries.read_events(spark, where)
+
+
 # ---------------------------------------------------------------- continuous jobs
 # Each runs its streaming query until the source is drained (available-now
 # trigger), then returns the table the query maintains.

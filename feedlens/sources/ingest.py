@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import LIKE, VIEW, utc_day, utc_instant
+from feedlens.sources.partitions import MARK, replace_partitions
 from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
 
 MISSING_KEY, BAD_ACTION, OUT_OF_SPAN = "missing_key", "bad_action", "out_of_span"
@@ -76,32 +77,33 @@ def load_validated(spark: SparkSession, source_path: str, schema: T.StructType,
                    target: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Read ``source_path`` with ``schema`` and store it validated under ``target``.
 
-    Replaces the stored days from ``start`` to ``end`` that the source has rows of, and leaves the others, so
-    loads of different days add up and a rerun doubles nothing.  Each range of
-    days has a quarantine of its own.  Rows are dealt by day before the write,
-    which keeps the number of files small and splits large days.  Returns the
-    stored valid rows.
+    Replaces all stored days from ``start`` to ``end``, also those the source has
+    no more rows of, and leaves the others: loads of different days add up, and
+    a rerun leaves every row of the source in one place.  Each range of days has
+    a quarantine of its own.  Returns the stored valid rows.
     """
     first, last = utc_instant(start).date(), (utc_instant(end) - dt.timedelta(microseconds=1)).date()
-    checked = validate(spark.read.schema(schema).parquet(source_path), reason)
-    own = F.lit(f"{QUARANTINE} {first} {last}")
-    dealt = checked.withColumn("status", F.when(F.col("status") == VALID, F.lit(VALID)).otherwise(own)).hint(
-        "rebalance", "status", "day")
-    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status", "day").parquet(target))
+    own = f"{QUARANTINE} {first} {last}"
+    valid = F.col("status") == VALID
+    checked = validate(spark.read.schema(schema).parquet(source_path), reason).withColumns({
+        "status": F.when(valid, F.lit(VALID)).otherwise(F.lit(own)),
+        "day": F.when(valid, F.col("day")).otherwise(F.lit(first))})  # a rejected row may have any time or none
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    replace_partitions(checked, target, ["status", "day"], [(own, first), *[(VALID, day) for day in days]])
     return read_validated(spark, target, schema)
 
 
 def read_validated(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The stored valid rows, typed, with ``day`` last (only valid partitions are read)."""
     return (spark.read.schema(stored_schema(schema)).parquet(target)
-            .where(F.col("status") == VALID).select(*schema.fieldNames(), "day"))
+            .where((F.col("status") == VALID) & F.col("reject_reason").isNull()).select(*schema.fieldNames(), "day"))
 
 
 def read_quarantine(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The stored rejected rows with their reason and day."""
     return (spark.read.schema(stored_schema(schema)).parquet(target)
-            .where(F.col("status") != VALID).drop("status"))
+            .where((F.col("status") != VALID) & (F.col("reject_reason") != MARK))
+            .withColumn("day", utc_day("time")).drop("status"))
 
 
 def load_feed(spark: SparkSession, source_path: str, target: str,

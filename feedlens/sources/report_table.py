@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_date
 from feedlens.session import checkpointed
-from feedlens.sources.tables import REPORT_COLUMNS
+from feedlens.sources.tables import REPORT_COLUMNS, quote_name
 
 REPORT_DDL = """
 CREATE TABLE IF NOT EXISTS {table} (
@@ -38,11 +38,6 @@ PARTITIONED BY (event_date)
 DATA_COLUMNS = [c for c in REPORT_COLUMNS if c != "event_date"]
 
 
-def quote_name(name: str) -> str:
-    """Backquote each part of a (possibly qualified) table name."""
-    return ".".join(f"`{part}`" for part in name.split("."))
-
-
 def create_report_table(spark: SparkSession, table: str, location: str | None = None) -> None:
     """Create the typed report table once; a no-op when it already exists."""
     loc = f"LOCATION '{location}'" if location else ""

@@ -11,12 +11,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.sources.tables import read_alert_rules, read_feed, read_messages, read_report_history
+from feedlens.sources.tables import (
+    Database, read_alert_rules, read_deliveries, read_feed, read_messages, read_report_history,
+)
 
 READERS = {
     "feed_actions": read_feed,
     "message_actions": read_messages,
     "alert_rules": read_alert_rules,
+    "deliveries": read_deliveries,
     "report_history": read_report_history,
 }
 
@@ -39,12 +42,12 @@ def placeholders(text: str) -> set[str]:
     return set(re.findall(r"\{(\w+)\}", text))
 
 
-def run_sql(spark: SparkSession, text: str, data_dir: str, **params) -> DataFrame:
-    """Run ``text`` with each ``{table}`` bound to that table of ``data_dir``.
+def run_sql(spark: SparkSession, text: str, tables: str | Database, **params) -> DataFrame:
+    """Run ``text`` with each ``{table}`` bound to that table of a folder or database.
 
     Named parameters (``:start``) are bound to ``params`` as typed literals.
     Write calendar days as ``to_date(convert_timezone('UTC', time))`` to get
     UTC days whatever the session time zone.
     """
-    tables = {name: READERS[name](spark, data_dir) for name in placeholders(text) if name in READERS}
-    return spark.sql(text, args=params or None, **tables)
+    bound = {name: READERS[name](spark, tables) for name in placeholders(text) if name in READERS}
+    return spark.sql(text, args=params or None, **bound)

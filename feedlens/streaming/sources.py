@@ -8,17 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system the cluster uses."""
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
+from feedlens.sources.partitions import fs_path, path_exists
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -27,7 +17,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
     ``path`` may also name one file; its folder is then watched for that name.
     """
-    p, fs = _fs_path(spark, path)
+    p, fs = fs_path(spark, path)
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))

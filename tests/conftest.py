@@ -9,7 +9,7 @@ import pytest
 
 from feedlens.session import build_session
 
-TABLES = ("feed_actions", "message_actions", "alert_rules", "report_history")
+TABLES = ("feed_actions", "message_actions", "alert_rules", "report_history", "deliveries")
 
 
 def data_root() -> str:

@@ -66,3 +66,13 @@ def test_loads_of_different_days_add_up(spark, sf_dir, tmp_path):
         counts.append({r.day.isoformat(): r["count"] for r in rows})
     assert list(counts[0]) == ["2024-09-20"] and sorted(counts[1]) == ["2024-09-20", "2024-09-21"]
     assert counts[1] == counts[2] and counts[1]["2024-09-20"] == counts[0]["2024-09-20"]
+
+
+def test_load_deliveries(spark, sf_dir, tmp_path):
+    from feedlens.sources.deliveries import read_events, read_rejected_events
+
+    main(["load-deliveries", "--source", f"{sf_dir}/deliveries.parquet", "--target", str(tmp_path / "events"),
+          "--first-day", "2024-09-20", "--last-day", "2024-10-05"])
+    events = spark.read.parquet(f"{sf_dir}/deliveries.parquet").select("event_id").distinct().count()
+    where = str(tmp_path / "events")
+    assert read_events(spark, where).count() + read_rejected_events(spark, where).count() == events
