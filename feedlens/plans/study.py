@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_midnight
 from feedlens.operators import (
-    engagement, experiment, histogram, hypothesis, kpi, monitoring, planning, quality, resampling, rollup,
+    engagement, experiment, histogram, hypothesis, kpi, monitoring, planning, quality, recommendation, resampling,
+    rollup,
 )
 from feedlens.plans import daily_report, readouts
 from feedlens.plans.calendar import (
@@ -389,6 +390,11 @@ def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.session_report(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
 
 
+def post_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen posts for every user who likes posts, learned from all days but the last."""
+    return recommendation.recommended_posts(read_feed(spark, data_dir), LOG_SPAN[0], LOG_SPAN[1] - dt.timedelta(days=1))
+
+
 def views_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per user in the experiment week beside the pre-period's."""
     return engagement.views_shift(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK)
