@@ -32,12 +32,12 @@ def retention_cohorts(feed: DataFrame, messages: DataFrame, first_day, last_day)
                     ratio("active_users", "cohort_users").alias("retention")))
 
 
-def session_report(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions per day: how many, how long and how busy.
+def session_ticks(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int) -> DataFrame:
+    """What each user does at each time over both logs, with the number of the session that it belongs to.
 
-    A session ends when a user does nothing for more than ``gap_seconds``, and
-    counts on the day it starts.  Events of one user at the same time are added
-    up first, so an automated account has at most one row per clock tick.
+    A session ends when a user does nothing for more than ``gap_seconds``.
+    Events of one user at the same time are added up first, so an automated
+    account has at most one row per clock tick.
     """
     events = during(feed, first_day, last_day).select("user_id", "time", "action", F.lit(0).alias("message")).union(
         during(messages, first_day, last_day).select("user_id", "time", F.lit(None).cast("string"), F.lit(1)))
@@ -47,8 +47,13 @@ def session_report(feed: DataFrame, messages: DataFrame, first_day, last_day, ga
     in_order = Window.partitionBy("user_id").orderBy("time")
     at = F.unix_micros("time")
     begins = F.coalesce(at - F.lag(at).over(in_order) > gap_seconds * 1_000_000, F.lit(True))
-    sessions = (ticks.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
-                .groupBy("user_id", "session")
+    return ticks.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
+
+
+def session_report(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per day: how many, how long and how busy.  A session counts on the day it starts."""
+    at = F.unix_micros("time")
+    sessions = (session_ticks(feed, messages, first_day, last_day, gap_seconds).groupBy("user_id", "session")
                 .agg(utc_day(F.min("time")).alias("day"), ((F.max(at) - F.min(at)) / 1e6).alias("seconds"),
                      *[F.sum(c).alias(c) for c in ("events", "views", "likes", "messages")]))
     return sessions.groupBy("day").agg(
@@ -95,3 +100,47 @@ def reaction_split(feed: DataFrame, before: tuple[dt.date, dt.date], after: tupl
             .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("z") > z_limit).alias("up"),
                  F.count_if(F.col("z") < -z_limit).alias("down"))
             .withColumn("share_up", ratio("up", "users")).withColumn("share_down", ratio("down", "users")))
+
+
+def session_paths(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions per day by the order in which users first view, like and write in them.
+
+    At equal times a view comes before a like and a like before a message.
+    ``view_like_write`` counts the sessions with a view, a like no earlier and a
+    message no earlier than that, whatever lies between.
+    """
+    upto = Window.partitionBy("user_id", "session").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    ticks = (session_ticks(feed, messages, first_day, last_day, gap_seconds)
+             .withColumn("viewed", F.max(F.col("views") > 0).over(upto))
+             .withColumn("liked", F.max(F.col("viewed") & (F.col("likes") > 0)).over(upto)))
+    steps = {"view": "views", "like": "likes", "message": "messages"}
+    firsts = F.array(*[F.struct(F.min(F.when(F.col(count) > 0, F.col("time"))).alias("at"), F.lit(i).alias("order"),
+                                F.lit(step).alias("step")) for i, (step, count) in enumerate(steps.items())])
+    sessions = ticks.groupBy("user_id", "session").agg(
+        utc_day(F.min("time")).alias("day"), F.max(F.col("liked") & (F.col("messages") > 0)).alias("whole"),
+        firsts.alias("firsts"))
+    in_order = F.array_sort(F.filter("firsts", lambda x: x["at"].isNotNull()))
+    path = F.array_join(F.transform(in_order, lambda x: x["step"]), ">")
+    paths = sessions.groupBy("day", F.when(path == "", "other").otherwise(path).alias("path")).agg(
+        F.count("*").alias("sessions"), F.count_if("whole").alias("view_like_write"))
+    return paths.select("day", "path", "sessions",
+                        ratio("sessions", F.sum("sessions").over(Window.partitionBy("day"))).alias("share"),
+                        "view_like_write")
+
+
+def time_to_like(feed: DataFrame, first_day, last_day) -> DataFrame:
+    """Every like with the user's latest view of the same post at or before it.
+
+    One row for each user, post and time with a like: how many likes, when the
+    post was viewed (null if never before), and the seconds between.  Rows of one
+    time are added up first, and users' posts are followed separately, so a very
+    active account spreads over many tasks.
+    """
+    seen = F.when(F.col("views") > 0, F.col("time"))
+    upto = Window.partitionBy("user_id", "post_id").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    moments = (during(feed, first_day, last_day).where(F.col("action").isin(VIEW, LIKE))
+               .groupBy("user_id", "post_id", "time")
+               .agg(count_action(LIKE).alias("likes"), count_action(VIEW).alias("views")))
+    micros = F.unix_micros("time") - F.unix_micros("viewed_at")
+    return (moments.withColumn("viewed_at", F.max(seen).over(upto)).where("likes > 0")
+            .select("user_id", "post_id", "time", "likes", "viewed_at", (micros / 1e6).alias("seconds")))

@@ -26,6 +26,11 @@ def _pair_sides(pairs: Sequence[tuple[int, int]], arm: Column) -> Column:
         for a, b in pairs]), lambda x: x["side"].isNotNull())
 
 
+def _asked_pairs(df: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row for each pair, so that a pair without any value has a result too."""
+    return df.sparkSession.createDataFrame([tuple(map(int, pair)) for pair in pairs], "arm_a int, arm_b int")
+
+
 def arm_moments(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
     """n, mean and sample variance of the finite values per (segment, arm)."""
     return (df.where(finite(value)).groupBy(*by, F.col(group).alias("arm"))
@@ -45,6 +50,8 @@ def welch_from_moments(moments: DataFrame, pairs: Sequence[tuple[int, int]],
     by = list(by)
     routed = moments.select(*by, "n", "mean", "var",
                             F.inline(_pair_sides(pairs, F.col("arm"))))
+    if not by:
+        routed = routed.unionByName(_asked_pairs(moments, pairs), allowMissingColumns=True)
 
     def pick(side: str, c: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{c}_{side}")
@@ -120,8 +127,10 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, pairs: Sequence[tuple[
                  F.col(f"c{idx[a]}").alias("ca"), F.col(f"c{idx[b]}").alias("cb"),
                  F.col(f"c{idx[b]}_below").alias("below_b"))
         for a, b in pairs])
-    sums = (ranked.select(*by, F.inline(per_pair))
-            .groupBy(*by, "arm_a", "arm_b")
+    routed = ranked.select(*by, F.inline(per_pair))
+    if not by:
+        routed = routed.unionByName(_asked_pairs(df, pairs), allowMissingColumns=True)
+    sums = (routed.groupBy(*by, "arm_a", "arm_b")
             .agg(F.sum("ca").alias("n_a"), F.sum("cb").alias("n_b"),
                  F.sum(F.col("ca") * (F.col("below_b") + F.col("cb") / 2)).alias("u"),
                  F.sum(F.pow(F.col("ca") + F.col("cb"), 3) - (F.col("ca") + F.col("cb")))

@@ -6,6 +6,7 @@ so the feed is scanned once per readout however many tests it holds.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 from itertools import combinations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.session import checkpointed
 from feedlens.functions.columns import (
-    LIKE, VIEW, age_band, count_action, during, gender_label, on_days, ratio,
+    LIKE, VIEW, age_band, as_date, count_action, during, gender_label, on_days, ratio, utc_day,
 )
 from feedlens.functions.stats import chi_square_p
 from feedlens.operators import experiment, histogram, hypothesis, resampling
@@ -286,3 +287,29 @@ def bootstrap_histogram(users: DataFrame, arm_a: int, arm_b: int, replicates: in
     arms, diff = (h.select(name.alias("series"), "bin", "bin_start", "bin_end", F.col("users").alias("replicates"))
                   for h, name in parts)
     return arms.unionByName(diff)
+
+
+def daily_watch(feed: DataFrame, first_day, last_day, pairs: Sequence[tuple[int, int]], level: float = 0.05) -> DataFrame:
+    """Welch tests of per-user CTR after every day of the experiment, with an alarm that may be read daily.
+
+    A day's test takes all rows from the first day up to that day.  The looks
+    share ``level`` equally, so equal arms give a false alarm in fewer than
+    ``level`` of the experiments; an alarm stays on for the days after it.  One
+    row for each pair and day, also without data.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    arms = sorted({arm for pair in pairs for arm in pair})
+    upto = [(day, F.col("day") <= F.lit(day)) for day in days]
+    looks = F.array(*[F.struct(F.lit(day).alias("day"), *[
+        F.coalesce(F.sum(F.when(inside, F.col(c))), F.lit(0)).alias(c) for c in ("likes", "views")]) for day, inside in upto])
+    by_day = during(feed, first, last).where(F.col("exp_group").isin(arms)).groupBy(
+        "user_id", "exp_group", utc_day("time").alias("day")).agg(
+        count_action(LIKE).alias("likes"), count_action(VIEW).alias("views"))
+    users = by_day.groupBy("user_id", "exp_group").agg(looks.alias("looks")).select("exp_group", F.inline("looks"))
+    tests = hypothesis.welch_ttest(users.withColumn("ctr", ratio("likes", "views")), "ctr", "exp_group", pairs, ["day"])
+    asked = feed.sparkSession.createDataFrame([(day, *pair) for day in days for pair in pairs], "day date, arm_a int, arm_b int")
+    alarm = F.coalesce(F.col("p") < level / len(days), F.lit(False))
+    so_far = Window.partitionBy("arm_a", "arm_b").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return asked.join(tests, ["day", "arm_a", "arm_b"], "left").fillna(0, ["n_a", "n_b"]).withColumn(
+        "alarm", F.max(alarm).over(so_far))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_midnight
 from feedlens.operators import (
-    engagement, experiment, histogram, hypothesis, kpi, monitoring, planning, quality, recommendation, resampling,
-    rollup,
+    active_users, engagement, experiment, histogram, hypothesis, kpi, monitoring, planning, quality, quantiles,
+    recommendation, resampling, rollup,
 )
 from feedlens.plans import daily_report, readouts
 from feedlens.plans.calendar import (
@@ -373,6 +373,16 @@ def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.bootstrap_histogram(_week_users(spark, data_dir, [CONTROL, TEST]), CONTROL, TEST)
 
 
+def views_deciles_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of views per user in each arm beside the control arm's."""
+    return quantiles.deciles_beside_control(_week_users(spark, data_dir))
+
+
+def daily_experiment_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both arm pairs tested after every day of the experiment, under one limit for false alarms."""
+    return readouts.daily_watch(read_feed(spark, data_dir), *EXPERIMENT_WEEK, LINEARIZATION_PAIRS)
+
+
 def user_reaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per arm who like more, and less, than in their own pre-period."""
     return engagement.reaction_split(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK)
@@ -390,6 +400,23 @@ def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.session_report(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
 
 
+def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per day by the order of views, likes and messages in them."""
+    return engagement.session_paths(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
+
+
+def time_to_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every like with the user's latest view of that post before it."""
+    return engagement.time_to_like(read_feed(spark, data_dir), *LOG_SPAN)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users from stored summaries of each day."""
+    where = job_dir(spark, "user_summaries")
+    active_users.store_user_summaries(read_feed(spark, data_dir), where, *LOG_SPAN)
+    return active_users.rolling_active_users(spark, where, *LOG_SPAN)
+
+
 def post_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen posts for every user who likes posts, learned from all days but the last."""
     return recommendation.recommended_posts(read_feed(spark, data_dir), LOG_SPAN[0], LOG_SPAN[1] - dt.timedelta(days=1))
