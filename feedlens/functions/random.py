@@ -38,3 +38,25 @@ def poisson_from_uniform(u: Column, lam: float = 1.0, upto: int = 20) -> Column:
     for k, p in reversed(list(enumerate(poisson_cdf(lam, upto)))):
         expr = F.when(u < F.lit(p), F.lit(k)).otherwise(expr)
     return expr.cast("int")
+
+
+#: From this mean on, a Poisson draw is a normal one with its skew put right.
+LARGE_MEAN = 32
+
+
+def poisson_of_many(n: str | Column, seed: int, purpose: str, *keys: Column | str) -> Column:
+    """The sum of ``n`` independent Poisson(1) draws, as one draw.
+
+    Few draws are made one by one, many as a single normal draw with a
+    correction of its skew; the two can't be told apart at that size.
+    """
+    n = F.col(n) if isinstance(n, str) else n
+
+    def one(i: Column) -> Column:
+        return poisson_from_uniform(seeded_uniform(seed, purpose, *keys, i)).cast("long")
+
+    few = F.aggregate(F.sequence(F.lit(1), n.cast("int")), F.lit(0).cast("long"), lambda total, i: total + one(i))
+    u, v = (seeded_uniform(seed, f"{purpose} {part}", *keys) for part in ("length", "angle"))
+    z = F.sqrt(-2 * F.log(1 - u)) * F.cos(2 * math.pi * v)
+    many = F.greatest(F.round(n + F.sqrt(n) * z + (z * z - 1) / 6), F.lit(0)).cast("long")
+    return F.when(n == 1, one(F.lit(1))).when(n < LARGE_MEAN, few).otherwise(many)

@@ -53,18 +53,20 @@ def round_half_even(c, places: int = 2):
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def kpi_digest(kpis: DataFrame) -> DataFrame:
+#: The words of the KPI message; a team may pass its own.
+DIGEST_LABELS = {"title": "Report for %s:", "dau": "DAU", "views": "Views", "likes": "Likes", "ctr": "CTR", "none": "null"}
+
+
+def kpi_digest(kpis: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
     """One five-line message per KPI row: date, DAU, views, likes and CTR to two places.
 
     CTR is printed in its shortest decimal form (0.2, not 0.20) and as 'null'
-    when there were no views.
+    when there were no views.  ``labels`` replaces words of DIGEST_LABELS, for
+    messages in another language; its title holds %s for the date.
     """
+    words = DIGEST_LABELS | (labels or {})
     rounded = kpis.withColumn("ctr_2", round_half_even(F.col("ctr")))
-    text = F.concat_ws(
-        "\n",
-        F.format_string("Report for %s:", F.date_format("day", "yyyy-MM-dd")),
-        F.concat(F.lit("DAU - "), F.col("dau").cast("string")),
-        F.concat(F.lit("Views - "), F.col("views").cast("string")),
-        F.concat(F.lit("Likes - "), F.col("likes").cast("string")),
-        F.concat(F.lit("CTR - "), F.coalesce(F.col("ctr_2").cast("string"), F.lit("null"))))
+    lines = [F.concat(F.lit(f"{words[name]} - "), F.coalesce(F.col(c).cast("string"), F.lit(words["none"])))
+             for name, c in {"dau": "dau", "views": "views", "likes": "likes", "ctr": "ctr_2"}.items()]
+    text = F.concat_ws("\n", F.format_string(words["title"], F.date_format("day", "yyyy-MM-dd")), *lines)
     return rounded.select("day", "dau", "views", "likes", "ctr_2", text.alias("text"))

@@ -171,21 +171,30 @@ def fit_rules(points: DataFrame, rules: DataFrame) -> DataFrame:
             .agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")))
 
 
-def alert_messages(summary: DataFrame) -> DataFrame:
+#: The words of the monitor's message; a team may pass its own, also for metrics (``{"CTR": "click rate"}``).
+ALERT_LABELS = {"title": "Current report (%s):", "outliers": "outliers", "times": "outlier times", "none": "null"}
+
+
+def alert_messages(summary: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
     """One message per rule: OS, metric, latest value, outlier count and outlier times (UTC).
 
     The text the monitor sends, for example
     ``Current report (iOS):\nCTR: 0.21, outliers: 1, outlier times: [2024-10-01 13:30:00]``.
+    ``labels`` replaces words of ALERT_LABELS and names of metrics, for messages
+    in another language.
     """
-    utc = F.lit("UTC")
+    words = ALERT_LABELS | (labels or {})
+    utc, none = F.lit("UTC"), F.lit(words["none"])
     times = F.array_join(F.transform(
         F.col("outlier_times"),
         lambda t: F.date_format(F.convert_timezone(None, utc, t), "yyyy-MM-dd HH:mm:ss")), ", ")
+    metric = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in words.items() for x in pair]), F.col("metric")),
+                        F.col("metric"))
     text = F.concat(
-        F.lit("Current report ("), F.coalesce(F.col("os"), F.lit("null")), F.lit("):\n"),
-        F.col("metric"), F.lit(": "), F.coalesce(F.col("latest_value").cast("string"), F.lit("null")),
-        F.lit(", outliers: "), F.col("outliers").cast("string"),
-        F.lit(", outlier times: ["), times, F.lit("]"))
+        F.format_string(words["title"], F.coalesce(F.col("os"), none)), F.lit("\n"),
+        metric, F.lit(": "), F.coalesce(F.col("latest_value").cast("string"), none),
+        F.lit(f", {words['outliers']}: "), F.col("outliers").cast("string"),
+        F.lit(f", {words['times']}: ["), times, F.lit("]"))
     return summary.select("os", "metric", "latest_bucket", "latest_value", "outliers",
                           text.alias("text"))
 

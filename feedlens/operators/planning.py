@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import VIEW, count_action, during, ratio, utc_day
 from feedlens.functions.stats import erfc
+from feedlens.session import checkpointed
 
 
 def views_distribution(feed: DataFrame, first_day, last_day) -> DataFrame:
@@ -47,31 +48,48 @@ def audience(feed: DataFrame, first_day, last_day, arms: int = 2, approx: bool =
             .withColumn("per_arm", F.col("audience") / F.lit(float(arms))))
 
 
-def traffic_moments(feed: DataFrame, first_day, last_day, min_views: int = 30) -> DataFrame:
-    """One row: moments of weekly views per user and of daily CTR per user-day.
+ALL_ACCOUNTS = "all"
+
+
+def traffic_moments(feed: DataFrame, first_day, last_day, min_views: int = 30,
+                    most_views: int | None = None) -> DataFrame:
+    """Moments of weekly views per user and of daily CTR per user-day.
 
     ``eligible`` is the share of users with at least ``min_views`` views,
     ``eligible_views`` the mean of views over all users with the others as 0,
     and ``largest_share`` the part of the summed squared views that comes from
     the most active account: near 1, that account alone decides the variance.
+    A day's CTR counts as 1 at most, as likes are drawn from views.
+
+    One row for all ``accounts``; with ``most_views``, a second one leaves out
+    the accounts that have more views than that in the period.
     """
-    rows = during(feed, first_day, last_day)
-    views = F.col("views").cast("double")
-    per_user = rows.groupBy("user_id").agg(count_action(VIEW).alias("views")).agg(
-        F.avg(views).alias("views"), F.avg(views * views).alias("views2"),
-        F.avg((views >= min_views).cast("double")).alias("eligible"),
-        F.avg(F.when(views >= min_views, views).otherwise(0.0)).alias("eligible_views"),
-        F.try_divide(F.max(views * views), F.sum(views * views)).alias("largest_share"))
-    per_day = (rows.groupBy(utc_day("time").alias("day"), "user_id")
-               .agg(F.count_if(F.col("action") == "like").alias("likes"), count_action(VIEW).alias("day_views"))
-               .select(ratio("likes", "day_views").alias("ctr"))
-               .agg(F.avg("ctr").alias("ctr"), F.avg(F.col("ctr") * F.col("ctr")).alias("ctr2")))
-    return per_user.withColumn("one", F.lit(1)).join(per_day.withColumn("one", F.lit(1)), "one").drop("one")
-
-
-def power_plan(moments: DataFrame, gains: Sequence[tuple[int, int]], arm_size: int, chance: float = 0.9,
+    ctr = F.least(ratio("likes", "day_views"), F.lit(1.0))
+    users = checkpointed(
+        during(feed, first_day, last_day).groupBy(utc_day("time").alias("day"), "user_id")
+        .agg(F.count_if(F.col("action") == "like").alias("likes"), count_action(VIEW).alias("day_views"))
+        .groupBy("user_id").agg(F.sum("day_views").cast("double").alias("views"), F.sum(ctr).alias("ctr"),
+                                F.sum(ctr * ctr).alias("ctr2"), F.count(ctr).alias("days")))
+    views = F.col("views")
+
+    def moments(rows: DataFrame, accounts: str) -> DataFrame:
+        return rows.agg(
+            F.avg(views).alias("views"), F.avg(views * views).alias("views2"),
+            F.avg((views >= min_views).cast("double")).alias("eligible"),
+            F.avg(F.when(views >= min_views, views).otherwise(0.0)).alias("eligible_views"),
+            F.try_divide(F.max(views * views), F.sum(views * views)).alias("largest_share"),
+            F.try_divide(F.sum("ctr"), F.sum("days")).alias("ctr"),
+            F.try_divide(F.sum("ctr2"), F.sum("days")).alias("ctr2")).withColumn("accounts", F.lit(accounts))
+
+    everyone = moments(users, ALL_ACCOUNTS)
+    if most_views is None:
+        return everyone
+    return everyone.union(moments(users.where(views <= most_views), f"up to {most_views} views"))
+
+
+def power_plan(moments: DataFrame, gains: Sequence[tuple[int, int]], arm_size: int | Column, chance: float = 0.9,
                alpha: float = 0.05, target: float = 0.8) -> DataFrame:
-    """Power and needed arm size of a test on likes per user, one row per uplift.
+    """Power and needed arm size of a test on likes per user, one row per uplift and row of ``moments``.
 
     Each eligible user gains the lower or the higher number of views, half of
     ``chance`` each, and likes are binomial in views and CTR.  That gives the
@@ -103,7 +121,7 @@ def power_plan(moments: DataFrame, gains: Sequence[tuple[int, int]], arm_size: i
     shift = F.col("diff") / F.sqrt(F.col("spread") / F.lit(arm_size))
     needed = F.ceil(F.lit((z + z_target) ** 2) * F.try_divide(F.col("spread"), F.pow("diff", F.lit(2))))
     return rows.select(
-        F.col("gain.low").alias("gain_low"), F.col("gain.high").alias("gain_high"),
+        *[c for c in moments.columns if c == "accounts"], F.col("gain.low").alias("gain_low"), F.col("gain.high").alias("gain_high"),
         F.lit(arm_size).cast("long").alias("arm_size"),
         (100 * (above(F.lit(z) - shift) + above(F.lit(z) + shift))).alias("power"),
         needed.cast("long").alias("needed_arm_size"), F.col("diff").alias("likes_gained"),

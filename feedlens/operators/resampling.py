@@ -1,10 +1,10 @@
 """Poisson bootstrap of pooled CTR.
 
-Each user gets, per replicate, an independent Poisson(1) weight drawn from a
-hash of (seed, arm, user, replicate), so results do not depend on partitioning.
-Users are spread over all cores before the expansion (the per-user table is
-small, the expansion is not); each task reduces its users x replicates rows to
-one partial sum per (arm, replicate) before the shuffle.
+In each replicate every user has an independent Poisson(1) weight.  Users of an
+arm with equal likes and views count alike, so they are counted first and get
+one draw for the sum of their weights.  The work follows the number of different
+(likes, views) pairs and not the number of users.  Draws are hashes of (seed,
+arm, likes, views, replicate), so results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.random import poisson_from_uniform, seeded_uniform
+from feedlens.functions.random import poisson_of_many
 
 DEFAULT_SEED = 20241004
 
@@ -22,20 +22,15 @@ DEFAULT_SEED = 20241004
 def poisson_bootstrap(users: DataFrame, arms: Sequence[int], replicates: int = 2000,
                       seed: int = DEFAULT_SEED, group: str = "exp_group",
                       partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Per (segment, arm, replicate): Σ w·likes / Σ w·views with w ~ Poisson(1) per user.
-
-    A user's weight depends only on (seed, arm, user, replicate), so a user
-    weighs the same in every segment it belongs to.
-    """
+    """Per (segment, arm, replicate): Σ w·likes / Σ w·views with w ~ Poisson(1) per user."""
     by = list(by)
-    spark = users.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism * 2
-    u = seeded_uniform(seed, "bootstrap", group, "user_id", "replicate")
+    n = partitions or users.sparkSession.sparkContext.defaultParallelism * 2
+    weight = poisson_of_many("users", seed, "bootstrap", group, "likes", "views", "replicate")
     expanded = (users.where(F.col(group).isin(list(arms)))
-                .select(*by, group, "user_id", "likes", "views")
+                .groupBy(*by, group, "likes", "views").agg(F.count(F.lit(1)).alias("users"))
                 .repartition(n)
                 .select("*", F.explode(F.sequence(F.lit(1), F.lit(int(replicates)))).alias("replicate"))
-                .withColumn("w", poisson_from_uniform(u)))
+                .withColumn("w", weight))
     return (expanded.groupBy(*by, F.col(group).cast("int").alias(group), "replicate")
             .agg(F.sum(F.col("w") * F.col("likes")).alias("wl"),
                  F.sum(F.col("w") * F.col("views")).alias("wv"))

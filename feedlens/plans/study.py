@@ -434,7 +434,8 @@ def seasonal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- experiment planning
 
-ARM_SIZE = 30_591
+# Accounts with more views a week than any reader has are left out of the second plan.
+MOST_WEEKLY_VIEWS = 1_000
 
 
 def views_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +464,9 @@ def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _power_plan(spark: SparkSession, data_dir: str, gains: list[tuple[int, int]]) -> DataFrame:
-    return planning.power_plan(planning.traffic_moments(read_feed(spark, data_dir), *PRE_PERIOD), gains, ARM_SIZE)
+    feed = read_feed(spark, data_dir)
+    half = planning.audience(feed, *LOG_SPAN).select(F.floor("per_arm")).scalar()
+    return planning.power_plan(planning.traffic_moments(feed, *PRE_PERIOD, most_views=MOST_WEEKLY_VIEWS), gains, half)
 
 
 def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,7 +475,7 @@ def sample_size_for_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_by_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power at the planned arm size, and the arm size needed, for uplifts of 1-2 up to 20-40 extra views."""
+    """Power with half of the audience in each arm, and the arm size needed, for uplifts of 1-2 up to 20-40 extra views."""
     return _power_plan(spark, data_dir, [(1, 2), (2, 4), (5, 10), (10, 20), (20, 40)])
 
 

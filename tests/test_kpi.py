@@ -31,3 +31,17 @@ def test_digest_text(spark):
 def test_empty_day_has_no_row(spark):
     rows = [(1, "view", at("2024-01-27"), 0, 20, "iOS", 1)]
     assert kpi.daily_kpis(feed_rows(spark, rows), "2024-01-30").count() == 0
+
+
+def test_messages_in_another_language(spark):
+    import datetime as dt
+
+    from feedlens.operators import kpi, monitoring
+
+    day = spark.createDataFrame([(dt.date(2024, 10, 3), 5, 10, 2, 0.2)], "day date, dau long, views long, likes long, ctr double")
+    text = kpi.kpi_digest(day, {"title": "Bericht vom %s", "views": "Aufrufe"}).first().text
+    assert text == "Bericht vom 2024-10-03\nDAU - 5\nAufrufe - 10\nLikes - 2\nCTR - 0.2"
+    summary = spark.createDataFrame([("iOS", "likes", None, 3.0, 0, [])], "os string, metric string, latest_bucket timestamp,"
+                                    " latest_value double, outliers long, outlier_times array<timestamp>")
+    text = monitoring.alert_messages(summary, {"likes": "Likes je halbe Stunde", "outliers": "Ausreißer"}).first().text
+    assert text == "Current report (iOS):\nLikes je halbe Stunde: 3.0, Ausreißer: 0, outlier times: []"

@@ -54,3 +54,17 @@ def test_no_uplift_needs_no_arm_and_empty_feed_gives_nulls(spark, sf_dir):
     assert none.needed_arm_size is None and abs(none.power - 5) < 1e-6
     empty = planning.power_plan(planning.traffic_moments(feed, "2030-01-01", "2030-01-07"), [(1, 2)], 1000).first()
     assert empty.power is None and empty.needed_arm_size is None
+
+
+def test_ctr_counts_as_one_at_most_and_a_huge_account_can_be_left_out(spark):
+    """Users made up for the test: 50 with 40 views and 10 likes, one with more likes than views, one huge account."""
+    at = dt.datetime(2024, 9, 20, 12)
+    rows = [(u, "view", at) for u in range(50) for _ in range(40)] + [(u, "like", at) for u in range(50) for _ in range(10)]
+    rows += [(60, "view", at)] + [(60, "like", at)] * 9 + [(70, "view", at)] * 50_000
+    feed = spark.createDataFrame(rows, "user_id long, action string, time timestamp")
+    moments = planning.traffic_moments(feed, "2024-09-20", "2024-09-20", most_views=1000)
+    every, usual = sorted(moments.collect(), key=lambda r: r.accounts)
+    assert math.isclose(every.ctr, (50 * 0.25 + 1) / 52) and math.isclose(usual.ctr, (50 * 0.25 + 1) / 51)
+    assert every.largest_share > 0.99 and math.isclose(usual.views, 2001 / 51)
+    plan = {r.accounts: r for r in planning.power_plan(moments, [(1, 2)], 1000).collect()}
+    assert plan["up to 1000 views"].needed_arm_size < 10_000 < plan["all"].needed_arm_size

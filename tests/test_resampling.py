@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.random import poisson_cdf, poisson_from_uniform, seeded_uniform
+from feedlens.functions.random import poisson_cdf, poisson_from_uniform, poisson_of_many, seeded_uniform
 from feedlens.operators import experiment, resampling
 from feedlens.plans.calendar import EXPERIMENT_WEEK
 from feedlens.sources.tables import read_feed
@@ -31,6 +31,15 @@ def test_poisson_weights_have_mean_and_variance_one(spark):
     assert poisson_cdf(1.0, 2)[:3] == pytest.approx([0.367879, 0.735759, 0.919699], abs=1e-6)
 
 
+@pytest.mark.parametrize("n", [1, 7, 31, 32, 5000])
+def test_the_weight_of_many_equal_users_has_their_distribution(spark, n):
+    w = F.col("w")
+    got = (spark.range(60_000).select(poisson_of_many(F.lit(n), 3, "w", "id").alias("w"))
+           .agg(F.avg("w").alias("m"), F.var_samp("w").alias("v"), F.avg(F.pow(w - n, F.lit(3))).alias("skew")).first())
+    assert abs(got.m - n) < 4 * math.sqrt(n / 60_000) and abs(got.v / n - 1) < 0.04
+    assert abs(got.skew / n ** 1.5 - n ** -0.5) < 0.12
+
+
 def _users(spark, sf_dir):
     return experiment.user_experiment_metrics(read_feed(spark, sf_dir), *EXPERIMENT_WEEK, [1, 2])
 
