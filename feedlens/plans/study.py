@@ -581,37 +581,37 @@ def stream_message_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bucket's rule checks, revised as late rows arrive."""
-    where = job_dir(spark, "stream_alerts")
+    """Every bucket's rule checks, stored as rows arrive and revised when late ones do."""
+    where, rules = job_dir(spark, "stream_alerts"), read_alert_rules(spark, data_dir)
     jobs.run_to_end([
-        jobs.feed_buckets(spark, table_path(data_dir, "feed_actions"), f"{where}/feed",
-                          f"{where}/feed_checkpoint", *_accepted_span()),
+        jobs.feed_buckets(spark, table_path(data_dir, "feed_actions"), f"{where}/feed", f"{where}/feed_checkpoint",
+                          *_accepted_span(), rules=rules, alerts=f"{where}/alerts"),
         jobs.message_buckets(spark, table_path(data_dir, "message_actions"), f"{where}/messages",
-                             f"{where}/message_checkpoint", *_accepted_span())])
-    return jobs.read_alerts(spark, f"{where}/feed", f"{where}/messages", read_alert_rules(spark, data_dir))
+                             f"{where}/message_checkpoint", *_accepted_span(), rules=rules, alerts=f"{where}/alerts")])
+    return jobs.read_stored_alerts(spark, f"{where}/alerts")
 
 
 def _stream_activity(spark: SparkSession, data_dir: str) -> str:
     where = job_dir(spark, "stream_activity")
     jobs.run_to_end(jobs.daily_activity(spark, table_path(data_dir, "feed_actions"), f"{where}/activity",
-                                        f"{where}/checkpoint", *_accepted_span()))
-    return f"{where}/activity"
+                                        f"{where}/checkpoint", *_accepted_span(), table=f"{where}/table"))
+    return where
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPIs with exact DAU kept current from the arriving feed."""
-    return jobs.read_kpis(spark, _stream_activity(spark, data_dir))
+    return jobs.read_kpis(spark, f"{_stream_activity(spark, data_dir)}/activity")
 
 
 def stream_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user daily views and likes kept current from the arriving feed."""
-    return jobs.read_activity(spark, _stream_activity(spark, data_dir))
+    """Per-user daily views and likes, stored as the feed arrives."""
+    return jobs.read_stored_activity(spark, f"{_stream_activity(spark, data_dir)}/table")
 
 
 def stream_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily dimension report kept current from both arriving logs."""
+    """The daily dimension report, stored per day as both logs arrive."""
     where = job_dir(spark, "stream_dimension_report")
     jobs.run_to_end(jobs.report_counts(spark, table_path(data_dir, "feed_actions"),
                                        table_path(data_dir, "message_actions"), f"{where}/counts",
-                                       f"{where}/checkpoint", *_accepted_span()))
-    return jobs.read_report(spark, f"{where}/counts")
+                                       f"{where}/checkpoint", *_accepted_span(), report=f"{where}/report"))
+    return jobs.read_stored_report(spark, f"{where}/report")

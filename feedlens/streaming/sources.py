@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +36,29 @@ def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, target: str, keys: Sequence[str], counts: Sequence[str],
-                 schema: str) -> DataFrame:
-    """The counts of all batches added up by ``keys`` (empty if nothing was written yet)."""
+                 schema: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The counts of all batches added up by ``keys`` (empty if nothing was written yet), of all days or of ``days``."""
     if path_exists(spark, target):
         stored = spark.read.schema(schema).option("basePath", target).parquet(target)
     else:
         stored = spark.createDataFrame([], schema)
+    if days is not None:
+        stored = stored.where(F.col("day").isin(list(days)))
     return stored.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
+def days_of_batch(spark: SparkSession, target: str, batch_id: int) -> list[dt.date]:
+    """The days that a stored micro-batch has counts of."""
+    rows = spark.read.schema("day date").parquet(f"{target}/batch={batch_id}")
+    return sorted(r.day for r in rows.distinct().collect())
+
+
+def replace_stored_days(rows: DataFrame, table: str) -> None:
+    """Store ``rows``, partitioned by ``day``, in place of what the table has of their days."""
+    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+
+
 def merge_batches(totals: DataFrame, new_target: str) -> None:
     """Write added-up counts as the first batch of a new folder.
 

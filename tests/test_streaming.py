@@ -103,7 +103,8 @@ def test_feed_buckets_and_alerts_survive_a_stop(spark, sf_dir, arrivals, tmp_pat
     for name, job in (("feed", jobs.feed_buckets), ("messages", jobs.message_buckets)):
         target, ck, folder = (str(tmp_path / name / x) for x in ("table", "ck", "in"))
         source = stage(Path(folder), files[name], 1)
-        run_with_a_stop(lambda: job(spark, source, target, ck, START, END, files_per_trigger=1), target, ck,
+        run_with_a_stop(lambda: job(spark, source, target, ck, START, END, files_per_trigger=1, rules=rules,
+                                    alerts=str(tmp_path / "alerts")), target, ck,
                         lambda n: stage(Path(folder), files[name], n))
         targets[name] = target
     last = END - dt.timedelta(minutes=30)
@@ -113,18 +114,19 @@ def test_feed_buckets_and_alerts_survive_a_stop(spark, sf_dir, arrivals, tmp_pat
     assert_same_rows(got.columns, got.collect(), feed.columns, feed.collect())
     got = jobs.read_message_buckets(spark, targets["messages"])
     assert_same_rows(got.columns, got.collect(), messages.columns, messages.collect())
-    got = jobs.read_alerts(spark, targets["feed"], targets["messages"], rules)
     want = monitoring.flag_outliers(monitoring.control_bands(monitoring.metric_points(feed, messages), rules)).select(
-        *got.columns)
-    assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
+        *jobs.ALERT_COLUMNS)
+    for got in (jobs.read_alerts(spark, targets["feed"], targets["messages"], rules),
+                jobs.read_stored_alerts(spark, str(tmp_path / "alerts"))):
+        assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
 
 
 def test_activity_and_kpis_survive_a_stop_and_a_merge(spark, sf_dir, arrivals, tmp_path):
     _, files = arrivals
     target, ck = str(tmp_path / "activity"), str(tmp_path / "ck")
     source = stage(tmp_path, files["feed"], 1)
-    run_with_a_stop(lambda: jobs.daily_activity(spark, source, target, ck, START, END, files_per_trigger=1), target,
-                    ck, lambda n: stage(tmp_path, files["feed"], n))
+    run_with_a_stop(lambda: jobs.daily_activity(spark, source, target, ck, START, END, files_per_trigger=1,
+                                                table=str(tmp_path / "table")), target, ck, lambda n: stage(tmp_path, files["feed"], n))
     want = kpi.kpis_by_day(read_feed(spark, sf_dir), *LOG_SPAN)
     merged = str(tmp_path / "merged")
     merge_batches(jobs.read_activity(spark, target), merged)
@@ -132,6 +134,8 @@ def test_activity_and_kpis_survive_a_stop_and_a_merge(spark, sf_dir, arrivals, t
         got = jobs.read_kpis(spark, table)
         assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
     assert jobs.read_activity(spark, target).count() == jobs.read_activity(spark, merged).count()
+    counted, stored = jobs.read_activity(spark, target), jobs.read_stored_activity(spark, str(tmp_path / "table"))
+    assert_same_rows(counted.columns, counted.collect(), counted.columns, stored.select(*counted.columns).collect())
 
 
 def test_dimension_report_survives_a_stop(spark, sf_dir, arrivals, tmp_path):
@@ -142,8 +146,8 @@ def test_dimension_report_survives_a_stop(spark, sf_dir, arrivals, tmp_path):
         return stage(tmp_path / "f", files["feed"], n), stage(tmp_path / "m", files["messages"], n)
 
     feed, messages = stage_both(1)
-    run_with_a_stop(lambda: jobs.report_counts(spark, feed, messages, target, ck, START, END, files_per_trigger=1),
-                    target, ck, stage_both)
-    got = jobs.read_report(spark, target)
+    run_with_a_stop(lambda: jobs.report_counts(spark, feed, messages, target, ck, START, END, files_per_trigger=1,
+                                               report=str(tmp_path / "report")), target, ck, stage_both)
     want = rollup.report_for_days(read_feed(spark, sf_dir), read_messages(spark, sf_dir), *LOG_SPAN)
-    assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
+    for got in (jobs.read_report(spark, target), jobs.read_stored_report(spark, str(tmp_path / "report"))):
+        assert_same_rows(got.columns, got.collect(), want.columns, want.collect())
