@@ -4,9 +4,11 @@ Every paragraph is hashed to a wide vector, and a document's fingerprint is the
 sum of its paragraphs' vectors modulo 2**32.  The order of paragraphs does not
 matter, and adding or taking away a paragraph adds or subtracts its vector.
 
-A paragraph's vector is filled in the first WHOLE places, and in one of the
-other PARTS places, which its hash chooses.  The first tell unequal documents
-apart; the share of the others that agree tells how alike two documents are.
+The first WHOLE numbers of a paragraph's vector are hashes of all of it; they
+tell unequal documents apart.  The others count its different phrases, a few
+words each: how many there are, and for each of PARTS bits of a phrase's hash, how many have
+it set.  Documents with common phrases have counts that differ from one half in
+the same places, which tells how alike they are.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from feedlens.llm.text import text_or_empty
 
 WHOLE, PARTS = 8, 56
 MODULUS = 1 << 32
+#: A phrase ends after a word with one of these last letters or a mark as its end, wherever it stands in a text.
+PHRASE_END = r"(?<=[adehnst\W])\s+"
 
 
 def paragraphs(text: str | Column) -> Column:
@@ -35,25 +39,31 @@ def _high(h: Column) -> Column:
     return F.shiftrightunsigned(h, 32)
 
 
-def _sum(hashes: Column, half: Callable[[Column], Column]) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: _low(a + half(h)))
+def _sum(hashes: Column, part: Callable[[Column], Column]) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a + part(h))
 
 
-def _over_hashes(lines: Column, seed: int, sums: Callable[[Column], Column]) -> Column:
-    """``sums`` of the lines' hashes, which are computed once: they enter as the argument of a lambda function."""
-    hashes = F.transform(lines, lambda p: F.xxhash64(F.lit(seed), p))
+def _over_hashes(pieces: Column, seed: int, sums: Callable[[Column], Column]) -> Column:
+    """``sums`` of the pieces' hashes, which are computed once: they enter as the argument of a lambda function."""
+    hashes = F.transform(pieces, lambda p: F.xxhash64(F.lit(seed), p))
     return F.get(F.transform(F.array(hashes), sums), F.lit(0))
 
 
+def _bit_counts(hashes: Column) -> Column:
+    """How many hashes there are, and how many have each of the first PARTS bits set; two bits are counted in one sum."""
+    both = F.lit(MODULUS + 1)
+    pairs = [_sum(hashes, lambda h, i=i: F.shiftrightunsigned(h, i).bitwiseAND(both)) for i in range(PARTS // 2)]
+    return F.concat(F.array(F.size(hashes).cast("long")),
+                    F.flatten(F.transform(F.array(*pairs), lambda pair: F.array(_low(pair), _high(pair)))))
+
+
 def fingerprint(text: str | Column) -> Column:
-    """Vector of WHOLE + PARTS numbers below 2**32."""
+    """Vector of WHOLE + 1 + PARTS numbers below 2**32."""
     lines = paragraphs(text)
-    whole = [_over_hashes(lines, seed, lambda own: F.array(_sum(own, _low), _sum(own, _high)))
+    whole = [_over_hashes(lines, seed, lambda own: F.array(_low(_sum(own, _low)), _low(_sum(own, _high))))
              for seed in range(WHOLE // 2)]
-    parts = _over_hashes(lines, WHOLE, lambda own: F.transform(
-        F.sequence(F.lit(0), F.lit(PARTS - 1)),
-        lambda place: _sum(F.filter(own, lambda h: F.pmod(h, F.lit(PARTS)) == place), _high)))
-    return F.concat(*whole, parts)
+    phrases = F.flatten(F.transform(lines, lambda line: F.array_distinct(F.split(line, PHRASE_END))))
+    return F.concat(*whole, _over_hashes(phrases, WHOLE, _bit_counts))
 
 
 def added(a: str | Column, b: str | Column) -> Column:
@@ -72,9 +82,24 @@ def as_text(vector: str | Column) -> Column:
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """1 for equal fingerprints; else the share of places used by either document whose sums agree."""
+    """1 for equal fingerprints; else about the share of phrases that two documents have in common, from 0 to 1.
+
+    It is the cosine between the two documents' counts, measured from half of
+    their phrases, and 0.13 off in two of three cases.
+    """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    pairs = F.slice(F.arrays_zip(a.alias("a"), b.alias("b")), WHOLE + 1, PARTS)
-    used = F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0))
-    agree = F.size(F.filter(used, lambda p: p["a"] == p["b"]))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(agree, F.size(used)), F.lit(0.0)))
+
+    def leanings(vector: Column) -> Column:
+        counts = F.slice(vector, WHOLE + 2, PARTS)
+        return F.transform(counts, lambda c: (2 * c - F.get(vector, F.lit(WHOLE))).cast("double"))
+
+    def product(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, z: total + z)
+
+    def cosine(both: Column) -> Column:
+        x, y = both["a"], both["b"]
+        return F.coalesce(F.try_divide(product(x, y), F.sqrt(product(x, x) * product(y, y))), F.lit(0.0))
+
+    leaning = F.struct(leanings(a).alias("a"), leanings(b).alias("b"))
+    alike = F.get(F.transform(F.array(leaning), cosine), F.lit(0))
+    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), alike)))

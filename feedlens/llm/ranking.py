@@ -1,10 +1,10 @@
-"""Gapless row numbers within groups of any size."""
+"""Gapless row numbers within groups of any size, and each row beside the next."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows numbered by one task at a time.
@@ -32,3 +32,38 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> D
     return (dealt.withColumn("_own", own).join(starts, same)
             .withColumn(name, (F.col("_own") + F.col("_start")).cast("long"))
             .select(*df.columns, name))
+
+
+#: Rows, with their texts, that one task puts beside the next.
+RUN_ROWS = 2_000
+
+
+def _count_upto(x: Column, sorted_values: list[int]) -> Column:
+    """How many of ``sorted_values`` are at most ``x``, by binary search."""
+    values, n = F.array(*map(F.lit, sorted_values)), len(sorted_values)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(n.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        (found + step <= n) & (F.get(values, found + step - 1) <= x), found + step).otherwise(found))
+
+
+def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each row with the given columns of the next one by ``key`` (``next_*``); after the last comes the first.
+
+    Rows are cut into runs of about RUN_ROWS by key, and the first row of each
+    run is also lent to the run before.  The driver holds one key a run.  Keys
+    are whole numbers without nulls; rows with equal keys stand in any order.
+    """
+    ids = df.select(key)
+    runs = max(1, ids.count() // RUN_ROWS)
+    cuts, least = ids.agg(F.percentile_approx(key, [i / runs for i in range(1, runs)] or [0.5], max(10_000, 4 * runs)),
+                          F.min(key)).first()
+    firsts = sorted({least, *(cuts or [])} - {None}) or [0]  # cuts are keys of the table, so each run has rows
+    run = _count_upto(F.col(key), firsts)
+    own, before = F.col("_run"), F.when(F.col("_run") == 1, len(firsts)).otherwise(F.col("_run") - 1)
+    first = F.get(F.array(*map(F.lit, firsts)), own - 1) == F.col(key)
+    seats = F.array_compact(F.array(F.struct(own.alias("run"), F.lit(False).alias("guest")), F.when(
+        first, F.struct(before.alias("run"), F.lit(True).alias("guest")))))
+    order = Window.partitionBy("_seat.run").orderBy("_seat.guest", key)
+    return (df.withColumn("_run", run).withColumn("_seat", F.explode(seats))
+            .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
+            .where(~F.col("_seat.guest")).drop("_run", "_seat"))

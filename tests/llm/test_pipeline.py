@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import corpus_pipeline
 from feedlens.llm import queries, toxicity
 
@@ -32,3 +35,40 @@ def test_the_mix_holds_documents_as_often_as_it_says(spark, tmp_path):
     times = {r.doc_id: r.times for r in queries.source_mix(spark, str(tmp_path)).collect() if r.times}
     got = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).groupBy("doc_id").count().collect()
     assert dict(map(tuple, got)) == times and max(times.values()) == 2
+
+
+def made_up_text(seed: int, n: int = 60) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghik", k=6)) for _ in range(n))
+
+
+def test_all_stages_keep_clean_documents_and_further_columns(spark, tmp_path):
+    """Made-up documents: toxic ones, near copies, one with a benchmark passage, and columns named like helpers."""
+    rude = "you stupid idiot shut up you are a moron "
+    passage = made_up_text(999, 40)
+    docs = [(i, made_up_text(i), "ab"[i % 2]) for i in range(300)]
+    docs += [(1000 + i, f"{made_up_text(500 + i)} {rude * 6}", "a") for i in range(60)]
+    docs += [(2000 + i, f"{made_up_text(7)} copy{i}", "b") for i in range(5)] + [(3000, f"{made_up_text(800)} {passage}", "a")]
+    docs += [(None, made_up_text(900), "a"), (3, made_up_text(901), None), (4000, None, "b"), (4001, "", "b")]
+    extra = [(*d, 7, "c", "s", -1, "w") for d in docs]
+    spark.createDataFrame(extra, "doc_id long, text string, source string, times int, copy string, shared string,"
+                                 " shard int, words string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i >= 1000)) for i in [*range(200), *range(1000, 1040)]], "doc_id long, toxic int"
+                          ).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert all((r.times, r.copy, r.shared, r.words) == (7, "c", "s", "w") and 0 <= r.shard < 8 for r in got)
+    texts = Counter(r.text for r in got)
+    assert max(texts.values()) <= 2 and passage not in "".join(t or "" for t in texts)
+    assert not any(rude in (t or "") for t in texts)
+    assert sum(made_up_text(7) in (t or "") for t in texts) <= 1
+    clean = {made_up_text(i) for i in range(300) if i != 7}
+    assert len(clean & texts.keys()) >= 0.6 * len(clean)  # the mix takes some sources' documents only in part
+
+
+def test_each_stage_of_an_empty_table_is_empty(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0

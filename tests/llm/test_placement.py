@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from feedlens.llm import fingerprints, mixing, preferences, ranking, sharding, url_filter
@@ -106,7 +109,50 @@ def test_fingerprints_add_up(spark):
                      (fp("r") == fp("s")).alias("other"), fingerprints.likeness(fp("p"), fp("r")).alias("near"),
                      F.length(fingerprints.as_text(fp("p"))).alias("n")).collect()
     assert [tuple(r)[:4] for r in rows] == [(True, True, True, False), (True, False, False, False)]
-    assert 0 < rows[0].near < 1 and rows[0].n == 8 * (fingerprints.WHOLE + fingerprints.PARTS)
+    assert 0 < rows[0].near < 1 and rows[0].n == 8 * (fingerprints.WHOLE + 1 + fingerprints.PARTS)
+
+
+def plain_fingerprint(text: str) -> list[int]:
+    """The fingerprint by its description, one paragraph after another."""
+
+    def hashed(seed: int, piece: str) -> int:
+        return xxhash.xxh64(piece.encode(), xxhash.xxh64(seed.to_bytes(4, "little"), 42).intdigest()).intdigest()
+
+    total = [0] * (fingerprints.WHOLE + 1 + fingerprints.PARTS)
+    for line in text.split("\n"):
+        whole = [hashed(seed, line) for seed in range(fingerprints.WHOLE // 2)]
+        phrases = [hashed(fingerprints.WHOLE, p) for p in set(re.split(fingerprints.PHRASE_END, line, flags=re.ASCII))]
+        bits = [sum(h >> i + half & 1 for h in phrases) for i in range(fingerprints.PARTS // 2) for half in (0, 32)]
+        own = [part for h in whole for part in (h % 2**32, h >> 32)] + [len(phrases)] + bits
+        total = [(a + b) % 2**32 for a, b in zip(total, own)]
+    return total
+
+
+def test_fingerprints_equal_a_plain_sum_over_paragraphs(spark):
+    texts = ["", "\n", "one line and the same line and", "the end. of one\nother words here!\nthe end. of one", "x " * 3000 + "\ny"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.f for r in df.select("text", fingerprints.fingerprint("text").alias("f")).collect()}
+    assert got == {t: plain_fingerprint(t) for t in texts}
+
+
+def test_an_edited_text_is_nearer_than_another(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdehnst", k=6)) for _ in range(4000)]
+    texts = [" ".join(rng.choices(words, k=rng.choice([40, 400, 4000]))) for _ in range(200)] + ["junk " * 500] * 2
+    rows = [(t, t[:len(t) * 3 // 4] + other[:len(t) // 4], other) for t, other in zip(texts, texts[1:-1])]
+    own, edited, other = map(fingerprints.fingerprint, ("own", "edited", "other"))
+    near = spark.createDataFrame(rows, "own string, edited string, other string").select(
+        fingerprints.likeness(own, edited).alias("edited"), fingerprints.likeness(own, other).alias("other")).collect()
+    assert all(0 <= r.other < r.edited <= 1 for r in near)
+
+
+@pytest.mark.parametrize("keys", [[], [5], [-3, 7], list(range(0, 900, 7)), [2**62, -2**62, 0, 1, 2]])
+def test_each_row_meets_the_next(spark, monkeypatch, keys):
+    monkeypatch.setattr(ranking, "RUN_ROWS", 10)
+    df = spark.createDataFrame([(k, str(k), 0) for k in keys], "id long, text string, run int").repartition(3)
+    got = {r.id: r.next_text for r in ranking.with_next(df, "id", ["text"]).collect()}
+    order = sorted(keys)
+    assert got == {k: str(after) for k, after in zip(order, order[1:] + order[:1])}
 
 
 def test_preference_pairs_share_their_prompt(spark):
