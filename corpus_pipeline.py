@@ -8,6 +8,8 @@ written as Parquet in the shared folder before the next reads it.
 The stages know documents by id.  The first one gives an id made from the text to
 documents without one and to different texts that share one; of rows that then
 have the same id, and so the same text, the near-duplicate stage keeps one.
+Further columns of the documents come through as they are; only a column named
+``shard`` is replaced by the shard.
 """
 
 from __future__ import annotations
@@ -34,11 +36,11 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     made = mark.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     shared = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min(mark).alias("low"), F.max(mark).alias("high")).where("low != high").select(
-        "doc_id", F.lit(True).alias("shared")), "shared_ids")
+        "doc_id", F.lit(True).alias("_id_is_shared")), "shared_ids")
     if shared.isEmpty():
         return docs.withColumn("doc_id", F.coalesce("doc_id", made))
     return docs.join(shared, "doc_id", "left").withColumn(
-        "doc_id", F.when(F.col("shared") | F.col("doc_id").isNull(), made).otherwise(F.col("doc_id"))).select(*docs.columns)
+        "doc_id", F.when(F.col("_id_is_shared") | F.col("doc_id").isNull(), made).otherwise(F.col("doc_id"))).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as many times as the mix of sources takes it."""
     mix = mixing.mixed(docs, queries.SOURCE_WEIGHTS, queries.MIX_RATIO, queries.MIX_REPEATS)
-    copies = docs.join(mix.where("times > 0").select("doc_id", "times"), "doc_id")
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    copies = docs.join(mix.where("times > 0").select("doc_id", F.col("times").alias("_taken_times")), "doc_id")
+    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_taken_times"))).select(*docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
