@@ -199,6 +199,18 @@ def alert_messages(summary: DataFrame, labels: dict[str, str] | None = None) ->
                           text.alias("text"))
 
 
+def bucket_series(feed: DataFrame, messages: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Views, likes and messages of both OS in every bucket from ``first`` to ``last``, 0 where there are no rows."""
+    points = metric_points(feed_bucket_metrics(feed, first, last), message_bucket_metrics(messages, first, last))
+    every_bucket = feed.sparkSession.range(1).select(
+        F.explode(F.array(F.lit("Android"), F.lit("iOS"))).alias("os"),
+        F.sequence(F.lit(first), F.lit(last), F.lit(dt.timedelta(seconds=BUCKET_SECONDS))).alias("buckets")).select(
+        "os", F.explode(F.array(*[F.lit(m) for m in ("views", "likes", "messages")])).alias("metric"), "buckets").select(
+        "os", "metric", F.explode("buckets").alias("bucket"))
+    return every_bucket.join(points, ["os", "metric", "bucket"], "left").select(
+        "os", "metric", "bucket", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
+
+
 def seasonal_monitor(feed: DataFrame, messages: DataFrame, run_date=None, days: int = 7,
                      alarm: float = ALARM_SD) -> DataFrame:
     """Half-hours of the last week that stand out from the same time on the days before.
@@ -210,14 +222,7 @@ def seasonal_monitor(feed: DataFrame, messages: DataFrame, run_date=None, days:
     first = monitor_window(run_date, days=2 * days)[0]
     last = monitor_window(run_date, include_last_day=True)[1]
     step, day = dt.timedelta(seconds=BUCKET_SECONDS), dt.timedelta(days=1)
-    points = metric_points(feed_bucket_metrics(feed, first, last), message_bucket_metrics(messages, first, last))
-    every_bucket = feed.sparkSession.range(1).select(
-        F.explode(F.array(F.lit("Android"), F.lit("iOS"))).alias("os"),
-        F.sequence(F.lit(first), F.lit(last), F.lit(step)).alias("buckets")).select(
-        "os", F.explode(F.array(*[F.lit(m) for m in ("views", "likes", "messages")])).alias("metric"), "buckets").select(
-        "os", "metric", F.explode("buckets").alias("bucket"))
-    series = checkpointed(every_bucket.join(points, ["os", "metric", "bucket"], "left").select(
-        "os", "metric", "bucket", F.coalesce("value", F.lit(0)).cast("long").alias("value")))
+    series = checkpointed(bucket_series(feed, messages, first, last))
     shifts = F.array(*[F.lit(k * day + j * step) for k in range(1, days + 1) for j in (-1, 0, 1)])
     usual = (series.select("os", "metric", "value", "bucket", F.explode(shifts).alias("shift"))
              .groupBy("os", "metric", (F.col("bucket") + F.col("shift")).alias("bucket"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import utc_midnight
 from feedlens.operators import (
-    active_users, engagement, experiment, histogram, hypothesis, kpi, monitoring, planning, quality, quantiles,
-    recommendation, resampling, rollup,
+    active_users, engagement, experiment, histogram, hypothesis, interference, kpi, level_shifts, monitoring, planning,
+    quality, quantiles, recommendation, resampling, rollup,
 )
 from feedlens.plans import daily_report, readouts
 from feedlens.plans.calendar import (
@@ -383,6 +383,12 @@ def daily_experiment_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return readouts.daily_watch(read_feed(spark, data_dir), *EXPERIMENT_WEEK, LINEARIZATION_PAIRS)
 
 
+def arm_interference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both arm pairs tested by the share of a user's contacts who are in the other arm."""
+    return interference.arm_interference(read_feed(spark, data_dir), read_messages(spark, data_dir), *EXPERIMENT_WEEK,
+                                         LINEARIZATION_PAIRS)
+
+
 def user_reaction_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per arm who like more, and less, than in their own pre-period."""
     return engagement.reaction_split(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK)
@@ -432,6 +438,11 @@ def seasonal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.seasonal_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir), READOUT_DATE)
 
 
+def metric_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of half-hours in which a metric stayed at one level."""
+    return level_shifts.level_shifts(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
+
+
 # ---------------------------------------------------------------- experiment planning
 
 # Accounts with more views a week than any reader has are left out of the second plan.
