@@ -28,7 +28,8 @@ def _pair_sides(pairs: Sequence[tuple[int, int]], arm: Column) -> Column:
 
 def _asked_pairs(df: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """One row for each pair, so that a pair without any value has a result too."""
-    return df.sparkSession.createDataFrame([tuple(map(int, pair)) for pair in pairs], "arm_a int, arm_b int")
+    return df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(a).cast("int").alias("arm_a"), F.lit(b).cast("int").alias("arm_b")) for a, b in pairs])))
 
 
 def arm_moments(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
