@@ -1,240 +1,142 @@
 """Repeated lines across documents, found by an exact set-similarity join.
 
-A line is its set of words.  The words of each line are put in order of rarity;
-two lines as alike as asked must then share one of their first few words, so
-only those are joined.  The sizes of the sets, the places of the shared word and
-sketches of 64 and 256 bits rule out most pairs, and the rest are verified on
-the whole sets.  The first of two matching lines stays, and the later one is
-removed.
-
-The word sets are built in NumPy, for many lines at once: hashing and sorting
-every word of the corpus costs Spark's array functions about ten times as much.
-Spark does the grouping and the joins.
+A line is its set of words, in order of rarity.  Two sets as alike as asked have
+so many words in common that some two words that follow each other in one set do
+so in the other, among the first few of both.  So each line is listed under its
+first pairs of neighbouring words, and only lines listed together are compared:
+their sizes and the places of the pair rule out most, and the rest are verified
+on the whole sets.  The first of the matching lines stays, and later ones go.
+
+One earlier match is enough to remove a line.  Each line is therefore compared
+with the first and the previous line of each of its lists, and only those that
+match neither go on to the others.  A large group of near copies so costs in
+proportion to its lines, not to their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.shipping import ship_with_tasks
-from feedlens.llm.text import stored, text_or_empty
-
-ship_with_tasks(__name__)
+from feedlens.llm.text import BLANKS, stored, text_or_empty
 
 THRESHOLD = 0.8
-#: Words are counted in so many places; only the order of rarity depends on it.
-PLACE_BITS = 16
-#: A word in a set: 6 bits of rarity above 42 bits of hash.
-HASH_BITS = 42
-#: Bytes of text and number of lines that a task handles at once; a longer line is handled whole.
-CHUNK_BYTES, CHUNK_LINES = 1 << 19, 1 << 16
-#: An odd factor, and what undoes it modulo 2**64.
-FACTOR = 0x9E3779B97F4A7C15
-UNDO = pow(FACTOR, -1, 1 << 64)
-BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
-
-def _mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
-    """Every bit of the result depends on every bit of ``x``."""
-    x = (x ^ np.uint64(salt)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(29))
-
-
-BYTE_VALUES = np.where(BLANK, np.uint64(0), _mixed(np.arange(1, 257, dtype=np.uint64)))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes, and for each line its first byte, its end, the place of its text and its number there."""
-    texts = texts.cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    ends = np.flatnonzero(data[offsets[0]:offsets[-1]] == 10) + offsets[0]
-    before = np.searchsorted(ends, offsets)
-    count = np.diff(before) + 1
-    text = np.repeat(np.arange(len(texts)), count)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    return (data, np.sort(np.concatenate([offsets[:-1], ends + 1])), np.sort(np.concatenate([ends, offsets[1:]])),
-            text, number)
-
-
-def _words(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(from, to, line, hash): chunks of lines, with the line and the hash of each of their words."""
-    up, down = _powers(FACTOR, CHUNK_BYTES), _powers(UNDO, CHUNK_BYTES)
-    i = 0
-    while i < len(first):
-        j = max(i + 1, min(i + CHUNK_LINES, int(np.searchsorted(end, first[i] + CHUNK_BYTES, "right"))))
-        part = data[first[i]:end[j - 1]]
-        if len(part) > len(up):
-            up, down = _powers(FACTOR, len(part)), _powers(UNDO, len(part))
-        blank = BLANK[part]
-        begins = ~blank
-        begins[1:] &= blank[:-1]
-        starts = first[i:j] - first[i]
-        inside = starts[starts < len(part)]
-        begins[inside] = ~blank[inside]  # texts follow each other without a blank
-        at = np.flatnonzero(begins)
-        if len(at):
-            sums = np.add.reduceat(BYTE_VALUES[part] * up[:len(part)], at)
-            yield i, j, np.searchsorted(starts, at, "right") - 1, _mixed(sums * down[at])
-        i = j
-
-
-def count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words of a task's texts fall in each place."""
-    counts = np.zeros(1 << PLACE_BITS, np.int64)
-    for batch in batches:
-        data, first, end, _, _ = _lines(batch.column(0))
-        for _, _, _, hashes in _words(data, first, end):
-            counts += np.bincount((hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64), minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["place", "words"])
-
-
-def rarity(docs: DataFrame) -> np.ndarray:
-    """For each place, the logarithm of how often its words occur in all of ``docs``."""
-    counts = (docs.select("text").mapInArrow(count_places, "place int, words long")
-              .groupBy("place").agg(F.ceil(F.log2(F.sum("words") + 1)).cast("int").alias("log")).toPandas())
-    rare = np.zeros(1 << PLACE_BITS, np.uint8)
-    rare[counts["place"]] = counts["log"]
-    return rare
-
-
-def _sets(data: np.ndarray, first: np.ndarray, end: np.ndarray,
-          rare: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(lines, sizes, words): the lines that have words, and their different words, the rarest first."""
-    for i, _, line, hashes in _words(data, first, end):
-        words = (line.astype(np.uint64) << np.uint64(48)) | (
-            rare[(hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(HASH_BITS)) | (
-            hashes & np.uint64((1 << HASH_BITS) - 1))
-        words.sort()
-        words = words[np.concatenate([[True], words[1:] != words[:-1]])]
-        sizes = np.bincount((words >> np.uint64(48)).astype(np.int64))
-        lines = np.flatnonzero(sizes)
-        yield i + lines, sizes[lines], words & np.uint64((1 << 48) - 1)
-
-
-def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
-
-
-def describe_lines(rare: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task that turns (id, text) into a row per line with words.
-
-    ``key`` and ``key2`` tell sets apart.  ``sketch`` says for each of 256 groups
-    of words whether the set has an odd number of them: two sets differ in at
-    least as many words as their sketches do in bits.  ``rare`` has the words to
-    join on: of n words the first n - ceil(threshold * n) + 1, and none for sets
-    too small to match any but equal ones.
+#: Words are counted in so many places, over about so many documents.  Only the order
+#: of rarity depends on it, and any order gives the same lines.
+PLACES = 1 << 13
+RARITY_DOCUMENTS = 20_000
+#: A word in a set: rarity above so many bits of hash.
+HASH_BITS = 56
+
+
+def _hashes(line: Column) -> Column:
+    """Hashes of the different words of a line in lower case."""
+    return F.transform(F.array_distinct(F.array_remove(F.split(line, BLANKS), "")), lambda w: F.xxhash64(w))
+
+
+def _place(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(PLACES - 1)).cast("int")
+
+
+def rarity(docs: DataFrame) -> Column:
+    """Array with the logarithm of how often the words of each place occur in a sample of ``docs``."""
+    share = min(1.0, RARITY_DOCUMENTS / max(1, docs.count()))
+    counts = (docs.sample(share, seed=1).select(F.explode(_hashes(F.col("text"))).alias("word"))
+              .groupBy(_place(F.col("word")).alias("place")).count().collect())
+    logs = ["0"] * PLACES
+    for r in counts:
+        logs[r["place"]] = str(r["count"].bit_length())
+    return F.split(F.lit(",".join(logs)), ",").cast("array<long>")
+
+
+def word_set(line: Column, rare: Column) -> Column:
+    """The different words of a line as numbers, the rarest first."""
+    return F.sort_array(F.transform(_hashes(line), lambda w: F.shiftleft(F.get(rare, _place(w)), HASH_BITS).bitwiseOR(
+        F.shiftrightunsigned(w, 64 - HASH_BITS))))
+
+
+def listed_lines(docs: DataFrame, rare: Column, threshold: float) -> DataFrame:
+    """(key, id, line, tag): every line with words, under its whole set and under its first pairs of words.
+
+    Of n words, at most 2 * (1 - threshold) * n pairs of neighbours are missing
+    in a matching set, so one more than that are listed.  ``tag`` is below 0 for
+    a whole set, and else holds the set's size and the pair's place.
     """
     smallest = next(k for k in range(1, 1000) if int(k / threshold + 1e-9) > k)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, first, end, text, number = _lines(batch.column(1))
-            for lines, n, words in _sets(data, first, end, rare):
-                starts = np.cumsum(n) - n
-                keys = [np.add.reduceat(_mixed(words, salt), starts).view(np.int64) for salt in (1, 2)]
-                bit, part = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(3)
-                sketch = np.stack([np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts)
-                                   for k in range(4)], axis=1).view(np.int64)
-                joined = np.where(n >= smallest, n - np.ceil(n * threshold - 1e-9).astype(np.int64) + 1, 0)
-                at = np.arange(len(words)) - np.repeat(starts, n)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), *map(pa.array, keys),
-                    pa.array(n.astype(np.int32)), _lists(np.full(len(n), 4), sketch.ravel()),
-                    _lists(joined, (words[at < np.repeat(joined, n)] & np.uint64(0x7FFFFFFF)).astype(np.int32))],
-                    ["id", "line", "key", "key2", "n", "sketch", "rare"])
-    return run
-
-
-def asked_sets(rare: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task that turns (id, text, asked) into the whole word sets of the lines numbered in ``asked``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, first, end, text, number = _lines(batch.column(1))
-            asked = batch.column(2)
-            wanted = np.zeros(len(text), bool)
-            count = np.bincount(text, minlength=len(batch))
-            of = np.repeat(np.arange(len(batch)), asked.value_lengths().to_numpy())
-            line = asked.flatten().to_numpy()
-            there = line < count[of]  # where an id has several texts, not all have the line
-            wanted[((np.cumsum(count) - count)[of] + line)[there]] = True
-            for lines, n, words in _sets(data, first, end, rare):
-                keep = wanted[lines]
-                lines, n, words = lines[keep], n[keep], words[np.repeat(keep, n)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), _lists(n, words.view(np.int64))],
-                    ["id", "line", "words"])
-    return run
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text")).select(
+        "id", "line", word_set(F.col("text"), rare).alias("words")).where(F.size("words") > 0)
+    n = F.size("words")
+    first = F.when(n >= smallest, n - F.ceil(n * (2 * threshold - 1) - 1e-9).cast("int") + 1).otherwise(0)
+    pairs = F.zip_with(F.slice("words", 1, first), F.slice("words", 2, first), lambda a, b: F.xxhash64(a, b))
+    placed = lines.select("id", "line", n.cast("long").alias("n"), F.xxhash64(F.lit(1), "words").alias("check"),
+                          F.posexplode(F.concat(F.array(F.xxhash64("words")), pairs)).alias("at", "key"))
+    whole = F.col("check").bitwiseOR(F.lit(-1 << 63))
+    return placed.select("key", "id", "line", F.when(F.col("at") == 0, whole).otherwise(
+        F.shiftleft("n", 32).bitwiseOR(F.col("at").cast("long") - 1)).alias("tag"))
+
+
+def _may_match(a: Column, b: Column, threshold: float) -> Column:
+    """Whether sets with these tags can be alike: by their sizes, and by the words before and after the pair."""
+    n, m = F.shiftright(a, 32), F.shiftright(b, 32)
+    i, j = (x.bitwiseAND(F.lit((1 << 32) - 1)) for x in (a, b))
+    common = F.least(i, j) + F.least(n - i, m - j)
+    return common >= (n + m) * (threshold / (1 + threshold)) - 1e-9
+
+
+def _matching(pairs: DataFrame, docs: DataFrame, rare: Column, threshold: float, name: str) -> DataFrame:
+    """The lines of ``pairs`` (id, line, of_id, of_line) that match, each with its first match."""
+    pairs = stored(pairs.distinct(), f"{name}_pairs")
+    # Stored, so that Spark knows its size and moves the texts only if it is large.
+    asked = stored(pairs.select("id", "line").union(pairs.select("of_id", "of_line")).groupBy("id").agg(
+        F.collect_set("line").alias("asked")), f"{name}_asked")
+    wanted = F.transform(F.split("text", "\n"), lambda s, i: F.when(F.array_contains("asked", i), s))
+    whole = stored(docs.join(asked, "id").select("id", F.posexplode(wanted).alias("line", "text")).where("text IS NOT NULL")
+                   .select("id", "line", word_set(F.col("text"), rare).alias("words")), f"{name}_sets")
+    common = F.size(F.array_intersect("words", "of_words"))
+    return stored(
+        pairs.join(whole, ["id", "line"]).join(whole.toDF("of_id", "of_line", "of_words"), ["of_id", "of_line"])
+        .where(common >= threshold * (F.size("words") + F.size("of_words") - common) - 1e-9)
+        .groupBy("id", "line").agg(F.min(F.struct("of_id", "of_line")).alias("of")).select("id", "line", "of.*"), name)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    threshold: float = THRESHOLD) -> DataFrame:
-    """(id, line, of_id, of_line): every line to remove, and the first line that it repeats.
+    """(id, line, of_id, of_line): every line to remove, and an earlier line that it repeats.
 
     Lines match when the Jaccard similarity of their sets of lower-case words is
-    ``threshold`` or more.  Lines are in order of document id and place.  Lines
-    without words are layout and stay, as do all lines of documents without an id.
+    ``threshold`` (above 0.5) or more.  Lines are in order of document id and
+    place.  Lines without words are layout and stay, as do all lines of documents
+    without an id.
     """
+    if not 0.5 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0.5 and at most 1: {threshold}")
     docs = docs.select(F.col(id_col).alias("id"), F.lower(text_or_empty(text_col)).alias("text")).where("id IS NOT NULL")
-    id_type = docs.schema["id"].dataType.simpleString()
     rare = rarity(docs)
-    lines = stored(docs.mapInArrow(
-        describe_lines(rare, threshold),
-        f"id {id_type}, line int, key long, key2 long, n int, sketch array<long>, rare array<int>"), "lines")
-    distinct = lines.groupBy("key", "key2").agg(
-        F.min(F.struct("id", "line", "n", "sketch", "rare")).alias("first"), F.count("*").alias("copies"))
-    distinct = stored(distinct.select("key", "key2", "copies", "first.*"), "distinct_lines")
-
-    # Both sides are the same rows under two names, so that they are shuffled once.
-    parity = F.get("sketch", F.lit(0))
-    for k in range(1, 4):
-        parity = parity.bitwiseXOR(F.get("sketch", F.lit(k)))
-    index = distinct.select("id", "line", "n", parity.alias("parity"), F.posexplode("rare").alias("at", "word"))
-    a, b = ({c: F.col(f"{side}.{c}") for c in index.columns} for side in "ab")
-    total = a["n"] + b["n"]
-    most_bits = total * ((1 - threshold) / (1 + threshold)) + 1e-9
-    # Cheapest and most selective first.
-    pairs = index.alias("a").join(index.alias("b"), a["word"] == b["word"]).where(
-        (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= most_bits)
-        & (a["n"] >= b["n"] * threshold - 1e-9) & (b["n"] >= a["n"] * threshold - 1e-9)
-        & (F.least(a["n"] - a["at"], b["n"] - b["at"]) >= total * (threshold / (1 + threshold)) - 1e-9)
-        & ((a["id"] < b["id"]) | ((a["id"] == b["id"]) & (a["line"] < b["line"])))
-    ).select(a["id"], a["line"], b["id"].alias("b_id"), b["line"].alias("b_line")).distinct()
-    sketches = distinct.select("id", "line", "n", "sketch")
-    bits = [F.bit_count(F.get("a.sketch", F.lit(k)).bitwiseXOR(F.get("b.sketch", F.lit(k)))) for k in range(4)]
-    pairs = stored(
-        pairs.alias("p").join(sketches.alias("a"), (F.col("p.id") == a["id"]) & (F.col("p.line") == a["line"]))
-        .join(sketches.alias("b"), (F.col("b_id") == b["id"]) & (F.col("b_line") == b["line"]))
-        .where(sum(bits[1:], bits[0]) <= most_bits).select("p.*"), "candidates")
-
-    # Stored, so that Spark knows its size and moves the texts only if it is large.
-    asked = stored(pairs.select("id", "line").union(pairs.select("b_id", "b_line")).groupBy("id").agg(
-        F.collect_set("line").alias("asked")), "asked")
-    whole = stored(docs.join(asked, "id").select("id", "text", "asked").mapInArrow(
-        asked_sets(rare), f"id {id_type}, line int, words array<long>"), "line_sets")
-    b = whole.toDF("b_id", "b_line", "b_words")
-    common = F.size(F.array_intersect("words", "b_words"))
-    match = (pairs.join(whole, ["id", "line"]).join(b, ["b_id", "b_line"])
-             .where(common >= threshold * (F.size("words") + F.size("b_words") - common) - 1e-9)
-             .groupBy(F.col("b_id").alias("id"), F.col("b_line").alias("line"))
-             .agg(F.min(F.struct("id", "line")).alias("of")))
-    known = (distinct.join(match, ["id", "line"], "left").where("copies > 1 OR of IS NOT NULL")
-             .select("key", "key2", F.coalesce("of", F.struct("id", "line")).alias("of")))
-    return (lines.join(known, ["key", "key2"]).where(F.struct("id", "line") != F.col("of"))
-            .select(F.col("id").alias(id_col), "line", F.col("of.id").alias("of_id"), F.col("of.line").alias("of_line")))
+    ordered = Window.partitionBy("key").orderBy("id", "line")
+    here = F.struct("id", "line", "tag")
+    shared = stored(
+        listed_lines(docs, rare, threshold)
+        .select("*", F.lag(here).over(ordered).alias("previous"), F.lead("tag").over(ordered).alias("next"),
+                F.first(here).over(ordered).alias("first"))
+        .where("previous IS NOT NULL OR next IS NOT NULL").drop("next"), "shared")
+
+    copies = stored(shared.where("tag < 0 AND first.tag = tag AND (first.id, first.line) < (id, line)").select(
+        "id", "line", F.col("first.id").alias("of_id"), F.col("first.line").alias("of_line")).distinct(), "copies")
+    listed = shared.where("tag >= 0").join(copies, ["id", "line"], "left_anti")
+    near = listed.select("id", "line", "tag", F.explode(F.array("previous", "first")).alias("of")).where(
+        (F.struct("of.id", "of.line") < F.struct("id", "line")) & (F.col("of.tag") >= 0)
+        & _may_match(F.col("tag"), F.col("of.tag"), threshold)).select(
+        "id", "line", F.col("of.id").alias("of_id"), F.col("of.line").alias("of_line"))
+    near = _matching(near, docs, rare, threshold, "near")
+
+    others = listed.select("key", F.col("id").alias("of_id"), F.col("line").alias("of_line"), F.col("tag").alias("of_tag"))
+    still_open = listed.where("previous.id IS NOT NULL AND previous != first").join(near, ["id", "line"], "left_anti")
+    rest = still_open.join(others, "key").where(
+        (F.struct("of_id", "of_line") < F.struct("previous.id", "previous.line"))
+        & (F.struct("of_id", "of_line") > F.struct("first.id", "first.line"))
+        & _may_match(F.col("tag"), F.col("of_tag"), threshold)).select("id", "line", "of_id", "of_line")
+    rest = _matching(rest, docs, rare, threshold, "rest")
+    return copies.union(near).union(rest).toDF(id_col, "line", "of_id", "of_line")
 
 
 def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
