@@ -211,6 +211,12 @@ def bucket_series(feed: DataFrame, messages: DataFrame, first: dt.datetime, last
         "os", "metric", "bucket", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
 
 
+def compared_shifts(days: int = 7) -> list[dt.timedelta]:
+    """How much earlier the buckets start that a bucket is compared with: the same time on each day, and beside it."""
+    step, day = dt.timedelta(seconds=BUCKET_SECONDS), dt.timedelta(days=1)
+    return [k * day + j * step for k in range(1, days + 1) for j in (-1, 0, 1)]
+
+
 def seasonal_monitor(feed: DataFrame, messages: DataFrame, run_date=None, days: int = 7,
                      alarm: float = ALARM_SD) -> DataFrame:
     """Half-hours of the last week that stand out from the same time on the days before.
@@ -221,13 +227,12 @@ def seasonal_monitor(feed: DataFrame, messages: DataFrame, run_date=None, days:
     """
     first = monitor_window(run_date, days=2 * days)[0]
     last = monitor_window(run_date, include_last_day=True)[1]
-    step, day = dt.timedelta(seconds=BUCKET_SECONDS), dt.timedelta(days=1)
     series = checkpointed(bucket_series(feed, messages, first, last))
-    shifts = F.array(*[F.lit(k * day + j * step) for k in range(1, days + 1) for j in (-1, 0, 1)])
+    shifts = F.array(*[F.lit(shift) for shift in compared_shifts(days)])
     usual = (series.select("os", "metric", "value", "bucket", F.explode(shifts).alias("shift"))
              .groupBy("os", "metric", (F.col("bucket") + F.col("shift")).alias("bucket"))
              .agg(F.avg("value").alias("expected"), F.stddev_samp("value").alias("sd")))
     status = (F.when(F.col("value") < F.col("expected") - alarm * F.col("sd"), "low")
               .when(F.col("value") > F.col("expected") + alarm * F.col("sd"), "high").otherwise(OK))
-    return (series.where(F.col("bucket") >= F.lit(first + days * day)).join(usual, ["os", "metric", "bucket"], "left")
+    return (series.where(F.col("bucket") >= F.lit(first + dt.timedelta(days=days))).join(usual, ["os", "metric", "bucket"], "left")
             .withColumn("status", status))

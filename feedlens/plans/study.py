@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import utc_midnight
 from feedlens.operators import (
     active_users, engagement, experiment, histogram, hypothesis, interference, kpi, level_shifts, monitoring, planning,
-    quality, quantiles, recommendation, resampling, rollup,
+    quality, quantiles, recommendation, resampling, rollup, root_cause, targeting,
 )
-from feedlens.plans import daily_report, readouts
+from feedlens.plans import corrections, daily_report, readouts
 from feedlens.plans.calendar import (
     CONTROL, DELIVERED_UNTIL, EXPERIMENT_WEEK, LINEARIZATION_PAIRS, LOG_SPAN, PRE_PERIOD, READOUT_DATE, TEST,
 )
 from feedlens.session import job_dir
-from feedlens.sources import deliveries, ingest
+from feedlens.sources import deliveries, ingest, report_table
 from feedlens.sources import sql as analyst_sql
 from feedlens.sources.tables import (
     FEED_SCHEMA, read_alert_rules, read_deliveries, read_feed, read_messages, table_path,
@@ -438,6 +438,17 @@ def seasonal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.seasonal_monitor(read_feed(spark, data_dir), read_messages(spark, data_dir), READOUT_DATE)
 
 
+def alert_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits, places and arms of the users behind every alert of the seasonal monitor."""
+    return root_cause.alert_root_cause(read_feed(spark, data_dir), read_messages(spark, data_dir), READOUT_DATE)
+
+
+def rollout_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who should get arm 2's feed; learned from users with even ids, so that the others can judge it."""
+    return targeting.expected_gains(read_feed(spark, data_dir), PRE_PERIOD, EXPERIMENT_WEEK, CONTROL, TEST,
+                                    F.pmod("user_id", F.lit(2)) == 0)
+
+
 def metric_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of half-hours in which a metric stayed at one level."""
     return level_shifts.level_shifts(read_feed(spark, data_dir), read_messages(spark, data_dir), *LOG_SPAN)
@@ -563,6 +574,21 @@ def deliveries_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.read_events(spark, where)
 
 
+def late_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of the two delivered days as they first ran, and after all deliveries."""
+    delivered = read_deliveries(spark, data_dir)
+    days = [DELIVERED_UNTIL - dt.timedelta(days=1), DELIVERED_UNTIL]
+    valid = (utc_midnight(LOG_SPAN[0]), utc_midnight(DELIVERED_UNTIL + dt.timedelta(days=1)))
+    where = job_dir(spark, "corrections")
+    current, reported = (f"{kind}_report_{where.rsplit('/', 1)[-1][:12]}" for kind in ("current", "reported"))
+    for table in (current, reported):
+        report_table.create_report_table(spark, table, f"{where}/{table}")
+    for day in days:
+        corrections.store_first_report(spark, delivered, day, current, reported, valid)
+    corrections.correct_reports(spark, delivered, days, current, valid)
+    return corrections.corrections(report_table.read_report(spark, reported), report_table.read_report(spark, current))
+
+
 # ---------------------------------------------------------------- continuous jobs
 # Each runs its streaming query until the source is drained (available-now
 # trigger), then returns the table the query maintains.
