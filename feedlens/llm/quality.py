@@ -7,11 +7,13 @@ context vectors; a network with one hidden layer turns it into a score, and a
 temperature fitted on held-back rows makes the score a probability.
 
 Words are hashed to a fixed number of places, so the vectors have the same size
-for any corpus.
+for any corpus.  There are so many that a frequent word rarely shares its place
+with another one; rare words that fall there hardly move its vector.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +26,12 @@ from feedlens.llm.text import stored, text_or_empty
 
 ship_with_tasks(__name__)
 
-PLACES, DIMENSIONS, ENTRIES = 2048, 48, 4
+PLACES, DIMENSIONS, ENTRIES = 1 << 16, 48, 4
 #: Neighbours on each side that make up a word's context.
 WINDOW = 2
 HIDDEN = 24
 MAX_TRAINING_ROWS = 20_000
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 18
 #: Words, numbers and runs of signs.
 TOKEN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
 
@@ -40,55 +42,48 @@ def token_places(text: str | Column) -> Column:
                        lambda t: F.pmod(F.xxhash64(t), F.lit(PLACES)).cast("int"))
 
 
-def random_vectors() -> np.ndarray:
+def random_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the dimensions in which its random vector is not 0, and the 1 or -1 there."""
     rng = np.random.default_rng(11)
-    vectors = np.zeros((PLACES, DIMENSIONS), np.float32)
-    for row in vectors:
-        row[rng.choice(DIMENSIONS, ENTRIES, replace=False)] = rng.choice([-1, 1], ENTRIES)
-    return vectors
+    return (np.argsort(rng.random((PLACES, DIMENSIONS)), axis=1)[:, :ENTRIES], rng.choice([-1.0, 1.0], (PLACES, ENTRIES)))
 
 
-def _chunks(lists: pa.ListArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, row of each token, place of each token), CHUNK_WORDS tokens or one document at a time."""
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    values = lists.values.to_numpy(zero_copy_only=False)
-    first = 0
-    while first < len(lists):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_WORDS, "right")) - 1)
-        end = min(end, first + 1024)
-        yield first, end, np.repeat(np.arange(end - first), np.diff(offsets[first:end + 1])), \
-            values[offsets[first]:offsets[end]].astype(np.int64)
-        first = end
+def _tokens(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each token, and its place."""
+    return (np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())),
+            lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
 
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """Context vector of every place, from the neighbours of all words in rows of (text)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros(PLACES * PLACES, np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dimensions, signs = random_vectors()
+        sums = np.zeros(PLACES * DIMENSIONS)
         for batch in batches:
-            waiting = []
-            for _, _, row, place in _chunks(batch.column("places")):
-                for step in range(1, WINDOW + 1):
-                    same = row[step:] == row[:-step]
-                    waiting.append((place[step:] * PLACES + place[:-step])[same])
-            if waiting:
-                together += np.bincount(np.concatenate(waiting), minlength=PLACES * PLACES)
-        square = together.reshape(PLACES, PLACES).astype(np.float64)
-        sums = (square + square.T) @ random_vectors()
+            row, place = _tokens(batch.column("places"))
+            for at, step in itertools.product(range(0, len(place), CHUNK_WORDS), range(1, WINDOW + 1)):
+                later = slice(at + step, at + step + CHUNK_WORDS)
+                earlier = slice(at, at + len(place[later]))
+                same = row[earlier] == row[later]
+                pair = place[earlier][same], place[later][same]
+                for word, near in (pair, pair[::-1]):
+                    sums += np.bincount((word[:, None] * DIMENSIONS + dimensions[near]).ravel(), signs[near].ravel(), len(sums))
+        sums = sums.reshape(PLACES, DIMENSIONS).astype(np.int64)
+        used = np.flatnonzero(sums.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(PLACES), pa.int32()),
-             pa.ListArray.from_arrays(pa.array(np.arange(PLACES + 1) * DIMENSIONS, pa.int32()), pa.array(sums.ravel()))],
-            ["place", "sums"])
+            [pa.array(used, pa.int32()), pa.ListArray.from_arrays(
+                pa.array(np.arange(len(used) + 1) * DIMENSIONS, pa.int32()), pa.array(sums[used].ravel()))], ["place", "sums"])
 
-    parts = docs.select(token_places("text").alias("places")).mapInArrow(count, "place int, sums array<double>")
-    rows = parts.groupBy("place").agg(
-        F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(DIMENSIONS)]).alias("sums")).collect()
-    vectors = np.zeros((PLACES, DIMENSIONS))
-    for r in rows:
-        vectors[r.place] = r.sums
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return (vectors - vectors.mean(axis=0)).astype(np.float32)
+    parts = docs.select(token_places("text").alias("places")).mapInArrow(add, "place int, sums array<long>")
+    table = parts.groupBy("place").agg(
+        F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(DIMENSIONS)]).alias("sums")).toArrow()
+    vectors = np.zeros((PLACES, DIMENSIONS), np.float32)
+    if len(table):
+        sums = table["sums"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS).astype(np.float64)
+        sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        vectors[table["place"].to_numpy()] = sums - sums.mean(axis=0)
+    return vectors
 
 
 def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
@@ -96,14 +91,17 @@ def pooled(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, row, place in _chunks(batch.column("places")):
-                n = end - first
-                used = np.bincount(row * PLACES + place, minlength=n * PLACES).reshape(n, PLACES).astype(np.float32)
-                means = used @ vectors / np.maximum(used.sum(axis=1, keepdims=True), 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, n), pa.ListArray.from_arrays(
-                        pa.array(np.arange(n + 1) * DIMENSIONS, pa.int32()), pa.array(means.ravel(), pa.float32()))],
-                    ["id", "vector"])
+            row, place = _tokens(batch.column("places"))
+            sums = np.zeros((len(batch), DIMENSIONS))
+            for at in range(0, len(place), CHUNK_WORDS):
+                rows = row[at:at + CHUNK_WORDS]
+                starts = np.flatnonzero(np.diff(rows, prepend=-1))
+                sums[rows[starts]] += np.add.reduceat(vectors[place[at:at + CHUNK_WORDS]], starts)
+            means = sums / np.maximum(np.bincount(row, minlength=len(batch)), 1)[:, None]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(batch) + 1) * DIMENSIONS, pa.int32()), pa.array(means.ravel().astype(np.float32)))],
+                ["id", "vector"])
 
     return docs.select("id", token_places("text").alias("places")).mapInArrow(pool, "id long, vector array<float>")
 
