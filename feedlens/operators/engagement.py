@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, during, on_days, ratio, utc_day
 from feedlens.operators.hypothesis import cumulative_below
+from feedlens.session import dealt
 
 
 def retention_cohorts(feed: DataFrame, messages: DataFrame, first_day, last_day) -> DataFrame:
@@ -37,17 +38,18 @@ def session_ticks(feed: DataFrame, messages: DataFrame, first_day, last_day, gap
 
     A session ends when a user does nothing for more than ``gap_seconds``.
     Events of one user at the same time are added up first, so an automated
-    account has at most one row per clock tick.
+    account has at most one row per clock tick.  Few other events share a time, so
+    they are shuffled before they are added up, and not held by the reading tasks.
     """
     events = during(feed, first_day, last_day).select("user_id", "time", "action", F.lit(0).alias("message")).union(
         during(messages, first_day, last_day).select("user_id", "time", F.lit(None).cast("string"), F.lit(1)))
-    ticks = events.groupBy("user_id", "time").agg(
+    ticks = dealt(events, "user_id", "time").groupBy("user_id", "time").agg(
         F.count(F.lit(1)).alias("events"), count_action(VIEW).alias("views"), count_action(LIKE).alias("likes"),
         F.sum("message").alias("messages"))
     in_order = Window.partitionBy("user_id").orderBy("time")
     at = F.unix_micros("time")
     begins = F.coalesce(at - F.lag(at).over(in_order) > gap_seconds * 1_000_000, F.lit(True))
-    return ticks.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
+    return dealt(ticks, "user_id").withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
 
 
 def session_report(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int = 1800) -> DataFrame:

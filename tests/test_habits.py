@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.functions.columns import during
 from feedlens.operators import active_users, engagement, experiment, hypothesis, quantiles
@@ -50,6 +51,19 @@ def test_session_paths_equal_a_walk_through_each_session(spark, odd_dir):
     assert all(r.share == pytest.approx(r.sessions / per_day[r.day]) for r in got)
 
 
+def made_up_logs(spark):
+    start = dt.datetime(2024, 9, 21, 12)
+    feed = spark.createDataFrame([(u, "view", start + dt.timedelta(hours=h)) for u in range(50) for h in range(3)],
+                                 "user_id long, action string, time timestamp")
+    return feed, feed.select("user_id", "time").where("user_id = 1")
+
+
+def test_users_of_a_packed_log_spread_over_all_partitions(spark):
+    ticks = engagement.session_ticks(*made_up_logs(spark), FIRST, LAST, 1800)
+    places = ticks.select("user_id", F.spark_partition_id().alias("place")).distinct().collect()
+    assert len(places) == 50 and len({r.place for r in places}) > 4
+
+
 def test_active_users_come_from_the_summaries(spark, sf_dir, tmp_path):
     feed, target = read_feed(spark, sf_dir), str(tmp_path / "summaries")
     days = {}
