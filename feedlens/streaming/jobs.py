@@ -47,10 +47,12 @@ def ingest_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
     The file sink commits each micro-batch exactly once through its metadata
     log: a restart neither loses nor repeats rows.  Valid rows are the
     ``status=valid`` partitions, the quarantine the others (with a reason).
+    Rows are dealt by partition first: a task that writes sorts its rows by
+    partition, and what one reads from a packed file may not fit its memory.
     """
     checked = ingest.validate(read_stream(spark, source, FEED_SCHEMA, files_per_trigger),
                               ingest.feed_reject_reason(start, end))
-    writer = (checked.writeStream.format("parquet").partitionBy("status", "day")
+    writer = (checked.hint("rebalance", "status", "day").writeStream.format("parquet").partitionBy("status", "day")
               .option("path", target))
     return _start(writer, checkpoint, available_now, interval)
 

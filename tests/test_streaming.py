@@ -72,6 +72,14 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf_dir, arrivals, tmp_pat
     assert_same_rows(bad.columns, bad.collect(), want_bad.columns, want_bad.collect())
 
 
+def test_a_batch_of_many_files_is_dealt_by_day(spark, arrivals, tmp_path):
+    _, files = arrivals
+    src, table = stage(tmp_path, files["feed"], PARTS), tmp_path / "table"
+    jobs.run_to_end(jobs.ingest_feed(spark, src, str(table), str(tmp_path / "ck"), START, END))
+    written = [len(list(day.glob("*.parquet"))) for day in table.glob("status=valid/day=*")]
+    assert written == [1] * 14  # not one for each task that read
+
+
 def interrupted(table: str) -> None:
     """What a stop during the write of the last batch leaves: its folder is gone."""
     last = max(Path(table).glob("batch=*"), key=lambda p: int(p.name.partition("=")[2]))
