@@ -64,6 +64,13 @@ def test_users_of_a_packed_log_spread_over_all_partitions(spark):
     assert len(places) == 50 and len({r.place for r in places}) > 4
 
 
+def test_session_report_adds_up_events_only_after_they_are_dealt(spark):
+    report = engagement.session_report(*made_up_logs(spark), FIRST, LAST)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]  # what stands last in a plan runs first
+    assert [tuple(r) for r in report.collect()] == [(dt.date(2024, 9, 21), 150, 50, 153, 150, 0, 3, 147, 0.0, 0.0)]
+
+
 def test_active_users_come_from_the_summaries(spark, sf_dir, tmp_path):
     feed, target = read_feed(spark, sf_dir), str(tmp_path / "summaries")
     days = {}
