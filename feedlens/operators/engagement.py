@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import LIKE, VIEW, as_date, count_action, during, on_days, ratio, utc_day
+from feedlens.functions.columns import LIKE, VIEW, as_date, bucket_start, count_action, during, on_days, ratio, utc_day
 from feedlens.operators.hypothesis import cumulative_below
 from feedlens.session import dealt
 
@@ -34,35 +34,62 @@ def retention_cohorts(feed: DataFrame, messages: DataFrame, first_day, last_day)
 
 
 def session_ticks(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int) -> DataFrame:
-    """What each user does at each time over both logs, with the number of the session that it belongs to.
+    """What each user does over both logs, an hour at most to a row, with the number of the session that it belongs to.
 
-    A session ends when a user does nothing for more than ``gap_seconds``.
-    Events of one user at the same time are added up first, so an automated
-    account has at most one row per clock tick.  Few other events share a time, so
-    they are shuffled before they are added up, and not held by the reading tasks.
+    A session ends when a user does nothing for more than ``gap_seconds``.  A row
+    goes from ``time`` to ``end`` without such a pause.  It has the first ``view``,
+    ``like`` and ``message``, the first like no earlier than a view (``liked``) and
+    the ``last_message``.
+
+    Each hour of a user is followed on its own, and only these rows as a whole, so a
+    very active account spreads over many tasks.
     """
     events = during(feed, first_day, last_day).select("user_id", "time", "action", F.lit(0).alias("message")).union(
         during(messages, first_day, last_day).select("user_id", "time", F.lit(None).cast("string"), F.lit(1)))
-    ticks = dealt(events, "user_id", "time").groupBy("user_id", "time").agg(
-        F.count(F.lit(1)).alias("events"), count_action(VIEW).alias("views"), count_action(LIKE).alias("likes"),
-        F.sum("message").alias("messages"))
+
+    def begins(end: str, order: Window) -> Column:
+        return F.coalesce(F.unix_micros("time") - F.lag(F.unix_micros(end)).over(order) > gap_seconds * 1_000_000, F.lit(True))
+
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("time")
     in_order = Window.partitionBy("user_id").orderBy("time")
-    at = F.unix_micros("time")
-    begins = F.coalesce(at - F.lag(at).over(in_order) > gap_seconds * 1_000_000, F.lit(True))
-    return dealt(ticks, "user_id").withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
+    view, like, message = (F.when(what, F.col("time")) for what in (
+        F.col("action") == VIEW, F.col("action") == LIKE, F.col("message") == 1))
+    hours = (dealt(events.withColumn("hour", bucket_start("time", 3600)), "user_id", "hour")
+             .withColumn("begins", begins("time", in_hour))
+             .withColumn("start", F.max(F.when(F.col("begins"), F.col("time"))).over(in_hour))
+             .withColumn("viewed", F.max(view).over(in_hour) >= F.col("start"))  # also at the same time
+             .groupBy("user_id", "hour", "start").agg(
+                 F.max("time").alias("end"), F.count(F.lit(1)).alias("events"), count_action(VIEW).alias("views"),
+                 count_action(LIKE).alias("likes"), F.sum("message").alias("messages"),
+                 F.min(view).alias("view"), F.min(like).alias("like"), F.min(message).alias("message"),
+                 F.min(F.when(F.col("viewed"), like)).alias("liked"), F.max(message).alias("last_message"))
+             .withColumnRenamed("start", "time").drop("hour"))
+    return (dealt(hours, "user_id").withColumn("begins", begins("end", in_order).cast("int"))
+            .withColumn("session", F.sum("begins").over(in_order)))
 
 
 def session_report(feed: DataFrame, messages: DataFrame, first_day, last_day, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions per day: how many, how long and how busy.  A session counts on the day it starts."""
-    at = F.unix_micros("time")
-    sessions = (session_ticks(feed, messages, first_day, last_day, gap_seconds).groupBy("user_id", "session")
-                .agg(utc_day(F.min("time")).alias("day"), ((F.max(at) - F.min(at)) / 1e6).alias("seconds"),
-                     *[F.sum(c).alias(c) for c in ("events", "views", "likes", "messages")]))
-    return sessions.groupBy("day").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users"),
-        *[F.sum(c).alias(c) for c in ("events", "views", "likes", "messages")],
-        F.count_if(F.col("events") == 1).alias("single_event"),
-        F.avg("seconds").alias("mean_seconds"), F.median("seconds").alias("median_seconds"))
+    """Sessions per day: how many, how long and how busy.  A session counts on the day it starts.
+
+    Sessions of equal length are added up before a day's lengths are put in order for the median.
+    """
+    counts = ("events", "views", "likes", "messages")
+    micros = F.max(F.unix_micros("end")) - F.min(F.unix_micros("time"))
+    earlier = F.lag("day").over(Window.partitionBy("user_id").orderBy("session"))
+    lengths = (session_ticks(feed, messages, first_day, last_day, gap_seconds).groupBy("user_id", "session")
+               .agg(utc_day(F.min("time")).alias("day"), (micros / 1e6).alias("seconds"), *[F.sum(c).alias(c) for c in counts])
+               .withColumn("new_user", F.col("user_id").isNotNull() & ~F.col("day").eqNullSafe(earlier))
+               .groupBy("day", "seconds").agg(
+                   F.count(F.lit(1)).alias("sessions"), F.count_if("new_user").alias("users"),
+                   *[F.sum(c).alias(c) for c in counts], F.count_if(F.col("events") == 1).alias("single_event")))
+    of_day = Window.partitionBy("day")
+    total, upto = F.sum("sessions").over(of_day), F.sum("sessions").over(of_day.orderBy("seconds"))
+    # The middle session, or the middle two, are among those of this length.
+    middle = (2 * F.col("upto") >= F.col("total")) & (2 * (F.col("upto") - F.col("sessions")) <= F.col("total"))
+    return lengths.withColumn("total", total).withColumn("upto", upto).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("sessions", "users", *counts, "single_event")],
+        (F.sum(F.col("seconds") * F.col("sessions")) / F.sum("sessions")).alias("mean_seconds"),
+        F.avg(F.when(middle, F.col("seconds"))).alias("median_seconds"))
 
 
 def views_shift(feed: DataFrame, before: tuple[dt.date, dt.date], after: tuple[dt.date, dt.date]) -> DataFrame:
@@ -111,16 +138,13 @@ def session_paths(feed: DataFrame, messages: DataFrame, first_day, last_day, gap
     ``view_like_write`` counts the sessions with a view, a like no earlier and a
     message no earlier than that, whatever lies between.
     """
-    upto = Window.partitionBy("user_id", "session").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("user_id", "session").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     ticks = (session_ticks(feed, messages, first_day, last_day, gap_seconds)
-             .withColumn("viewed", F.max(F.col("views") > 0).over(upto))
-             .withColumn("liked", F.max(F.col("viewed") & (F.col("likes") > 0)).over(upto)))
-    steps = {"view": "views", "like": "likes", "message": "messages"}
-    firsts = F.array(*[F.struct(F.min(F.when(F.col(count) > 0, F.col("time"))).alias("at"), F.lit(i).alias("order"),
-                                F.lit(step).alias("step")) for i, (step, count) in enumerate(steps.items())])
+             .withColumn("liked", F.when(F.min("view").over(before).isNotNull(), F.col("like")).otherwise(F.col("liked"))))
+    firsts = F.array(*[F.struct(F.min(step).alias("at"), F.lit(i).alias("order"), F.lit(step).alias("step"))
+                       for i, step in enumerate(("view", "like", "message"))])
     sessions = ticks.groupBy("user_id", "session").agg(
-        utc_day(F.min("time")).alias("day"), F.max(F.col("liked") & (F.col("messages") > 0)).alias("whole"),
-        firsts.alias("firsts"))
+        utc_day(F.min("time")).alias("day"), (F.min("liked") <= F.max("last_message")).alias("whole"), firsts.alias("firsts"))
     in_order = F.array_sort(F.filter("firsts", lambda x: x["at"].isNotNull()))
     path = F.array_join(F.transform(in_order, lambda x: x["step"]), ">")
     paths = sessions.groupBy("day", F.when(path == "", "other").otherwise(path).alias("path")).agg(

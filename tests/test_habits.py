@@ -71,6 +71,18 @@ def test_session_report_adds_up_events_only_after_they_are_dealt(spark):
     assert [tuple(r) for r in report.collect()] == [(dt.date(2024, 9, 21), 150, 50, 153, 150, 0, 3, 147, 0.0, 0.0)]
 
 
+def test_an_account_active_every_minute_is_put_in_order_by_the_hour(spark):
+    start = dt.datetime(2024, 9, 21, 0, 30)
+    minutes = spark.range(2880).select(F.lit(7).cast("long").alias("user_id"), F.lit("view").alias("action"),
+                                       (F.lit(start) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("time"))
+    none = minutes.select("user_id", "time").limit(0)
+    ticks = engagement.session_ticks(minutes, none, FIRST, LAST, 1800).collect()
+    assert len(ticks) == 49 and {r.session for r in ticks} == {1} and sum(r.events for r in ticks) == 2880
+    other = minutes.where("minute(time) IN (0, 10)").withColumn("user_id", F.lit(None).cast("long"))
+    report = engagement.session_report(minutes.union(other), none, FIRST, LAST).orderBy("day").collect()
+    assert [(r.sessions, r.users, r.events, r.median_seconds) for r in report] == [(24, 1, 2880 + 46, 600.0), (24, 0, 48, 600.0), (1, 0, 2, 600.0)]
+
+
 def test_active_users_come_from_the_summaries(spark, sf_dir, tmp_path):
     feed, target = read_feed(spark, sf_dir), str(tmp_path / "summaries")
     days = {}
