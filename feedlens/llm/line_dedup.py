@@ -7,6 +7,11 @@ sketches of 64 and 256 bits rule out most pairs, and the rest are verified on
 the whole sets.  The first of two matching lines stays, and the later one is
 removed.
 
+One earlier match is enough to remove a line.  So each line is first compared with
+the first line that has the same few words, picked by hash.  That finds most
+near copies, and only lines it leaves open look for matches by their rare words:
+many near copies of one line cost by their number, not by their pairs.
+
 The word sets are built in NumPy, for many lines at once: hashing and sorting
 every word of the corpus costs Spark's array functions about ten times as much.
 Spark does the grouping and the joins.
@@ -18,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.shipping import ship_with_tasks
@@ -36,6 +41,9 @@ CHUNK_BYTES, CHUNK_LINES = 1 << 19, 1 << 16
 #: An odd factor, and what undoes it modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
 UNDO = pow(FACTOR, -1, 1 << 64)
+#: Words picked by hash, and which of them make up each key that near copies are likely to share.
+PICKS = 6
+PICKED = ((0, 1, 2), (3, 4, 5), (0, 3, 4), (1, 2, 5))
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -136,7 +144,8 @@ def describe_lines(rare: np.ndarray, threshold: float) -> Callable[[Iterator[pa.
     of words whether the set has an odd number of them: two sets differ in at
     least as many words as their sketches do in bits.  ``rare`` has the words to
     join on: of n words the first n - ceil(threshold * n) + 1, and none for sets
-    too small to match any but equal ones.
+    too small to match any but equal ones.  ``picked`` has keys that most near
+    copies of a set share with it.
     """
     smallest = next(k for k in range(1, 1000) if int(k / threshold + 1e-9) > k)
 
@@ -151,11 +160,16 @@ def describe_lines(rare: np.ndarray, threshold: float) -> Callable[[Iterator[pa.
                                    for k in range(4)], axis=1).view(np.int64)
                 joined = np.where(n >= smallest, n - np.ceil(n * threshold - 1e-9).astype(np.int64) + 1, 0)
                 at = np.arange(len(words)) - np.repeat(starts, n)
+                hashes = words & np.uint64((1 << HASH_BITS) - 1)
+                picks = [np.minimum.reduceat(_mixed(hashes, salt), starts) for salt in range(3, 3 + PICKS)]
+                picked = np.stack([_mixed(sum(picks[k] for k in some), i) for i, some in enumerate(PICKED)], axis=1).view(np.int64)
+                large = n >= smallest
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(text[lines])), pa.array(number[lines].astype(np.int32)), *map(pa.array, keys),
                     pa.array(n.astype(np.int32)), _lists(np.full(len(n), 4), sketch.ravel()),
-                    _lists(joined, (words[at < np.repeat(joined, n)] & np.uint64(0x7FFFFFFF)).astype(np.int32))],
-                    ["id", "line", "key", "key2", "n", "sketch", "rare"])
+                    _lists(joined, (words[at < np.repeat(joined, n)] & np.uint64(0x7FFFFFFF)).astype(np.int32)),
+                    _lists(large * len(PICKED), picked[large].ravel())],
+                    ["id", "line", "key", "key2", "n", "sketch", "rare", "picked"])
     return run
 
 
@@ -180,9 +194,25 @@ def asked_sets(rare: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
+def _matching(pairs: DataFrame, docs: DataFrame, rare: np.ndarray, threshold: float, name: str) -> DataFrame:
+    """(id, line, of): the lines b of ``pairs`` (id, line, b_id, b_line) that match, each with its first match."""
+    pairs = stored(pairs, f"{name}_pairs")
+    # Stored, so that Spark knows its size and moves the texts only if it is large.
+    asked = stored(pairs.select("id", "line").union(pairs.select("b_id", "b_line")).groupBy("id").agg(
+        F.collect_set("line").alias("asked")), f"{name}_asked")
+    whole = stored(docs.join(asked, "id").select("id", "text", "asked").mapInArrow(
+        asked_sets(rare), f"id {docs.schema['id'].dataType.simpleString()}, line int, words array<long>"), f"{name}_sets")
+    b = whole.toDF("b_id", "b_line", "b_words")
+    common = F.size(F.array_intersect("words", "b_words"))
+    return stored(pairs.join(whole, ["id", "line"]).join(b, ["b_id", "b_line"])
+                  .where(common >= threshold * (F.size("words") + F.size("b_words") - common) - 1e-9)
+                  .groupBy(F.col("b_id").alias("id"), F.col("b_line").alias("line"))
+                  .agg(F.min(F.struct("id", "line")).alias("of")), name)
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    threshold: float = THRESHOLD) -> DataFrame:
-    """(id, line, of_id, of_line): every line to remove, and the first line that it repeats.
+    """(id, line, of_id, of_line): every line to remove, and an earlier line that it repeats.
 
     Lines match when the Jaccard similarity of their sets of lower-case words is
     ``threshold`` or more.  Lines are in order of document id and place.  Lines
@@ -193,47 +223,51 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rare = rarity(docs)
     lines = stored(docs.mapInArrow(
         describe_lines(rare, threshold),
-        f"id {id_type}, line int, key long, key2 long, n int, sketch array<long>, rare array<int>"), "lines")
+        f"id {id_type}, line int, key long, key2 long, n int, sketch array<long>, rare array<int>, picked array<long>"), "lines")
     distinct = lines.groupBy("key", "key2").agg(
-        F.min(F.struct("id", "line", "n", "sketch", "rare")).alias("first"), F.count("*").alias("copies"))
+        F.min(F.struct("id", "line", "n", "sketch", "rare", "picked")).alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select("key", "key2", "copies", "first.*"), "distinct_lines")
 
-    # Both sides are the same rows under two names, so that they are shuffled once.
     parity = F.get("sketch", F.lit(0))
     for k in range(1, 4):
         parity = parity.bitwiseXOR(F.get("sketch", F.lit(k)))
-    index = distinct.select("id", "line", "n", parity.alias("parity"), F.posexplode("rare").alias("at", "word"))
-    a, b = ({c: F.col(f"{side}.{c}") for c in index.columns} for side in "ab")
-    total = a["n"] + b["n"]
-    most_bits = total * ((1 - threshold) / (1 + threshold)) + 1e-9
+    here = F.struct("id", "line")
+
+    def alike(a: dict[str, Column], b: dict[str, Column]) -> Column:
+        """Whether the later line b may match a, by their sizes and sketches of 64 bits."""
+        most_bits = (a["n"] + b["n"]) * ((1 - threshold) / (1 + threshold)) + 1e-9
+        return ((F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= most_bits)
+                & (a["n"] >= b["n"] * threshold - 1e-9) & (b["n"] >= a["n"] * threshold - 1e-9)
+                & ((a["id"] < b["id"]) | ((a["id"] == b["id"]) & (a["line"] < b["line"]))))
+
+    columns = ["id", "line", "n", "parity"]
+    picked = distinct.select("id", "line", "n", parity.alias("parity"), F.explode("picked").alias("pick"))
+    firsts = picked.select("*", F.first(F.struct(*columns)).over(Window.partitionBy("pick").orderBy("id", "line")).alias("a"))
+    near = _matching(
+        firsts.where(alike({c: F.col(f"a.{c}") for c in columns}, {c: F.col(c) for c in columns}))
+        .select("a.id", "a.line", F.col("id").alias("b_id"), F.col("line").alias("b_line")).distinct(),
+        docs, rare, threshold, "near_copies")
+
+    # The open lines are the same rows under several names, so that they are shuffled once.
+    described = distinct.select("id", "line", "n", parity.alias("parity"), "rare")
+    still_open, found = (described.join(near, ["id", "line"], how).select(*columns, F.posexplode("rare").alias("at", "word"))
+                         for how in ("left_anti", "left_semi"))
+    a, b = ({c: F.col(f"{side}.{c}") for c in still_open.columns} for side in "ab")
     # Cheapest and most selective first.
-    pairs = index.alias("a").join(index.alias("b"), a["word"] == b["word"]).where(
-        (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= most_bits)
-        & (a["n"] >= b["n"] * threshold - 1e-9) & (b["n"] >= a["n"] * threshold - 1e-9)
-        & (F.least(a["n"] - a["at"], b["n"] - b["at"]) >= total * (threshold / (1 + threshold)) - 1e-9)
-        & ((a["id"] < b["id"]) | ((a["id"] == b["id"]) & (a["line"] < b["line"])))
-    ).select(a["id"], a["line"], b["id"].alias("b_id"), b["line"].alias("b_line")).distinct()
+    pairs = [index.alias("a").join(still_open.alias("b"), a["word"] == b["word"]).where(
+        alike(a, b) & (F.least(a["n"] - a["at"], b["n"] - b["at"]) >= (a["n"] + b["n"]) * (threshold / (1 + threshold)) - 1e-9)
+    ).select(a["id"], a["line"], b["id"].alias("b_id"), b["line"].alias("b_line")) for index in (still_open, found)]
+    pairs = stored(pairs[0].union(pairs[1]).distinct(), "candidates")
     sketches = distinct.select("id", "line", "n", "sketch")
+    most_bits = (a["n"] + b["n"]) * ((1 - threshold) / (1 + threshold)) + 1e-9
     bits = [F.bit_count(F.get("a.sketch", F.lit(k)).bitwiseXOR(F.get("b.sketch", F.lit(k)))) for k in range(4)]
-    pairs = stored(
-        pairs.alias("p").join(sketches.alias("a"), (F.col("p.id") == a["id"]) & (F.col("p.line") == a["line"]))
-        .join(sketches.alias("b"), (F.col("b_id") == b["id"]) & (F.col("b_line") == b["line"]))
-        .where(sum(bits[1:], bits[0]) <= most_bits).select("p.*"), "candidates")
-
-    # Stored, so that Spark knows its size and moves the texts only if it is large.
-    asked = stored(pairs.select("id", "line").union(pairs.select("b_id", "b_line")).groupBy("id").agg(
-        F.collect_set("line").alias("asked")), "asked")
-    whole = stored(docs.join(asked, "id").select("id", "text", "asked").mapInArrow(
-        asked_sets(rare), f"id {id_type}, line int, words array<long>"), "line_sets")
-    b = whole.toDF("b_id", "b_line", "b_words")
-    common = F.size(F.array_intersect("words", "b_words"))
-    match = (pairs.join(whole, ["id", "line"]).join(b, ["b_id", "b_line"])
-             .where(common >= threshold * (F.size("words") + F.size("b_words") - common) - 1e-9)
-             .groupBy(F.col("b_id").alias("id"), F.col("b_line").alias("line"))
-             .agg(F.min(F.struct("id", "line")).alias("of")))
+    pairs = (pairs.alias("p").join(sketches.alias("a"), (F.col("p.id") == a["id"]) & (F.col("p.line") == a["line"]))
+             .join(sketches.alias("b"), (F.col("b_id") == b["id"]) & (F.col("b_line") == b["line"]))
+             .where(sum(bits[1:], bits[0]) <= most_bits).select("p.*"))
+    match = near.union(_matching(pairs, docs, rare, threshold, "matches"))
     known = (distinct.join(match, ["id", "line"], "left").where("copies > 1 OR of IS NOT NULL")
-             .select("key", "key2", F.coalesce("of", F.struct("id", "line")).alias("of")))
-    return (lines.join(known, ["key", "key2"]).where(F.struct("id", "line") != F.col("of"))
+             .select("key", "key2", F.coalesce("of", here).alias("of")))
+    return (lines.join(known, ["key", "key2"]).where(here != F.col("of"))
             .select(F.col("id").alias(id_col), "line", F.col("of.id").alias("of_id"), F.col("of.line").alias("of_line")))
 
 

@@ -141,3 +141,19 @@ def test_repeated_lines_of_empty_null_and_repeated_rows(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], schema)).count() == 0
     got = line_dedup.repeated_lines(spark.createDataFrame(odd, schema)).collect()
     assert sorted(map(tuple, got)) == [(1, 2, 1, 0), (3, 0, 1, 0)]
+
+
+def test_many_near_copies_of_a_line_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tables = {}
+
+    def counted(df, name, stored=line_dedup.stored):
+        out = stored(df, name)
+        tables[name] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    base = made_up_words(3, 60)
+    docs = spark.createDataFrame([(i, " ".join(edited(base, i, 1 if i else 0)), 0, "") for i in range(300)], DOCS)
+    got = line_dedup.repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.of_id) for r in got) == [(i, 0) for i in range(1, 300)]
+    assert max(tables.values()) < 10 * 300
